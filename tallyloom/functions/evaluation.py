@@ -1,0 +1,16 @@
+"""Two ways to keep the optimizer from copying an expensive expression into every place that uses it."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def once(value: Column) -> Column:
+    """Select ``value`` so that later filters on it reuse it. Filters on other columns still reach the scan."""
+    return F.explode(F.array(value))
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once per row, even where ``body`` uses it per array element."""
+    return F.get(F.transform(F.array(value), body), 0)
