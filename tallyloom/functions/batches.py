@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 
 
 def in_blocks(
@@ -20,14 +19,14 @@ def in_blocks(
     Blocks bound the memory taken by results that are much larger than their input.
     """
 
-    def apply(batches: Iterator) -> Iterator[pa.Array]:
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         function = load()
         for batch in batches:
             arrays = batch if isinstance(batch, tuple) else (batch,)
             for start in range(0, len(arrays[0]), block_rows):
                 yield function(*(array.slice(start, block_rows) for array in arrays))
 
-    return F.arrow_udf(apply, returns, ArrowUDFType.SCALAR_ITER)(*columns)
+    return F.arrow_udf(apply, returns)(*columns)
 
 
 def list_array(rows: Sequence[np.ndarray | None], dtype: type) -> pa.ListArray:

@@ -44,7 +44,7 @@ WHERE EXISTS (FROM edges))"""
 EDGE_LINE_STATUSES = r"""
 WITH found AS (
     SELECT line_id, line, regexp_extract(line, '([0-9]+)[ \t]+([0-9]+)', ['u', 'v']) AS pair,
-           try_cast(pair.u AS BIGINT) AS x, try_cast(pair.v AS BIGINT) AS y
+           try_cast(pair['u'] AS BIGINT) AS x, try_cast(pair['v'] AS BIGINT) AS y
     FROM edge_lines)
 SELECT line_id,
        CASE WHEN regexp_full_match(line, '[ \t]*') THEN 'blank'
