@@ -29,8 +29,11 @@ def in_blocks(
     return F.arrow_udf(apply, returns)(*columns)
 
 
-def list_array(rows: Sequence[np.ndarray | None], dtype: type) -> pa.ListArray:
-    """One flat list per NumPy array, or a null for ``None``."""
+def list_array(rows: np.ndarray | Sequence[np.ndarray | None], dtype: type) -> pa.ListArray:
+    """One flat list per row of a matrix or per NumPy array, and a null for ``None``."""
+    if isinstance(rows, np.ndarray):
+        offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows[0].size
+        return pa.ListArray.from_arrays(offsets, rows.astype(dtype, copy=False).ravel())
     offsets = np.cumsum([0, *(0 if row is None else row.size for row in rows)])
     values = np.empty(offsets[-1], dtype)
     for row, start in zip(rows, offsets, strict=False):

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.jobs.output import Output, require_inputs
+from tallyloom.jobs.output import check_paths
 from tallyloom.operators.words import word_cooccurrence, word_count
 from tallyloom.sources.text import read_counts, read_lines, write_counts
 
@@ -12,9 +12,9 @@ def count_words(spark: SparkSession, text: str, output: str) -> DataFrame:
 
     Writes a line ``count<TAB>word`` per word.
     """
-    out = Output.checked(spark, output, text)
-    write_counts(word_count(read_lines(spark, text), "line"), ["word"], out.root)
-    return read_counts(spark, out.root, ["word"])
+    check_paths(spark, [text], output)
+    write_counts(word_count(read_lines(spark, text), "line"), ["word"], output)
+    return read_counts(spark, output, ["word"])
 
 
 def count_word_pairs(spark: SparkSession, text: str, output: str | None = None) -> DataFrame:
@@ -22,9 +22,9 @@ def count_word_pairs(spark: SparkSession, text: str, output: str | None = None)
 
     Given an output folder, writes a line ``count<TAB>word1<TAB>word2`` per pair.
     """
-    require_inputs(spark, text)
+    check_paths(spark, [text], output)
     pairs = word_cooccurrence(read_lines(spark, text), "line")
     if output is None:
         return pairs
-    write_counts(pairs, ["word1", "word2"], Output.checked(spark, output, text).root)
+    write_counts(pairs, ["word1", "word2"], output)
     return read_counts(spark, output, ["word1", "word2"])

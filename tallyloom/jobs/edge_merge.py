@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.jobs.output import Output
+from tallyloom.jobs.output import check_paths, job_output
 from tallyloom.operators.triangles import heavy_hitter_triangles, triangle_changes
 from tallyloom.runtime.parallel import together
 from tallyloom.sources.edge_store import EdgeStore
@@ -29,5 +29,6 @@ def merge_links(spark: SparkSession, links: str, store: str, output: str) -> Dat
 
     The edge table at ``store`` is created if need be. Writes ``changes``.
     """
-    out = Output.checked(spark, output, links)
-    return out.table("changes", merge_and_compare(EdgeStore(spark, store), read_as(spark, links, "edge_pairs")))
+    check_paths(spark, [links], store, may_exist=True)
+    with job_output(spark, output, links) as out:
+        return out.table("changes", merge_and_compare(EdgeStore(spark, store), read_as(spark, links, "edge_pairs")))

@@ -1,8 +1,5 @@
 """From a CSV of faces to stored images and tensors, to emotion classifiers and to a test of their robustness."""
 
-from collections.abc import Iterable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,17 +7,17 @@ from tallyloom.functions.draws import DEFAULT_SEED
 from tallyloom.functions.images import to_levels
 from tallyloom.functions.labels import label_code
 from tallyloom.functions.scores import predicted_class
-from tallyloom.jobs.output import Output
+from tallyloom.jobs.output import check_paths, job_output
+from tallyloom.jobs.training_results import keep_best_checkpoints, write_model
 from tallyloom.models.attacks import adversarial_table
 from tallyloom.models.network import Network
-from tallyloom.models.store import load_network, save_network
-from tallyloom.models.training import Epoch, Examples, Fit, descend, history_table, train
+from tallyloom.models.store import load_network
+from tallyloom.models.training import Examples, descend, history_table, train
 from tallyloom.operators.datasets import assign_batches, class_weight_of, hold_out_validation, row_counts
 from tallyloom.operators.metrics import averaged_metrics, confusion_matrix, cross_entropy
 from tallyloom.operators.predictions import targeted_success_rate
-from tallyloom.runtime.parallel import together
 from tallyloom.runtime.small import small_frame
-from tallyloom.runtime.storage import checkpoint
+from tallyloom.runtime.storage import materialize
 from tallyloom.sources.faces import (
     EMOTIONS,
     PIXELS,
@@ -40,21 +37,18 @@ def ingest_faces(spark: SparkSession, csv: str, output: str, multi_line: bool =
 
     Writes ``images`` and ``rejects``. Running it again replaces both, so no image is ever there twice.
     """
-    out = Output.checked(spark, output, csv, replace=True)
-    decoded = checkpoint(decode_faces(read_face_csv(spark, csv, multi_line)))
-    images = valid_faces(decoded).select("row_id", "split", "class_name", to_levels(face_image()).alias("pixels"))
-    return together(
-        spark,
-        lambda: out.table("images", images, ["split", "class_name"]),
-        lambda: out.report("rejects", rejected_faces(decoded)),
-    )[0]
+    with job_output(spark, output, csv, replace=True) as out:
+        decoded = materialize(decode_faces(read_face_csv(spark, csv, multi_line)))
+        out.quarantine(rejected_faces(decoded))
+        images = valid_faces(decoded).select("row_id", "split", "class_name", to_levels(face_image()).alias("pixels"))
+        return out.table("images", images, ["split", "class_name"])
 
 
 def export_face_files(spark: SparkSession, faces: str, output: str) -> DataFrame:
     """Write every valid face as a PNG file in folders by split and class name, and read the tree back."""
-    out = Output.checked(spark, output, faces)
-    write_class_folders(valid_faces(_decoded(spark, faces)), face_image(), "row_id", out.root)
-    return read_class_folders(spark, out.root)
+    check_paths(spark, [faces], output)
+    write_class_folders(valid_faces(_decoded(spark, faces)), face_image(), "row_id", output)
+    return read_class_folders(spark, output)
 
 
 def prepare_faces(
@@ -66,12 +60,13 @@ def prepare_faces(
     shuffle and become tensors only as they are written. Writes ``dataset`` (by split), ``class_index``,
     ``rejects`` and ``split_sizes``.
     """
-    out = Output.checked(spark, output, faces)
-    decoded = checkpoint(_decoded(spark, faces))
-    dealt = hold_out_validation(valid_faces(decoded), "row_id", seed=seed)
-    classes = sorted(EMOTIONS)
-
-    def write_dataset() -> DataFrame:
+    with job_output(spark, output, faces) as out:
+        classes = sorted(EMOTIONS)
+        out.report("class_index", small_frame(spark, enumerate(classes), "label int, class_name string"))
+        decoded = materialize(_decoded(spark, faces))
+        out.quarantine(rejected_faces(decoded))
+        dealt = hold_out_validation(valid_faces(decoded), "row_id", seed=seed)
+        out.report("split_sizes", row_counts(dealt, "split"))
         dataset = assign_batches(dealt, "row_id", batch_size, ["split"], seed).select(
             "row_id",
             "split",
@@ -81,14 +76,6 @@ def prepare_faces(
         )
         return out.table("dataset", dataset, ["split"])
 
-    return together(
-        spark,
-        write_dataset,
-        lambda: out.report("class_index", small_frame(spark, enumerate(classes), "label int, class_name string")),
-        lambda: out.report("rejects", rejected_faces(decoded)),
-        lambda: out.report("split_sizes", row_counts(dealt, "split")),
-    )[0]
-
 
 def train_emotions(
     spark: SparkSession, faces: str, output: str, epochs: int = 6, seed: int = DEFAULT_SEED
@@ -98,28 +85,22 @@ def train_emotions(
     Writes ``checkpoints``, ``history``, and for the test faces ``scores``, ``loss``, ``metrics`` and
     ``confusion``.
     """
-    out = Output.checked(spark, output, faces)
-    dealt = hold_out_validation(checkpoint(valid_faces(_decoded(spark, faces))), "row_id", seed=seed)
-    weight = class_weight_of(F.col("emotion"), dealt.where("split = 'train'"), "emotion", len(EMOTIONS))
-    examples = Examples.of(dealt, ["row_id"], F.col("grey"), F.col("emotion"), weight, seed=seed)
-    run = train(examples, Network.untrained(PIXELS, EMOTIONS), epochs, rate=0.01, batch_size=32)
-    history, best = _keep_checkpoints(out, run)
-
-    reloaded = together(spark, *(partial(load_network, spark, path, "faces") for path in best.values()))
-    wide = dealt.where("split = 'test'").select(
-        "row_id", "emotion", *(network.scores("grey").alias(kind) for kind, network in zip(best, reloaded))
-    )
-    scores = out.table("scores", wide)
-    tested = scores.unpivot("emotion", list(best), "checkpoint", "scores").withColumns(
-        {"label": F.col("emotion"), "pred": predicted_class("scores")}
-    )
-    out.reports(
-        history=history_table(spark, history),
-        loss=cross_entropy(tested, ["checkpoint"], weight),
-        metrics=averaged_metrics(tested, ["checkpoint"]),
-        confusion=confusion_matrix(tested, ["checkpoint"]),
-    )
-    return scores.select("row_id", "emotion", *(predicted_class(kind).alias(f"pred_{kind}") for kind in best))
+    with job_output(spark, output, faces) as out:
+        dealt = hold_out_validation(materialize(valid_faces(_decoded(spark, faces))), "row_id", seed=seed)
+        weight = class_weight_of(F.col("emotion"), dealt.where("split = 'train'"), "emotion", len(EMOTIONS))
+        examples = Examples.of(dealt, ["row_id"], F.col("grey"), F.col("emotion"), weight, seed=seed)
+        run = train(examples, Network.untrained(PIXELS, EMOTIONS), epochs, rate=0.01, batch_size=32)
+        best = keep_best_checkpoints(out, run, "faces")
+
+        logits = [network.scores("grey").alias(kind) for kind, network in best.items()]
+        scores = out.table("scores", dealt.where("split = 'test'").select("row_id", "emotion", *logits))
+        tested = scores.unpivot("emotion", list(best), "checkpoint", "scores").withColumns(
+            {"label": F.col("emotion"), "pred": predicted_class("scores")}
+        )
+        out.report("loss", cross_entropy(tested, ["checkpoint"], weight))
+        out.report("metrics", averaged_metrics(tested, ["checkpoint"]))
+        out.report("confusion", confusion_matrix(tested, ["checkpoint"]))
+        return scores.select("row_id", "emotion", *(predicted_class(kind).alias(f"pred_{kind}") for kind in best))
 
 
 def fit_emotion_head(spark: SparkSession, faces: str, output: str, steps: int = 20, rate: float = 0.01) -> DataFrame:
@@ -127,16 +108,13 @@ def fit_emotion_head(spark: SparkSession, faces: str, output: str, steps: int =
 
     Nothing is random, so the result is the same on any cluster. Writes ``model`` and ``history``.
     """
-    out = Output.checked(spark, output, faces)
-    training = checkpoint(valid_faces(_decoded(spark, faces)).where("split = 'train'"))
-    weight = class_weight_of(F.col("emotion"), training, "emotion", len(EMOTIONS))
-    examples = Examples.of(training, ["row_id"], F.col("grey"), F.col("emotion"), weight, shard_rows=50_000)
-    run = list(descend(examples, Network.untrained(PIXELS, EMOTIONS, dtype=float), steps, rate))
-    return together(
-        spark,
-        lambda: out.table("history", history_table(spark, run).selectExpr("epoch AS step", "loss")),
-        lambda: save_network(spark, run[-1].network, out.path("model"), "faces"),
-    )[0]
+    with job_output(spark, output, faces) as out:
+        training = materialize(valid_faces(_decoded(spark, faces)).where("split = 'train'"))
+        weight = class_weight_of(F.col("emotion"), training, "emotion", len(EMOTIONS))
+        examples = Examples.of(training, ["row_id"], F.col("grey"), F.col("emotion"), weight, shard_rows=50_000)
+        run = list(descend(examples, Network.untrained(PIXELS, EMOTIONS, dtype=float), steps, rate))
+        write_model(out, run, "faces")
+        return history_table(spark, run).selectExpr("epoch AS step", "loss")
 
 
 def attack_emotions(
@@ -153,35 +131,20 @@ def attack_emotions(
 
     ``epsilon`` is on the scale from -1 to 1. Writes ``outcomes``: each face's class before and after.
     """
-    out = Output.checked(spark, output, faces, models)
-    attacked = valid_faces(_decoded(spark, faces)).where(f"split = 'test' AND emotion = {source:d}")
-    outcomes = adversarial_table(
-        attacked.selectExpr("row_id", "grey", "emotion AS label", f"{target:d} AS target"),
-        keep=["row_id", "label", "target"],
-        features=F.col("grey"),
-        label="target",
-        network=load_network(spark, models, model),
-        epsilons=[epsilon],
-        bounds=(-1, 1),
-        targeted=True,
-    )
-    return targeted_success_rate(out.table("outcomes", outcomes))
+    with job_output(spark, output, faces, models) as out:
+        attacked = valid_faces(_decoded(spark, faces)).where(f"split = 'test' AND emotion = {source:d}")
+        outcomes = adversarial_table(
+            attacked.selectExpr("row_id", "grey", "emotion AS label", f"{target:d} AS target"),
+            keep=["row_id", "label", "target"],
+            features=F.col("grey"),
+            label="target",
+            network=load_network(spark, models, model),
+            epsilons=[epsilon],
+            bounds=(-1, 1),
+            targeted=True,
+        )
+        return targeted_success_rate(out.table("outcomes", outcomes))
 
 
 def _decoded(spark: SparkSession, faces: str) -> DataFrame:
     return decode_faces(read_as(spark, faces, "face_rows"))
-
-
-def _keep_checkpoints(out: Output, run: Iterable[Epoch]) -> tuple[list[Epoch], dict[str, str]]:
-    """Save each epoch that strictly improves on validation, as it ends. Returns all epochs and the best paths."""
-    history, records, paths = [], {}, {}
-    for epoch in run:
-        history.append(epoch)
-        fit = epoch.fits.get("valid", Fit(None, 0))
-        saves = []
-        for kind, merit in {"by_loss": -(fit.loss or 0), "by_accuracy": fit.accuracy}.items():
-            if kind not in records or merit > records[kind]:
-                records[kind], paths[kind] = merit, out.path(f"checkpoints/{kind}/epoch_{epoch.number}")
-                saves.append(partial(save_network, out.spark, epoch.network, paths[kind], "faces"))
-        together(out.spark, *saves)
-    return history, paths

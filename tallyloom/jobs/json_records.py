@@ -1,16 +1,16 @@
 """From JSON Lines files to a schema report, a text export or a typed table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tallyloom.jobs.output import Output, require_inputs
+from tallyloom.jobs.output import check_paths, job_output
 from tallyloom.operators.json_schema import json_schema_report
-from tallyloom.runtime.parallel import together
 from tallyloom.sources.json_lines import parse_records, read_json_lines
 
 
 def describe_json(spark: SparkSession, records: str) -> DataFrame:
     """List every member path of a JSON Lines data set with its type."""
-    require_inputs(spark, records)
+    check_paths(spark, [records])
     return json_schema_report(read_json_lines(spark, records).where("valid"))
 
 
@@ -20,16 +20,14 @@ def export_json_field(spark: SparkSession, records: str, output: str, field: str
     Writes ``schema``, ``rejects`` and ``export``. The export has one line ``{"<field>": <string or null>}``
     per record, so that nulls and line breaks within a text can be recovered.
     """
-    out = Output.checked(spark, output, records)
-    lines = read_json_lines(spark, records)
-    schema = "`{}` string".format(field.replace("`", "``"))
-    together(
-        spark,
-        lambda: out.report("schema", json_schema_report(lines.where("valid"))),
-        lambda: out.table("rejects", lines.where("NOT valid").select("line")),
-        lambda: out.report("export", parse_records(lines.where("valid"), schema).select("record.*")),
-    )
-    return spark.read.json(out.path("export"), schema)
+    with job_output(spark, output, records) as out:
+        lines = read_json_lines(spark, records)
+        out.start(lambda: json_schema_report(lines.where("valid")).write.json(out.path("schema")))
+        out.quarantine(lines.where("NOT valid").select("line"))
+        schema = StructType().add(field, "string").toDDL()
+        texts = parse_records(lines.where("valid"), schema).select("record.*")
+        texts.write.json(out.path("export"), ignoreNullFields=False)
+        return spark.read.json(out.path("export"), schema)
 
 
 def load_json(spark: SparkSession, records: str, output: str, schema: str) -> DataFrame:
@@ -37,10 +35,7 @@ def load_json(spark: SparkSession, records: str, output: str, schema: str) -> Da
 
     Writes ``records`` and ``rejects``.
     """
-    out = Output.checked(spark, output, records)
-    lines = parse_records(read_json_lines(spark, records), schema)
-    return together(
-        spark,
-        lambda: out.table("records", lines.where("valid").select("record.*")),
-        lambda: out.table("rejects", lines.where("NOT valid").select("line")),
-    )[0]
+    with job_output(spark, output, records) as out:
+        lines = parse_records(read_json_lines(spark, records), schema)
+        out.quarantine(lines.where("NOT valid").select("line"))
+        return out.table("records", lines.where("valid").select("record.*"))

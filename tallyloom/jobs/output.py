@@ -1,59 +1,66 @@
 """Checking a job's paths and filling its output folder."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.runtime import paths
-from tallyloom.runtime.parallel import together
-
-
-def require_inputs(spark: SparkSession, *inputs: str) -> None:
-    """Fail unless there is something at every path."""
-    for path in inputs:
-        if not path or not paths.exists(spark, path):
-            raise FileNotFoundError(f"no input at '{path}'")
+from tallyloom.runtime.parallel import background
 
 
 @dataclass(frozen=True)
 class Output:
-    """A folder that gets one subfolder per result: Parquet for tables, JSON Lines for reports."""
+    """A folder that gets one subfolder per result. ``start`` runs any action beside the job's main work."""
 
     spark: SparkSession
     root: str
-    mode: str = "errorifexists"
-
-    @classmethod
-    def checked(cls, spark: SparkSession, root: str, *inputs: str, replace: bool = False) -> "Output":
-        """Fail before any work if an input is missing, or the output is taken or overlaps an input.
-
-        With ``replace`` the folder may exist, and each result overwrites only its own subfolder.
-        """
-        require_inputs(spark, *inputs)
-        if not root:
-            raise ValueError("the output path is empty")
-        for path in inputs:
-            if paths.overlap(spark, path, root):
-                raise ValueError(f"the output {root} overlaps the input {path}")
-        if not replace and paths.exists(spark, root):
-            raise FileExistsError(f"the output {root} already exists")
-        return cls(spark, root.rstrip("/"), "overwrite" if replace else "errorifexists")
+    mode: str
+    start: Callable[..., Future]
 
     def path(self, name: str) -> str:
         """Where the result ``name`` goes."""
         return f"{self.root}/{name}"
 
     def table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a table and return it as stored, so that later steps do not compute it again."""
+        """Write a Parquet table and return it as stored, so that later steps do not compute it again."""
         df.write.parquet(self.path(name), self.mode, partitionBy=list(partition_by))
-        return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
+        return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*map(_quoted, df.columns))
+
+    def quarantine(self, df: DataFrame) -> None:
+        """Set rows aside as the table ``rejects``, in the background."""
+        self.start(self.table, "rejects", df)
 
     def report(self, name: str, df: DataFrame) -> None:
-        """Write a table that people will read."""
-        df.write.json(self.path(name), self.mode, ignoreNullFields=False)
+        """Write a table that people will read, as JSON Lines, in the background."""
+        self.start(df.write.option("ignoreNullFields", "false").json, self.path(name), self.mode)
+
+
+@contextmanager
+def job_output(spark: SparkSession, root: str, *inputs: str, replace: bool = False) -> Iterator[Output]:
+    """Check a job's paths before any work, and on leaving wait until all its results are written.
+
+    The folder must be new, unless ``replace`` lets each result overwrite its own subfolder.
+    """
+    check_paths(spark, inputs, root, may_exist=replace)
+    with background(spark) as start:
+        yield Output(spark, root.rstrip("/"), "overwrite" if replace else "errorifexists", start)
+
+
+def check_paths(spark: SparkSession, inputs: Sequence[str], output: str | None = None, may_exist: bool = False) -> None:
+    """Fail if an input is missing, or if the output is taken or overlaps an input."""
+    if output == "":
+        raise ValueError("the output path is empty")
+    for path in inputs:
+        if not path or not paths.exists(spark, path):
+            raise FileNotFoundError(f"no input at '{path}'")
+        if output and paths.overlap(spark, path, output):
+            raise ValueError(f"the output {output} overlaps the input {path}")
+    if output and not may_exist and paths.exists(spark, output):
+        raise FileExistsError(f"the output {output} already exists")
+
 
-    def reports(self, **reports: DataFrame) -> None:
-        """Write several reports side by side."""
-        together(self.spark, *(partial(self.report, name, df) for name, df in reports.items()))
+def _quoted(column: str) -> str:
+    return "`{}`".format(column.replace("`", "``"))

@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.draws import DEFAULT_SEED
 from tallyloom.functions.labels import binarize_label
-from tallyloom.functions.scores import predicted_class
 from tallyloom.functions.sequences import pad_sequence
 from tallyloom.functions.text import remove_stopwords, word_and_mark_tokens
-from tallyloom.jobs.output import Output
-from tallyloom.jobs.training_results import write_training_results
+from tallyloom.jobs.output import job_output
+from tallyloom.jobs.training_results import write_model, write_test_reports
 from tallyloom.models.network import Network
 from tallyloom.models.training import Examples, train
 from tallyloom.operators.datasets import label_domain, row_counts, split_exact
+from tallyloom.operators.predictions import classify
 from tallyloom.operators.vocabulary import build_vocabulary, encode_tokens
-from tallyloom.runtime.parallel import spread, together
-from tallyloom.runtime.storage import checkpoint
+from tallyloom.runtime.parallel import spread
+from tallyloom.runtime.storage import materialize
 from tallyloom.sources.stopwords import load_stopwords
 from tallyloom.sources.tables import read_as
 
@@ -43,24 +43,24 @@ def prepare_reviews(
     Unknown tokens and padding are both 0. Writes ``dataset`` (by new split), ``vocabulary``, ``rejects``,
     ``source_splits`` and ``labels``.
     """
-    out = Output.checked(spark, output, reviews, word_pieces)
-    source = read_as(spark, reviews, "film_reviews")
-    usable, label = source.where(IS_USABLE), binarize_label(F.col("label"))
-    tokens = review_tokens(read_as(spark, word_pieces, "word_pieces"))
-    vocabulary, new_split, *_ = together(
-        spark,
-        lambda: out.table("vocabulary", training_vocabulary(source, tokens)),
-        lambda: split_exact(usable, "review_id", SPLIT_FRACTIONS, "test", seed),
-        lambda: out.table("rejects", source.where(f"NOT ({IS_USABLE})")),
-        lambda: out.report("source_splits", label_domain(source)),
-        lambda: out.report("labels", row_counts(usable, F.col("label").alias("before"), label.alias("after"))),
-    )
-    kept = spread(usable).select(
-        "review_id", new_split.alias("new_split"), label.alias("label"), F.slice(tokens, 1, length).alias("token_ids")
-    )
-    known = vocabulary.where("n > 0").select("token", "token_id")
-    encoded = encode_tokens(kept, "review_id", "token_ids", known, "token_ids", unknown=0)
-    return out.table("dataset", encoded.withColumn("token_ids", pad_sequence("token_ids", length)), ["new_split"])
+    with job_output(spark, output, reviews, word_pieces) as out:
+        source = read_as(spark, reviews, "film_reviews")
+        usable, label = source.where(IS_USABLE), binarize_label(F.col("label"))
+        dealing = out.start(split_exact, usable, "review_id", SPLIT_FRACTIONS, "test", seed)
+        out.quarantine(source.where(f"NOT ({IS_USABLE})"))
+        out.report("source_splits", label_domain(source))
+        out.report("labels", row_counts(usable, F.col("label").alias("before"), label.alias("after")))
+
+        tokens = review_tokens(read_as(spark, word_pieces, "word_pieces"))
+        known = out.table("vocabulary", training_vocabulary(source, tokens)).where("n > 0")
+        fitted = spread(usable).select("review_id", "label", F.slice(tokens, 1, length).alias("tokens"))
+        dataset = encode_tokens(fitted, "review_id", "tokens", known.select("token", "token_id"), "tokens", 0).select(
+            "review_id",
+            dealing.result().alias("new_split"),
+            label.alias("label"),
+            pad_sequence("tokens", length).alias("token_ids"),
+        )
+        return out.table("dataset", dataset, ["new_split"])
 
 
 def train_sentiment(
@@ -76,23 +76,18 @@ def train_sentiment(
 
     Writes ``predictions``, ``model``, ``history``, and the test ``metrics`` and ``class_report``.
     """
-    out = Output.checked(spark, output, reviews, word_pieces)
-    usable = read_as(spark, reviews, "film_reviews").where(IS_USABLE)
-    tokens = F.slice(review_tokens(read_as(spark, word_pieces, "word_pieces")), 1, length)
-    words = F.array_distinct(F.transform(tokens, lambda token: F.pmod(F.hash(token), F.lit(HASHED_WORDS))))
-    label = binarize_label(F.col("label"))
-    bags, split = together(
-        spark,
-        lambda: checkpoint(spread(usable).select("review_id", label.alias("label"), words.alias("words"))),
-        lambda: split_exact(usable, "review_id", SPLIT_FRACTIONS, "test", seed),
-    )
-    bags = bags.withColumn("split", split)
+    with job_output(spark, output, reviews, word_pieces) as out:
+        usable = read_as(spark, reviews, "film_reviews").where(IS_USABLE)
+        dealing = out.start(split_exact, usable, "review_id", SPLIT_FRACTIONS, "test", seed)
+        tokens = F.slice(review_tokens(read_as(spark, word_pieces, "word_pieces")), 1, length)
+        words = F.array_distinct(F.transform(tokens, lambda token: F.pmod(F.hash(token), F.lit(HASHED_WORDS))))
+        label = binarize_label(F.col("label"))
+        bags = materialize(spread(usable).select("review_id", label.alias("label"), words.alias("words")))
+        dealt = bags.withColumn("split", dealing.result())
 
-    examples = Examples.of(bags, ["review_id"], F.col("words"), F.col("label"), shard_rows=250_000, seed=seed)
-    run = list(train(examples, Network.untrained(HASHED_WORDS, SENTIMENTS), epochs, rate=0.2, batch_size=64))
-    pred = predicted_class(run[-1].network.scores("words"))
-    predictions = out.table(
-        "predictions", bags.select("review_id", F.col("split").alias("new_split"), "label", pred.alias("pred"))
-    )
-    write_training_results(out, run, "sentiment", predictions.where("new_split = 'test'"))
-    return predictions
+        examples = Examples.of(dealt, ["review_id"], F.col("words"), F.col("label"), shard_rows=250_000, seed=seed)
+        run = train(examples, Network.untrained(HASHED_WORDS, SENTIMENTS), epochs, rate=0.2, batch_size=64)
+        scored = classify(dealt, "words", write_model(out, list(run), "sentiment"))
+        predictions = out.table("predictions", scored.selectExpr("review_id", "split AS new_split", "label", "pred"))
+        write_test_reports(out, predictions.where("new_split = 'test'"))
+        return predictions

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions import images
 from tallyloom.functions.draws import DEFAULT_SEED
-from tallyloom.jobs.output import Output
-from tallyloom.jobs.training_results import write_training_results
+from tallyloom.jobs.output import Output, job_output
+from tallyloom.jobs.training_results import write_model, write_test_reports
 from tallyloom.models.attacks import EPSILONS, adversarial_table
 from tallyloom.models.network import Network
 from tallyloom.models.store import load_network
-from tallyloom.models.training import Epoch, Examples, train
+from tallyloom.models.training import Examples, train
 from tallyloom.operators.datasets import hold_out_validation, row_counts
 from tallyloom.operators.predictions import classify, robustness_report
-from tallyloom.runtime.parallel import spread, together
+from tallyloom.runtime.parallel import spread
 from tallyloom.sources.signs import SIDE, SIGN_CLASSES, model_input, rejected_signs, sign_image, valid_signs
 from tallyloom.sources.tables import read_as
 
@@ -29,13 +29,12 @@ def prepare_signs(spark: SparkSession, signs: str, output: str, seed: int = DEFA
 
     Writes ``dataset`` (by new split), ``rejects`` and ``split_sizes``.
     """
-    out = Output.checked(spark, output, signs)
-    tensors = _dealt_pictures(out, signs, seed).select(
-        "image_id", F.col("split").alias("new_split"), "label", images.to_tensor(model_input()).alias("tensor")
-    )
-    dataset = out.table("dataset", tensors, ["new_split"])
-    out.report("split_sizes", row_counts(dataset, "new_split"))
-    return dataset
+    with job_output(spark, output, signs) as out:
+        pictures = _dealt_pictures(out, signs, seed).withColumnRenamed("split", "new_split")
+        tensor = images.to_tensor(model_input()).alias("tensor")
+        dataset = out.table("dataset", pictures.select("image_id", "new_split", "label", tensor), ["new_split"])
+        out.report("split_sizes", row_counts(dataset, "new_split"))
+        return dataset
 
 
 def train_signs(spark: SparkSession, signs: str, output: str, epochs: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -43,11 +42,11 @@ def train_signs(spark: SparkSession, signs: str, output: str, epochs: int = 5, s
 
     Writes ``predictions``, ``rejects``, ``model``, ``history``, ``metrics`` and ``class_report``.
     """
-    out = Output.checked(spark, output, signs)
-    pictures, features = _dealt_pictures(out, signs, seed), images.to_tensor(model_input())
-    examples = Examples.of(pictures, ["image_id"], features, F.col("label"), seed=seed)
-    run = train(examples, Network.untrained(3 * SIDE**2, CLASS_NAMES), epochs, rate=0.01, batch_size=32)
-    return _test(out, list(run), "signs", pictures, features)
+    with job_output(spark, output, signs) as out:
+        pictures, features = _dealt_pictures(out, signs, seed), images.to_tensor(model_input())
+        examples = Examples.of(pictures, ["image_id"], features, F.col("label"), seed=seed)
+        run = train(examples, Network.untrained(3 * SIDE**2, CLASS_NAMES), epochs, rate=0.01, batch_size=32)
+        return _test(out, write_model(out, list(run), "signs"), pictures, features)
 
 
 def train_sign_head(
@@ -57,12 +56,12 @@ def train_sign_head(
 
     Writes ``predictions``, ``rejects``, ``model``, ``history``, ``metrics`` and ``class_report``.
     """
-    out = Output.checked(spark, output, signs)
-    pictures, features = _dealt_pictures(out, signs, seed), frozen_features(sign_image())
-    examples = Examples.of(pictures, ["image_id"], features, F.col("label"), shard_rows=200_000, seed=seed)
-    network = Network.untrained(3 * BACKBONE_GRID**2, CLASS_NAMES, HEAD_LAYERS, seed=seed)
-    run = train(examples, network, epochs, rate=0.01, batch_size=16)
-    return _test(out, list(run), "sign_head", pictures, features)
+    with job_output(spark, output, signs) as out:
+        pictures, features = _dealt_pictures(out, signs, seed), frozen_features(sign_image())
+        examples = Examples.of(pictures, ["image_id"], features, F.col("label"), shard_rows=200_000, seed=seed)
+        untrained = Network.untrained(3 * BACKBONE_GRID**2, CLASS_NAMES, HEAD_LAYERS, seed=seed)
+        run = train(examples, untrained, epochs, rate=0.01, batch_size=16)
+        return _test(out, write_model(out, list(run), "sign_head"), pictures, features)
 
 
 def attack_signs(spark: SparkSession, signs: str, models: str, output: str, model: str = "signs") -> DataFrame:
@@ -70,25 +69,21 @@ def attack_signs(spark: SparkSession, signs: str, models: str, output: str, mode
 
     Writes ``outcomes``, the ``flipped`` pictures with their true and new class, and the ``report``.
     """
-    out = Output.checked(spark, output, signs, models)
-    attacked = adversarial_table(
-        spread(valid_signs(read_as(spark, signs, "sign_images")).where("split = 'test'")),
-        keep=["image_id", "label"],
-        features=images.to_tensor(model_input(), element="double"),
-        label="label",
-        network=load_network(spark, models, model),
-        epsilons=(0, *EPSILONS),
-        bounds=(0, 1),
-    )
-    outcomes = out.table("outcomes", attacked)
-    is_flipped = F.expr("pred_before = label AND pred_after != label")
-    flips = outcomes.groupBy("epsilon").agg(F.count_if(is_flipped).alias("flipped"))
-    report = robustness_report(outcomes.withColumnRenamed("pred_after", "pred"), ["epsilon"]).join(flips, "epsilon")
-    return together(
-        spark,
-        lambda: out.table("report", report),
-        lambda: out.table("flipped", outcomes.where(is_flipped).drop("pred_before")),
-    )[0]
+    with job_output(spark, output, signs, models) as out:
+        attacked = adversarial_table(
+            spread(valid_signs(read_as(spark, signs, "sign_images")).where("split = 'test'")),
+            keep=["image_id", "label"],
+            features=images.to_tensor(model_input(), element="double"),
+            label="label",
+            network=load_network(spark, models, model),
+            epsilons=(0, *EPSILONS),
+            bounds=(0, 1),
+        )
+        outcomes = out.table("outcomes", attacked).withColumnRenamed("pred_after", "pred")
+        is_flipped = F.expr("pred_before = label AND pred != label")
+        out.report("flipped", outcomes.where(is_flipped).drop("pred_before"))
+        flips = outcomes.groupBy("epsilon").agg(F.count_if(is_flipped).alias("flipped"))
+        return out.table("report", robustness_report(outcomes, ["epsilon"]).join(flips, "epsilon"))
 
 
 def frozen_features(image: Column) -> Column:
@@ -100,15 +95,12 @@ def frozen_features(image: Column) -> Column:
 def _dealt_pictures(out: Output, signs: str, seed: int) -> DataFrame:
     """Set the invalid pictures aside, and hold out a validation split from the others."""
     source = read_as(out.spark, signs, "sign_images")
-    return together(
-        out.spark,
-        lambda: spread(hold_out_validation(valid_signs(source), "image_id", seed=seed)),
-        lambda: out.table("rejects", rejected_signs(source)),
-    )[0]
+    out.quarantine(rejected_signs(source))
+    return spread(hold_out_validation(valid_signs(source), "image_id", seed=seed))
 
 
-def _test(out: Output, run: list[Epoch], name: str, pictures: DataFrame, features: Column) -> DataFrame:
-    tested = classify(pictures.where("split = 'test'"), features, run[-1].network)
+def _test(out: Output, network: Network, pictures: DataFrame, features: Column) -> DataFrame:
+    tested = classify(pictures.where("split = 'test'"), features, network)
     predictions = out.table("predictions", tested.select("image_id", "label", "pred", "confidence"))
-    write_training_results(out, run, name, predictions)
+    write_test_reports(out, predictions)
     return predictions

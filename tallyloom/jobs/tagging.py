@@ -6,19 +6,18 @@ from pyspark.sql import functions as F
 from tallyloom.functions.labels import label_code, label_name
 from tallyloom.functions.scores import predicted_class
 from tallyloom.functions.sequences import IGNORE, pad_sequence
-from tallyloom.jobs.output import Output
-from tallyloom.jobs.training_results import write_training_results
+from tallyloom.jobs.output import Output, job_output
+from tallyloom.jobs.training_results import write_model, write_test_reports
 from tallyloom.models.network import Network
 from tallyloom.models.store import MAX_UNITS
 from tallyloom.models.training import Examples, train
 from tallyloom.operators.datasets import row_counts
-from tallyloom.operators.joins import lookup
 from tallyloom.operators.subwords import WordPieces, piece_rows, subword_encode
 from tallyloom.operators.tagging import tag_pieces
 from tallyloom.operators.vocabulary import build_vocabulary, encode_tokens, index_labels
-from tallyloom.runtime.parallel import spread, together
+from tallyloom.runtime.parallel import spread
 from tallyloom.runtime.small import fetch_bounded
-from tallyloom.runtime.storage import checkpoint, checkpoint_with_totals
+from tallyloom.runtime.storage import materialize, materialize_with_totals
 from tallyloom.sources.tables import read_as
 
 WORD_SPECIALS = ("<PAD>", "<UNK>")
@@ -49,18 +48,17 @@ def prepare_word_tagging(spark: SparkSession, sentences: str, output: str, lengt
 
     Writes ``dataset`` (by split), ``word_index``, ``tag_index`` and ``rejects``.
     """
-    out = Output.checked(spark, output, sentences)
-    source = read_as(spark, sentences, "tagged_sentences").where("size(tokens) > 0")
-    words, labelled = together(
-        spark, lambda: out.table("word_index", word_index(source)), lambda: _with_tag_ids(out, source, "frequency")
-    )
-    dataset = _with_word_ids(labelled, words, length, keep=["split", "tag_ids"]).select(
-        "sentence_id",
-        "split",
-        pad_sequence("word_ids", length, PAD_ID).alias("input_ids"),
-        pad_sequence("tag_ids", length, IGNORE).alias("label_ids"),
-    )
-    return out.table("dataset", dataset, ["split"])
+    with job_output(spark, output, sentences) as out:
+        source = read_as(spark, sentences, "tagged_sentences").where("size(tags) > 0")
+        words = out.start(_write_word_index, out, source)
+        labelled = _with_tag_ids(out, source, "frequency")
+        dataset = _with_word_ids(labelled, words.result(), length, keep=["split", "tag_ids"]).select(
+            "sentence_id",
+            "split",
+            pad_sequence("word_ids", length, PAD_ID).alias("input_ids"),
+            pad_sequence("tag_ids", length, IGNORE).alias("label_ids"),
+        )
+        return out.table("dataset", dataset, ["split"])
 
 
 def prepare_subword_tagging(
@@ -70,14 +68,11 @@ def prepare_subword_tagging(
 
     Writes ``dataset`` (by split), ``tag_index`` and ``rejects``.
     """
-    out = Output.checked(spark, output, sentences, word_pieces)
-    pieces, labelled = together(
-        spark,
-        lambda: WordPieces.load(read_as(spark, word_pieces, "word_pieces")),
-        lambda: _with_tag_ids(out, read_as(spark, sentences, "tagged_sentences"), "appearance"),
-    )
-    dataset = subword_encode(labelled, "tokens", "tag_ids", pieces, length)
-    return out.table("dataset", dataset.drop("tokens", "tags", "tag_ids"), ["split"])
+    with job_output(spark, output, sentences, word_pieces) as out:
+        pieces = out.start(WordPieces.load, read_as(spark, word_pieces, "word_pieces"))
+        labelled = _with_tag_ids(out, read_as(spark, sentences, "tagged_sentences"), "appearance")
+        dataset = subword_encode(labelled, "tokens", "tag_ids", pieces.result(), length)
+        return out.table("dataset", dataset.drop("tokens", "tags", "tag_ids"), ["split"])
 
 
 def train_word_tagger(spark: SparkSession, sentences: str, output: str, epochs: int = 3, length: int = 64) -> DataFrame:
@@ -86,34 +81,30 @@ def train_word_tagger(spark: SparkSession, sentences: str, output: str, epochs:
     Writes ``predictions``, ``word_index``, ``tag_index``, ``model``, ``history``, and the test ``metrics``
     and ``class_report``.
     """
-    out = Output.checked(spark, output, sentences)
-    source = read_as(spark, sentences, "tagged_sentences")
-    words, tags = together(spark, lambda: out.table("word_index", word_index(source)), lambda: _tag_names(out, source))
-    encoded, word_count = together(
-        spark,
-        lambda: checkpoint(_with_word_ids(spread(source), words, length, keep=["split", "tokens", "tags"])),
-        words.count,
-    )
-    tokens = encoded.select("*", F.posexplode("word_ids").alias("pos", "word_id")).select(
-        "split",
-        "sentence_id",
-        "pos",
-        F.expr("tokens[pos] AS token"),
-        F.expr("tags[pos] AS true_tag"),
-        _word_clues().alias("clues"),
-    )
-
-    label = label_code(F.col("true_tag"), tags)
-    examples = Examples.of(
-        tokens.where(label.isNotNull()), ["sentence_id", "pos"], F.col("clues"), label, shard_rows=2_000_000
-    )
-    network = Network.untrained(HASHED_CLUES + min(word_count, WEIGHTED_WORDS), tags)
-    run = list(train(examples, network, epochs, rate=0.5, batch_size=256))
-    pred_tag = label_name(predicted_class(run[-1].network.scores("clues")), tags)
-    tested = tokens.where("split = 'test'").withColumn("pred_tag", pred_tag).drop("split", "clues")
-    predictions = out.table("predictions", tested)
-    write_training_results(out, run, "word_tagger", predictions.selectExpr("true_tag AS label", "pred_tag AS pred"))
-    return predictions
+    with job_output(spark, output, sentences) as out:
+        source = read_as(spark, sentences, "tagged_sentences")
+        indexing = out.start(_tag_names, out, source)
+        words = _write_word_index(out, source)
+        encoded = materialize(_with_word_ids(spread(source), words, length, keep=["split", "tokens", "tags"]))
+        tokens = (
+            spread(encoded)
+            .select("*", F.posexplode("word_ids").alias("pos", "word_id"))
+            .withColumn("clues", _word_clues())
+            .selectExpr("split", "sentence_id", "pos", "tokens[pos] AS token", "tags[pos] AS true_tag", "clues")
+        )
+
+        tags = indexing.result()
+        label = label_code(F.col("true_tag"), tags)
+        examples = Examples.of(
+            tokens.where(label.isNotNull()), ["sentence_id", "pos"], F.col("clues"), label, shard_rows=2_000_000
+        )
+        untrained = Network.untrained(HASHED_CLUES + min(words.count(), WEIGHTED_WORDS), tags)
+        network = write_model(out, list(train(examples, untrained, epochs, rate=0.5, batch_size=256)), "word_tagger")
+        pred_tag = label_name(predicted_class(network.scores("clues")), tags)
+        tested = tokens.where("split = 'test'").withColumn("pred_tag", pred_tag).drop("split", "clues")
+        predictions = out.table("predictions", tested)
+        write_test_reports(out, predictions, "true_tag", "pred_tag")
+        return predictions
 
 
 def train_subword_tagger(
@@ -125,29 +116,35 @@ def train_subword_tagger(
     the cost of training does not grow with it. Writes ``predictions``, ``tag_index``, ``model``,
     ``history``, and the test ``metrics`` and ``class_report``.
     """
-    out = Output.checked(spark, output, sentences, word_pieces)
-    source, vocabulary = read_as(spark, sentences, "tagged_sentences"), read_as(spark, word_pieces, "word_pieces")
-    pieces = piece_rows(spread(source), WordPieces.load(vocabulary), length)
-    pairs = row_counts(pieces.where("split != 'test'"), "split", "piece_id", "tag")
-    (counts, totals), tags, (dimensions,) = together(
-        spark,
-        lambda: checkpoint_with_totals(pairs, occurrences=F.expr("sum(IF(split = 'train', n, 0))")),
-        lambda: _tag_names(out, source),
-        vocabulary.select(F.size("vector")).first,
-    )
-
-    label = label_code(F.col("tag"), tags)
-    parts = F.ceil(F.col("n") / max(1, (totals["occurrences"] or 0) / BALANCED_EXAMPLES))
-    balanced = lookup(counts.where(label.isNotNull()), vocabulary.select("piece_id", "vector"), "piece_id").select(
-        "*", (F.col("n") / parts).alias("copies"), F.explode(F.sequence(F.lit(1), parts)).alias("part")
-    )
-    key = ["split", "piece_id", "tag", "part"]
-    examples = Examples.of(balanced, key, F.col("vector"), label, copies=F.col("copies"))
-    run = list(train(examples, Network.untrained(dimensions, tags), epochs, rate=0.05, batch_size=64))
-    tested = tag_pieces(pieces.where("split = 'test'"), vocabulary, run[-1].network)
-    predictions = out.table("predictions", tested.select("sentence_id", "pos", "piece", "true_tag", "pred_tag"))
-    write_training_results(out, run, "tagger", predictions.selectExpr("true_tag AS label", "pred_tag AS pred"))
-    return predictions
+    with job_output(spark, output, sentences, word_pieces) as out:
+        source, vocabulary = read_as(spark, sentences, "tagged_sentences"), read_as(spark, word_pieces, "word_pieces")
+        indexing = out.start(_tag_names, out, source)
+        pieces = piece_rows(spread(source), WordPieces.load(vocabulary), length)
+        counts, totals = materialize_with_totals(
+            row_counts(pieces.where("split != 'test'"), "split", "piece_id", "tag"),
+            training=F.expr("sum(IF(split = 'train', n, 0))"),
+        )
+
+        tags = indexing.result()
+        label = label_code(F.col("tag"), tags)
+        parts = F.ceil(F.col("n") / max(1, (totals["training"] or 0) / BALANCED_EXAMPLES))
+        balanced = (
+            counts.where(label.isNotNull())
+            .join(vocabulary, "piece_id")
+            .withColumn("part", F.explode(F.sequence(F.lit(1), parts)))
+        )
+        key = ["split", "piece_id", "tag", "part"]
+        examples = Examples.of(balanced, key, F.col("vector"), label, copies=F.col("n") / parts)
+        untrained = Network.untrained(len(vocabulary.first()["vector"]), tags)
+        network = write_model(out, list(train(examples, untrained, epochs, rate=0.05, batch_size=64)), "tagger")
+        tested = tag_pieces(pieces.where("split = 'test'"), vocabulary, network)
+        predictions = out.table("predictions", tested.select("sentence_id", "pos", "piece", "true_tag", "pred_tag"))
+        write_test_reports(out, predictions, "true_tag", "pred_tag")
+        return predictions
+
+
+def _write_word_index(out: Output, sentences: DataFrame) -> DataFrame:
+    return out.table("word_index", word_index(sentences))
 
 
 def _write_tag_index(out: Output, sentences: DataFrame, order: str) -> DataFrame:
@@ -164,7 +161,7 @@ def _with_tag_ids(out: Output, sentences: DataFrame, order: str) -> DataFrame:
     index = _write_tag_index(out, sentences, order)
     encoded = encode_tokens(spread(sentences), "sentence_id", "tags", index, "tag_ids")
     has_unknown_tag = F.expr("exists(tag_ids, id -> id IS NULL)")
-    out.table("rejects", encoded.where(has_unknown_tag).drop("tag_ids"))
+    out.quarantine(encoded.where(has_unknown_tag).drop("tag_ids"))
     return encoded.where(~has_unknown_tag)
 
 

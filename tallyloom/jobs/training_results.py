@@ -1,22 +1,51 @@
 """What every training job leaves behind."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from concurrent.futures import Future
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tallyloom.jobs.output import Output
-from tallyloom.models.store import save_network
-from tallyloom.models.training import Epoch, history_table
+from tallyloom.models.network import Network
+from tallyloom.models.store import load_network, save_network
+from tallyloom.models.training import Epoch, Fit, history_table
 from tallyloom.operators.metrics import averaged_metrics, classification_report
 from tallyloom.runtime.parallel import together
 
 
-def write_training_results(out: Output, run: Sequence[Epoch], name: str, tested: DataFrame) -> None:
-    """Write the final ``model``, its ``history``, and the ``metrics`` and ``class_report`` of ``tested``."""
-    together(
-        out.spark,
-        lambda: save_network(out.spark, run[-1].network, out.path("model"), name),
-        lambda: out.report("history", history_table(out.spark, run)),
-        lambda: out.report("metrics", averaged_metrics(tested)),
-        lambda: out.report("class_report", classification_report(tested)),
-    )
+def write_model(out: Output, run: Sequence[Epoch], name: str) -> Network:
+    """Write the ``history`` of a training run and its final ``model``, and return that model."""
+    out.report("history", history_table(out.spark, run))
+    out.start(save_network, out.spark, run[-1].network, out.path("model"), name)
+    return run[-1].network
+
+
+def keep_best_checkpoints(out: Output, run: Iterable[Epoch], name: str) -> dict[str, Network]:
+    """Save a checkpoint whenever validation loss strictly falls, and another whenever accuracy strictly rises.
+
+    Also writes the ``history``. Returns the last checkpoints 'by_loss' and 'by_accuracy', as reloaded.
+    """
+    history, records, saves = [], {}, {}
+    for epoch in run:
+        history.append(epoch)
+        fit = epoch.fits.get("valid", Fit(None, 0))
+        for kind, merit in {"by_loss": -(fit.loss or 0), "by_accuracy": fit.accuracy}.items():
+            if kind not in records or merit > records[kind]:
+                records[kind] = merit
+                path = out.path(f"checkpoints/{kind}/epoch_{epoch.number}")
+                saves[kind] = path, out.start(save_network, out.spark, epoch.network, path, name)
+    out.report("history", history_table(out.spark, history))
+
+    def reload(path: str, saving: Future) -> Network:
+        saving.result()
+        return load_network(out.spark, path, name)
+
+    return dict(zip(saves, together(out.spark, *(partial(reload, *save) for save in saves.values())), strict=True))
+
+
+def write_test_reports(out: Output, tested: DataFrame, label: str = "label", pred: str = "pred") -> None:
+    """Write the averaged ``metrics`` and the ``class_report`` of held-out predictions."""
+    verdicts = tested.select(label, pred).toDF("label", "pred")
+    out.report("metrics", averaged_metrics(verdicts))
+    out.report("class_report", classification_report(verdicts))

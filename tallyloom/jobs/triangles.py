@@ -6,12 +6,11 @@ one again replaces its own results in the output folder and leaves anything else
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.jobs.output import Output
+from tallyloom.jobs.output import Output, job_output
 from tallyloom.operators.graph import Graph, degree_ranking
 from tallyloom.operators.graph_reports import graph_summary, triangle_trace
 from tallyloom.operators.thresholds import RULES, Threshold
 from tallyloom.operators.triangles import Subgraph, heavy_hitter_triangles
-from tallyloom.runtime.parallel import together
 from tallyloom.sources import edge_lists
 
 
@@ -22,16 +21,13 @@ def list_triangles(spark: SparkSession, edges: str, output: str, rule: str = "fl
     """
     if rule not in RULES:
         raise ValueError(f"the rule must be one of {', '.join(RULES)}")
-    out = Output.checked(spark, output, edges, replace=True)
-    graph = _load_graph(out, edges, edge_lists.FIRST_PAIR)
-    threshold = RULES[rule](graph)
-    heavy = Subgraph.of(graph, threshold.min_degree)
-    return together(
-        spark,
-        lambda: _write_triangles_and_summary(out, heavy, threshold),
-        lambda: _write_degrees(out, graph, threshold),
-        lambda: edge_lists.write_trace(triangle_trace(heavy), out.path("trace"), out.mode),
-    )[0]
+    with job_output(spark, output, edges, replace=True) as out:
+        graph = _load_graph(out, edges, edge_lists.FIRST_PAIR)
+        threshold = RULES[rule](graph)
+        out.start(_write_degrees, out, graph, threshold)
+        heavy = Subgraph.of(graph, threshold.min_degree)
+        out.start(lambda: edge_lists.write_trace(triangle_trace(heavy), out.path("trace"), out.mode))
+        return _write_triangles_and_summary(out, heavy, threshold)
 
 
 def list_triangles_strict(spark: SparkSession, edges: str, output: str, sep: str = " ") -> DataFrame:
@@ -39,14 +35,11 @@ def list_triangles_strict(spark: SparkSession, edges: str, output: str, sep: str
 
     Writes ``triangles``, ``rejects``, ``summary`` and ``degrees``.
     """
-    out = Output.checked(spark, output, edges, replace=True)
-    graph = _load_graph(out, edges, edge_lists.delimited_fields(sep))
-    threshold = RULES["floor_sqrt_strict"](graph)
-    return together(
-        spark,
-        lambda: _write_triangles_and_summary(out, Subgraph.of(graph, threshold.min_degree), threshold),
-        lambda: _write_degrees(out, graph, threshold),
-    )[0]
+    with job_output(spark, output, edges, replace=True) as out:
+        graph = _load_graph(out, edges, edge_lists.delimited_fields(sep))
+        threshold = RULES["floor_sqrt_strict"](graph)
+        out.start(_write_degrees, out, graph, threshold)
+        return _write_triangles_and_summary(out, Subgraph.of(graph, threshold.min_degree), threshold)
 
 
 def list_triangles_csv(spark: SparkSession, edges: str, output: str) -> DataFrame:
@@ -54,21 +47,17 @@ def list_triangles_csv(spark: SparkSession, edges: str, output: str) -> DataFram
 
     Writes ``triangles`` and ``rejects``.
     """
-    out = Output.checked(spark, output, edges, replace=True)
-    triangles = heavy_hitter_triangles(_load_graph(out, edges, edge_lists.WHITESPACE_FIELDS), RULES["sqrt"])
-    edge_lists.write_triangles(triangles, out.path("triangles"), sep=",", mode=out.mode)
-    return edge_lists.read_triangles(spark, out.path("triangles"), sep=",")
+    with job_output(spark, output, edges, replace=True) as out:
+        triangles = heavy_hitter_triangles(_load_graph(out, edges, edge_lists.WHITESPACE_FIELDS), RULES["sqrt"])
+        edge_lists.write_triangles(triangles, out.path("triangles"), sep=",", mode=out.mode)
+        return edge_lists.read_triangles(spark, out.path("triangles"), sep=",")
 
 
 def _load_graph(out: Output, edges: str, dialect: str) -> Graph:
     """Build the graph, and set aside the lines that give no edge together with the reason."""
     lines = edge_lists.read_edge_list(out.spark, edges, dialect)
-    rejects = lines.where("status != 'edge'").select("status", "line")
-    return together(
-        out.spark,
-        lambda: Graph.from_links(lines),
-        lambda: out.table("rejects", rejects),
-    )[0]
+    out.quarantine(lines.where("status != 'edge'").select("status", "line"))
+    return Graph.from_links(lines)
 
 
 def _write_triangles_and_summary(out: Output, heavy: Subgraph, threshold: Threshold) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from tallyloom.functions.batches import list_array
-from tallyloom.models.network import BLOCK_ROWS, Inputs, Network, log_probabilities
+from tallyloom.models.network import BLOCK_ROWS, Dense, Network, decode_features, log_probabilities
 
 # The perturbation strengths that models are tested at, for pixels on the scale from 0 to 1.
 EPSILONS = (0.01, 0.03, 0.05, 0.07, 0.1)
@@ -37,15 +37,15 @@ def adversarial_table(
     def attack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = (batch.slice(start, BLOCK_ROWS) for batch in batches for start in range(0, len(batch), BLOCK_ROWS))
         for block in blocks:
-            clean = Inputs.of(block["_features"])
-            activations = network.activations(clean)
-            direction = _loss_slope_sign(network, activations, block["_class"].to_numpy()) * (-1 if targeted else 1)
+            clean = decode_features(block["_features"])
+            outputs = network.outputs(clean)
+            direction = _loss_slope_sign(network, outputs, block["_class"].to_numpy()) * (-1 if targeted else 1)
             for epsilon in epsilons:
                 moved = np.clip(clean.matrix + epsilon * stretch * direction, -1, 1)
                 columns = {name: block[name] for name in keep} | {
                     "epsilon": np.full(len(block), float(epsilon)),
-                    "pred_before": activations[-1].argmax(axis=1).astype(np.int32),
-                    "pred_after": network.activations(Inputs(moved))[-1].argmax(axis=1).astype(np.int32),
+                    "pred_before": outputs[-1].argmax(axis=1).astype(np.int32),
+                    "pred_after": network.outputs(Dense(moved))[-1].argmax(axis=1).astype(np.int32),
                 }
                 if with_inputs:
                     columns["perturbed"] = list_array(low + (moved + 1) / stretch, np.float32)
@@ -56,20 +56,20 @@ def adversarial_table(
     return df.select(*keep, features.alias("_features"), df[label].alias("_class")).mapInArrow(attack, schema)
 
 
-def _loss_slope_sign(network: Network, activations: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+def _loss_slope_sign(network: Network, outputs: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """The sign of the cross-entropy's gradient in the input.
 
     The gradient is written as a mix of the differences between each rival class's weights and the label's.
     Up to a positive factor the mix is a softmax over the rivals alone, which, unlike ``p - 1``, does not
     vanish in floating point when the model is very sure.
     """
-    rival_logits = activations[-1].copy()
+    rival_logits = outputs[-1].copy()
     rival_logits[np.arange(len(labels)), labels] = -np.inf
     rivals = np.exp(log_probabilities(rival_logits))
     *hidden, (output_weights, _) = network.layers()
-    slope = np.empty_like(activations[-2])
+    slope = np.empty((len(labels), len(output_weights)))
     for label in np.unique(labels):
         slope[labels == label] = rivals[labels == label] @ (output_weights - output_weights[:, [label]]).T
     for depth, (weights, _) in reversed(list(enumerate(hidden))):
-        slope = (slope * (activations[depth + 1] > 0)) @ weights.T
+        slope = (slope * (outputs[depth] > 0)) @ weights.T
     return np.sign(slope)

@@ -22,27 +22,49 @@ from tallyloom.functions.draws import DEFAULT_SEED
 BLOCK_ROWS = 256
 
 
-class Inputs(NamedTuple):
-    """A block of feature vectors: a dense ``matrix`` over just the ``features`` that occur in it."""
+class Dense(NamedTuple):
+    """A block of feature vectors as the rows of a matrix."""
 
     matrix: np.ndarray
-    features: np.ndarray | slice = slice(None)
 
-    @classmethod
-    def of(cls, block: pa.Array, dtype: type = np.float64) -> "Inputs":
-        """Decode a block of a features column."""
-        if not isinstance(block, (pa.ListArray, pa.LargeListArray)):
-            levels = np.frombuffer(b"".join(block.to_pylist()), np.uint8).reshape(len(block), -1)
-            return cls(levels.astype(dtype) / 127.5 - 1)
-        values = block.flatten().to_numpy()
-        if values.dtype.kind == "f":
-            return cls(values.reshape(len(block), -1).astype(dtype, copy=False))
-        lengths = block.value_lengths().to_numpy()
-        rows = np.repeat(np.arange(len(block)), lengths)
-        features, columns = np.unique(values, return_inverse=True)
-        matrix = np.zeros((len(block), len(features)), dtype)
-        matrix[rows, columns] = lengths[rows] ** -0.5
-        return cls(matrix, features)
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """The product with a layer's weights."""
+        return self.matrix @ weights
+
+    def slope(self, error: np.ndarray) -> tuple[slice, np.ndarray]:
+        """The weight rows that these inputs touch, and their gradient, given that of the product."""
+        return slice(None), self.matrix.T @ error
+
+
+class Sparse(NamedTuple):
+    """The same for a block of ``size`` sparse vectors, as parallel arrays of their entries."""
+
+    size: int
+    rows: np.ndarray
+    features: np.ndarray
+    values: np.ndarray
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """The product with a layer's weights."""
+        return _sum_by(self.rows, weights[self.features] * self.values[:, None], self.size)
+
+    def slope(self, error: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weight rows that these inputs touch, and their gradient, given that of the product."""
+        touched, slots = np.unique(self.features, return_inverse=True)
+        return touched, _sum_by(slots, error[self.rows] * self.values[:, None], len(touched))
+
+
+def decode_features(block: pa.Array, dtype: type = np.float64) -> Dense | Sparse:
+    """Decode a block of a features column."""
+    if not isinstance(block, (pa.ListArray, pa.LargeListArray)):
+        levels = np.frombuffer(b"".join(block.to_pylist()), np.uint8).reshape(len(block), -1)
+        return Dense((np.arange(256, dtype=dtype) / 127.5 - 1).take(levels))
+    values = block.flatten().to_numpy()
+    if values.dtype.kind == "f":
+        return Dense(values.reshape(len(block), -1).astype(dtype, copy=False))
+    lengths = block.value_lengths().to_numpy()
+    rows = np.repeat(np.arange(len(block)), lengths)
+    return Sparse(len(block), rows, values, 1 / np.sqrt(lengths[rows]))
 
 
 class Model(Protocol):
@@ -66,7 +88,7 @@ class ExternalModel:
 
         def load_for_blocks() -> Callable[[pa.Array], pa.Array]:
             predict = self.load()
-            return lambda block: list_array(predict(Inputs.of(block).matrix), np.float64)
+            return lambda block: list_array(predict(decode_features(block).matrix), np.float64)
 
         return in_blocks(load_for_blocks, "array<double>", BLOCK_ROWS, features)
 
@@ -106,34 +128,34 @@ class Network:
         flat = np.split(self.parameters if vector is None else vector, ends[:-1])
         return [(part[:-b].reshape(-1, b), part[-b:]) for part, b in zip(flat, self.sizes[1:], strict=True)]
 
-    def activations(self, inputs: Inputs) -> list[np.ndarray]:
-        """What enters each layer, and last of all the logits."""
+    def outputs(self, inputs: Dense | Sparse) -> list[np.ndarray]:
+        """What leaves each layer. The last are the logits."""
         (weights, biases), *deeper = self.layers()
-        values = [inputs.matrix, inputs.matrix @ weights[inputs.features] + biases]
+        values = [inputs.times(weights) + biases]
         for weights, biases in deeper:
             values[-1] = np.maximum(values[-1], 0)
             values.append(values[-1] @ weights + biases)
         return values
 
-    def gradients(self, inputs: Inputs, labels: np.ndarray, shares: np.ndarray) -> list[tuple]:
+    def gradients(self, inputs: Dense | Sparse, labels: np.ndarray, shares: np.ndarray) -> list[tuple]:
         """Per layer, the touched weight rows and the gradients of the ``shares``-weighted cross-entropy sum."""
-        *entering, logits = self.activations(inputs)
+        *hidden, logits = self.outputs(inputs)
         error = np.exp(log_probabilities(logits))
         error[np.arange(len(labels)), labels] -= 1
         error *= shares[:, None]
         found = []
-        for depth, (weights, _) in reversed(list(enumerate(self.layers()))):
-            found.append((slice(None) if depth else inputs.features, entering[depth].T @ error, error.sum(axis=0)))
-            if depth:
-                error = (error @ weights.T) * (entering[depth] > 0)
-        return found[::-1]
+        for entering, (weights, _) in zip(reversed(hidden), reversed(self.layers()), strict=False):
+            found.append((*Dense(entering).slope(error), error.sum(axis=0)))
+            error = (error @ weights.T) * (entering > 0)
+        return [(*inputs.slope(error), error.sum(axis=0)), *reversed(found)]
 
     def scores(self, features: Column | str) -> Column:
-        """The logits of each row. Rows are multiplied one by one, so equal dense rows get equal bits."""
+        """The logits of each row. Rows are multiplied one by one, so that equal rows get equal bits."""
 
         def score(block: pa.Array) -> pa.Array:
-            matrix, present = Inputs.of(block, self.parameters.dtype)
-            return list_array(self.activations(Inputs(matrix[:, None], present))[-1], np.float64)
+            inputs = decode_features(block, self.parameters.dtype)
+            apart = Dense(inputs.matrix[:, None]) if isinstance(inputs, Dense) else inputs
+            return list_array(self.outputs(apart)[-1], np.float64)
 
         return in_blocks(lambda: score, "array<double>", BLOCK_ROWS, features)
 
@@ -142,3 +164,9 @@ def log_probabilities(logits: np.ndarray) -> np.ndarray:
     """The log-softmax of each row."""
     shifted = logits - logits.max(axis=1, keepdims=True)
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
+
+
+def _sum_by(groups: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    width = rows.shape[1]
+    cells = groups[:, None] * width + np.arange(width)
+    return np.bincount(cells.ravel(), rows.ravel(), size * width).reshape(size, width)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.draws import DEFAULT_SEED
-from tallyloom.models.network import BLOCK_ROWS, Inputs, Network, log_probabilities
+from tallyloom.models.network import BLOCK_ROWS, Dense, Network, Sparse, decode_features, log_probabilities
 from tallyloom.runtime.small import small_frame
 from tallyloom.runtime.storage import checkpoint
 
@@ -131,7 +131,7 @@ def descend(examples: Examples, network: Network, steps: int, rate: float) -> It
 def history_table(spark: SparkSession, epochs: Iterable[Epoch]) -> DataFrame:
     """``epoch, split, loss, accuracy`` for a training run."""
     rows = [(epoch.number, split, *fit) for epoch in epochs for split, fit in epoch.fits.items()]
-    return small_frame(spark, rows, "epoch int, split string, loss double, accuracy double").coalesce(1)
+    return small_frame(spark, rows, "epoch int, split string, loss double, accuracy double")
 
 
 class _GradientSum:
@@ -204,15 +204,15 @@ def _one_pass(
 
 def _tally(block: pa.RecordBatch, network: Network) -> np.ndarray:
     inputs, labels, weights = _arrays(block, network)
-    logits = network.activations(inputs)[-1]
+    logits = network.outputs(inputs)[-1]
     losses = -log_probabilities(logits)[np.arange(len(labels)), labels]
     copies, is_train = block["copies"].to_numpy(), block["is_train"].to_numpy(zero_copy_only=False)
     rows = np.stack([weights * losses, weights, copies * (logits.argmax(axis=1) == labels), copies], axis=1)
     return np.concatenate([rows[is_train].sum(axis=0), rows[~is_train].sum(axis=0)])
 
 
-def _arrays(block: pa.RecordBatch, network: Network) -> tuple[Inputs, np.ndarray, np.ndarray]:
-    inputs = Inputs.of(block["features"], network.parameters.dtype)
+def _arrays(block: pa.RecordBatch, network: Network) -> tuple[Dense | Sparse, np.ndarray, np.ndarray]:
+    inputs = decode_features(block["features"], network.parameters.dtype)
     return inputs, block["label"].to_numpy(), block["weight"].to_numpy()
 
 

@@ -70,9 +70,9 @@ def assign_batches(
 
     Only the last batch of each group may be short.
     """
-    order = [key] if seed is None else [random_order(seed, "batch", key), key]
-    placed = with_position(df, order, within, "_place")
-    return placed.selectExpr("*", f"_place DIV {size} AS batch_id", f"int(_place % {size}) AS slot").drop("_place")
+    order = F.col(key) if seed is None else random_order(seed, "batch", key)
+    placed = with_position(df.withColumn("_order", order), ["_order"], within, "_place")
+    return placed.select(*df.columns, F.expr(f"_place DIV {size} AS batch_id"), F.expr(f"int(_place % {size}) AS slot"))
 
 
 def class_distribution(df: DataFrame, splits: Sequence[str], class_names: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import Sized, lookup
 from tallyloom.operators.ranking import with_position
-from tallyloom.runtime.storage import checkpoint, checkpoint_with_totals
+from tallyloom.runtime.storage import materialize, materialize_with_totals
 
 # Sketches with 2**14 registers estimate a distinct count to about 0.8%.
 SKETCH_BITS = 14
@@ -72,18 +72,13 @@ class Graph:
     node_count: int
 
     @classmethod
-    def from_links(
-        cls, links: DataFrame, u: str = "u", v: str = "v", keep_self_loops: bool = False
-    ) -> "Graph":
+    def from_links(cls, links: DataFrame, u: str = "u", v: str = "v", keep_self_loops: bool = False) -> "Graph":
         """Build a graph from raw links. A kept self-loop is one edge and adds two to its node's degree."""
-        return cls.from_edges(checkpoint(canonical_edges(links, u, v, keep_self_loops)))
-
-    @classmethod
-    def from_edges(cls, edges: DataFrame) -> "Graph":
-        """Build a graph from canonical edges that are already stored."""
-        degrees = node_degrees(edges).select("node", "degree")
-        stored, totals = checkpoint_with_totals(degrees, nodes=F.count("*"), ends=F.sum("degree"))
-        return cls(edges, stored, (totals["ends"] or 0) // 2, totals["nodes"])
+        edges = materialize(canonical_edges(links, u, v, keep_self_loops))
+        degrees, totals = materialize_with_totals(
+            node_degrees(edges).select("node", "degree"), nodes=F.count("*"), ends=F.sum("degree")
+        )
+        return cls(edges, degrees, (totals["ends"] or 0) // 2, totals["nodes"])
 
     def heavy_nodes(self, min_degree: int) -> Sized:
         """The nodes of at least that degree. Degrees sum to 2m, so there are at most 2m / ``min_degree``."""
@@ -101,15 +96,16 @@ def degree_core(graph: Graph, k: int) -> DataFrame:
     """The largest set of nodes that each have ``k`` neighbours within it: ``node, degree, core_degree``.
 
     Each pass takes out the nodes that fell below ``k`` and charges their edges to the neighbours that
-    remain. Only the node table is rewritten, and the passes go on until nothing falls.
+    remain, until nothing falls. A pass rewrites only the node table; the edges are thinned out whenever
+    three quarters of them have gone.
     """
-    arcs = neighbours(graph.edges)
+    edges, stored_ends = graph.edges, 2 * graph.edge_count
     is_weak = F.col("core_degree") < k
     nodes = graph.degrees.withColumn("core_degree", F.col("degree"))
     weak_count = graph.node_count
     while weak_count:
         weak = Sized.at_most(nodes.where(is_weak).select("node", "degree"), weak_count)
-        losses = lookup(arcs, weak, "node", "left_semi", uses="degree").selectExpr(
+        losses = lookup(neighbours(edges), weak, "node", "left_semi", uses="degree").selectExpr(
             "neighbour AS node", "NULL AS degree", "-1L AS core_degree"
         )
         remaining = (
@@ -119,8 +115,13 @@ def degree_core(graph: Graph, k: int) -> DataFrame:
             .agg(F.max("degree").alias("degree"), F.sum("core_degree").alias("core_degree"))
             .where("degree IS NOT NULL")
         )
-        nodes, totals = checkpoint_with_totals(remaining, weak=F.count_if(is_weak))
+        nodes, totals = materialize_with_totals(
+            remaining, weak=F.count_if(is_weak), nodes=F.count("*"), ends=F.sum("core_degree")
+        )
         weak_count = totals["weak"]
+        if weak_count and 4 * totals["ends"] < stored_ends:
+            edges = materialize(induced_subgraph(edges, Sized.at_most(nodes, totals["nodes"])).select("src", "dst"))
+            stored_ends = totals["ends"]
     return nodes
 
 

@@ -1,16 +1,16 @@
 """Summaries and audit listings of a heavy-hitter analysis."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.labels import label_name
 from tallyloom.operators.graph import Graph
-from tallyloom.operators.ranking import number_rows
+from tallyloom.operators.ranking import with_position
 from tallyloom.operators.thresholds import RULES, Rule, Threshold
 from tallyloom.operators.triangles import Subgraph
+from tallyloom.runtime.parallel import together
 
 KINDS = ("nodes", "edges", "triangles")
 
@@ -58,23 +58,28 @@ def compare_rules(graph: Graph, rules: Mapping[str, Rule] = RULES) -> DataFrame:
 
 def triangle_trace(heavy: Subgraph) -> DataFrame:
     """Every item of every stage of the analysis as ``stage, pos, a, b, c``, sorted by stage and ``pos``."""
-    edges, heavy_edges, wedges = heavy.graph.edges, heavy.edges.frame, heavy.wedges()
+    listings = [
+        heavy.graph.edges,
+        heavy.nodes.frame.select("node"),
+        heavy.edges.frame.select("src", "dst"),
+        heavy.candidates(),
+        heavy.triangles().select("a", "b", "c"),
+    ]
+    edges, nodes, heavy_edges, candidates, triangles = together(
+        heavy.graph.edges.sparkSession, *(partial(with_position, rows, rows.columns, start=1) for rows in listings)
+    )
     stages = {
-        "canonical_edges": edges.selectExpr("src AS a", "dst AS b"),
-        "heavy_nodes": heavy.nodes.frame.selectExpr("node AS a"),
-        "heavy_edges": heavy_edges.selectExpr("src AS a", "dst AS b"),
-        "side_ab": heavy_edges.selectExpr("src AS a", "dst AS b"),
-        "side_ac": heavy_edges.selectExpr("src AS a", "dst AS c"),
-        "candidates": wedges.drop("closed"),
-        "closing_edges": edges.selectExpr("src AS b", "dst AS c"),
-        "triangles": wedges.where("closed").drop("closed"),
+        "canonical_edges": edges.toDF("a", "b", "pos"),
+        "heavy_nodes": nodes.toDF("a", "pos"),
+        "heavy_edges": heavy_edges.toDF("a", "b", "pos"),
+        "side_ab": heavy_edges.toDF("a", "b", "pos"),
+        "side_ac": heavy_edges.toDF("a", "c", "pos"),
+        "candidates": candidates,
+        "closing_edges": edges.toDF("b", "c", "pos"),
+        "triangles": triangles,
     }
-    listing = reduce(
-        lambda first, second: first.unionByName(second, allowMissingColumns=True),
-        (items.withColumn("stage_no", F.lit(number)) for number, items in enumerate(stages.values())),
+    trace = reduce(
+        lambda earlier, later: earlier.unionByName(later, allowMissingColumns=True),
+        (items.withColumn("stage", F.lit(stage)) for stage, items in stages.items()),
     )
-    numbered, _ = number_rows(listing, ["stage_no", "a", "b", "c"])
-    firsts = dict(numbered.groupBy("stage_no").min("pos").collect())
-    first = F.get(F.lit([firsts.get(number, 0) for number in range(len(stages))]), "stage_no")
-    stage = label_name("stage_no", list(stages))
-    return numbered.select(stage.alias("stage"), (F.col("pos") - first + 1).alias("pos"), "a", "b", "c")
+    return trace.select("stage", "pos", "a", "b", "c")

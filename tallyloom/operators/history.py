@@ -7,12 +7,9 @@ EPOCH_KEY = ["run", "epoch", "split"]
 BATCH_COLUMNS = [*EPOCH_KEY, "batch", "loss", "correct", "total"]
 
 # A sum of doubles depends on the order of its terms, which would let one of two tied epochs beat the
-# other. So losses are summed as decimals whenever those hold them all exactly (NaN, for one, they cannot).
-_EXACT_LOSS = "try_cast(loss AS DECIMAL(38, 24))"
-_MEAN_LOSS = f"""coalesce(
-    IF(count_if(double({_EXACT_LOSS}) = loss) = count(loss),
-       double(try_divide(try_sum({_EXACT_LOSS}), count(loss))), NULL),
-    avg(loss))"""
+# other. So each loss is cut at 2**-30 into a coarse and a fine part, which both add up without rounding.
+_FINE_PART = "nanvl(loss % pow(2, -30), 0D)"
+_MEAN_LOSS = f"(sum(loss - {_FINE_PART}) + sum({_FINE_PART})) / count(loss)"
 
 
 def epoch_history(batches: DataFrame, *more: Column) -> DataFrame:

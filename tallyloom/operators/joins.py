@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from tallyloom.runtime.settings import broadcast_budget, rows_per_key, shuffle_width
-from tallyloom.runtime.storage import checkpoint, checkpoint_with_totals
+from tallyloom.runtime.storage import materialize, materialize_with_totals
 
 # What a row and each of its fields take in a join's hash table, apart from variable-length content.
 ROW_BYTES = 40
@@ -31,14 +31,14 @@ class Sized:
 
     @classmethod
     def measure(cls, frame: DataFrame) -> "Sized":
-        """Checkpoint a table and take its size on the way."""
+        """Materialize a table and take its size on the way."""
         lengths = [
             F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
             for field in frame.schema
             if not isinstance(field.dataType, (NumericType, BooleanType))
         ]
         width = sum(lengths, F.lit(ROW_BYTES + FIELD_BYTES * len(frame.columns)))
-        stored, totals = checkpoint_with_totals(frame, rows=F.count("*"), bytes=F.sum(width))
+        stored, totals = materialize_with_totals(frame, rows=F.count("*"), bytes=F.sum(width))
         return cls(stored, totals["rows"], totals["bytes"] or 0)
 
     @property
@@ -79,7 +79,7 @@ def lookup(
         demand = sized.frame.select(digest, F.col(uses).alias("_uses"))
     else:
         demand = rows.groupBy(digest).agg(F.count("*").alias("_uses"))
-    busiest = checkpoint(
+    busiest = materialize(
         demand.where(F.col("_uses") > rows_per_key(rows.sparkSession))
         .groupBy("_digest")
         .agg(F.max("_uses").alias("_uses"))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.runtime.storage import checkpoint
+from tallyloom.runtime.storage import materialize
 
 KINDS = {dict: "struct", list: "array", bool: "boolean", str: "string", int: "integer", float: "double"}
 
@@ -23,7 +23,7 @@ def json_schema_report(records: DataFrame, text: str = "line") -> DataFrame:
     'string' and hides the paths below it; a path with only nulls is 'string' too.
     """
     found = records.select(text).mapInArrow(_member_kinds, "steps array<string>, kind string")
-    paths = checkpoint(
+    paths = materialize(
         found.groupBy("steps")
         .agg(F.sort_array(F.collect_set("kind")).alias("kinds"))
         .selectExpr("steps", "IF(kinds = array('double', 'integer'), array('double'), kinds) AS kinds")

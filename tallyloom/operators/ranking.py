@@ -20,14 +20,9 @@ def number_rows(df: DataFrame, order_by: Order, name: str = "pos", start: int =
     """Sort ``df`` and number its rows without gaps. Returns the sorted table and its number of rows.
 
     Each range partition numbers its own rows, and is then shifted by the sizes of those before it.
-    ``order_by`` should leave no ties.
+    ``order_by`` should leave no ties, and name columns: an expression is computed anew for each comparison.
     """
-    ordered = checkpoint(
-        df.repartitionByRange(*order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumn(name, F.monotonically_increasing_id())
-    )
-    partition = F.shiftright(name, PLACE_BITS).cast("int")
+    ordered, partition = _sorted(df, order_by, name)
     sizes = dict(ordered.groupBy(partition).count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
     offset = F.get(F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>"), partition)
@@ -37,13 +32,19 @@ def number_rows(df: DataFrame, order_by: Order, name: str = "pos", start: int =
 def with_position(
     df: DataFrame, order_by: Order, within: Sequence[str] = (), name: str = "pos", start: int = 0
 ) -> DataFrame:
-    """Add each row's place in its group, like ``row_number`` but with large groups cut across tasks."""
+    """Add each row's place in its group, like ``row_number`` but with large groups cut across tasks.
+
+    Sorting leaves a group in one run of rows per partition, and only those runs pass through a window.
+    """
     if not within:
         return number_rows(df, order_by, name, start)[0]
-    numbered = number_rows(df, [*within, *order_by], name)[0].withColumn("_group", F.struct(*within))
-    firsts = numbered.groupBy("_group").agg(F.min(name).alias("_first"))
-    place = F.col(name) - F.col("_first") + start
-    return lookup(numbered, firsts, "_group").select(*df.columns, place.alias(name))
+    ordered, partition = _sorted(df, [*within, *order_by], name)
+    rows = ordered.withColumn("_run", F.struct(F.struct(*within).alias("group"), partition.alias("part")))
+    runs = rows.groupBy("_run").agg(F.count("*").alias("_rows"), F.min(name).alias("_first"))
+    shifts = runs.selectExpr(
+        "_run", f"sum(_rows) OVER (PARTITION BY _run.group ORDER BY _run.part) - _rows - _first + {start} AS _shift"
+    )
+    return lookup(rows, shifts, "_run").select(*df.columns, (F.col(name) + F.col("_shift")).alias(name))
 
 
 def top_k(df: DataFrame, k: int, order_by: Order, within: Sequence[str], name: str = "rank") -> DataFrame:
@@ -62,3 +63,10 @@ def top_k(df: DataFrame, k: int, order_by: Order, within: Sequence[str], name: s
 def most_common(counts: DataFrame, key: str, k: int, within: Sequence[str] = ()) -> DataFrame:
     """The ``k`` keys with the largest ``n`` in each group, ties going to the smaller key."""
     return top_k(counts, k, [F.desc("n"), key], within)
+
+
+def _sorted(df: DataFrame, order_by: Order, name: str) -> tuple[DataFrame, Column]:
+    """Store ``df`` in order, with rising ids in the column ``name``. Also returns a row's partition."""
+    ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    stored = checkpoint(ordered.withColumn(name, F.monotonically_increasing_id()))
+    return stored, F.shiftright(name, PLACE_BITS).cast("int")

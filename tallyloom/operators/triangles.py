@@ -48,8 +48,12 @@ class Subgraph:
             "hub_degree AS min_degree",
         )
 
+    def candidates(self) -> DataFrame:
+        """All ``a < b < c`` with edges a-b and a-c."""
+        return self._tip_pairs([FROM_SRC]).selectExpr("hub AS a", "src AS b", "dst AS c")
+
     def wedges(self) -> DataFrame:
-        """All ``a < b < c`` with edges a-b and a-c, and whether an edge b-c has ``closed`` them."""
+        """The :meth:`candidates`, and whether an edge b-c has ``closed`` them."""
         pairs = self._close(self._tip_pairs([FROM_SRC]), "left")
         return pairs.selectExpr("hub AS a", "src AS b", "dst AS c", "linked IS NOT NULL AS closed")
 

@@ -12,7 +12,7 @@ from tallyloom.functions.text import space_tokens, word_tokens
 from tallyloom.operators.ranking import most_common
 from tallyloom.runtime.settings import shuffle_width, tile_side
 from tallyloom.runtime.small import fetch_bounded
-from tallyloom.runtime.storage import checkpoint_with_totals
+from tallyloom.runtime.storage import materialize_with_totals
 
 # Below this share there could be too many candidate words to hand to every task, so all pairs are counted.
 SMALLEST_PRUNED_SHARE = 1e-4
@@ -55,7 +55,7 @@ def frequent_pairs(df: DataFrame, text: str, share: float) -> DataFrame:
     those are paired. The long tail of rare pairs is never formed, yet the counts are exact.
     """
     lines = _line_terms(df, text)
-    bounds, totals = checkpoint_with_totals(
+    bounds, totals = materialize_with_totals(
         lines.selectExpr(
             "copies",
             "items",

@@ -1,7 +1,8 @@
 """Keeping all cores busy."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,7 @@ from tallyloom.runtime.paths import file_bytes
 
 # The usual size of a Parquet row group, which is the least that one task can read.
 ROW_GROUP_BYTES = 128 * 2**20
+CONCURRENT_ACTIONS = 8
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -27,8 +29,26 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if 2 * tasks > cores else scan.repartition(cores)
 
 
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yield ``start(action, *arguments)``, which runs a Spark action on a thread, in the caller's job group.
+
+    Leaving the block waits for all actions and raises the first of their failures.
+    """
+    started = []
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+
+        def start(action: Callable, *arguments: Any) -> Future:
+            started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+            return started[-1]
+
+        yield start
+    for action in started:
+        action.result()
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side, in the caller's job group, and return their results."""
-    with ThreadPoolExecutor(len(actions) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+    """Run independent Spark actions side by side and return their results."""
+    with background(spark) as start:
+        running = [start(action) for action in actions]
+    return [action.result() for action in running]

@@ -3,32 +3,33 @@
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path``, which may be a glob pattern, names at least one file or folder."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location) or bool(file_system.globStatus(location))
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
-    file_system, location = _resolve(spark, pattern)
+    file_system, location = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
 def as_uri(spark: SparkSession, path: str) -> str:
     """The absolute URI of ``path``."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def file_bytes(spark: SparkSession, uri: str) -> int:
     """The size of one of a DataFrame's ``inputFiles()``."""
-    file_system, location = _resolve(spark, getattr(spark._jvm, "java.net.URI")(uri))
+    file_system, location = resolve(spark, getattr(spark._jvm, "java.net.URI")(uri))
     return file_system.getFileStatus(location).getLen()
 
 

@@ -1,6 +1,8 @@
 """Session settings that steer how work is spread. None of them changes a result."""
 
 import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,3 +30,16 @@ def shuffle_width(spark: SparkSession) -> int:
     configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     partitions = int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def settings_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those ``settings`` that the session leaves unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

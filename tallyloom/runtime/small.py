@@ -20,4 +20,4 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     """Turn a few Python rows into a DataFrame that lives in the plan and needs no Python worker."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)

@@ -6,6 +6,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tallyloom.runtime import paths
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -30,14 +32,27 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tallyloom/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, into the shared folder, and cut its lineage."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, as a Parquet table in the shared folder that goes when the application ends.
+
+    Later steps read only the columns they need and know the table's true size. Row order is not kept.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "intermediate")
+    df.write.option("parquet.enable.dictionary", "false").parquet(path)
+    file_system, written_here = paths.resolve(spark, path)
+    file_system.deleteOnExit(written_here)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def checkpoint_with_totals(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``df`` and evaluate the aggregates ``totals`` in the same pass."""
+def materialize_with_totals(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``df`` and evaluate the aggregates ``totals`` in the same pass."""
     observation = Observation()
-    stored = checkpoint(df.observe(observation, *(total.alias(name) for name, total in totals.items())))
+    stored = materialize(df.observe(observation, *(total.alias(name) for name, total in totals.items())))
     return stored, observation.get
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, into the shared folder, keeping its partitions and the order within them."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()

@@ -1,6 +1,5 @@
 """Parquet tables that grow one numbered batch at a time, safely under failures and retries."""
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,9 +14,9 @@ from tallyloom.runtime.small import small_frame
 class BatchedTable:
     """A folder with one subfolder per batch, named ``<batch>-<delta or full>-<attempt>``.
 
-    A batch counts once its ``_SUCCESS`` marker exists, so readers never see half of one, and a batch
-    that is written twice counts once. Nothing is ever replaced or deleted. A ``full`` batch holds the
-    whole table and makes the batches before it unnecessary.
+    A batch counts once its ``_SUCCESS`` marker exists, so readers never see half of one, and of a
+    batch that is written twice only the later attempt counts. Nothing is ever replaced or deleted. A
+    ``full`` batch holds the whole table and makes the batches before it unnecessary.
 
     With a ``key``, a row replaces the row with the same key from an earlier batch: the table is upserted.
     """
@@ -34,7 +33,8 @@ class BatchedTable:
 
     def write(self, rows: DataFrame, batch: int, full: bool = False) -> None:
         """Store ``rows`` as that batch."""
-        folder = f"{self.path}/{batch:012d}-{'full' if full else 'delta'}-{uuid.uuid4().hex}"
+        stem = f"{self.path}/{batch:012d}-{'full' if full else 'delta'}"
+        folder = f"{stem}-{len(paths.matching(self.spark, f'{stem}-*')):04d}"
         writer = rows.withColumn("batch_no", F.lit(batch).cast("bigint")).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
 

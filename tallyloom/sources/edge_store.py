@@ -1,8 +1,9 @@
 """A stored graph that links are merged into as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyloom.operators.graph import Graph, canonical_edges
+from tallyloom.operators.graph import Graph, canonical_edges, neighbours
 from tallyloom.operators.joins import Sized
 from tallyloom.sources.batched import BatchedTable
 
@@ -10,33 +11,40 @@ EDGE = ["src", "dst"]
 
 
 class EdgeStore:
-    """A table of canonical edges in which no edge is ever stored twice."""
+    """Canonical ``edges``, none of them stored twice, and the ``degrees`` after each numbered merge."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = BatchedTable(spark, path, "src bigint, dst bigint")
+        self.edges = BatchedTable(spark, f"{path}/edges", "src bigint, dst bigint")
+        self.degrees = BatchedTable(spark, f"{path}/degrees", "node bigint, degree bigint")
 
     @property
     def version(self) -> int:
-        """The number of merges that have added edges."""
-        return max(self.table.batches(), default=0)
+        """The number of the last merge that was completed; 0 for an empty store."""
+        return max(self.degrees.batches(), default=0)
 
-    def merge(self, links: DataFrame) -> int:
-        """Insert the edges of ``links`` (``u, v``) that are not stored yet, and return their number.
+    def merge(self, links: DataFrame, version: int | None = None) -> None:
+        """Insert the edges of ``links`` (``u, v``) that are unknown, so that merging twice adds nothing.
 
-        Merging the same links again writes nothing. When the arrivals can be broadcast, the stored edges
-        are only scanned, not shuffled.
+        The merge becomes the next version, or redoes the given one. Only the new edges are counted into
+        the degrees.
         """
-        version = self.version
-        new = Sized.measure(canonical_edges(links))
-        if version:
-            known = self.table.read(version)
-            if new.fits:
-                known = known.join(new.frame.hint("broadcast"), EDGE, "left_semi").hint("broadcast")
-            new = Sized.measure(new.frame.join(known, EDGE, "left_anti"))
-        if new.rows:
-            self.table.write(new.frame, version + 1)
-        return new.rows
+        version = version or self.version + 1
+        arrived = canonical_edges(links)
+        self.edges.write(_without(arrived, self.edges.read(version - 1)) if version > 1 else arrived, version)
+        gains = neighbours(self.edges.read_batch(version)).selectExpr("node", "1L AS degree")
+        degrees = self.degrees.read(version - 1).union(gains).groupBy("node").agg(F.sum("degree").alias("degree"))
+        self.degrees.write(degrees, version, full=True)
 
     def graph(self, version: int | None = None) -> Graph:
         """The graph now, or as it was at an earlier version."""
-        return Graph.from_edges(self.table.read(version))
+        version = self.version if version is None else version
+        degrees = self.degrees.read(version)
+        edge_count, node_count = degrees.selectExpr("coalesce(sum(degree), 0) DIV 2", "count(*)").first()
+        return Graph(self.edges.read(version), degrees, edge_count, node_count)
+
+
+def _without(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """If the arrivals can be broadcast, so can the stored edges among them, and the store is not shuffled."""
+    sized = Sized.measure(arrived)
+    known = F.broadcast(stored.join(F.broadcast(sized.frame), EDGE, "left_semi")) if sized.fits else stored
+    return sized.frame.join(known, EDGE, "left_anti")

@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 from tallyloom.functions import images
 from tallyloom.functions.labels import label_code
 from tallyloom.runtime import paths
+from tallyloom.runtime.settings import shuffle_width
 from tallyloom.runtime.small import fetch_bounded
 
 MAX_CLASSES = 100_000
+# A task decodes about this many bytes of files, where opening one counts as OPEN_BYTES.
+TASK_BYTES = 128 * 2**20
+OPEN_BYTES = 32 * 2**10
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # PNG colour types by number of channels.
 PNG_COLOUR_TYPES = {1: 0, 3: 2}
@@ -56,13 +60,18 @@ def read_class_folders(spark: SparkSession, root: str) -> DataFrame:
     ``name`` is the file's name without its extension. ``class_index`` numbers the classes that have a
     file in any split alphabetically, from 0. The image is grey or RGB, and null if the file is no image.
     """
-    files = spark.read.format("image").option("recursiveFileLookup", "true").load(root)
-    steps = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/")
+    steps = F.split(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "/")
     file_name, class_name, split = (F.element_at(steps, -place) for place in (1, 2, 3))
 
-    # This source lists the files without opening them.
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    classes = sorted(fetch_bounded(listing.select(class_name).distinct(), MAX_CLASSES, "classes")[0].to_pylist())
+    def scan(source: str, tasks: int, *columns: str) -> DataFrame:
+        tree = spark.read.format(source).option("recursiveFileLookup", "true").load(root)
+        return tree.selectExpr("_metadata.file_path AS path", *columns).coalesce(tasks)
+
+    # Spark would start a task for every few small files, so their names and sizes are taken first.
+    listing = scan("binaryFile", shuffle_width(spark), "length").groupBy(class_name.alias("name"))
+    found = fetch_bounded(listing.agg(F.expr(f"sum(length + {OPEN_BYTES}) AS cost")), MAX_CLASSES, "classes")
+    classes = sorted(found["name"].to_pylist())
+    files = scan("image", max(shuffle_width(spark), sum(found["cost"].to_pylist()) // TASK_BYTES), "image")
 
     # Spark decodes colour as blue, green, red and perhaps alpha.
     decoded = images.from_bytes(*(F.col(f"image.{field}") for field in ("data", "height", "width", "nChannels")))

@@ -29,7 +29,7 @@ def track_node_degrees(
     Only the first link of an edge adds to the degrees, but any of its links can bring an earlier time.
     """
     links = read_stream(spark, source, "edge_pairs", files_per_batch).where("u != v")
-    new_edges = distinct_stream(links.selectExpr("least(u, v) AS u", "greatest(u, v) AS v"))
+    new_edges = distinct_stream(links.selectExpr("least(u, v) AS u", "greatest(u, v) AS v"), ["u", "v"])
     nodes = (
         links.unionByName(new_edges.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
         .selectExpr("explode(array(u, v)) AS node", "is_new", "seen_at")
@@ -43,7 +43,7 @@ def track_epoch_history(
     spark: SparkSession, source: str, output: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the loss and accuracy of every epoch current while mini-batch logs arrive."""
-    batches = distinct_stream(read_stream(spark, source, "batch_log", files_per_batch))
+    batches = distinct_stream(read_stream(spark, source, "batch_log", files_per_batch), [*EPOCH_KEY, "batch"])
     return keep_current(epoch_history(batches, F.max("logged_at").alias("last_logged")), EPOCH_KEY, output)
 
 
@@ -54,5 +54,5 @@ def track_daily_accuracy(
     outputs = read_stream(spark, source, "model_outputs", files_per_batch)
     dated = labelled_predictions(outputs.where("attack = 'none' AND scored_at IS NOT NULL"))
     utc_day = "date_from_unix_date(int(floor(unix_seconds(scored_at) / 86400))) AS day"
-    verdicts = distinct_stream(dated.selectExpr(*OUTPUT_KEY, "label", "pred", utc_day))
+    verdicts = distinct_stream(dated.selectExpr(*OUTPUT_KEY, "label", "pred", utc_day), OUTPUT_KEY)
     return keep_current(accuracy(verdicts, ["model", "day"]), ["model", "day"], output)

@@ -9,12 +9,21 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.runtime.settings import settings_unless_chosen
 from tallyloom.sources.batched import BatchedTable
 from tallyloom.sources.tables import SCHEMAS
 
 FILES_PER_BATCH = 1000
 # An upserted table is restated in full whenever reading it would take more batches than this.
 COMPACT_AFTER = 32
+# The state grows with the number of distinct keys, so it must not live on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -22,8 +31,8 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def distinct_stream(stream: DataFrame) -> DataFrame:
-    """Pass each distinct row on once, however late its copies come; there is no watermark.
+def distinct_stream(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Pass each row on once, however late its copies come; there is no watermark. Equal keys mean copies.
 
     Stateful deduplication has no map-side step, so copies within an Arrow batch are merged first. That
     keeps a much-repeated row from flooding the one task that holds its state.
@@ -34,13 +43,14 @@ def distinct_stream(stream: DataFrame) -> DataFrame:
             groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates()
+    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates(list(key))
 
 
 def drain(stream: DataFrame, output: str, store: Callable[[DataFrame, int], None]) -> None:
     """Pass every batch that has arrived since the last run to ``store``, and return when none is left."""
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/checkpoint")
-    query = writer.foreachBatch(store).trigger(availableNow=True).start()
+    with settings_unless_chosen(stream.sparkSession, STATE_ON_DISK):
+        query = writer.foreachBatch(store).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

@@ -14,16 +14,15 @@ def track_heavy_triangles(
     """Merge arriving links into a stored graph and restate its heavy triangles after every batch.
 
     Any batch can raise the threshold past old hubs or lift a node whose edges came long ago, so the
-    triangles are listed anew from the edges between the nodes that are heavy now. Keeps ``edges`` and
+    triangles are listed anew from the edges between the nodes that are heavy now. Keeps ``graph`` and
     ``triangles``.
     """
-    edges = EdgeStore(spark, f"{output}/edges")
+    graph = EdgeStore(spark, f"{output}/graph")
     triangles = BatchedTable(spark, f"{output}/triangles", "a bigint, b bigint, c bigint")
 
-    def store(links: DataFrame, _batch: int) -> None:
-        edges.merge(links)
-        if edges.version not in triangles.batches():
-            triangles.write(heavy_hitter_triangles(edges.graph()), edges.version, full=True)
+    def store(links: DataFrame, batch: int) -> None:
+        graph.merge(links, batch + 1)
+        triangles.write(heavy_hitter_triangles(graph.graph(batch + 1)), batch, full=True)
 
     drain(read_stream(spark, source, "edge_pairs", files_per_batch), output, store)
     return triangles.read()
