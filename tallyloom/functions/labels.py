@@ -27,4 +27,4 @@ def binarize_label(label: Column, negative: int = 1) -> Column:
 
 def route_split(usage: Column, train_value: str = "Training") -> Column:
     """'train' for exactly ``train_value``; 'test' for everything else, null included."""
-    return F.when(usage == train_value, "train").otherwise("test")
+    return F.when(usage.eqNullSafe(train_value), "train").otherwise("test")

@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from tallyloom.jobs.output import check_paths, job_output
 from tallyloom.operators.json_schema import json_schema_report
-from tallyloom.sources.json_lines import parse_records, read_json_lines
+from tallyloom.sources.json_lines import infer_schema, parse_records, read_json_lines
 
 
 def describe_json(spark: SparkSession, records: str) -> DataFrame:
@@ -30,12 +30,12 @@ def export_json_field(spark: SparkSession, records: str, output: str, field: str
         return spark.read.json(out.path("export"), schema)
 
 
-def load_json(spark: SparkSession, records: str, output: str, schema: str) -> DataFrame:
-    """Load JSON Lines under a DDL schema, setting aside the lines that do not fit.
+def load_json(spark: SparkSession, records: str, output: str, schema: str | None = None) -> DataFrame:
+    """Load JSON Lines under a DDL schema, or an inferred one, setting aside the lines that do not fit.
 
     Writes ``records`` and ``rejects``.
     """
     with job_output(spark, output, records) as out:
-        lines = parse_records(read_json_lines(spark, records), schema)
+        lines = parse_records(read_json_lines(spark, records), schema or infer_schema(spark, records))
         out.quarantine(lines.where("NOT valid").select("line"))
         return out.table("records", lines.where("valid").select("record.*"))

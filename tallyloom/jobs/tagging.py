@@ -49,9 +49,9 @@ def prepare_word_tagging(spark: SparkSession, sentences: str, output: str, lengt
     Writes ``dataset`` (by split), ``word_index``, ``tag_index`` and ``rejects``.
     """
     with job_output(spark, output, sentences) as out:
-        source = read_as(spark, sentences, "tagged_sentences").where("size(tags) > 0")
+        source = read_as(spark, sentences, "tagged_sentences")
         words = out.start(_write_word_index, out, source)
-        labelled = _with_tag_ids(out, source, "frequency")
+        labelled = _with_tag_ids(out, source, "frequency", keep_empty=False)
         dataset = _with_word_ids(labelled, words.result(), length, keep=["split", "tag_ids"]).select(
             "sentence_id",
             "split",
@@ -70,7 +70,7 @@ def prepare_subword_tagging(
     """
     with job_output(spark, output, sentences, word_pieces) as out:
         pieces = out.start(WordPieces.load, read_as(spark, word_pieces, "word_pieces"))
-        labelled = _with_tag_ids(out, read_as(spark, sentences, "tagged_sentences"), "appearance")
+        labelled = _with_tag_ids(out, read_as(spark, sentences, "tagged_sentences"), "appearance", keep_empty=True)
         dataset = subword_encode(labelled, "tokens", "tag_ids", pieces.result(), length)
         return out.table("dataset", dataset.drop("tokens", "tags", "tag_ids"), ["split"])
 
@@ -156,13 +156,15 @@ def _tag_names(out: Output, sentences: DataFrame) -> list[str]:
     return index.sort_by("tag_id")["tag"].to_pylist() or [OTHER_TAG]
 
 
-def _with_tag_ids(out: Output, sentences: DataFrame, order: str) -> DataFrame:
-    """Add ``tag_ids``, and set aside the sentences that have a tag which the training split lacks."""
+def _with_tag_ids(out: Output, sentences: DataFrame, order: str, keep_empty: bool) -> DataFrame:
+    """Add ``tag_ids``. Sentences that have a tag which training lacks are set aside, and so may empty ones be."""
     index = _write_tag_index(out, sentences, order)
     encoded = encode_tokens(spread(sentences), "sentence_id", "tags", index, "tag_ids")
-    has_unknown_tag = F.expr("exists(tag_ids, id -> id IS NULL)")
-    out.quarantine(encoded.where(has_unknown_tag).drop("tag_ids"))
-    return encoded.where(~has_unknown_tag)
+    reason = F.when(F.exists("tag_ids", F.isnull), "unknown_tag")
+    if not keep_empty:
+        reason = reason.when(F.size("tags") == 0, "empty")
+    out.quarantine(encoded.withColumn("reason", reason).where("reason IS NOT NULL").drop("tag_ids"))
+    return encoded.where(reason.isNull())
 
 
 def _with_word_ids(sentences: DataFrame, words: DataFrame, length: int, keep: list[str]) -> DataFrame:

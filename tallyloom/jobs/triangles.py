@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.jobs.output import Output, job_output
 from tallyloom.operators.graph import Graph, degree_ranking
-from tallyloom.operators.graph_reports import graph_summary, triangle_trace
+from tallyloom.operators.graph_reports import graph_summary, stage_listing
 from tallyloom.operators.thresholds import RULES, Threshold
 from tallyloom.operators.triangles import Subgraph, heavy_hitter_triangles
 from tallyloom.sources import edge_lists
@@ -17,7 +17,7 @@ from tallyloom.sources import edge_lists
 def list_triangles(spark: SparkSession, edges: str, output: str, rule: str = "floor_sqrt") -> DataFrame:
     """List heavy triangles from loosely formatted edge lists, with a report on every stage.
 
-    Writes ``triangles``, ``rejects``, ``summary``, ``degrees`` and ``trace``.
+    Writes ``triangles``, ``rejects``, ``summary``, ``degrees`` and ``stages``.
     """
     if rule not in RULES:
         raise ValueError(f"the rule must be one of {', '.join(RULES)}")
@@ -26,7 +26,7 @@ def list_triangles(spark: SparkSession, edges: str, output: str, rule: str = "fl
         threshold = RULES[rule](graph)
         out.start(_write_degrees, out, graph, threshold)
         heavy = Subgraph.of(graph, threshold.min_degree)
-        out.start(lambda: edge_lists.write_trace(triangle_trace(heavy), out.path("trace"), out.mode))
+        out.start(lambda: edge_lists.write_stages(stage_listing(heavy), out.path("stages"), out.mode))
         return _write_triangles_and_summary(out, heavy, threshold)
 
 

@@ -30,7 +30,7 @@ def load_network(spark: SparkSession, path: str, name: str) -> Network:
     saved = read_as(spark, path, "head_weights").where(F.col("model") == name).fillna({"depth": 0})
     units = fetch_bounded(saved, MAX_UNITS, "units in a saved model").sort_by("class_no")
     if not units.num_rows:
-        raise LookupError(f"no model named '{name}' at {path}")
+        raise ValueError(f"no model named '{name}' at {path}")
     depths = sorted(units["depth"].unique().to_pylist(), reverse=True)
     layers = [units.filter(pc.field("depth") == depth) for depth in depths]
     weights = [np.stack(layer["weights"].to_numpy(), axis=1) for layer in layers]

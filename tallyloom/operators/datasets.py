@@ -13,8 +13,8 @@ from tallyloom.runtime.small import small_frame
 
 
 def concat_datasets(*tables: DataFrame) -> DataFrame:
-    """The rows of all tables, matched by column name, repeats included."""
-    return reduce(lambda first, second: first.unionByName(second), tables)
+    """The rows of all tables, matched by column name, repeats included. A missing column is null."""
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)
 
 
 def row_counts(df: DataFrame, *by: Column | str) -> DataFrame:
@@ -64,14 +64,19 @@ def hold_out_validation(df: DataFrame, key: str, train_fraction: float = 0.8, se
 
 
 def assign_batches(
-    df: DataFrame, key: str, size: int, within: Sequence[str] = (), seed: int | None = None
+    df: DataFrame,
+    key: str,
+    size: int,
+    within: Sequence[str] = (),
+    seed: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``batch_id`` and ``slot``: batches of ``size`` rows in key order, or shuffled if given a seed.
 
-    Only the last batch of each group may be short.
+    Only the last batch of each group may be short. Give ``partitions`` if the rows will grow afterwards.
     """
     order = F.col(key) if seed is None else random_order(seed, "batch", key)
-    placed = with_position(df.withColumn("_order", order), ["_order"], within, "_place")
+    placed = with_position(df.withColumn("_order", order), ["_order"], within, "_place", partitions=partitions)
     return placed.select(*df.columns, F.expr(f"_place DIV {size} AS batch_id"), F.expr(f"int(_place % {size}) AS slot"))
 
 

@@ -1,11 +1,12 @@
 """Summaries and audit listings of a heavy-hitter analysis."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.datasets import concat_datasets
 from tallyloom.operators.graph import Graph
 from tallyloom.operators.ranking import with_position
 from tallyloom.operators.thresholds import RULES, Rule, Threshold
@@ -56,30 +57,37 @@ def compare_rules(graph: Graph, rules: Mapping[str, Rule] = RULES) -> DataFrame:
     )
 
 
+def stage_listing(heavy: Subgraph) -> DataFrame:
+    """``stage, a, b, c``: the edges, heavy nodes, heavy edges, candidates and triangles, each in order."""
+    return _in_stages({stage: items.orderBy(*items.columns) for stage, items in _stage_items(heavy).items()})
+
+
 def triangle_trace(heavy: Subgraph) -> DataFrame:
-    """Every item of every stage of the analysis as ``stage, pos, a, b, c``, sorted by stage and ``pos``."""
-    listings = [
-        heavy.graph.edges,
-        heavy.nodes.frame.select("node"),
-        heavy.edges.frame.select("src", "dst"),
-        heavy.candidates(),
-        heavy.triangles().select("a", "b", "c"),
-    ]
-    edges, nodes, heavy_edges, candidates, triangles = together(
-        heavy.graph.edges.sparkSession, *(partial(with_position, rows, rows.columns, start=1) for rows in listings)
-    )
+    """The :func:`stage_listing` with each item's ``pos``, and with the edges again in each role they play."""
+    numberings = [partial(with_position, items, items.columns, start=1) for items in _stage_items(heavy).values()]
+    edges, nodes, heavy_edges, candidates, triangles = together(heavy.graph.edges.sparkSession, *numberings)
     stages = {
-        "canonical_edges": edges.toDF("a", "b", "pos"),
-        "heavy_nodes": nodes.toDF("a", "pos"),
-        "heavy_edges": heavy_edges.toDF("a", "b", "pos"),
-        "side_ab": heavy_edges.toDF("a", "b", "pos"),
+        "canonical_edges": edges,
+        "heavy_nodes": nodes,
+        "heavy_edges": heavy_edges,
+        "side_ab": heavy_edges,
         "side_ac": heavy_edges.toDF("a", "c", "pos"),
         "candidates": candidates,
         "closing_edges": edges.toDF("b", "c", "pos"),
         "triangles": triangles,
     }
-    trace = reduce(
-        lambda earlier, later: earlier.unionByName(later, allowMissingColumns=True),
-        (items.withColumn("stage", F.lit(stage)) for stage, items in stages.items()),
-    )
-    return trace.select("stage", "pos", "a", "b", "c")
+    return _in_stages(stages).select("stage", "pos", "a", "b", "c")
+
+
+def _stage_items(heavy: Subgraph) -> dict[str, DataFrame]:
+    return {
+        "canonical_edges": heavy.graph.edges.selectExpr("src AS a", "dst AS b"),
+        "heavy_nodes": heavy.nodes.frame.selectExpr("node AS a"),
+        "heavy_edges": heavy.edges.frame.selectExpr("src AS a", "dst AS b"),
+        "candidates": heavy.candidates(),
+        "triangles": heavy.triangles().select("a", "b", "c"),
+    }
+
+
+def _in_stages(stages: Mapping[str, DataFrame]) -> DataFrame:
+    return concat_datasets(*(items.selectExpr(f"'{stage}' AS stage", "*") for stage, items in stages.items()))

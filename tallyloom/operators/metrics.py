@@ -35,6 +35,7 @@ def confusion_matrix(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .groupBy(*by)
         .agg(F.collect_set("class").alias("classes"))
         .withColumn("label", F.explode("classes"))
+        .repartition(*by, "label")
         .selectExpr(*by, "label", "explode(classes) AS pred", "0L AS n")
     )
     return cells.unionByName(zeros).groupBy(*by, "label", "pred").agg(F.sum("n").alias("n"))

@@ -16,13 +16,16 @@ Order = Sequence[Column | str]
 PLACE_BITS = 33
 
 
-def number_rows(df: DataFrame, order_by: Order, name: str = "pos", start: int = 0) -> tuple[DataFrame, int]:
+def number_rows(
+    df: DataFrame, order_by: Order, name: str = "pos", start: int = 0, partitions: int | None = None
+) -> tuple[DataFrame, int]:
     """Sort ``df`` and number its rows without gaps. Returns the sorted table and its number of rows.
 
     Each range partition numbers its own rows, and is then shifted by the sizes of those before it.
     ``order_by`` should leave no ties, and name columns: an expression is computed anew for each comparison.
+    Unless told, Spark chooses the number of ``partitions`` by the size of the rows.
     """
-    ordered, partition = _sorted(df, order_by, name)
+    ordered, partition = _sorted(df, order_by, name, partitions)
     sizes = dict(ordered.groupBy(partition).count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
     offset = F.get(F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>"), partition)
@@ -30,15 +33,20 @@ def number_rows(df: DataFrame, order_by: Order, name: str = "pos", start: int =
 
 
 def with_position(
-    df: DataFrame, order_by: Order, within: Sequence[str] = (), name: str = "pos", start: int = 0
+    df: DataFrame,
+    order_by: Order,
+    within: Sequence[str] = (),
+    name: str = "pos",
+    start: int = 0,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add each row's place in its group, like ``row_number`` but with large groups cut across tasks.
 
     Sorting leaves a group in one run of rows per partition, and only those runs pass through a window.
     """
     if not within:
-        return number_rows(df, order_by, name, start)[0]
-    ordered, partition = _sorted(df, [*within, *order_by], name)
+        return number_rows(df, order_by, name, start, partitions)[0]
+    ordered, partition = _sorted(df, [*within, *order_by], name, partitions)
     rows = ordered.withColumn("_run", F.struct(F.struct(*within).alias("group"), partition.alias("part")))
     runs = rows.groupBy("_run").agg(F.count("*").alias("_rows"), F.min(name).alias("_first"))
     shifts = runs.selectExpr(
@@ -65,8 +73,8 @@ def most_common(counts: DataFrame, key: str, k: int, within: Sequence[str] = ())
     return top_k(counts, k, [F.desc("n"), key], within)
 
 
-def _sorted(df: DataFrame, order_by: Order, name: str) -> tuple[DataFrame, Column]:
+def _sorted(df: DataFrame, order_by: Order, name: str, partitions: int | None) -> tuple[DataFrame, Column]:
     """Store ``df`` in order, with rising ids in the column ``name``. Also returns a row's partition."""
-    ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    stored = checkpoint(ordered.withColumn(name, F.monotonically_increasing_id()))
+    ranges = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
+    stored = checkpoint(ranges.sortWithinPartitions(*order_by).withColumn(name, F.monotonically_increasing_id()))
     return stored, F.shiftright(name, PLACE_BITS).cast("int")

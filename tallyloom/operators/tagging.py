@@ -1,6 +1,6 @@
 """Annotating a corpus with a supplied tagger, word by word or piece by piece."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from tallyloom.functions.text import word_and_mark_tokens
 from tallyloom.models.network import Model
 from tallyloom.operators.datasets import row_counts
 from tallyloom.operators.joins import lookup
+from tallyloom.operators.metrics import scored_tokens
 from tallyloom.operators.ranking import most_common
 from tallyloom.operators.vocabulary import encode_tokens
 
@@ -54,3 +55,17 @@ def tag_pieces(pieces: DataFrame, vocabulary: DataFrame, model: Model) -> DataFr
     pred_tag = label_name(predicted_class(model.scores("vector")), model.class_names)
     tagged = vocabulary.select("piece_id", "piece", pred_tag.alias("pred_tag"))
     return lookup(pieces.withColumnRenamed("tag", "true_tag"), tagged, "piece_id")
+
+
+def decode_predictions(encoded: DataFrame, key: str, tag_names: Sequence[str]) -> DataFrame:
+    """``key, pos, token, true_tag, pred_tag`` from the arrays ``tokens``, ``label_ids`` and ``pred_ids``.
+
+    This reads an outside model's output on an encoded data set. Padding and special positions give no row.
+    """
+    return scored_tokens(encoded, "label_ids", "pred_ids", keep=[key, "tokens"]).select(
+        key,
+        "pos",
+        F.get("tokens", "pos").alias("token"),
+        label_name("label", tag_names).alias("true_tag"),
+        label_name("pred", tag_names).alias("pred_tag"),
+    )

@@ -103,6 +103,13 @@ def first_faces_per_class(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     return firsts.select("emotion", "pos", "row_id", to_levels(face_image()).alias("pixels"))
 
 
+def random_faces_per_class(spark: SparkSession, data_dir: str, k: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``k`` training faces of each emotion, drawn at random, to inspect the data without a bias to its start."""
+    training = _valid(spark, data_dir).where("split = 'train'")
+    drawn = datasets.sample_k_per_class(training, ["class_name"], ["row_id"], k, seed)
+    return drawn.select("class_name", "pos", "row_id", to_levels(face_image()).alias("pixels"))
+
+
 def face_random_flip_cutout(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """All faces, the training ones randomly mirrored and cut, with a record of what was drawn."""
     flipped, holes = augment.draw_flip_and_holes(F.col("split") == "train", "row_id", SIDE, seed)

@@ -68,6 +68,11 @@ FIRST_FACES = f"""{FACES}
 SELECT emotion, row_number() OVER (PARTITION BY emotion ORDER BY row_id)::INT AS pos, row_id, levels AS pixels
 FROM pictures WHERE emotion IS NOT NULL QUALIFY pos <= 5"""
 
+RANDOM_FACES = f"""{FACES}
+SELECT class_name, row_number() OVER (PARTITION BY class_name ORDER BY md5('42:sample:' || row_id))::INT AS pos,
+       row_id, levels AS pixels
+FROM faces WHERE split = 'train' QUALIFY pos <= 3"""
+
 FLIPPED_AND_CUT_FACES = f"""{FACES},
 drawn AS (
     SELECT row_id, levels, split = 'train' AND {_draw("flip", 2)} = 1 AS flipped,

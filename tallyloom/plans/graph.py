@@ -19,7 +19,7 @@ from tallyloom.operators.triangles import Subgraph, heavy_hitter_triangles
 from tallyloom.plans.files import run_on_lines
 from tallyloom.runtime.small import small_frame
 from tallyloom.runtime.storage import scratch_path
-from tallyloom.sources.edge_lists import parse_edge_lines, write_trace
+from tallyloom.sources.edge_lists import parse_edge_lines, write_stages
 from tallyloom.sources.edge_store import EdgeStore
 from tallyloom.sources.tables import read_table
 
@@ -121,7 +121,7 @@ def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def triangle_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered items of every stage of the analysis, also written as a text report."""
     trace = graph_reports.triangle_trace(_heavy_part(spark, data_dir))
-    write_trace(trace, scratch_path(spark, "triangle_trace"))
+    write_stages(trace, scratch_path(spark, "triangle_trace"))
     return trace
 
 

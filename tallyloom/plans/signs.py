@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.functions import images
 from tallyloom.jobs import signs as jobs
+from tallyloom.models.network import Model
+from tallyloom.models.store import load_network
 from tallyloom.operators.datasets import sample_classes
+from tallyloom.operators.predictions import classify
 from tallyloom.plans.files import run_on_tables
 from tallyloom.runtime.parallel import spread
-from tallyloom.sources.signs import sign_image, valid_signs, whole_pictures
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.signs import model_input, sign_image, valid_signs, whole_pictures
+from tallyloom.sources.tables import read_table, table_path
 
 
 def _pictures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +38,13 @@ def sign_robustness_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_on_tables(jobs.attack_signs, spark, data_dir, "sign_images", "head_weights")
 
 
+def sign_scoring(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
+    """Each whole picture's predicted class and its probability, by default under the saved model."""
+    model = model or load_network(spark, table_path(data_dir, "head_weights"), "signs")
+    scored = classify(_pictures(spark, data_dir), images.to_tensor(model_input(), element="double"), model)
+    return scored.select("image_id", "split", "label", "pred", "confidence")
+
+
 def random_sign_classes(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The first test picture of each of ``k`` randomly chosen classes."""
     tests = valid_signs(read_table(spark, data_dir, "sign_images")).where("split = 'test'")

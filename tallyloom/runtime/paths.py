@@ -23,8 +23,7 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 def as_uri(spark: SparkSession, path: str) -> str:
     """The absolute URI of ``path``."""
-    file_system, location = resolve(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return _qualified(spark, path).toUri().toASCIIString()
 
 
 def file_bytes(spark: SparkSession, uri: str) -> int:
@@ -33,7 +32,14 @@ def file_bytes(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
-def overlap(spark: SparkSession, first: str, second: str) -> bool:
-    """Whether two paths are the same or one lies inside the other."""
-    one, other = (as_uri(spark, path).rstrip("/") + "/" for path in (first, second))
-    return one.startswith(other) or other.startswith(one)
+def overlap(spark: SparkSession, pattern: str, folder: str) -> bool:
+    """Whether a path or glob pattern reaches ``folder``, something inside it, or a folder above it."""
+    pattern_steps, folder_steps = (_qualified(spark, path).toString().split("/") for path in (pattern, folder))
+    depth = min(len(pattern_steps), len(folder_steps))
+    stem, target = "/".join(pattern_steps[:depth]), "/".join(folder_steps[:depth])
+    return stem == target or target in matching(spark, stem)
+
+
+def _qualified(spark: SparkSession, path: str):
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location)

@@ -13,7 +13,26 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# On one machine with little data, time goes into memory pages, shuffle files and process forks.
+SINGLE_MACHINE = {
+    "spark.buffer.pageSize": "2m",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(name: str = "tallyloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults, overridden by ``settings``."""
     return SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a session on this machine alone, for trying things out and for tests."""
+    machine = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session(settings={**SINGLE_MACHINE, **machine, **(settings or {})})

@@ -3,12 +3,15 @@
 import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tallyloom.broadcastBytes"
 ROWS_PER_KEY = "spark.tallyloom.rowsPerKey"
 
+_CHANGING_SETTINGS = RLock()
+
 
 def broadcast_budget(spark: SparkSession) -> int:
     """The most memory, in bytes, that one broadcast table may take on an executor."""
@@ -35,11 +38,12 @@ def shuffle_width(spark: SparkSession) -> int:
 @contextmanager
 def settings_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those ``settings`` that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _CHANGING_SETTINGS:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -80,6 +80,7 @@ def write_degree_ranking(ranking: DataFrame, path: str, mode: str = "errorifexis
     write_lines(ranking, line, path, mode)
 
 
-def write_trace(trace: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a line such as ``side_ac 2 a=1 c=4`` per item of a triangle trace."""
-    write_lines(trace, F.expr("concat_ws(' ', stage, pos, 'a=' || a, 'b=' || b, 'c=' || c)"), path, mode)
+def write_stages(listing: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a line such as ``heavy_edges a=1 b=4`` per item of a listing: its stage and its other values."""
+    values = [F.concat(F.lit(f"{name}="), name) for name in listing.columns if name != "stage"]
+    write_lines(listing, F.concat_ws(" ", "stage", *values), path, mode)

@@ -40,3 +40,8 @@ def parse_records(lines: DataFrame, schema: str) -> DataFrame:
         .withColumn("valid", F.expr("valid AND record._misfit IS NULL"))
         .withColumn("record", F.col("record").dropFields("_misfit"))
     )
+
+
+def infer_schema(spark: SparkSession, path: str) -> str:
+    """The DDL schema that Spark infers from all lines of the files at ``path`` that it can parse."""
+    return spark.read.json(path, mode="DROPMALFORMED", allowSingleQuotes=False).schema.toDDL()

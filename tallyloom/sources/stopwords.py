@@ -1,5 +1,6 @@
 """Stop lists."""
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 
 from tallyloom.runtime.small import fetch_bounded
@@ -10,3 +11,8 @@ MAX_STOPWORDS = 100_000
 def load_stopwords(word_pieces: DataFrame) -> list[str]:
     """The pieces that a supplied vocabulary marks ``is_stop``."""
     return fetch_bounded(word_pieces.where("is_stop").select("piece"), MAX_STOPWORDS, "stop words")[0].to_pylist()
+
+
+def english_stopwords() -> list[str]:
+    """The English stop list that ships with Spark, for text that comes without one."""
+    return StopWordsRemover.loadDefaultStopWords("english")

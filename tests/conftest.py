@@ -3,28 +3,18 @@ from pathlib import Path
 
 import pytest
 
-from tallyloom.runtime.session import build_session
-from tallyloom.runtime.settings import BROADCAST_BYTES, ROWS_PER_KEY
+from tallyloom.runtime.session import local_session
 from tests.awkward import awkward_tables
-from tests.support import configured, write_tables
-
-# Settings under which a few rows take the route that billions would: no broadcast, and every key split.
-LARGE_SCALE = {
-    BROADCAST_BYTES: "0",
-    ROWS_PER_KEY: "9",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.support import LARGE_SCALE, configured, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "tallyloom-tests",
+    session = local_session(
+        6,
         {
-            "spark.master": "local[4]",
             "spark.sql.shuffle.partitions": "3",
-            "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "3g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC, so that a result which depends on the session's time zone shows.
@@ -45,6 +35,11 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(params=["generated", "awkward"])
+def small_dir(request, data_root, awkward_dir):
+    return awkward_dir if request.param == "awkward" else str(data_root / "sf0.001")
+
+
 @pytest.fixture
 def as_if_large(spark):
     with configured(spark, LARGE_SCALE):

@@ -1,7 +1,9 @@
 """Helpers shared by the tests."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -9,8 +11,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tallyloom.runtime.settings import BROADCAST_BYTES, ROWS_PER_KEY
 from tallyloom.sources.tables import SCHEMAS, table_path
 
+# Settings under which a few rows take the route that billions would: no broadcast, and every key split.
+LARGE_SCALE = {
+    BROADCAST_BYTES: "0",
+    ROWS_PER_KEY: "9",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+# Rows are put in order by this many entries of each array, and then compared in full.
+ORDERED_BY_FIRST = 16
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -52,6 +66,28 @@ def rows_of(df):
     return sorted(map(tuple, df.collect()), key=_order)
 
 
+def by_key(df, key_columns=1):
+    rows = df.toArrow().to_pylist()
+    keyed = {itemgetter(*df.columns[:key_columns])(row): row for row in rows}
+    assert len(keyed) == len(rows)
+    return keyed
+
+
+def evaluate(spark, column):
+    return spark.range(0, 1, 1, 1).select(column).first()[0]
+
+
+def physical_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def run_ahead(request, run):
+    """Run the plans of a test class's selected tests side by side; on small tables each mostly waits."""
+    plans = dict.fromkeys(item.callspec.params["plan"] for item in request.session.items if item.cls is request.cls)
+    with ThreadPoolExecutor(4) as pool:
+        return {plan: pool.submit(run, plan) for plan in plans}
+
+
 def lines_in(folder):
     parts = sorted(Path(folder).glob("part-*"))
     return [line for part in parts for line in part.read_text(encoding="utf-8").split("\n")[:-1]]
@@ -95,7 +131,7 @@ def _sorted_rows(table):
 
 def _order(value):
     if isinstance(value, (tuple, list)):
-        return 2, [_order(item) for item in value]
+        return 2, [_order(item) for item in value[:ORDERED_BY_FIRST]]
     return (0, 0) if value is None else (1, 0) if value != value else (2, value)
 
 

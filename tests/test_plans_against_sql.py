@@ -20,7 +20,7 @@ from tallyloom.plans import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_table, run_sql
+from tests.support import LARGE_SCALE, assert_same_table, configured, run_ahead, run_sql
 
 PLAN_SQL = {
     graph.heavy_triangles_job: graph_sql.TRIANGLES_OF_LOOSE_LINES,
@@ -74,6 +74,7 @@ PLAN_SQL = {
     faces.class_distribution: faces_sql.CLASS_DISTRIBUTION,
     faces.class_weights: faces_sql.CLASS_WEIGHTS,
     faces.first_faces_per_class: faces_sql.FIRST_FACES,
+    faces.random_faces_per_class: faces_sql.RANDOM_FACES,
     faces.face_random_flip_cutout: faces_sql.FLIPPED_AND_CUT_FACES,
     faces.face_scoring: faces_sql.FACE_SCORES,
     signs.random_sign_classes: signs_sql.FIRST_PICTURES_OF_RANDOM_CLASSES,
@@ -98,18 +99,25 @@ PLAN_SQL = {
     streams.stream_epoch_history: evaluation_sql.TIMED_EPOCH_HISTORY,
     streams.stream_daily_accuracy: streams_sql.DAILY_ACCURACY,
 }
-every_plan = pytest.mark.parametrize("plan", PLAN_SQL, ids=lambda plan: plan.__name__)
 
 
-@every_plan
-def test_generated_tables(spark, data_root, plan):
-    data_dir = str(data_root / "sf0.01")
-    expected = run_sql(PLAN_SQL[plan], data_dir)
-    assert expected.num_rows
-    assert_same_table(plan(spark, data_dir).toArrow(), expected)
+@pytest.mark.parametrize("plan", PLAN_SQL, ids=lambda plan: plan.__name__)
+class TestAgainstSql:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def generated(request, spark, data_root):
+        return run_ahead(request, lambda plan: plan(spark, str(data_root / "sf0.01")).toArrow())
 
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def awkward(request, spark, awkward_dir):
+        with configured(spark, LARGE_SCALE):
+            return run_ahead(request, lambda plan: plan(spark, awkward_dir).toArrow())
 
-@every_plan
-@pytest.mark.usefixtures("as_if_large")
-def test_awkward_tables_on_the_large_scale_path(spark, awkward_dir, plan):
-    assert_same_table(plan(spark, awkward_dir).toArrow(), run_sql(PLAN_SQL[plan], awkward_dir))
+    def test_generated_tables(self, generated, data_root, plan):
+        expected = run_sql(PLAN_SQL[plan], data_root / "sf0.01")
+        assert expected.num_rows
+        assert_same_table(generated[plan].result(), expected)
+
+    def test_awkward_tables_on_the_large_scale_path(self, awkward, awkward_dir, plan):
+        assert_same_table(awkward[plan].result(), run_sql(PLAN_SQL[plan], awkward_dir))
