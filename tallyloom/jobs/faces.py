@@ -16,7 +16,7 @@ from tallyloom.models.training import Examples, descend, history_table, train
 from tallyloom.operators.datasets import assign_batches, class_weight_of, hold_out_validation, row_counts
 from tallyloom.operators.metrics import averaged_metrics, confusion_matrix, cross_entropy
 from tallyloom.operators.predictions import targeted_success_rate
-from tallyloom.runtime.settings import shuffle_width
+from tallyloom.runtime.parallel import expansion_width
 from tallyloom.runtime.small import small_frame
 from tallyloom.runtime.storage import materialize
 from tallyloom.sources.faces import (
@@ -68,7 +68,7 @@ def prepare_faces(
         out.quarantine(rejected_faces(decoded))
         dealt = hold_out_validation(valid_faces(decoded), "row_id", seed=seed)
         out.report("split_sizes", row_counts(dealt, "split"))
-        dataset = assign_batches(dealt, "row_id", batch_size, ["split"], seed, shuffle_width(spark)).select(
+        dataset = assign_batches(dealt, "row_id", batch_size, ["split"], seed, expansion_width(dealt)).select(
             "row_id",
             "split",
             "batch_id",

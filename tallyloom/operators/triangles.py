@@ -14,12 +14,15 @@ from tallyloom.functions.draws import DEFAULT_SEED
 from tallyloom.operators.graph import Graph, induced_subgraph
 from tallyloom.operators.joins import Sized, salted_join
 from tallyloom.operators.thresholds import Rule, threshold_sqrt
-from tallyloom.runtime.settings import rows_per_key, shuffle_width, tile_side
+from tallyloom.runtime.parallel import expansion_width
+from tallyloom.runtime.settings import tile_side
 
 # An edge as an arc ``hub, hub_degree, tip, tip_degree`` from its src, and from its dst.
 FROM_SRC = "struct(src AS hub, src_degree AS hub_degree, dst AS tip, dst_degree AS tip_degree)"
 FROM_DST = "struct(dst AS hub, dst_degree AS hub_degree, src AS tip, src_degree AS tip_degree)"
 
+# Arcs that cannot make more pairs than this are not worth dealing out to more tasks.
+FEW_PAIRS = 2**20
 # A sample with this many triangles has a standard error of at most 1%.
 ENOUGH_SAMPLED_TRIANGLES = 10_000
 FEWEST_COLOURS = 4
@@ -90,7 +93,6 @@ class Subgraph:
         Where the arcs cannot be broadcast, a large hub's pairs are cut into square tiles, each a join key
         of its own. Small hubs make a single tile and are not replicated.
         """
-        spark = self.edges.frame.sparkSession
         arcs = self.edges.frame.selectExpr(f"inline(array({', '.join(directions)}))")
         key = ["hub"]
         if colour is not None:
@@ -99,12 +101,12 @@ class Subgraph:
         right = arcs.withColumnsRenamed({"tip": "dst", "tip_degree": "dst_degree"})
 
         if Sized.at_most(arcs, len(directions) * self.edges.rows).fits:
-            if self.edges.rows * self.nodes.rows > rows_per_key(spark) * shuffle_width(spark):
-                left = left.repartition(shuffle_width(spark), "hub", "src")
+            if self.edges.rows * min(self.edges.rows, self.nodes.rows) > FEW_PAIRS:
+                left = left.repartition(expansion_width(arcs), "hub", "src")
             return left.join(F.broadcast(right.drop("hub_degree")), key).where("src < dst")
 
         bounds = [F.col("hub_degree"), F.lit(self.nodes.rows), *([] if max_tips is None else [max_tips])]
-        tiles = F.ceil(F.least(*bounds) / tile_side(spark))
+        tiles = F.ceil(F.least(*bounds) / tile_side(arcs.sparkSession))
         every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
         left = left.withColumn("row", F.pmod(F.xxhash64("src"), tiles)).withColumn("column", every_tile)
         right = right.withColumn("column", F.pmod(F.xxhash64("dst"), tiles)).withColumn("row", every_tile)

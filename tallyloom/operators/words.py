@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallyloom.functions.evaluation import bind, once
 from tallyloom.functions.text import space_tokens, word_tokens
 from tallyloom.operators.ranking import most_common
-from tallyloom.runtime.settings import shuffle_width, tile_side
+from tallyloom.runtime.parallel import expansion_width
+from tallyloom.runtime.settings import tile_side
 from tallyloom.runtime.small import fetch_bounded
 from tallyloom.runtime.storage import materialize_with_totals
 
@@ -113,8 +114,7 @@ def _pair_items(lines: DataFrame, with_self: bool) -> DataFrame:
     A long array is cut into blocks, and the pairs of blocks are dealt out to all tasks before they are
     expanded. So no row grows with the square of a line, and no task is left alone with a very long line.
     """
-    spark = lines.sparkSession
-    side = tile_side(spark)
+    side = tile_side(lines.sparkSession)
     keep = [name for name in lines.columns if name != "items"]
     later = f"slice(block, place + {1 if with_self else 2}, {side})"
     return (
@@ -126,7 +126,7 @@ def _pair_items(lines: DataFrame, with_self: bool) -> DataFrame:
             F.expr(f"slice(items, start, {side}) AS block"),
             F.expr(f"IF(other_start > start, slice(items, other_start, {side}), NULL) AS other_block"),
         )
-        .repartition(shuffle_width(spark))
+        .repartition(expansion_width(lines))
         .selectExpr("*", "posexplode_outer(block) AS (place, first)")
         .select(*keep, "first", F.expr(f"explode(coalesce(other_block, {later})) AS second"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.plans.files import Job
 from tallyloom.runtime import paths
+from tallyloom.runtime.parallel import is_small
 from tallyloom.runtime.storage import scratch_path
 from tallyloom.sources.tables import read_table, table_path
 from tallyloom.streaming import aggregates
@@ -16,40 +17,44 @@ from tallyloom.streaming.triangles import track_heavy_triangles
 BATCHES = 3
 
 
-def _backfill(job: Job, spark: SparkSession, data_dir: str, table: str, *other_tables: str) -> DataFrame:
-    """Deliver the rows of ``table`` unchanged, in enough files for several batches, and run ``job`` on them."""
-    rows, source = read_table(spark, data_dir, table), scratch_path(spark, table)
+def _backfill(job: Job, rows: DataFrame, *inputs: str, **options: bool) -> DataFrame:
+    """Deliver ``rows`` unchanged, in enough files for several batches, and run ``job`` on them."""
+    spark = rows.sparkSession
+    source = scratch_path(spark, "arrivals")
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / BATCHES)).parquet(source)
-    files_per_batch = math.ceil(len(paths.matching(spark, f"{source}/*.parquet")) / BATCHES)
-    others = [table_path(data_dir, name) for name in other_tables]
-    return job(spark, source, *others, scratch_path(spark, job.__name__), min(files_per_batch, FILES_PER_BATCH))
+    files_per_batch = min(math.ceil(paths.count_matching(spark, f"{source}/*.parquet") / BATCHES), FILES_PER_BATCH)
+    return job(spark, source, *inputs, scratch_path(spark, job.__name__), files_per_batch, **options)
+
+
+def _backfill_aggregate(job: Job, rows: DataFrame) -> DataFrame:
+    return _backfill(job, rows, small_state=is_small(rows))
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word counts after all text lines have arrived."""
-    return _backfill(aggregates.track_word_counts, spark, data_dir, "text_lines")
+    return _backfill_aggregate(aggregates.track_word_counts, read_table(spark, data_dir, "text_lines"))
 
 
 def stream_node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's degree and first sighting after all links have arrived."""
-    return _backfill(aggregates.track_node_degrees, spark, data_dir, "edge_pairs")
+    return _backfill_aggregate(aggregates.track_node_degrees, read_table(spark, data_dir, "edge_pairs"))
 
 
 def stream_heavy_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored heavy triangles after all links have arrived."""
-    return _backfill(track_heavy_triangles, spark, data_dir, "edge_pairs")
+    return _backfill(track_heavy_triangles, read_table(spark, data_dir, "edge_pairs"))
 
 
 def stream_face_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's stored verdict on every usable face that has arrived."""
-    return _backfill(track_face_scores, spark, data_dir, "face_rows", "head_weights")
+    return _backfill(track_face_scores, read_table(spark, data_dir, "face_rows"), table_path(data_dir, "head_weights"))
 
 
 def stream_epoch_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training curves after all mini-batch logs have arrived."""
-    return _backfill(aggregates.track_epoch_history, spark, data_dir, "batch_log")
+    return _backfill_aggregate(aggregates.track_epoch_history, read_table(spark, data_dir, "batch_log"))
 
 
 def stream_daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's accuracy per day after all its outputs have arrived."""
-    return _backfill(aggregates.track_daily_accuracy, spark, data_dir, "model_outputs")
+    return _backfill_aggregate(aggregates.track_daily_accuracy, read_table(spark, data_dir, "model_outputs"))

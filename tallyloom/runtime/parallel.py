@@ -8,10 +8,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.runtime.paths import file_bytes
+from tallyloom.runtime.paths import input_sizes
+from tallyloom.runtime.settings import shuffle_width
 
 # The usual size of a Parquet row group, which is the least that one task can read.
 ROW_GROUP_BYTES = 128 * 2**20
+SMALL_BYTES = 16 * 2**20
+SMALL_FILES = 32
 CONCURRENT_ACTIONS = 8
 
 
@@ -20,13 +23,21 @@ def spread(scan: DataFrame) -> DataFrame:
 
     A scan with enough files or bytes to occupy the cluster by itself is not shuffled.
     """
-    spark = scan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = scan.inputFiles()
-    if 2 * len(files) > cores:
-        return scan
-    tasks = sum(1 + file_bytes(spark, file) // ROW_GROUP_BYTES for file in files)
-    return scan if 2 * tasks > cores else scan.repartition(cores)
+    cores = _cores(scan)
+    sizes = input_sizes(scan, at_most=cores // 2)
+    leaves_cores_idle = sizes and 2 * sum(1 + size // ROW_GROUP_BYTES for size in sizes) <= cores
+    return scan.repartition(cores) if leaves_cores_idle else scan
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether ``df`` is known to come from just a few megabytes of files."""
+    sizes = input_sizes(df, at_most=SMALL_FILES)
+    return sizes is not None and sum(sizes) <= SMALL_BYTES
+
+
+def expansion_width(df: DataFrame) -> int:
+    """The number of partitions for rows that are about to grow manyfold, which Spark would size too low."""
+    return _cores(df) if is_small(df) else shuffle_width(df.sparkSession)
 
 
 @contextmanager
@@ -52,3 +63,7 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with background(spark) as start:
         running = [start(action) for action in actions]
     return [action.result() for action in running]
+
+
+def _cores(df: DataFrame) -> int:
+    return df.sparkSession.sparkContext.defaultParallelism

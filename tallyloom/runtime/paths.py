@@ -1,6 +1,6 @@
 """Questions about paths on any file system that Spark can reach. Nothing here changes a file."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple:
@@ -12,7 +12,7 @@ def resolve(spark: SparkSession, path: str) -> tuple:
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path``, which may be a glob pattern, names at least one file or folder."""
     file_system, location = resolve(spark, path)
-    return file_system.exists(location) or bool(file_system.globStatus(location))
+    return file_system.exists(location) or count_matching(spark, path) > 0
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -21,15 +21,24 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def count_matching(spark: SparkSession, pattern: str) -> int:
+    """The number of paths that match a glob pattern."""
+    file_system, location = resolve(spark, pattern)
+    return len(file_system.globStatus(location) or ())
+
+
 def as_uri(spark: SparkSession, path: str) -> str:
     """The absolute URI of ``path``."""
     return _qualified(spark, path).toUri().toASCIIString()
 
 
-def file_bytes(spark: SparkSession, uri: str) -> int:
-    """The size of one of a DataFrame's ``inputFiles()``."""
-    file_system, location = resolve(spark, getattr(spark._jvm, "java.net.URI")(uri))
-    return file_system.getFileStatus(location).getLen()
+def input_sizes(df: DataFrame, at_most: int) -> list[int] | None:
+    """The bytes in each file that ``df`` reads, or None if it reads no file or more than ``at_most``."""
+    spark, files = df.sparkSession, df._jdf.inputFiles()
+    if not 0 < len(files) <= at_most:
+        return None
+    locations = (resolve(spark, getattr(spark._jvm, "java.net.URI")(file)) for file in files)
+    return [file_system.getFileStatus(location).getLen() for file_system, location in locations]
 
 
 def overlap(spark: SparkSession, pattern: str, folder: str) -> bool:

@@ -3,15 +3,12 @@
 import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from threading import RLock
 
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tallyloom.broadcastBytes"
 ROWS_PER_KEY = "spark.tallyloom.rowsPerKey"
 
-_CHANGING_SETTINGS = RLock()
-
 
 def broadcast_budget(spark: SparkSession) -> int:
     """The most memory, in bytes, that one broadcast table may take on an executor."""
@@ -29,21 +26,23 @@ def tile_side(spark: SparkSession) -> int:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions for a shuffle that feeds much more work than its size suggests."""
+    """The number of partitions that a shuffle starts with, and at least one per core."""
     configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     partitions = int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
 @contextmanager
-def settings_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those ``settings`` that the session leaves unset."""
-    with _CHANGING_SETTINGS:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in unset:
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings within the block only."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
                 spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

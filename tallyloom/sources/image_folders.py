@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tallyloom.functions import images
 from tallyloom.functions.labels import label_code
 from tallyloom.runtime import paths
-from tallyloom.runtime.settings import shuffle_width
 from tallyloom.runtime.small import fetch_bounded
 
 MAX_CLASSES = 100_000
@@ -68,10 +67,11 @@ def read_class_folders(spark: SparkSession, root: str) -> DataFrame:
         return tree.selectExpr("_metadata.file_path AS path", *columns).coalesce(tasks)
 
     # Spark would start a task for every few small files, so their names and sizes are taken first.
-    listing = scan("binaryFile", shuffle_width(spark), "length").groupBy(class_name.alias("name"))
+    cores = spark.sparkContext.defaultParallelism
+    listing = scan("binaryFile", cores, "length").groupBy(class_name.alias("name"))
     found = fetch_bounded(listing.agg(F.expr(f"sum(length + {OPEN_BYTES}) AS cost")), MAX_CLASSES, "classes")
     classes = sorted(found["name"].to_pylist())
-    files = scan("image", max(shuffle_width(spark), sum(found["cost"].to_pylist()) // TASK_BYTES), "image")
+    files = scan("image", max(cores, sum(found["cost"].to_pylist()) // TASK_BYTES), "image")
 
     # Spark decodes colour as blue, green, red and perhaps alpha.
     decoded = images.from_bytes(*(F.col(f"image.{field}") for field in ("data", "height", "width", "nChannels")))

@@ -1,6 +1,7 @@
 """Counts and averages that stay current while rows arrive late, repeated or out of order.
 
 Each job catches up with the Parquet files in ``source``, upserts into ``<output>/table`` and returns it.
+``small_state`` says, at the first start, that the stream will never be large, so its state may stay in memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,15 @@ from tallyloom.streaming.runner import FILES_PER_BATCH, distinct_stream, keep_cu
 
 
 def track_word_counts(
-    spark: SparkSession, source: str, output: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: str, output: str, files_per_batch: int = FILES_PER_BATCH, small_state: bool = False
 ) -> DataFrame:
     """Keep the count of every word in arriving text lines current."""
     lines = read_stream(spark, source, "text_lines", files_per_batch)
-    return keep_current(word_count(lines, "line"), ["word"], output)
+    return keep_current(word_count(lines, "line"), ["word"], output, small_state)
 
 
 def track_node_degrees(
-    spark: SparkSession, source: str, output: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: str, output: str, files_per_batch: int = FILES_PER_BATCH, small_state: bool = False
 ) -> DataFrame:
     """Keep each node's degree, and the time it was first seen, current while links arrive.
 
@@ -36,23 +37,24 @@ def track_node_degrees(
         .groupBy("node")
         .agg(F.count("is_new").alias("degree"), F.min("seen_at").alias("first_seen"))
     )
-    return keep_current(nodes, ["node"], output)
+    return keep_current(nodes, ["node"], output, small_state)
 
 
 def track_epoch_history(
-    spark: SparkSession, source: str, output: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: str, output: str, files_per_batch: int = FILES_PER_BATCH, small_state: bool = False
 ) -> DataFrame:
     """Keep the loss and accuracy of every epoch current while mini-batch logs arrive."""
     batches = distinct_stream(read_stream(spark, source, "batch_log", files_per_batch), [*EPOCH_KEY, "batch"])
-    return keep_current(epoch_history(batches, F.max("logged_at").alias("last_logged")), EPOCH_KEY, output)
+    epochs = epoch_history(batches, F.max("logged_at").alias("last_logged"))
+    return keep_current(epochs, EPOCH_KEY, output, small_state)
 
 
 def track_daily_accuracy(
-    spark: SparkSession, source: str, output: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: str, output: str, files_per_batch: int = FILES_PER_BATCH, small_state: bool = False
 ) -> DataFrame:
     """Keep each model's accuracy per UTC day current while its unperturbed outputs are logged."""
     outputs = read_stream(spark, source, "model_outputs", files_per_batch)
     dated = labelled_predictions(outputs.where("attack = 'none' AND scored_at IS NOT NULL"))
     utc_day = "date_from_unix_date(int(floor(unix_seconds(scored_at) / 86400))) AS day"
     verdicts = distinct_stream(dated.selectExpr(*OUTPUT_KEY, "label", "pred", utc_day), OUTPUT_KEY)
-    return keep_current(accuracy(verdicts, ["model", "day"]), ["model", "day"], output)
+    return keep_current(accuracy(verdicts, ["model", "day"]), ["model", "day"], output, small_state)

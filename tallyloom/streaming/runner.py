@@ -5,18 +5,19 @@ however often it is written. So a job that stops at any point can simply be star
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.runtime.settings import settings_unless_chosen
+from tallyloom.runtime.settings import overridden
 from tallyloom.sources.batched import BatchedTable
 from tallyloom.sources.tables import SCHEMAS
 
 FILES_PER_BATCH = 1000
 # An upserted table is restated in full whenever reading it would take more batches than this.
 COMPACT_AFTER = 32
-# The state grows with the number of distinct keys, so it must not live on the executors' heaps.
+# State grows with the number of distinct keys, so unless it is known to stay small it is kept off the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,6 +25,11 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Every partition of the state is committed after every batch, however little it holds.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+# A query copies its session's settings as it starts.
+_STARTING = Lock()
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -46,18 +52,21 @@ def distinct_stream(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates(list(key))
 
 
-def drain(stream: DataFrame, output: str, store: Callable[[DataFrame, int], None]) -> None:
+def drain(stream: DataFrame, output: str, store: Callable[[DataFrame, int], None], small_state: bool = False) -> None:
     """Pass every batch that has arrived since the last run to ``store``, and return when none is left."""
+    spark = stream.sparkSession
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/checkpoint")
-    with settings_unless_chosen(stream.sparkSession, STATE_ON_DISK):
-        query = writer.foreachBatch(store).trigger(availableNow=True).start()
+    with _STARTING:
+        on_disk = {key: spark.conf.get(key, value) for key, value in STATE_ON_DISK.items()}
+        with overridden(spark, SMALL_STATE if small_state else on_disk):
+            query = writer.foreachBatch(store).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def keep_current(aggregate: DataFrame, key: Sequence[str], output: str) -> DataFrame:
+def keep_current(aggregate: DataFrame, key: Sequence[str], output: str, small_state: bool) -> DataFrame:
     """Upsert the rows of a streaming aggregation that each batch changes, and return the stored table."""
     table = BatchedTable(aggregate.sparkSession, f"{output}/table", aggregate.schema.toDDL(), key)
 
@@ -65,5 +74,5 @@ def keep_current(aggregate: DataFrame, key: Sequence[str], output: str) -> DataF
         table.write(changed, batch)
         table.compact(COMPACT_AFTER)
 
-    drain(aggregate, output, upsert)
+    drain(aggregate, output, upsert, small_state)
     return table.read()

@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 
 from tallyloom.runtime.session import local_session
+from tallyloom.runtime.settings import overridden
 from tests.awkward import awkward_tables
-from tests.support import LARGE_SCALE, configured, write_tables
+from tests.support import LARGE_SCALE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,11 +43,11 @@ def small_dir(request, data_root, awkward_dir):
 
 @pytest.fixture
 def as_if_large(spark):
-    with configured(spark, LARGE_SCALE):
+    with overridden(spark, LARGE_SCALE):
         yield
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])
 def at_any_scale(spark, request):
-    with configured(spark, LARGE_SCALE if request.param == "shuffled" else {}):
+    with overridden(spark, LARGE_SCALE if request.param == "shuffled" else {}):
         yield

@@ -2,7 +2,6 @@
 
 import math
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from operator import itemgetter
 from pathlib import Path
 
@@ -93,21 +92,6 @@ def lines_in(folder):
     return [line for part in parts for line in part.read_text(encoding="utf-8").split("\n")[:-1]]
 
 
-@contextmanager
-def configured(spark, settings):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def assert_same_table(actual, expected):
     """The same columns and types, and the same rows in any order, floats up to their last few bits."""
     assert [(field.name, _kind(field.type)) for field in actual.schema] == [

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallyloom.operators.joins import Sized, lookup
 from tallyloom.operators.ranking import most_common, number_rows, top_k, with_position
 from tallyloom.operators.words import line_pairs
-from tallyloom.runtime.settings import BROADCAST_BYTES
+from tallyloom.runtime.settings import BROADCAST_BYTES, overridden
 from tallyloom.runtime.small import small_frame
-from tests.support import configured, physical_plan, rows_of
+from tests.support import physical_plan, rows_of
 
 
 def largest_task_share(df):
@@ -36,7 +36,7 @@ def test_lookup_spreads_a_hot_key_over_the_tasks(spark, skewed, as_if_large):
 
 def test_long_values_count_against_the_broadcast_budget(spark):
     short, long = (spark.range(10).selectExpr("id", f"repeat('x', {size}) AS text") for size in (1, 1000))
-    with configured(spark, {BROADCAST_BYTES: "5000"}):
+    with overridden(spark, {BROADCAST_BYTES: "5000"}):
         assert Sized.measure(short).fits
         assert not Sized.measure(long).fits
 
@@ -56,7 +56,7 @@ def test_positions_within_groups_equal_a_window_without_its_skew(skewed, as_if_l
 def test_top_k_is_cut_before_the_shuffle_or_else_sorted(spark, skewed):
     few = top_k(skewed, 3, ["id"], ["key"])
     assert "row_number(), 3, Partial" in physical_plan(few)
-    with configured(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "2"}):
+    with overridden(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "2"}):
         many = top_k(skewed, 3, ["id"], ["key"])
     assert "Window" not in physical_plan(many)
     assert rows_of(many) == rows_of(few)

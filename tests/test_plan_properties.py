@@ -7,10 +7,11 @@ import pytest
 from tallyloom.plans import evaluation, faces, graph
 from tallyloom.plans.catalog import all_plans
 from tallyloom.runtime.parallel import together
+from tallyloom.runtime.settings import overridden
 from tallyloom.runtime.small import fetch_bounded
 from tallyloom.runtime.storage import CHECKPOINT_DIR, materialize, shared_folder
 from tests.awkward import awkward_tables
-from tests.support import configured, physical_plan, rows_of, run_ahead, write_tables
+from tests.support import physical_plan, rows_of, run_ahead, write_tables
 
 ROWS_WITHOUT_INPUT = {
     "graph_summary": [(0, 0, 0, 0)],
@@ -46,7 +47,7 @@ class TestOnEmptyTables:
 
 
 def test_filters_and_projections_reach_the_scan(spark, awkward_dir):
-    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         metrics = physical_plan(evaluation.model_metrics(spark, awkward_dir))
         assert "EqualTo(attack,none)" in metrics and "heatmap" not in metrics
         assert "EqualTo(split,valid)" in physical_plan(evaluation.best_epochs(spark, awkward_dir))

@@ -20,7 +20,8 @@ from tallyloom.plans import (
     streams,
     streams_sql,
 )
-from tests.support import LARGE_SCALE, assert_same_table, configured, run_ahead, run_sql
+from tallyloom.runtime.settings import overridden
+from tests.support import LARGE_SCALE, assert_same_table, run_ahead, run_sql
 
 PLAN_SQL = {
     graph.heavy_triangles_job: graph_sql.TRIANGLES_OF_LOOSE_LINES,
@@ -111,7 +112,7 @@ class TestAgainstSql:
     @pytest.fixture(scope="class")
     @staticmethod
     def awkward(request, spark, awkward_dir):
-        with configured(spark, LARGE_SCALE):
+        with overridden(spark, LARGE_SCALE):
             return run_ahead(request, lambda plan: plan(spark, awkward_dir).toArrow())
 
     def test_generated_tables(self, generated, data_root, plan):
