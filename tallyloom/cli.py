@@ -10,8 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.jobs import corpus, edge_merge, faces, json_records, reviews, signs, tagging, triangles
-from tallyloom.jobs.output import check_paths
 from tallyloom.plans.catalog import all_plans
+from tallyloom.runtime.paths import check_paths
 from tallyloom.runtime.session import build_session
 from tallyloom.streaming import aggregates
 from tallyloom.streaming.faces import track_face_scores

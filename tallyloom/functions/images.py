@@ -35,12 +35,16 @@ def from_bytes(data: Column, height: Size, width: Size, channels: Size) -> Colum
 
 
 def from_tensor(tensor: Column | str, height: Size, width: Size) -> Column:
-    """An image from a channel-first array of numbers."""
+    """An image from a channel-first array of floats, or of integers from 0 to 255."""
+
+    def picture(tensor: pa.ListScalar, height: int, width: int) -> np.ndarray | None:
+        if not tensor.is_valid:
+            return None
+        planes = tensor.values.to_numpy().reshape(-1, height, width)
+        return (planes if planes.dtype.kind == "f" else planes.astype(np.uint8)).transpose(1, 2, 0)
 
     def convert(tensors: pa.Array, heights: pa.Array, widths: pa.Array) -> pa.Array:
-        rows = zip(tensors, heights.to_pylist(), widths.to_pylist(), strict=True)
-        planes = [row.values.to_numpy().reshape(-1, h, w) if row.is_valid else None for row, h, w in rows]
-        return _pack([None if picture is None else picture.transpose(1, 2, 0) for picture in planes])
+        return _pack(list(map(picture, tensors, heights.to_pylist(), widths.to_pylist())))
 
     return in_blocks(lambda: convert, IMAGE, BLOCK_ROWS, tensor, F.lit(height), F.lit(width))
 

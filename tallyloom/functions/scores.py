@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyloom.functions.evaluation import bind
+from tallyloom.functions.reuse import bind
 
 
 def all_finite(values: Column | str) -> Column:

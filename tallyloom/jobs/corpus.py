@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.jobs.output import check_paths
 from tallyloom.operators.words import word_cooccurrence, word_count
+from tallyloom.runtime.paths import check_paths
 from tallyloom.sources.text import read_counts, read_lines, write_counts
 
 

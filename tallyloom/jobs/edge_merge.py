@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.jobs.output import check_paths, job_output
+from tallyloom.jobs.output import job_output
 from tallyloom.operators.triangles import heavy_hitter_triangles, triangle_changes
 from tallyloom.runtime.parallel import together
+from tallyloom.runtime.paths import check_paths
 from tallyloom.sources.edge_store import EdgeStore
 from tallyloom.sources.tables import read_as
 

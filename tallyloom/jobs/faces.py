@@ -7,7 +7,7 @@ from tallyloom.functions.draws import DEFAULT_SEED
 from tallyloom.functions.images import to_levels
 from tallyloom.functions.labels import label_code
 from tallyloom.functions.scores import predicted_class
-from tallyloom.jobs.output import check_paths, job_output
+from tallyloom.jobs.output import job_output
 from tallyloom.jobs.training_results import keep_best_checkpoints, write_model
 from tallyloom.models.attacks import adversarial_table
 from tallyloom.models.network import Network
@@ -17,6 +17,7 @@ from tallyloom.operators.datasets import assign_batches, class_weight_of, hold_o
 from tallyloom.operators.metrics import averaged_metrics, confusion_matrix, cross_entropy
 from tallyloom.operators.predictions import targeted_success_rate
 from tallyloom.runtime.parallel import expansion_width
+from tallyloom.runtime.paths import check_paths
 from tallyloom.runtime.small import small_frame
 from tallyloom.runtime.storage import materialize
 from tallyloom.sources.faces import (
@@ -26,11 +27,11 @@ from tallyloom.sources.faces import (
     face_image,
     face_tensor,
     read_face_csv,
+    read_faces,
     rejected_faces,
     valid_faces,
 )
 from tallyloom.sources.image_folders import read_class_folders, write_class_folders
-from tallyloom.sources.tables import read_as
 
 
 def ingest_faces(spark: SparkSession, csv: str, output: str, multi_line: bool = False) -> DataFrame:
@@ -48,7 +49,7 @@ def ingest_faces(spark: SparkSession, csv: str, output: str, multi_line: bool =
 def export_face_files(spark: SparkSession, faces: str, output: str) -> DataFrame:
     """Write every valid face as a PNG file in folders by split and class name, and read the tree back."""
     check_paths(spark, [faces], output)
-    write_class_folders(valid_faces(_decoded(spark, faces)), face_image(), "row_id", output)
+    write_class_folders(valid_faces(read_faces(spark, faces)), face_image(), "row_id", output)
     return read_class_folders(spark, output)
 
 
@@ -64,7 +65,7 @@ def prepare_faces(
     with job_output(spark, output, faces) as out:
         classes = sorted(EMOTIONS)
         out.report("class_index", small_frame(spark, enumerate(classes), "label int, class_name string"))
-        decoded = materialize(_decoded(spark, faces))
+        decoded = materialize(read_faces(spark, faces))
         out.quarantine(rejected_faces(decoded))
         dealt = hold_out_validation(valid_faces(decoded), "row_id", seed=seed)
         out.report("split_sizes", row_counts(dealt, "split"))
@@ -87,7 +88,7 @@ def train_emotions(
     ``confusion``.
     """
     with job_output(spark, output, faces) as out:
-        dealt = hold_out_validation(materialize(valid_faces(_decoded(spark, faces))), "row_id", seed=seed)
+        dealt = hold_out_validation(materialize(valid_faces(read_faces(spark, faces))), "row_id", seed=seed)
         weight = class_weight_of(F.col("emotion"), dealt.where("split = 'train'"), "emotion", len(EMOTIONS))
         examples = Examples.of(dealt, ["row_id"], F.col("grey"), F.col("emotion"), weight, seed=seed)
         run = train(examples, Network.untrained(PIXELS, EMOTIONS), epochs, rate=0.01, batch_size=32)
@@ -110,7 +111,7 @@ def fit_emotion_head(spark: SparkSession, faces: str, output: str, steps: int =
     Nothing is random, so the result is the same on any cluster. Writes ``model`` and ``history``.
     """
     with job_output(spark, output, faces) as out:
-        training = materialize(valid_faces(_decoded(spark, faces)).where("split = 'train'"))
+        training = materialize(valid_faces(read_faces(spark, faces)).where("split = 'train'"))
         weight = class_weight_of(F.col("emotion"), training, "emotion", len(EMOTIONS))
         examples = Examples.of(training, ["row_id"], F.col("grey"), F.col("emotion"), weight, shard_rows=50_000)
         run = list(descend(examples, Network.untrained(PIXELS, EMOTIONS, dtype=float), steps, rate))
@@ -133,7 +134,7 @@ def attack_emotions(
     ``epsilon`` is on the scale from -1 to 1. Writes ``outcomes``: each face's class before and after.
     """
     with job_output(spark, output, faces, models) as out:
-        attacked = valid_faces(_decoded(spark, faces)).where(f"split = 'test' AND emotion = {source:d}")
+        attacked = valid_faces(read_faces(spark, faces)).where(f"split = 'test' AND emotion = {source:d}")
         outcomes = adversarial_table(
             attacked.selectExpr("row_id", "grey", "emotion AS label", f"{target:d} AS target"),
             keep=["row_id", "label", "target"],
@@ -145,7 +146,3 @@ def attack_emotions(
             targeted=True,
         )
         return targeted_success_rate(out.table("outcomes", outcomes))
-
-
-def _decoded(spark: SparkSession, faces: str) -> DataFrame:
-    return decode_faces(read_as(spark, faces, "face_rows"))

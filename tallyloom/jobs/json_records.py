@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyloom.jobs.output import check_paths, job_output
+from tallyloom.jobs.output import job_output
 from tallyloom.operators.json_schema import json_schema_report
+from tallyloom.runtime.paths import check_paths
 from tallyloom.sources.json_lines import infer_schema, parse_records, read_json_lines
 
 

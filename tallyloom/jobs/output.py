@@ -1,4 +1,4 @@
-"""Checking a job's paths and filling its output folder."""
+"""The output folder of a job."""
 
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
@@ -7,8 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.runtime import paths
 from tallyloom.runtime.parallel import background
+from tallyloom.runtime.paths import check_paths
 
 
 @dataclass(frozen=True)
@@ -49,18 +49,5 @@ def job_output(spark: SparkSession, root: str, *inputs: str, replace: bool = Fal
         yield Output(spark, root.rstrip("/"), "overwrite" if replace else "errorifexists", start)
 
 
-def check_paths(spark: SparkSession, inputs: Sequence[str], output: str | None = None, may_exist: bool = False) -> None:
-    """Fail if an input is missing, or if the output is taken or overlaps an input."""
-    if output == "":
-        raise ValueError("the output path is empty")
-    for path in inputs:
-        if not path or not paths.exists(spark, path):
-            raise FileNotFoundError(f"no input at '{path}'")
-        if output and paths.overlap(spark, path, output):
-            raise ValueError(f"the output {output} overlaps the input {path}")
-    if output and not may_exist and paths.exists(spark, output):
-        raise FileExistsError(f"the output {output} already exists")
-
-
 def _quoted(column: str) -> str:
     return "`{}`".format(column.replace("`", "``"))

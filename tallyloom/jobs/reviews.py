@@ -13,7 +13,7 @@ from tallyloom.models.network import Network
 from tallyloom.models.training import Examples, train
 from tallyloom.operators.datasets import label_domain, row_counts, split_exact
 from tallyloom.operators.predictions import classify
-from tallyloom.operators.vocabulary import build_vocabulary, encode_tokens
+from tallyloom.operators.vocabulary import build_vocabulary, encode_tokens, token_ids
 from tallyloom.runtime.parallel import spread
 from tallyloom.runtime.storage import materialize
 from tallyloom.sources.stopwords import load_stopwords
@@ -52,9 +52,9 @@ def prepare_reviews(
         out.report("labels", row_counts(usable, F.col("label").alias("before"), label.alias("after")))
 
         tokens = review_tokens(read_as(spark, word_pieces, "word_pieces"))
-        known = out.table("vocabulary", training_vocabulary(source, tokens)).where("n > 0")
+        vocabulary = out.table("vocabulary", training_vocabulary(source, tokens))
         fitted = spread(usable).select("review_id", "label", F.slice(tokens, 1, length).alias("tokens"))
-        dataset = encode_tokens(fitted, "review_id", "tokens", known.select("token", "token_id"), "tokens", 0).select(
+        dataset = encode_tokens(fitted, "review_id", "tokens", token_ids(vocabulary), "tokens", unknown=0).select(
             "review_id",
             dealing.result().alias("new_split"),
             label.alias("label"),

@@ -12,12 +12,13 @@ from tallyloom.models.network import Network
 from tallyloom.models.store import MAX_UNITS
 from tallyloom.models.training import Examples, train
 from tallyloom.operators.datasets import row_counts
+from tallyloom.operators.joins import Sized, lookup
 from tallyloom.operators.subwords import WordPieces, piece_rows, subword_encode
 from tallyloom.operators.tagging import tag_pieces
-from tallyloom.operators.vocabulary import build_vocabulary, encode_tokens, index_labels
+from tallyloom.operators.vocabulary import build_vocabulary, encode_tokens, index_labels, token_ids
 from tallyloom.runtime.parallel import spread
 from tallyloom.runtime.small import fetch_bounded
-from tallyloom.runtime.storage import materialize, materialize_with_totals
+from tallyloom.runtime.storage import materialize
 from tallyloom.sources.tables import read_as
 
 WORD_SPECIALS = ("<PAD>", "<UNK>")
@@ -26,10 +27,11 @@ PAD_ID, UNKNOWN_ID = range(2)
 OTHER_TAG = "X"
 
 # The word tagger has a weight for each of the commonest words, and tags rarer ones by form and context.
-WEIGHTED_WORDS = 2**17
+WEIGHTED_WORDS = 2**15
 HASHED_CLUES = 2**13
-# Frequent pairs of piece and tag are cut into about this many examples in all, to even out their weights.
-BALANCED_EXAMPLES = 20_000
+# Its context is the word before, where that is one of the very commonest, such as "the" or "to".
+CONTEXT_WORDS = 64
+SHARD_ROWS = 1_000_000
 
 
 def word_index(sentences: DataFrame) -> DataFrame:
@@ -52,10 +54,11 @@ def prepare_word_tagging(spark: SparkSession, sentences: str, output: str, lengt
         source = read_as(spark, sentences, "tagged_sentences")
         words = out.start(_write_word_index, out, source)
         labelled = _with_tag_ids(out, source, "frequency", keep_empty=False)
-        dataset = _with_word_ids(labelled, words.result(), length, keep=["split", "tag_ids"]).select(
+        fitted = labelled.select("sentence_id", "split", "tag_ids", F.slice("tokens", 1, length).alias("words"))
+        dataset = encode_tokens(fitted, "sentence_id", "words", token_ids(words.result()), "words", UNKNOWN_ID).select(
             "sentence_id",
             "split",
-            pad_sequence("word_ids", length, PAD_ID).alias("input_ids"),
+            pad_sequence("words", length, PAD_ID).alias("input_ids"),
             pad_sequence("tag_ids", length, IGNORE).alias("label_ids"),
         )
         return out.table("dataset", dataset, ["split"])
@@ -76,33 +79,27 @@ def prepare_subword_tagging(
 
 
 def train_word_tagger(spark: SparkSession, sentences: str, output: str, epochs: int = 3, length: int = 64) -> DataFrame:
-    """Train a tagger on each word, its form and its neighbours, and tag the test sentences.
+    """Train a tagger on each word, its form and the word before it, and tag the test sentences.
 
-    Writes ``predictions``, ``word_index``, ``tag_index``, ``model``, ``history``, and the test ``metrics``
-    and ``class_report``.
+    The corpus is reduced to counts per word, context and tag before training. Writes ``predictions``,
+    ``word_index``, ``tag_index``, ``model``, ``history``, and the test ``metrics`` and ``class_report``.
     """
     with job_output(spark, output, sentences) as out:
         source = read_as(spark, sentences, "tagged_sentences")
         indexing = out.start(_tag_names, out, source)
-        words = _write_word_index(out, source)
-        encoded = materialize(_with_word_ids(spread(source), words, length, keep=["split", "tokens", "tags"]))
-        tokens = (
-            spread(encoded)
-            .select("*", F.posexplode("word_ids").alias("pos", "word_id"))
-            .withColumn("clues", _word_clues())
-            .selectExpr("split", "sentence_id", "pos", "tokens[pos] AS token", "tags[pos] AS true_tag", "clues")
-        )
+        words = Sized.measure(token_ids(_write_word_index(out, source)).drop("n"))
+        tokens = _tokens_in_context(source, words.frame, length)
+        key = ["split", "token", "before", "true_tag"]
+        counts = materialize(lookup(row_counts(tokens.where("split != 'test'"), *key), words, "token", "left"))
 
         tags = indexing.result()
         label = label_code(F.col("true_tag"), tags)
-        examples = Examples.of(
-            tokens.where(label.isNotNull()), ["sentence_id", "pos"], F.col("clues"), label, shard_rows=2_000_000
-        )
-        untrained = Network.untrained(HASHED_CLUES + min(words.count(), WEIGHTED_WORDS), tags)
+        examples = Examples.of_counts(counts.where(label.isNotNull()), key, _word_clues(), label, SHARD_ROWS)
+        untrained = Network.untrained(HASHED_CLUES + min(len(WORD_SPECIALS) + words.rows, WEIGHTED_WORDS), tags)
         network = write_model(out, list(train(examples, untrained, epochs, rate=0.5, batch_size=256)), "word_tagger")
-        pred_tag = label_name(predicted_class(network.scores("clues")), tags)
-        tested = tokens.where("split = 'test'").withColumn("pred_tag", pred_tag).drop("split", "clues")
-        predictions = out.table("predictions", tested)
+        pred_tag = label_name(predicted_class(network.scores(_word_clues())), tags).alias("pred_tag")
+        tested = lookup(tokens.where("split = 'test'"), words, "token", "left")
+        predictions = out.table("predictions", tested.select("sentence_id", "pos", "token", "true_tag", pred_tag))
         write_test_reports(out, predictions, "true_tag", "pred_tag")
         return predictions
 
@@ -120,21 +117,13 @@ def train_subword_tagger(
         source, vocabulary = read_as(spark, sentences, "tagged_sentences"), read_as(spark, word_pieces, "word_pieces")
         indexing = out.start(_tag_names, out, source)
         pieces = piece_rows(spread(source), WordPieces.load(vocabulary), length)
-        counts, totals = materialize_with_totals(
-            row_counts(pieces.where("split != 'test'"), "split", "piece_id", "tag"),
-            training=F.expr("sum(IF(split = 'train', n, 0))"),
-        )
+        key = ["split", "piece_id", "tag"]
+        pairs = row_counts(pieces.where("split != 'test'"), *key)
+        counts = materialize(pairs.join(vocabulary.select("piece_id", "vector"), "piece_id"))
 
         tags = indexing.result()
         label = label_code(F.col("tag"), tags)
-        parts = F.ceil(F.col("n") / max(1, (totals["training"] or 0) / BALANCED_EXAMPLES))
-        balanced = (
-            counts.where(label.isNotNull())
-            .join(vocabulary, "piece_id")
-            .withColumn("part", F.explode(F.sequence(F.lit(1), parts)))
-        )
-        key = ["split", "piece_id", "tag", "part"]
-        examples = Examples.of(balanced, key, F.col("vector"), label, copies=F.col("n") / parts)
+        examples = Examples.of_counts(counts.where(label.isNotNull()), key, F.col("vector"), label, SHARD_ROWS)
         untrained = Network.untrained(len(vocabulary.first()["vector"]), tags)
         network = write_model(out, list(train(examples, untrained, epochs, rate=0.05, batch_size=64)), "tagger")
         tested = tag_pieces(pieces.where("split = 'test'"), vocabulary, network)
@@ -148,7 +137,7 @@ def _write_word_index(out: Output, sentences: DataFrame) -> DataFrame:
 
 
 def _write_tag_index(out: Output, sentences: DataFrame, order: str) -> DataFrame:
-    return out.table("tag_index", tag_indexes(sentences).selectExpr("tag", f"by_{order} AS tag_id"))
+    return out.table("tag_index", tag_indexes(sentences).selectExpr("tag", f"by_{order} AS tag_id", "n"))
 
 
 def _tag_names(out: Output, sentences: DataFrame) -> list[str]:
@@ -167,21 +156,29 @@ def _with_tag_ids(out: Output, sentences: DataFrame, order: str, keep_empty: boo
     return encoded.where(reason.isNull())
 
 
-def _with_word_ids(sentences: DataFrame, words: DataFrame, length: int, keep: list[str]) -> DataFrame:
-    known = words.where("n > 0").select("token", "token_id")
-    fitted = sentences.select("sentence_id", *keep, F.slice("tokens", 1, length).alias("word_ids"))
-    return encode_tokens(fitted, "sentence_id", "word_ids", known, "word_ids", UNKNOWN_ID)
+def _tokens_in_context(sentences: DataFrame, words: DataFrame, length: int) -> DataFrame:
+    """A row per token, with the word ``before`` it: '' at the start of a sentence, null if it is not common."""
+    commonest = words.where(F.col("token_id") < len(WORD_SPECIALS) + CONTEXT_WORDS).select("token")
+    contexts = ["", *fetch_bounded(commonest, CONTEXT_WORDS, "context words")["token"].to_pylist()]
+    before = F.expr("coalesce(get(tokens, pos - 1), '')")
+    return sentences.select("*", F.posexplode(F.slice("tokens", 1, length)).alias("pos", "token")).select(
+        "split",
+        "sentence_id",
+        "pos",
+        "token",
+        F.expr("tags[pos] AS true_tag"),
+        F.when(before.isin(contexts), before).alias("before"),
+    )
 
 
 def _word_clues() -> Column:
-    """The feature indexes of the word at ``pos``: its id, its endings, its shape and its neighbours' endings."""
+    """The feature indexes of a ``token``: its id, its endings, its shape and its context."""
     clues = [
-        "lower(right(tokens[pos], 2))",
-        "lower(right(tokens[pos], 3))",
-        r"tokens[pos] RLIKE r'^\p{Lu}', tokens[pos] RLIKE r'\d', tokens[pos] RLIKE r'\p{L}', pos = 0",
-        "lower(right(get(tokens, pos - 1), 2))",
-        "lower(right(get(tokens, pos + 1), 2))",
+        "lower(right(token, 2))",
+        "lower(right(token, 3))",
+        r"token RLIKE r'^\p{Lu}', token RLIKE r'\d', token RLIKE r'\p{L}', before <=> ''",
+        "before",
     ]
     hashed = [f"pmod(hash({kind}, {clue}), {HASHED_CLUES})" for kind, clue in enumerate(clues)]
-    word = f"int({HASHED_CLUES} + IF(word_id < {WEIGHTED_WORDS}, word_id, {UNKNOWN_ID}))"
+    word = f"int({HASHED_CLUES} + IF(token_id < {WEIGHTED_WORDS}, token_id, {UNKNOWN_ID}))"
     return F.expr(f"array_distinct(array({word}, {', '.join(hashed)}))")

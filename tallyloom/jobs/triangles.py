@@ -7,10 +7,12 @@ one again replaces its own results in the output folder and leaves anything else
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.jobs.output import Output, job_output
+from tallyloom.operators.datasets import row_counts
 from tallyloom.operators.graph import Graph, degree_ranking
 from tallyloom.operators.graph_reports import graph_summary, stage_listing
 from tallyloom.operators.thresholds import RULES, Threshold
 from tallyloom.operators.triangles import Subgraph, heavy_hitter_triangles
+from tallyloom.runtime.storage import materialize
 from tallyloom.sources import edge_lists
 
 
@@ -54,10 +56,19 @@ def list_triangles_csv(spark: SparkSession, edges: str, output: str) -> DataFram
 
 
 def _load_graph(out: Output, edges: str, dialect: str) -> Graph:
-    """Build the graph, and set aside the lines that give no edge together with the reason."""
-    lines = edge_lists.read_edge_list(out.spark, edges, dialect)
-    out.quarantine(lines.where("status != 'edge'").select("status", "line"))
-    return Graph.from_links(lines)
+    """Build the graph, and set aside each line that gives no edge, with the reason and its number of copies.
+
+    One aggregation merges the copies of both kinds, so that the text is parsed only once.
+    """
+    lines = edge_lists.read_edge_list(out.spark, edges, dialect).selectExpr(
+        "least(u, v) AS src",
+        "greatest(u, v) AS dst",
+        "nullif(status, 'edge') AS reason",
+        "IF(status = 'edge', NULL, line) AS line",
+    )
+    merged = materialize(row_counts(lines, *lines.columns))
+    out.quarantine(merged.where("reason IS NOT NULL").select("reason", "line", "n"))
+    return Graph.from_edges(merged.where("reason IS NULL").select("src", "dst"))
 
 
 def _write_triangles_and_summary(out: Output, heavy: Subgraph, threshold: Threshold) -> DataFrame:

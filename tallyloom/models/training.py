@@ -25,7 +25,11 @@ SPLITS = ("train", "valid")
 # Per split: the weighted sum of the losses, the sum of the weights, the hits and the number of examples.
 TALLIES = 4 * len(SPLITS)
 # No task, and no Python process, ever adds up more vectors than this.
-FAN_IN = 16
+FAN_IN = 8
+# Even little data is cut into several shards, as long as each has enough rows to learn from.
+FEWEST_SHARDS, USUAL_SHARDS, SMALLEST_SHARD = 2, 8, 400
+# Cutting up frequent examples adds at most this many training rows.
+EXTRA_PARTS = 20_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -67,11 +71,12 @@ class Examples:
         """Store the rows of ``df`` whose ``split`` is 'train' or 'valid'; no other row can reach a model.
 
         ``weight`` scales a row's loss, and ``copies`` is the number of equal examples that it stands for.
-        Shards and their order follow from the unique ``key`` alone, and so does the trained model.
+        Shards and their order follow from the unique ``key`` of the training rows alone, so that neither
+        storage nor validation rows can change the trained model. A shard has about ``shard_rows`` at most.
         """
         rows = df.where(F.col("split").isin(*SPLITS))
-        count = rows.count()
-        shards = max(2, min(8, count // 512), math.ceil(count / shard_rows))
+        count = df.where("split = 'train'").count()
+        shards = max(FEWEST_SHARDS, min(USUAL_SHARDS, count // SMALLEST_SHARD), math.ceil(count / shard_rows))
         examples = rows.select(
             F.xxhash64(F.lit(seed), *key).alias("draw"),
             F.expr("split = 'train' AS is_train"),
@@ -80,7 +85,21 @@ class Examples:
             F.lit(weight * copies).cast("double").alias("weight"),
             F.lit(copies).cast("double").alias("copies"),
         )
-        return cls(checkpoint(examples.repartition(shards, "draw").sortWithinPartitions("draw")), shards)
+        sharded = examples.repartition(shards, "draw").sortWithinPartitions(F.desc("is_train"), "draw")
+        return cls(checkpoint(sharded), shards)
+
+    @classmethod
+    def of_counts(
+        cls, counts: DataFrame, key: Sequence[str], features: Column, label: Column, shard_rows: int
+    ) -> "Examples":
+        """Store examples that each occur ``n`` times, so that training costs no more as the repeats grow.
+
+        Frequent examples are cut into equal parts for several shards, which keeps mini-batches even.
+        """
+        occurrences = counts.where("split = 'train'").agg(F.sum("n")).first()[0] or 0
+        parts = F.ceil(F.col("n") / max(1, occurrences / EXTRA_PARTS))
+        cut = counts.withColumn("_part", F.explode(F.sequence(F.lit(1), parts)))
+        return cls.of(cut, [*key, "_part"], features, label, copies=F.col("n") / parts, shard_rows=shard_rows)
 
     def total(self, of_shard: Callable[[Batches], np.ndarray], length: int) -> np.ndarray:
         """Add up one vector per shard, along a tree of tasks and in a fixed order."""

@@ -74,7 +74,11 @@ class Graph:
     @classmethod
     def from_links(cls, links: DataFrame, u: str = "u", v: str = "v", keep_self_loops: bool = False) -> "Graph":
         """Build a graph from raw links. A kept self-loop is one edge and adds two to its node's degree."""
-        edges = materialize(canonical_edges(links, u, v, keep_self_loops))
+        return cls.from_edges(materialize(canonical_edges(links, u, v, keep_self_loops)))
+
+    @classmethod
+    def from_edges(cls, edges: DataFrame) -> "Graph":
+        """Build a graph from canonical edges that are already stored."""
         degrees, totals = materialize_with_totals(
             node_degrees(edges).select("node", "degree"), nodes=F.count("*"), ends=F.sum("degree")
         )

@@ -1,6 +1,6 @@
 """Joins that stay balanced when a single key holds a large share of the rows."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,8 +46,14 @@ class Sized:
         """Whether the table is within the session's broadcast budget."""
         return self.bytes <= broadcast_budget(self.frame.sparkSession)
 
+    def for_shuffle(self) -> DataFrame:
+        """The table, marked for a hash join if one partition of it is within the budget. That spares two sorts."""
+        spark = self.frame.sparkSession
+        partition_fits = self.bytes <= broadcast_budget(spark) * shuffle_width(spark)
+        return self.frame.hint("shuffle_hash") if partition_fits else self.frame
 
-def salted_join(rows: DataFrame, table: DataFrame, on: list[str], uses: Column, how: str) -> DataFrame:
+
+def salted_join(rows: DataFrame, table: Sized, on: list[str], uses: Column, how: str) -> DataFrame:
     """Shuffle-join ``rows`` to ``table``, spreading each key over as many tasks as its ``uses`` call for.
 
     ``uses`` bounds the number of rows with the key, and must have the same value on both sides. The salt
@@ -56,9 +62,9 @@ def salted_join(rows: DataFrame, table: DataFrame, on: list[str], uses: Column,
     spark = rows.sparkSession
     wanted = F.ceil(F.coalesce(uses, F.lit(1)) / rows_per_key(spark))
     salts = F.least(wanted, F.lit(8 * shuffle_width(spark)))
-    added = [name for name in table.columns if name not in rows.columns]
+    added = [name for name in table.frame.columns if name not in rows.columns]
     left = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    right = table.select(*on, *added, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
+    right = table.for_shuffle().select(*on, *added, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
     return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 
@@ -79,15 +85,32 @@ def lookup(
         demand = sized.frame.select(digest, F.col(uses).alias("_uses"))
     else:
         demand = rows.groupBy(digest).agg(F.count("*").alias("_uses"))
-    busiest = materialize(
+    busiest = Sized.measure(
         demand.where(F.col("_uses") > rows_per_key(rows.sparkSession))
         .groupBy("_digest")
         .agg(F.max("_uses").alias("_uses"))
         .orderBy(F.desc("_uses"), "_digest")
         .limit(SALTED_KEYS)
     )
+    if not busiest.rows:
+        return rows.join(sized.for_shuffle(), on, how)
     left, right = (
-        side.select("*", digest).join(F.broadcast(busiest), "_digest", "left").drop("_digest")
+        side.select("*", digest).join(F.broadcast(busiest.frame), "_digest", "left").drop("_digest")
         for side in (rows, sized.frame)
     )
-    return salted_join(left, right, [on], F.col("_uses"), how).drop("_uses")
+    return salted_join(left, replace(sized, frame=right), [on], F.col("_uses"), how).drop("_uses")
+
+
+def lookup_by_frequency(rows: DataFrame, table: Sized, on: str, frequency: str) -> DataFrame:
+    """A left :func:`lookup` for keys like words, where a small head of the table serves nearly all rows.
+
+    Of a table that is too large to broadcast, the keys with the highest ``frequency`` still are, and only
+    the rows with other keys are shuffled.
+    """
+    if table.fits:
+        return lookup(rows, table, on, "left")
+    room = table.rows * broadcast_budget(rows.sparkSession) / (2 * table.bytes)
+    total = table.frame.agg(F.sum(frequency)).first()[0]
+    head = Sized.measure(table.frame.where(F.col(frequency) * room > total))
+    rare = materialize(lookup(rows, head, on, "left_anti"))
+    return lookup(rows, head, on).unionByName(lookup(rare, table, on, "left"))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.evaluation import once
+from tallyloom.functions.reuse import once
 from tallyloom.functions.scores import all_finite, confidence, log_softmax, predicted_class
 from tallyloom.models.network import Model
 from tallyloom.operators.metrics import averaged_metrics

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.batches import in_blocks
-from tallyloom.functions.evaluation import once
+from tallyloom.functions.reuse import once
 from tallyloom.functions.sequences import IGNORE, align_labels, attention_mask, pad_sequence
 from tallyloom.runtime.small import fetch_bounded
 

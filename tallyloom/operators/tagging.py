@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.batches import in_blocks
-from tallyloom.functions.evaluation import once
 from tallyloom.functions.labels import label_name
+from tallyloom.functions.reuse import once
 from tallyloom.functions.scores import predicted_class
 from tallyloom.functions.text import word_and_mark_tokens
 from tallyloom.models.network import Model
@@ -31,7 +31,7 @@ def tag_corpus(lines: DataFrame, key: str, text: str, tagger: Tagger) -> DataFra
 def most_frequent_tagger(examples: DataFrame, unknown: str = "NOUN") -> Tagger:
     """Tag each token as it is most often tagged in ``examples`` (``tokens, tags``), ties by code point."""
     counts = row_counts(examples.select(F.inline(F.arrays_zip("tokens", "tags"))), "tokens", "tags")
-    lexicon = most_common(counts, "tags", 1, ["tokens"]).select("tokens", "tags")
+    lexicon = most_common(counts, "tags", 1, ["tokens"]).select("tokens", "tags", "n")
     return lambda sentences, key: encode_tokens(sentences, key, "tokens", lexicon, "tags", unknown)
 
 

@@ -5,7 +5,8 @@ large the hubs are (Suri and Vassilvitskii, "Counting triangles and the curse of
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,6 +80,10 @@ class Subgraph:
                 return found * colours
             colours = max(FEWEST_COLOURS, colours * (found + 1) // (2 * ENOUGH_SAMPLED_TRIANGLES))
 
+    @cached_property
+    def _node_count(self) -> int:
+        return self.nodes.frame.count()
+
     def _oriented_wedges(self, colours: int = 1, seed: int = DEFAULT_SEED) -> DataFrame:
         """Wedges whose hub has the lowest degree. At most 2m / d nodes have a degree of d or more."""
         upward = f"IF(src_degree <= dst_degree, {FROM_SRC}, {FROM_DST})"
@@ -105,7 +110,7 @@ class Subgraph:
                 left = left.repartition(expansion_width(arcs), "hub", "src")
             return left.join(F.broadcast(right.drop("hub_degree")), key).where("src < dst")
 
-        bounds = [F.col("hub_degree"), F.lit(self.nodes.rows), *([] if max_tips is None else [max_tips])]
+        bounds = [F.col("hub_degree"), F.lit(self._node_count), *([] if max_tips is None else [max_tips])]
         tiles = F.ceil(F.least(*bounds) / tile_side(arcs.sparkSession))
         every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
         left = left.withColumn("row", F.pmod(F.xxhash64("src"), tiles)).withColumn("column", every_tile)
@@ -118,8 +123,8 @@ class Subgraph:
         edges = self.edges.frame.withColumn("linked", F.lit(True))
         if self.edges.fits:
             return pairs.join(F.broadcast(edges.select("src", "dst", "linked")), ["src", "dst"], how)
-        shared_neighbours = F.least("src_degree", "dst_degree", F.lit(self.nodes.rows))
-        return salted_join(pairs, edges, ["src", "dst"], shared_neighbours, how)
+        shared_neighbours = F.least("src_degree", "dst_degree", F.lit(self._node_count))
+        return salted_join(pairs, replace(self.edges, frame=edges), ["src", "dst"], shared_neighbours, how)
 
 
 def heavy_hitter_triangles(graph: Graph, rule: Rule = threshold_sqrt) -> DataFrame:

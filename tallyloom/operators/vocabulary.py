@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import Sized, lookup
+from tallyloom.operators.joins import Sized, lookup_by_frequency
 from tallyloom.operators.ranking import with_position
 from tallyloom.runtime.small import small_frame
 
@@ -44,6 +44,11 @@ def build_vocabulary(
     )
 
 
+def token_ids(vocabulary: DataFrame) -> DataFrame:
+    """A vocabulary as :func:`encode_tokens` takes it. Text that merely spells a special does not get its id."""
+    return vocabulary.where("n > 0").select("token", "token_id", "n")
+
+
 def index_labels(df: DataFrame, labels: Column | str, key: str, within: str) -> DataFrame:
     """Count the class labels in arrays and number them from 0 in each of the ``LABEL_ORDERS``.
 
@@ -60,30 +65,32 @@ def index_labels(df: DataFrame, labels: Column | str, key: str, within: str) ->
 def encode_tokens(
     df: DataFrame, key: str, tokens: Column | str, table: DataFrame, name: str, unknown: object = None
 ) -> DataFrame:
-    """Add the array ``name`` that holds, in order, each token's value in a table ``(token, value)``.
+    """Add the array ``name`` that holds, in order, each token's value in a table ``(token, value, n)``.
 
     Tokens that the table lacks get ``unknown``. A very short table becomes a literal. Any other is
     joined to the single tokens, which are then gathered by the unique ``key`` of the row they came from.
+    ``n`` says how common a token is, and only steers that join.
     """
-    codes = Sized.measure(table.toDF("_token", "_value"))
+    codes = Sized.measure(table.toDF("_token", "_value", "_n"))
     value_type = codes.frame.schema["_value"].dataType
     fallback = F.lit(unknown).cast(value_type)
     if codes.rows <= LITERAL_ROWS and codes.fits:
-        entries = [F.lit(item) for row in codes.frame.collect() for item in row]
+        entries = [F.lit(item) for row in codes.frame.drop("_n").collect() for item in row]
         mapping = F.create_map(*entries).cast(f"map<string, {value_type.simpleString()}>")
         known = F.coalesce(tokens, F.array())
         return df.withColumn(name, F.transform(known, lambda token: F.coalesce(mapping[token], fallback)))
 
-    # Only a row's first token carries the rest of the row through the shuffle.
+    # Only a row's first token carries the rest of the row through the shuffle. It is picked up again with
+    # collect_list, because first would copy it once per token.
     row = F.struct(*df.drop(name).columns)
     singles = df.select("*", F.posexplode_outer(tokens).alias("_place", "_token")).select(
         key, "_place", "_token", F.when(F.expr("coalesce(_place, 0) = 0"), row).alias("_row")
     )
     entry = F.when(F.isnotnull("_place"), F.struct("_place", F.coalesce("_value", fallback).alias("value")))
     return (
-        lookup(singles, codes, "_token", "left")
+        lookup_by_frequency(singles, codes, "_token", "_n")
         .groupBy(key)
-        .agg(F.first("_row", ignorenulls=True).alias("_row"), F.sort_array(F.collect_list(entry)).alias("_entries"))
+        .agg(F.collect_list("_row")[0].alias("_row"), F.sort_array(F.collect_list(entry)).alias("_entries"))
         .select("_row.*", "_entries")
         .withColumn(name, F.col("_entries.value"))
         .drop("_entries")

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.evaluation import bind, once
+from tallyloom.functions.reuse import bind, once
 from tallyloom.functions.text import space_tokens, word_tokens
 from tallyloom.operators.ranking import most_common
 from tallyloom.runtime.parallel import expansion_width

@@ -86,6 +86,8 @@ verdicts AS (
 SELECT sentence_id, pos, token, tag AS true_tag, pred_tag FROM pieces JOIN verdicts USING (piece_id)
 WHERE split = 'test'"""
 
+_TESTED_PIECES = f"(SELECT 'tagger' AS model, true_tag AS label, pred_tag AS pred FROM ({SUBWORD_TAG_PREDICTIONS}))"
+
 SUBWORD_TAG_REPORT = f"""
 SELECT class AS tag, support, predicted, "precision", recall, f1
-FROM {class_rates(f"(SELECT 'tagger' AS model, true_tag AS label, pred_tag AS pred FROM ({SUBWORD_TAG_PREDICTIONS}))")}"""
+FROM {class_rates(_TESTED_PIECES)}"""

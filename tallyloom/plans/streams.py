@@ -21,7 +21,8 @@ def _backfill(job: Job, rows: DataFrame, *inputs: str, **options: bool) -> DataF
     """Deliver ``rows`` unchanged, in enough files for several batches, and run ``job`` on them."""
     spark = rows.sparkSession
     source = scratch_path(spark, "arrivals")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / BATCHES)).parquet(source)
+    files = BATCHES * (1 if is_small(rows) else spark.sparkContext.defaultParallelism)
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(source)
     files_per_batch = min(math.ceil(paths.count_matching(spark, f"{source}/*.parquet") / BATCHES), FILES_PER_BATCH)
     return job(spark, source, *inputs, scratch_path(spark, job.__name__), files_per_batch, **options)
 

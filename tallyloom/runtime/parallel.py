@@ -37,7 +37,7 @@ def is_small(df: DataFrame) -> bool:
 
 def expansion_width(df: DataFrame) -> int:
     """The number of partitions for rows that are about to grow manyfold, which Spark would size too low."""
-    return _cores(df) if is_small(df) else shuffle_width(df.sparkSession)
+    return _cores(df) if is_small(df) else max(_cores(df), shuffle_width(df.sparkSession))
 
 
 @contextmanager

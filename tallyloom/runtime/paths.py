@@ -1,8 +1,23 @@
 """Questions about paths on any file system that Spark can reach. Nothing here changes a file."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 
+def check_paths(spark: SparkSession, inputs: Sequence[str], output: str | None = None, may_exist: bool = False) -> None:
+    """Fail if an input is missing, or if the output is taken or overlaps an input."""
+    if output == "":
+        raise ValueError("the output path is empty")
+    for path in inputs:
+        if not path or not exists(spark, path):
+            raise FileNotFoundError(f"no input at '{path}'")
+        if output and overlap(spark, path, output):
+            raise ValueError(f"the output {output} overlaps the input {path}")
+    if output and not may_exist and exists(spark, output):
+        raise FileExistsError(f"the output {output} already exists")
+
+
 def resolve(spark: SparkSession, path: str) -> tuple:
     """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

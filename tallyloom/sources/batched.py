@@ -31,12 +31,13 @@ class BatchedTable:
         folders = [marker.rsplit("/", 1)[0] for marker in paths.matching(self.spark, f"{self.path}/*/_SUCCESS")]
         return {int(_name_parts(folder)[0]): folder for folder in folders}
 
-    def write(self, rows: DataFrame, batch: int, full: bool = False) -> None:
-        """Store ``rows`` as that batch."""
+    def write(self, rows: DataFrame, batch: int, full: bool = False) -> DataFrame:
+        """Store ``rows`` as that batch, and return them as stored."""
         stem = f"{self.path}/{batch:012d}-{'full' if full else 'delta'}"
-        folder = f"{stem}-{len(paths.matching(self.spark, f'{stem}-*')):04d}"
+        folder = f"{stem}-{paths.count_matching(self.spark, f'{stem}-*'):04d}"
         writer = rows.withColumn("batch_no", F.lit(batch).cast("bigint")).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        return self._scan([folder]).drop("batch_no")
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows now, or as they were after batch ``as_of``."""
@@ -48,10 +49,6 @@ class BatchedTable:
         latest = [F.max_by(name, "batch_no").alias(name) for name in columns if name not in self.key]
         return rows.groupBy(*self.key).agg(*latest).select(*columns)
 
-    def read_batch(self, batch: int) -> DataFrame:
-        """The rows of one batch."""
-        return self._scan([self.batches()[batch]]).drop("batch_no")
-
     def compact(self, max_batches: int) -> None:
         """Restate the table as one full batch if reading it takes more than ``max_batches``."""
         if len(self._needed(None)) > max_batches:

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.evaluation import once
+from tallyloom.functions.reuse import once
 from tallyloom.sources.text import read_lines, write_lines
 
 # A dialect is a pattern whose two groups are the ids. All run in time linear in the line's length.

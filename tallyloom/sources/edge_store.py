@@ -25,14 +25,17 @@ class EdgeStore:
     def merge(self, links: DataFrame, version: int | None = None) -> None:
         """Insert the edges of ``links`` (``u, v``) that are unknown, so that merging twice adds nothing.
 
-        The merge becomes the next version, or redoes the given one. Only the new edges are counted into
-        the degrees.
+        The merge becomes the next version. If a ``version`` is given and already complete, nothing is done.
+        Only the new edges are counted into the degrees.
         """
-        version = version or self.version + 1
+        completed = self.version
+        version = version or completed + 1
+        if version <= completed:
+            return
         arrived = canonical_edges(links)
-        self.edges.write(_without(arrived, self.edges.read(version - 1)) if version > 1 else arrived, version)
-        gains = neighbours(self.edges.read_batch(version)).selectExpr("node", "1L AS degree")
-        degrees = self.degrees.read(version - 1).union(gains).groupBy("node").agg(F.sum("degree").alias("degree"))
+        unknown = _without(arrived, self.edges.read(completed)) if completed else arrived
+        gains = neighbours(self.edges.write(unknown, version)).selectExpr("node", "1L AS degree")
+        degrees = self.degrees.read(completed).union(gains).groupBy("node").agg(F.sum("degree").alias("degree"))
         self.degrees.write(degrees, version, full=True)
 
     def graph(self, version: int | None = None) -> Graph:

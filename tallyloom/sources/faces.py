@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions import images
-from tallyloom.functions.evaluation import once
-from tallyloom.functions.labels import label_name, route_split
+from tallyloom.functions.labels import label_code, label_name, route_split
+from tallyloom.functions.reuse import once
 from tallyloom.operators.ranking import with_position
+from tallyloom.runtime import paths
 from tallyloom.runtime.parallel import spread
+from tallyloom.sources.tables import read_as
 
 # The class names for the emotion codes 0 to 6.
 EMOTIONS = ("Angry", "Disgust", "Fear", "Happy", "Sad", "Surprise", "Neutral")
@@ -24,6 +26,23 @@ CSV_OPTIONS = {
 }
 
 
+def read_faces(spark: SparkSession, path: str) -> DataFrame:
+    """Read decoded faces from ``.csv`` files, from ingested images or from a ``face_rows`` table."""
+    if path.endswith(".csv") or paths.count_matching(spark, f"{path}/*.csv"):
+        return decode_faces(read_face_csv(spark, path))
+    if not paths.count_matching(spark, f"{path}/split=*/class_name=*"):
+        return decode_faces(read_as(spark, path, "face_rows"))
+    return spark.read.parquet(path).select(
+        "row_id",
+        "split",
+        label_code(F.col("class_name"), EMOTIONS).alias("emotion"),
+        "class_name",
+        F.lit(PIXELS).alias("n_values"),
+        images.from_tensor("pixels", SIDE, SIDE)["data"].alias("grey"),
+        F.lit(None).cast("string").alias("reason"),
+    )
+
+
 def read_face_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read ``row_id, emotion, pixels, usage`` from CSV files by their header names, in any case or order.
 

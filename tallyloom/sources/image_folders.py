@@ -1,5 +1,6 @@
 """Folder trees ``root/<split>/<class name>/<file>`` with one image file per example."""
 
+import re
 import struct
 import uuid
 import zlib
@@ -28,10 +29,11 @@ PNG_COLOUR_TYPES = {1: 0, 3: 2}
 def write_class_folders(df: DataFrame, image: Column, name: str, root: str) -> int:
     """Write each row's byte image as ``root/<split>/<class_name>/<name>.png``, and return how many.
 
-    The executors write the files. Each appears under its name only when complete, and a repeated task
-    writes the same files again, so the tree ends up the same whatever fails on the way.
+    The executors write the files, through Arrow, so ``root`` must be mounted or on HDFS, S3, GCS or Azure.
+    Each file appears under its name only when complete, and a repeated task writes the same files again,
+    so the tree ends up the same whatever fails on the way.
     """
-    uri = paths.as_uri(df.sparkSession, root)
+    uri = re.sub("^s3a:", "s3:", paths.as_uri(df.sparkSession, root))
     FileSystem.create_dir(*FileSystem.from_uri(uri))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

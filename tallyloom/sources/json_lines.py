@@ -7,7 +7,7 @@ object is ignored), so the files are read as lines and each line is checked befo
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.evaluation import once
+from tallyloom.functions.reuse import once
 from tallyloom.sources.text import read_lines
 
 

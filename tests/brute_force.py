@@ -53,7 +53,8 @@ def sign_input(planes):
 
 
 def head(data_dir, model):
-    rows = sorted((r for r in stored_rows(data_dir, "head_weights") if r["model"] == model), key=lambda r: r["class_no"])
+    rows = [row for row in stored_rows(data_dir, "head_weights") if row["model"] == model]
+    rows.sort(key=lambda row: row["class_no"])
     return np.array([row["weights"] for row in rows]), np.array([row["bias"] for row in rows])
 
 

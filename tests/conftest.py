@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
     session = local_session(
         6,
         {
+            # A task may fail once, as it would with a lost executor.
+            "spark.master": "local[6, 2]",
             "spark.sql.shuffle.partitions": "3",
             "spark.driver.memory": "3g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -3,18 +3,19 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyloom.cli import COMMANDS, main
 from tallyloom.jobs import corpus, edge_merge, faces, json_records, reviews, signs, tagging, triangles
 from tallyloom.runtime.small import small_frame
 from tallyloom.sources.edge_lists import write_triangles
-from tallyloom.sources.faces import read_face_csv
+from tallyloom.sources.faces import read_face_csv, read_faces, valid_faces, write_face_csv
 from tallyloom.sources.splits import read_splits
 from tallyloom.sources.tables import table_path
 from tests.support import lines_in, rows_of, stored_rows, write_tables
 
 # A wheel of five nodes about node 4, raggedly spaced and without a final line break.
-WHEEL = "# a wheel\n1 2 \n  4  1\n  5  1\n2 4\n2 3\n4 3\n6  3\n6  4\n\n7\n4 5\n6  5"
+WHEEL = "# a wheel\n1 2 \n  4  1\n  5  1\n2 4\n2 3\n4 3\n6  3\n6  4\n\n7\n7\n4 5\n6  5"
 WHEEL_TRIANGLES = ["1 2 4", "1 4 5", "2 3 4", "3 4 6", "4 5 6"]
 
 
@@ -40,7 +41,7 @@ def test_triangle_job_reports_every_stage_in_order(run_on_text, stored, tmp_path
     run_on_text(triangles.list_triangles, WHEEL)
     out = tmp_path / "out"
     assert sorted(lines_in(out / "triangles")) == WHEEL_TRIANGLES
-    assert rows_of(stored("rejects")) == [("blank", ""), ("comment", "# a wheel"), ("no_pair", "7")]
+    assert rows_of(stored("rejects")) == [("blank", "", 1), ("comment", "# a wheel", 1), ("no_pair", "7", 2)]
     counts = ["edges: 10", "threshold: 3", "heavy nodes: 6", "heavy triangles: 5"]
     assert lines_in(out / "summary") == [f"output: {out}/triangles", *counts]
     assert lines_in(out / "degrees") == ["* node 4 degree 5", *(f"* node {node} degree 3" for node in "12356")]
@@ -164,13 +165,22 @@ def test_face_csv_without_ids_is_numbered_in_file_order(spark, tmp_path, as_if_l
 
 def test_ingesting_twice_stores_each_face_once(run_on_text, stored, tmp_path):
     face = " ".join(["9"] * 2304)
+    csv = f"row_id,emotion,pixels,usage\n1,3,{face},Training\n2,3,1 2 3,Training"
     for _ in range(2):
-        images = run_on_text(faces.ingest_faces, f"row_id,emotion,pixels,usage\n1,3,{face},Training\n2,3,1 2 3,Training")
+        images = run_on_text(faces.ingest_faces, csv)
     assert rows_of(images) == [(1, "train", "Happy", [9] * 2304)]
     assert (tmp_path / "out/images/split=train/class_name=Happy").is_dir()
     assert rows_of(stored("rejects")) == [(2, "wrong_length", 3)]
 
 
+def test_faces_read_the_same_from_a_table_a_csv_and_ingested_images(spark, awkward_dir, tmp_path):
+    table, csv, out = table_path(awkward_dir, "face_rows"), str(tmp_path / "csv"), str(tmp_path / "out")
+    write_face_csv(spark.read.parquet(table).withColumn("pixels", F.translate("pixels", "\r\n", "  ")), csv)
+    faces.ingest_faces(spark, csv, out)
+    from_table, *others = (rows_of(valid_faces(read_faces(spark, path))) for path in (table, csv, f"{out}/images"))
+    assert from_table and others == [from_table] * 2
+
+
 def test_named_folders_become_splits(spark, tmp_path):
     for name, label in [("a", 1), ("b", 2)]:
         small_frame(spark, [(label,)], "label int").write.csv(str(tmp_path / name), header=True)
@@ -193,7 +203,8 @@ def test_every_row_is_either_prepared_or_set_aside(spark, awkward_dir, stored, t
     kept, rejected = (rows_of(stored(name).select(key)) for name in ("dataset", "rejects"))
     assert kept and rejected
     assert sorted(kept + rejected) == sorted((row[key],) for row in stored_rows(awkward_dir, tables[0]))
-    assert {marker.parent.name for marker in tmp_path.glob("out/*/_SUCCESS")} == {"dataset", "rejects", *results.split()}
+    written = {marker.parent.name for marker in tmp_path.glob("out/*/_SUCCESS")}
+    assert written == {"dataset", "rejects", *results.split()}
     assert list(tmp_path.glob("out/dataset/*split=train"))
 
 

@@ -132,7 +132,8 @@ def test_noise_recipe_takes_each_step_by_its_chance(spark):
 
 def test_colour_files_read_back_unchanged_and_other_files_as_null(spark, tmp_path):
     rows = [("a", "train", "no entry+50%", 2, 3, bytes(range(18))), ("b.1", "test", "Ampel ö", 1, 1, b"\xff\x00\x80")]
-    pictures = small_frame(spark, rows, "name string, split string, class_name string, height int, width int, rgb binary")
+    schema = "name string, split string, class_name string, height int, width int, rgb binary"
+    pictures = small_frame(spark, rows, schema)
     root = tmp_path / "my tree"
     for _ in range(2):
         assert write_class_folders(pictures, sign_image(), "name", str(root)) == 2

@@ -1,9 +1,11 @@
 """The building blocks that keep work balanced when one key is very frequent."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import Sized, lookup
+from tallyloom.operators.joins import Sized, lookup, lookup_by_frequency
 from tallyloom.operators.ranking import most_common, number_rows, top_k, with_position
 from tallyloom.operators.words import line_pairs
 from tallyloom.runtime.settings import BROADCAST_BYTES, overridden
@@ -34,6 +36,14 @@ def test_lookup_spreads_a_hot_key_over_the_tasks(spark, skewed, as_if_large):
     assert largest_task_share(lookup(skewed, table, "key")) < 0.55
 
 
+def test_only_rows_with_rare_keys_are_shuffled(spark, skewed):
+    table = Sized.measure(spark.range(0, 500, 2).selectExpr("id AS key", "IF(id = 0, 720, 1) AS n"))
+    with overridden(spark, {BROADCAST_BYTES: str(table.bytes // 2), "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = lookup_by_frequency(skewed, table, "key", "n")
+        assert re.findall(r"\w+Join", physical_plan(joined)) == ["BroadcastHashJoin", "ShuffledHashJoin"]
+        assert rows_of(joined) == rows_of(skewed.join(table.frame, "key", "left"))
+
+
 def test_long_values_count_against_the_broadcast_budget(spark):
     short, long = (spark.range(10).selectExpr("id", f"repeat('x', {size}) AS text") for size in (1, 1000))
     with overridden(spark, {BROADCAST_BYTES: "5000"}):

@@ -10,6 +10,7 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.sql import functions as F
 
+from tallyloom.jobs.faces import attack_emotions, fit_emotion_head
 from tallyloom.jobs.output import job_output
 from tallyloom.jobs.training_results import keep_best_checkpoints
 from tallyloom.models import training
@@ -19,6 +20,7 @@ from tallyloom.models.store import load_network, save_network
 from tallyloom.models.training import Epoch, Examples, Fit
 from tallyloom.plans import faces, signs
 from tallyloom.runtime.small import small_frame
+from tallyloom.sources.tables import table_path
 from tests import brute_force
 from tests.support import by_key, lines_in, rows_of
 
@@ -85,8 +87,9 @@ def test_a_saved_network_loads_unchanged(spark, tmp_path, deep):
 
 def test_hidden_layers_learn_from_training_rows_alone_however_they_are_stored(quadrants):
     untrained = Network.untrained(2, "ab", hidden=(16, 16))
-    mislabelled = quadrants.withColumn("label", F.expr("IF(split = 'train', label, 1 - label)")).repartition(5)
-    first, second = (list(training.train(examples_of(rows), untrained, 5, 0.05, 8)) for rows in (quadrants, mislabelled))
+    mislabelled = quadrants.withColumn("label", F.expr("IF(split = 'train', label, 1 - label)"))
+    altered = mislabelled.where("split = 'train' OR id < 600").repartition(5)
+    first, second = (list(training.train(examples_of(rows), untrained, 5, 0.05, 8)) for rows in (quadrants, altered))
     assert [epoch.number for epoch in first] == [1, 2, 3, 4, 5]
     assert first[-1].fits["train"].loss < first[0].fits["train"].loss
     assert first[-1].fits["valid"].accuracy > 0.9
@@ -140,23 +143,36 @@ def test_adversarial_faces(spark, small_dir):
             assert row["pred_after"] == np.argmax(weights @ (2 * image - 1) + bias)
 
 
+def targeted_success(data_dir, weights, bias, source, target, epsilon):
+    tests = [f["x"] for f in brute_force.faces(data_dir) if f["usage"] != "Training" and f["emotion"] == source]
+    eligible = [x for x in tests if np.argmax(weights @ x + bias) == source]
+    moved = [np.clip(x - epsilon * brute_force.gradient_sign(weights, bias, x, target), -1, 1) for x in eligible]
+    successes = sum(np.argmax(weights @ x + bias) == target for x in moved)
+    return len(eligible), successes, 100 * successes / max(len(eligible), 1)
+
+
 def test_targeted_attack(spark, data_root, awkward_dir):
     for data_dir in (str(data_root / "sf0.01"), awkward_dir):
-        weights, bias = brute_force.head(data_dir, "faces")
-        fearful = [f["x"] for f in brute_force.faces(data_dir) if f["usage"] != "Training" and f["emotion"] == 2]
-        eligible = [x for x in fearful if np.argmax(weights @ x + bias) == 2]
-        moved = [np.clip(x - 0.03 * brute_force.gradient_sign(weights, bias, x, 3), -1, 1) for x in eligible]
-        successes = sum(np.argmax(weights @ x + bias) == 3 for x in moved)
-        expected = (len(eligible), successes, 100 * successes / max(len(eligible), 1))
+        expected = targeted_success(data_dir, *brute_force.head(data_dir, "faces"), 2, 3, 0.03)
         assert rows_of(faces.face_targeted_attack_job(spark, data_dir)) == [expected]
 
 
+def test_a_fitted_model_can_be_attacked(spark, data_root, tmp_path):
+    table, model = table_path(data_root / "sf0.01", "face_rows"), str(tmp_path / "fit/model")
+    fit_emotion_head(spark, table, str(tmp_path / "fit"), steps=10)
+    ((weights, bias),) = load_network(spark, model, "faces").layers()
+    expected = targeted_success(data_root / "sf0.01", weights.T, bias, 3, 0, 0.05)
+    assert expected[1] > 0
+    assert rows_of(attack_emotions(spark, table, model, str(tmp_path / "out"), 3, 0, 0.05)) == [expected]
+
+
 def test_sign_scoring(spark, small_dir):
     weights, bias = brute_force.head(small_dir, "signs")
     rows, pictures = by_key(signs.sign_scoring(spark, small_dir)), brute_force.pictures(small_dir)
     assert len(rows) == len(pictures)
     for picture in pictures:
-        row, p = rows[picture["image_id"]], brute_force.softmax(weights @ brute_force.sign_input(picture["planes"]) + bias)
+        row = rows[picture["image_id"]]
+        p = brute_force.softmax(weights @ brute_force.sign_input(picture["planes"]) + bias)
         assert (row["pred"], row["confidence"]) == pytest.approx((p.argmax(), p.max()), rel=1e-9)
 
 

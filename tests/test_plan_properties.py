@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
+from tallyloom.operators.ranking import with_position
 from tallyloom.plans import evaluation, faces, graph
 from tallyloom.plans.catalog import all_plans
 from tallyloom.runtime.parallel import together
 from tallyloom.runtime.settings import overridden
 from tallyloom.runtime.small import fetch_bounded
-from tallyloom.runtime.storage import CHECKPOINT_DIR, materialize, shared_folder
+from tallyloom.runtime.storage import CHECKPOINT_DIR, materialize, materialize_with_totals, shared_folder
 from tests.awkward import awkward_tables
 from tests.support import physical_plan, rows_of, run_ahead, write_tables
 
@@ -63,6 +66,18 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get(CHECKPOINT_DIR) in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_task_that_dies_halfway_changes_neither_totals_nor_row_numbers(spark, as_if_large):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+
+    flaky = spark.range(0, 50, 1, 2).mapInArrow(die_on_first_attempt, "id bigint")
+    stored, totals = materialize_with_totals(flaky, rows=F.count("*"))
+    assert stored.count() == totals["rows"] == 50
+    assert rows_of(with_position(flaky, ["id"])) == [(n, n) for n in range(50)]
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

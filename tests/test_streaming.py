@@ -30,7 +30,7 @@ def counts(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("job", "tables", "sql"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
-def test_resumes_after_failing_between_a_write_and_its_commit(spark, awkward_dir, tmp_path, monkeypatch, job, tables, sql):
+def test_resumes_after_failing_just_after_a_write(spark, awkward_dir, tmp_path, monkeypatch, job, tables, sql):
     rows, source = pq.read_table(table_path(awkward_dir, tables[0])), tmp_path / "source"
     arguments = [str(source), *(table_path(awkward_dir, name) for name in tables[1:]), str(tmp_path / "out")]
     monkeypatch.setattr(runner, "COMPACT_AFTER", 1)

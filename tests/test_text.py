@@ -78,11 +78,17 @@ def test_vocabulary_ties(spark, ties_by, order):
 
 def test_encoding_keeps_order_and_empty_rows(spark, at_any_scale):
     rows = small_frame(spark, [(1, ["b", "z", None, "a", "b"]), (2, []), (3, None)], "id int, tokens array<string>")
-    table = small_frame(spark, [("a", 3), ("b", 2)], "token string, id int")
+    table = small_frame(spark, [("a", 3, 1), ("b", 2, 2)], "token string, id int, n int")
     encoded = encode_tokens(rows, "id", "tokens", table, "ids", unknown=1)
     assert rows_of(encoded.drop("tokens")) == [(1, [2, 1, 1, 3, 2]), (2, []), (3, [])]
 
 
+def test_a_very_long_row_is_encoded_whole(spark):
+    row = spark.range(1).selectExpr("id", "transform(sequence(id, 199999), n -> string(n % 100)) AS tokens")
+    table = spark.range(100).selectExpr("string(id) AS token", "id", "1 AS n")
+    assert encode_tokens(row, "id", "tokens", table, "ids").select("ids").first()[0] == list(range(100)) * 2000
+
+
 def test_padding_masks_and_aligned_labels(spark):
     assert evaluate(spark, pad_sequence(F.lit([2, 0]), 4)) == [2, 0, 0, 0]
     assert evaluate(spark, attention_mask(F.lit([2, 0]), 4)) == [1, 1, 0, 0]
@@ -94,7 +100,8 @@ def test_subword_cuts_agree_with_the_tokenizers_package(spark, data_root, awkwar
     for data_dir in (awkward_dir, str(data_root / "sf0.01")):
         pieces = WordPieces.load(read_table(spark, data_dir, "word_pieces"))
         model = WordPiece(pieces.ids, unk_token="[UNK]", max_input_chars_per_word=100)
-        cuts = dict(read_table(spark, data_dir, "tagged_sentences").select("sentence_id", pieces.cut("tokens")).collect())
+        sentences = read_table(spark, data_dir, "tagged_sentences")
+        cuts = dict(sentences.select("sentence_id", pieces.cut("tokens")).collect())
         for row in stored_rows(data_dir, "tagged_sentences"):
             expected = [(p.id, i) for i, token in enumerate(row["tokens"]) for p in model.tokenize(token.lower())]
             assert list(zip(*cuts[row["sentence_id"]])) == expected

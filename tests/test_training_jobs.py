@@ -16,9 +16,10 @@ from tests import brute_force
 from tests.awkward import TAGS
 from tests.support import assert_same_table, lines_in, rows_of, run_sql, stored_rows
 
+REVIEW_IS_RIGHT = "IF(new_split = 'test', label = pred, NULL)"
 # Each job with its scale, its tables, when a held-out row is right, and the least accuracy it must reach.
 TRAINING_JOBS = [
-    (review_jobs.train_sentiment, "sf0.1", ["film_reviews", "word_pieces"], "IF(new_split = 'test', label = pred, NULL)", 0.85),
+    (review_jobs.train_sentiment, "sf0.1", ["film_reviews", "word_pieces"], REVIEW_IS_RIGHT, 0.85),
     (tagging_jobs.train_word_tagger, "sf0.01", ["tagged_sentences"], "true_tag = pred_tag", 0.9),
     (tagging_jobs.train_subword_tagger, "sf0.01", ["tagged_sentences", "word_pieces"], "true_tag = pred_tag", 0.8),
     (face_jobs.train_emotions, "sf0.1", ["face_rows"], "emotion = pred_by_loss", 0.85),
@@ -63,7 +64,8 @@ def test_word_tagger_tags_unknown_words_and_keeps_unknown_tags(spark, awkward_di
 def test_subword_tagger_gives_equal_pieces_one_training_tag(spark, awkward_dir, as_if_large):
     predictions = sentences.subword_tagger_job(spark, awkward_dir)
     shared = ["sentence_id", "pos", "true_tag"]
-    assert_same_table(predictions.select(shared).toArrow(), run_sql(SUBWORD_TAG_PREDICTIONS, awkward_dir).select(shared))
+    expected = run_sql(SUBWORD_TAG_PREDICTIONS, awkward_dir)
+    assert_same_table(predictions.select(shared).toArrow(), expected.select(shared))
     verdicts = rows_of(predictions.select("piece", "pred_tag").distinct())
     assert len(verdicts) == len(dict(verdicts))
     assert set(dict(verdicts).values()) <= set(TAGS)
@@ -71,8 +73,8 @@ def test_subword_tagger_gives_equal_pieces_one_training_tag(spark, awkward_dir,
 
 def test_emotion_training_copes_with_missing_classes(spark, awkward_dir):
     predictions = rows_of(faces.face_emotion_job(spark, awkward_dir))
-    tests = [(face["row_id"], face["emotion"]) for face in brute_force.faces(awkward_dir) if face["usage"] != "Training"]
-    assert [row[:2] for row in predictions] == sorted(tests)
+    tests = [face for face in brute_force.faces(awkward_dir) if face["usage"] != "Training"]
+    assert [row[:2] for row in predictions] == sorted((face["row_id"], face["emotion"]) for face in tests)
     assert {pred for row in predictions for pred in row[2:]} <= set(range(7))
 
 
