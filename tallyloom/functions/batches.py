@@ -26,6 +26,8 @@ def in_blocks(
             for start in range(0, len(arrays[0]), block_rows):
                 yield function(*(array.slice(start, block_rows) for array in arrays))
 
+    # Query plans show the name of the function that made the column.
+    apply.__name__ = load.__qualname__.split(".<locals>")[0]
     return F.arrow_udf(apply, returns)(*columns)
 
 

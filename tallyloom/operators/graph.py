@@ -54,14 +54,6 @@ def node_degrees(edges: DataFrame) -> DataFrame:
     )
 
 
-def induced_subgraph(edges: DataFrame, nodes: Sized) -> DataFrame:
-    """The edges with both ends among ``nodes`` (``node, degree``), with ``src_degree`` and ``dst_degree``."""
-    for end in ("src", "dst"):
-        ends = replace(nodes, frame=nodes.frame.selectExpr(f"node AS {end}", f"degree AS {end}_degree"))
-        edges = lookup(edges, ends, end, uses=f"{end}_degree")
-    return edges.select("src", "dst", "src_degree", "dst_degree")
-
-
 @dataclass(frozen=True)
 class Graph:
     """Canonical ``edges`` and ``degrees`` (``node, degree``), both stored so that reading them is cheap."""
@@ -90,6 +82,15 @@ class Graph:
         return Sized.at_most(self.degrees.where(F.col("degree") >= min_degree), bound)
 
 
+def induced_subgraph(graph: Graph, nodes: Sized) -> DataFrame:
+    """The edges between two of ``nodes`` (``node, degree``), with ``src_degree`` and ``dst_degree``."""
+    edges = graph.edges.where("src < dst")
+    for end in ("src", "dst"):
+        ends = replace(nodes, frame=nodes.frame.selectExpr(f"node AS {end}", f"degree AS {end}_degree"))
+        edges = lookup(edges, ends, end, uses=graph.degrees)
+    return edges.select("src", "dst", "src_degree", "dst_degree")
+
+
 def degree_ranking(graph: Graph, min_degree: int) -> DataFrame:
     """All nodes, sorted and ranked from 1 by falling degree and then by id, with the heavy ones marked."""
     marked = graph.degrees.withColumn("is_heavy", F.col("degree") >= min_degree)
@@ -103,13 +104,13 @@ def degree_core(graph: Graph, k: int) -> DataFrame:
     remain, until nothing falls. A pass rewrites only the node table; the edges are thinned out whenever
     three quarters of them have gone.
     """
-    edges, stored_ends = graph.edges, 2 * graph.edge_count
+    stored_ends = 2 * graph.edge_count
     is_weak = F.col("core_degree") < k
     nodes = graph.degrees.withColumn("core_degree", F.col("degree"))
     weak_count = graph.node_count
     while weak_count:
-        weak = Sized.at_most(nodes.where(is_weak).select("node", "degree"), weak_count)
-        losses = lookup(neighbours(edges), weak, "node", "left_semi", uses="degree").selectExpr(
+        weak = Sized.at_most(nodes.where(is_weak).select("node"), weak_count)
+        losses = lookup(neighbours(graph.edges), weak, "node", "left_semi", uses=graph.degrees).selectExpr(
             "neighbour AS node", "NULL AS degree", "-1L AS core_degree"
         )
         remaining = (
@@ -124,8 +125,8 @@ def degree_core(graph: Graph, k: int) -> DataFrame:
         )
         weak_count = totals["weak"]
         if weak_count and 4 * totals["ends"] < stored_ends:
-            edges = materialize(induced_subgraph(edges, Sized.at_most(nodes, totals["nodes"])).select("src", "dst"))
-            stored_ends = totals["ends"]
+            thinned = induced_subgraph(graph, Sized.at_most(nodes, totals["nodes"])).select("src", "dst")
+            graph, stored_ends = replace(graph, edges=materialize(thinned)), totals["ends"]
     return nodes
 
 
@@ -143,7 +144,7 @@ def screen_heavy_nodes(links: DataFrame, u: str = "u", v: str = "v") -> DataFram
     arcs = neighbours(pairs)
     busy = arcs.groupBy("node").count().where(F.col("count") >= min_degree)
     return (
-        lookup(arcs, Sized.at_most(busy, 2 * link_count // min_degree), "node", "left_semi", uses="count")
+        lookup(arcs, Sized.at_most(busy, 2 * link_count // min_degree), "node", "left_semi", uses=busy)
         .groupBy("node")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("neighbour", SKETCH_BITS)).alias("est_degree"))
         .where(F.col("est_degree") >= min_degree)

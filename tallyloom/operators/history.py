@@ -1,8 +1,11 @@
 """Training curves from a log with one row per mini-batch, and the epochs worth a checkpoint."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyloom.runtime.settings import rows_per_key
+from tallyloom.runtime.storage import materialize
+
 EPOCH_KEY = ["run", "epoch", "split"]
 BATCH_COLUMNS = [*EPOCH_KEY, "batch", "loss", "correct", "total"]
 
@@ -10,6 +13,7 @@ BATCH_COLUMNS = [*EPOCH_KEY, "batch", "loss", "correct", "total"]
 # other. So each loss is cut at 2**-30 into a coarse and a fine part, which both add up without rounding.
 _FINE_PART = "nanvl(loss % pow(2, -30), 0D)"
 _MEAN_LOSS = f"(sum(loss - {_FINE_PART}) + sum({_FINE_PART})) / count(loss)"
+_IMPROVES = "to_beat IS NULL OR merit > to_beat"
 
 
 def epoch_history(batches: DataFrame, *more: Column) -> DataFrame:
@@ -30,15 +34,27 @@ def best_epochs(history: DataFrame) -> DataFrame:
     """``run, metric, epoch, score, is_best``: the epochs of one split that strictly beat all earlier ones.
 
     The 'loss' must fall, starting from infinity, and the 'accuracy' must rise, starting from 0. Undefined
-    scores are skipped. ``is_best`` marks the last improvement.
+    scores are skipped. ``is_best`` marks the last improvement. A run is taken in spans of epochs, each
+    compared with the best of the spans before it, so that no window holds a whole long run.
     """
-    by_epoch = Window.partitionBy("run", "metric").orderBy("epoch")
-    best_before = F.max("merit").over(by_epoch.rowsBetween(Window.unboundedPreceding, -1))
     metrics = "'loss', loss, -loss, double('-inf'), 'accuracy', accuracy, accuracy, 0D"
-    return (
+    span_key = ["run", "metric", "span"]
+    span_records = materialize(
         history.selectExpr("run", "epoch", f"stack(2, {metrics}) AS (metric, score, merit, start)")
         .where("merit > start AND NOT isnan(merit)")
-        .withColumn("to_beat", F.coalesce(best_before, "start"))
-        .where("merit > to_beat")
-        .select("run", "metric", "epoch", "score", F.isnull(F.lead("epoch").over(by_epoch)).alias("is_best"))
+        .withColumn("span", F.floor(F.col("epoch") / rows_per_key(history.sparkSession)))
+        .withColumn("to_beat", _best_before(Window.partitionBy(span_key).orderBy("epoch")))
+        .where(_IMPROVES)
+        .select(*span_key, "epoch", "score", "merit")
+    )
+    curve = Window.partitionBy("run", "metric")
+    spans = span_records.groupBy(span_key).agg(F.max("merit").alias("merit"))
+    standings = spans.select(
+        *span_key, _best_before(curve.orderBy("span")).alias("to_beat"), F.max("merit").over(curve).alias("best")
     )
+    records = span_records.join(standings, span_key).where(_IMPROVES)
+    return records.selectExpr("run", "metric", "epoch", "score", "merit = best AS is_best")
+
+
+def _best_before(window: WindowSpec) -> Column:
+    return F.max("merit").over(window.rowsBetween(Window.unboundedPreceding, -1))

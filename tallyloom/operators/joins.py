@@ -69,22 +69,23 @@ def salted_join(rows: DataFrame, table: Sized, on: list[str], uses: Column, how:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame | Sized, on: str, how: str = "inner", uses: str | None = None
+    rows: DataFrame, table: DataFrame | Sized, on: str, how: str = "inner", uses: DataFrame | None = None
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key. ``how`` is inner, left, left_semi or left_anti.
 
     A table within the broadcast budget is broadcast. A larger one is shuffled with its busiest keys
-    salted. They are found by counting ``rows``, unless the table's column ``uses`` already tells.
+    salted. They are found by counting ``rows``, unless the caller has ``uses``: a table of all keys in
+    ``rows``, matched or not, each with a bound on its number of rows.
     """
     sized = table if isinstance(table, Sized) else Sized.measure(table)
     if sized.fits:
         return rows.join(F.broadcast(sized.frame), on, how)
 
     digest = F.xxhash64(on).alias("_digest")
-    if uses:
-        demand = sized.frame.select(digest, F.col(uses).alias("_uses"))
-    else:
+    if uses is None:
         demand = rows.groupBy(digest).agg(F.count("*").alias("_uses"))
+    else:
+        demand = uses.toDF(on, "_uses").select(digest, "_uses")
     busiest = Sized.measure(
         demand.where(F.col("_uses") > rows_per_key(rows.sparkSession))
         .groupBy("_digest")

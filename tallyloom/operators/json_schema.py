@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.runtime.storage import materialize
+from tallyloom.operators.joins import lookup
+from tallyloom.runtime.storage import materialize_with_totals
 
 KINDS = {dict: "struct", list: "array", bool: "boolean", str: "string", int: "integer", float: "double"}
 
@@ -23,14 +24,19 @@ def json_schema_report(records: DataFrame, text: str = "line") -> DataFrame:
     'string' and hides the paths below it; a path with only nulls is 'string' too.
     """
     found = records.select(text).mapInArrow(_member_kinds, "steps array<string>, kind string")
-    paths = materialize(
+    hides_paths = F.expr("size(kinds) > 1 AND arrays_overlap(kinds, array('struct', 'array'))")
+    paths, totals = materialize_with_totals(
         found.groupBy("steps")
         .agg(F.sort_array(F.collect_set("kind")).alias("kinds"))
-        .selectExpr("steps", "IF(kinds = array('double', 'integer'), array('double'), kinds) AS kinds")
+        .selectExpr("steps", "IF(kinds = array('double', 'integer'), array('double'), kinds) AS kinds"),
+        hiding=F.count_if(hides_paths),
     )
-    mixed = paths.where("size(kinds) > 1").selectExpr("steps AS ancestor")
-    ancestors = paths.selectExpr("steps", "explode(transform(steps, (step, i) -> slice(steps, 1, i))) AS ancestor")
-    return paths.join(ancestors.join(mixed, "ancestor", "left_semi"), "steps", "left_anti").selectExpr(
+    if totals["hiding"]:
+        prefixes = F.expr("transform(slice(steps, 2, size(steps)), (step, i) -> slice(steps, 1, i + 1))")
+        hiding = paths.where(hides_paths).selectExpr("steps AS prefix")
+        hidden = lookup(paths.withColumn("prefix", F.explode(prefixes)), hiding, "prefix", "left_semi")
+        paths = paths.join(hidden, "steps", "left_anti")
+    return paths.selectExpr(
         "substring(array_join(steps, ''), 2) AS field",
         "IF(size(kinds) = 1, get(kinds, 0), 'string') AS type",
         "true AS nullable",

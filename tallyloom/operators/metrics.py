@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.scores import log_loss
 from tallyloom.functions.sequences import IGNORE
 from tallyloom.operators.datasets import row_counts
+from tallyloom.runtime.storage import materialize
 
 RATES = ("precision", "recall", "f1")
 
@@ -29,7 +30,7 @@ def accuracy(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def confusion_matrix(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``label, pred, n`` for every two classes that occur in the group, empty cells included."""
-    cells = row_counts(df, *by, "label", "pred")
+    cells = materialize(row_counts(df, *by, "label", "pred"))
     zeros = (
         cells.selectExpr(*by, "explode(array(label, pred)) AS class")
         .groupBy(*by)

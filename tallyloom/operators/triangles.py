@@ -41,7 +41,7 @@ class Subgraph:
     def of(cls, graph: Graph, min_degree: int = 2) -> "Subgraph":
         """Cut the subgraph out. The default keeps every node that could be in a triangle."""
         nodes = graph.heavy_nodes(min_degree)
-        return cls(graph, nodes, Sized.measure(induced_subgraph(graph.edges.where("src < dst"), nodes)))
+        return cls(graph, nodes, Sized.measure(induced_subgraph(graph, nodes)))
 
     def triangles(self) -> DataFrame:
         """Each triangle once, as ``a < b < c``, with ``min_degree``, the lowest degree of the three."""

@@ -84,7 +84,7 @@ def heavy_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges between two heavy nodes."""
     graph = _graph(spark, data_dir)
     heavy_nodes = graph.heavy_nodes(threshold_sqrt(graph).min_degree)
-    return graphs.induced_subgraph(graph.edges, heavy_nodes).select("src", "dst")
+    return graphs.induced_subgraph(graph, heavy_nodes).select("src", "dst")
 
 
 def heavy_wedges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,6 +157,7 @@ def _batch_log():
     epochs = {
         "ties": [[0.9], [0.7], [0.7], [0.8], [0.6]],
         "reordered": [[0.1, 0.2, 0.3], [0.3, 0.2, 0.1], [0.2, 0.3, 0.1]],
+        "long": [[(n * 7 % 11 - n / 3) + 20] for n in range(1, 29)],
         "broken": [[math.inf], [math.nan, 0.5], [None, None], [None, 2.0], [1e300], [1e-30], [1e-31]],
     }
     rows = [

@@ -30,10 +30,12 @@ def test_lookup_equals_a_plain_join(spark, skewed, at_any_scale, how):
     assert rows_of(lookup(skewed, table, "key", how)) == rows_of(skewed.join(table, "key", how))
 
 
-def test_lookup_spreads_a_hot_key_over_the_tasks(spark, skewed, as_if_large):
-    table = spark.range(900).selectExpr("id AS key")
-    assert largest_task_share(skewed.join(table, "key")) > 0.8
-    assert largest_task_share(lookup(skewed, table, "key")) < 0.55
+@pytest.mark.parametrize("first_key", [0, 1], ids=["matched", "unmatched"])
+def test_lookup_spreads_a_hot_key_over_the_tasks(spark, skewed, as_if_large, first_key):
+    table = spark.range(first_key, 900).selectExpr("id AS key")
+    assert largest_task_share(skewed.join(table, "key", "left")) > 0.8
+    for uses in (None, skewed.groupBy("key").count()):
+        assert largest_task_share(lookup(skewed, table, "key", "left", uses)) < 0.55
 
 
 def test_only_rows_with_rare_keys_are_shuffled(spark, skewed):

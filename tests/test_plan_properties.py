@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyloom.operators.ranking import with_position
@@ -49,13 +50,28 @@ class TestOnEmptyTables:
         assert rows == ROWS_WITHOUT_INPUT.get(plan.__name__, [])
 
 
-def test_filters_and_projections_reach_the_scan(spark, awkward_dir):
+@pytest.mark.parametrize(
+    ("plan", "pushed", "unread"),
+    [
+        (evaluation.model_metrics, "EqualTo(attack,none)", "heatmap"),
+        (evaluation.confusion_matrix, "EqualTo(attack,none)", "heatmap"),
+        (evaluation.best_epochs, "EqualTo(split,valid)", "logged_at"),
+        (graph.heavy_triangles, "IsNotNull(u)", "seen_at"),
+        (faces.class_weights, "EqualNullSafe(usage,Training)", "row_id"),
+    ],
+)
+def test_the_input_is_scanned_once_filtered_and_pruned(spark, awkward_dir, monkeypatch, plan, pushed, unread):
+    steps = []
+
+    def record_and_write(writer, path, write=DataFrameWriter.parquet):
+        steps.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
     with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        metrics = physical_plan(evaluation.model_metrics(spark, awkward_dir))
-        assert "EqualTo(attack,none)" in metrics and "heatmap" not in metrics
-        assert "EqualTo(split,valid)" in physical_plan(evaluation.best_epochs(spark, awkward_dir))
-        assert "seen_at" not in physical_plan(graph.node_degrees(spark, awkward_dir))
-        assert "EqualNullSafe(usage,Training)" in physical_plan(faces.class_weights(spark, awkward_dir))
+        steps.append(physical_plan(plan(spark, awkward_dir)))
+    (scan,) = (line for step in steps for line in step.splitlines() if awkward_dir in line)
+    assert pushed in scan and unread not in scan
 
 
 def test_pixels_are_parsed_once_although_filtered_on_and_selected(spark, awkward_dir):
