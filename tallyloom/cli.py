@@ -22,7 +22,7 @@ def run_plan(spark: SparkSession, name: str, data_dir: str, output: str | None =
     """Run a named analysis on a folder of Parquet tables, and optionally store its result as Parquet."""
     plans = all_plans()
     if name not in plans:
-        raise ValueError(f"no plan '{name}'; there are {', '.join(sorted(plans))}")
+        raise ValueError(f"no plan '{name}'; run-plan --help lists them")
     check_paths(spark, [data_dir], output)
     result = plans[name](spark, data_dir)
     if output is None:
@@ -87,7 +87,10 @@ def _add_command(add_parser: Callable[..., argparse.ArgumentParser], job: Callab
     description = inspect.getdoc(job).replace("``", "'")
     summary = description.splitlines()[0].replace("%", "%%")
     command = add_parser(job.__name__.replace("_", "-"), help=summary, description=description)
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
     command.set_defaults(job=job)
+    if job is run_plan:
+        command.epilog = "\n".join(["plans:", *(f"  {name}: {plan.__doc__}" for name, plan in all_plans().items())])
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
         option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
         if default is parameter.empty:

@@ -44,7 +44,7 @@ def from_tensor(tensor: Column | str, height: Size, width: Size) -> Column:
         return (planes if planes.dtype.kind == "f" else planes.astype(np.uint8)).transpose(1, 2, 0)
 
     def convert(tensors: pa.Array, heights: pa.Array, widths: pa.Array) -> pa.Array:
-        return _pack(list(map(picture, tensors, heights.to_pylist(), widths.to_pylist())))
+        return pack(list(map(picture, tensors, heights.to_pylist(), widths.to_pylist())))
 
     return in_blocks(lambda: convert, IMAGE, BLOCK_ROWS, tensor, F.lit(height), F.lit(width))
 
@@ -90,7 +90,7 @@ def map_pictures(change: Callable[..., np.ndarray], image: Column, *arguments: C
 
     def change_block(images: pa.Array, *others: pa.Array) -> pa.Array:
         rows = zip(unpack(images), *(other.to_pylist() for other in others), strict=True)
-        return _pack([None if picture is None else change(picture, *values) for picture, *values in rows])
+        return pack([None if picture is None else change(picture, *values) for picture, *values in rows])
 
     return in_blocks(lambda: change_block, IMAGE, BLOCK_ROWS, image, *arguments)
 
@@ -156,7 +156,9 @@ def unpack(images: pa.Array) -> list[np.ndarray | None]:
     return [picture(**image) if image and image["data"] else None for image in images.to_pylist()]
 
 
-def _pack(pictures: list[np.ndarray | None]) -> pa.Array:
+def pack(pictures: list[np.ndarray | None]) -> pa.Array:
+    """Arrays ``[row, column, channel]`` as a block of images."""
+
     def fields(picture: np.ndarray) -> tuple:
         values = picture if picture.dtype == np.uint8 else picture.astype(np.float64, copy=False)
         return *picture.shape, np.ascontiguousarray(values).tobytes()

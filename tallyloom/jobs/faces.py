@@ -10,9 +10,10 @@ from tallyloom.functions.scores import predicted_class
 from tallyloom.jobs.output import job_output
 from tallyloom.jobs.training_results import keep_best_checkpoints, write_model
 from tallyloom.models.attacks import adversarial_table
+from tallyloom.models.examples import Examples
 from tallyloom.models.network import Network
 from tallyloom.models.store import load_network
-from tallyloom.models.training import Examples, descend, history_table, train
+from tallyloom.models.training import descend, history_table, train
 from tallyloom.operators.datasets import assign_batches, class_weight_of, hold_out_validation, row_counts
 from tallyloom.operators.metrics import averaged_metrics, confusion_matrix, cross_entropy
 from tallyloom.operators.predictions import targeted_success_rate
@@ -50,7 +51,7 @@ def export_face_files(spark: SparkSession, faces: str, output: str) -> DataFrame
     """Write every valid face as a PNG file in folders by split and class name, and read the tree back."""
     check_paths(spark, [faces], output)
     write_class_folders(valid_faces(read_faces(spark, faces)), face_image(), "row_id", output)
-    return read_class_folders(spark, output)
+    return read_class_folders(spark, output, own_files=True)
 
 
 def prepare_faces(

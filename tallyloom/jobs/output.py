@@ -7,8 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.runtime import paths
 from tallyloom.runtime.parallel import background
-from tallyloom.runtime.paths import check_paths
+
+OWN_FOLDER_MARKER = "_REPLACEABLE"
 
 
 @dataclass(frozen=True)
@@ -42,9 +44,16 @@ class Output:
 def job_output(spark: SparkSession, root: str, *inputs: str, replace: bool = False) -> Iterator[Output]:
     """Check a job's paths before any work, and on leaving wait until all its results are written.
 
-    The folder must be new, unless ``replace`` lets each result overwrite its own subfolder.
+    The folder must be new or empty. With ``replace`` it is marked as a job's own, and in a folder so marked
+    each result may overwrite its predecessor. Nothing is ever overwritten in any other folder.
     """
-    check_paths(spark, inputs, root, may_exist=replace)
+    paths.check_paths(spark, inputs, root, may_exist=True)
+    marker = f"{root}/{OWN_FOLDER_MARKER}"
+    if paths.is_occupied(spark, root) and not (replace and paths.exists(spark, marker)):
+        raise FileExistsError(f"the output {root} already exists")
+    if replace:
+        file_system, location = paths.resolve(spark, marker)
+        file_system.createNewFile(location)
     with background(spark) as start:
         yield Output(spark, root.rstrip("/"), "overwrite" if replace else "errorifexists", start)
 

@@ -9,8 +9,9 @@ from tallyloom.functions.sequences import pad_sequence
 from tallyloom.functions.text import remove_stopwords, word_and_mark_tokens
 from tallyloom.jobs.output import job_output
 from tallyloom.jobs.training_results import write_model, write_test_reports
+from tallyloom.models.examples import Examples
 from tallyloom.models.network import Network
-from tallyloom.models.training import Examples, train
+from tallyloom.models.training import train
 from tallyloom.operators.datasets import label_domain, row_counts, split_exact
 from tallyloom.operators.predictions import classify
 from tallyloom.operators.vocabulary import build_vocabulary, encode_tokens, token_ids

@@ -8,9 +8,10 @@ from tallyloom.functions.draws import DEFAULT_SEED
 from tallyloom.jobs.output import Output, job_output
 from tallyloom.jobs.training_results import write_model, write_test_reports
 from tallyloom.models.attacks import EPSILONS, adversarial_table
+from tallyloom.models.examples import Examples
 from tallyloom.models.network import Network
 from tallyloom.models.store import load_network
-from tallyloom.models.training import Examples, train
+from tallyloom.models.training import train
 from tallyloom.operators.datasets import hold_out_validation, row_counts
 from tallyloom.operators.predictions import classify, robustness_report
 from tallyloom.runtime.parallel import spread

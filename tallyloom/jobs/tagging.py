@@ -8,9 +8,10 @@ from tallyloom.functions.scores import predicted_class
 from tallyloom.functions.sequences import IGNORE, pad_sequence
 from tallyloom.jobs.output import Output, job_output
 from tallyloom.jobs.training_results import write_model, write_test_reports
+from tallyloom.models.examples import Examples
 from tallyloom.models.network import Network
 from tallyloom.models.store import MAX_UNITS
-from tallyloom.models.training import Examples, train
+from tallyloom.models.training import train
 from tallyloom.operators.datasets import row_counts
 from tallyloom.operators.joins import Sized, lookup
 from tallyloom.operators.subwords import WordPieces, piece_rows, subword_encode
@@ -109,7 +110,7 @@ def train_subword_tagger(
 ) -> DataFrame:
     """Train a linear tagging head on the frozen vectors of subword pieces, and tag the test sentences.
 
-    A piece has the same vector everywhere, so the corpus is read once, into counts per piece and tag, and
+    A piece has the same vector everywhere, so the corpus is reduced to counts per piece and tag, and
     the cost of training does not grow with it. Writes ``predictions``, ``tag_index``, ``model``,
     ``history``, and the test ``metrics`` and ``class_report``.
     """
@@ -146,7 +147,7 @@ def _tag_names(out: Output, sentences: DataFrame) -> list[str]:
 
 
 def _with_tag_ids(out: Output, sentences: DataFrame, order: str, keep_empty: bool) -> DataFrame:
-    """Add ``tag_ids``. Sentences that have a tag which training lacks are set aside, and so may empty ones be."""
+    """Add ``tag_ids``. Set aside the sentences with a tag that training lacks and, unless kept, empty ones."""
     index = _write_tag_index(out, sentences, order)
     encoded = encode_tokens(spread(sentences), "sentence_id", "tags", index, "tag_ids")
     reason = F.when(F.exists("tag_ids", F.isnull), "unknown_tag")

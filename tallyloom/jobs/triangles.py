@@ -4,7 +4,8 @@ The three jobs differ in how they read a line, where they put the threshold and
 one again replaces its own results in the output folder and leaves anything else there alone.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.jobs.output import Output, job_output
 from tallyloom.operators.datasets import row_counts
@@ -72,11 +73,10 @@ def _load_graph(out: Output, edges: str, dialect: str) -> Graph:
 
 
 def _write_triangles_and_summary(out: Output, heavy: Subgraph, threshold: Threshold) -> DataFrame:
-    path = out.path("triangles")
-    edge_lists.write_triangles(heavy.triangles(), path, mode=out.mode)
-    triangles = edge_lists.read_triangles(out.spark, path)
-    edge_lists.write_summary(graph_summary(heavy, threshold, triangles), path, out.path("summary"), out.mode)
-    return triangles
+    path, written = out.path("triangles"), Observation()
+    edge_lists.write_triangles(heavy.triangles().observe(written, F.count("*").alias("n")), path, mode=out.mode)
+    edge_lists.write_summary(graph_summary(heavy, threshold, written.get["n"]), path, out.path("summary"), out.mode)
+    return edge_lists.read_triangles(out.spark, path)
 
 
 def _write_degrees(out: Output, graph: Graph, threshold: Threshold) -> None:

@@ -1,0 +1,100 @@
+"""Training examples, stored as shards that tasks can work through independently."""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.functions.draws import DEFAULT_SEED
+from tallyloom.runtime.storage import checkpoint
+
+SPLITS = ("train", "valid")
+# Even little data is cut into several shards, as long as each has enough rows to learn from.
+FEWEST_SHARDS = 2
+USUAL_SHARDS = 8
+SMALLEST_SHARD = 400
+# Cutting up frequent examples adds at most this many training rows.
+EXTRA_PARTS = 20_000
+# No task, and no Python process, ever adds up more vectors than this.
+FAN_IN = 8
+
+Batches = Iterator[pa.RecordBatch]
+
+
+@dataclass(frozen=True)
+class Examples:
+    """Training and validation examples, shuffled into shards in the shared folder."""
+
+    frame: DataFrame
+    shards: int
+
+    @classmethod
+    def of(
+        cls,
+        df: DataFrame,
+        key: Sequence[str],
+        features: Column,
+        label: Column,
+        weight: Column | float = 1.0,
+        copies: Column | float = 1.0,
+        shard_rows: int = 20_000,
+        seed: int = DEFAULT_SEED,
+    ) -> "Examples":
+        """Store the rows of ``df`` whose ``split`` is 'train' or 'valid'; no other row can reach a model.
+
+        ``weight`` scales a row's loss, and ``copies`` is the number of equal examples that it stands for.
+        Shards and their order follow from the unique ``key`` of the training rows alone, so that neither
+        storage nor validation rows can change the trained model. A shard has about ``shard_rows`` at most.
+        """
+        rows = df.where(F.col("split").isin(*SPLITS))
+        count = df.where("split = 'train'").count()
+        shards = max(FEWEST_SHARDS, min(USUAL_SHARDS, count // SMALLEST_SHARD), math.ceil(count / shard_rows))
+        examples = rows.select(
+            F.xxhash64(F.lit(seed), *key).alias("draw"),
+            F.expr("split = 'train' AS is_train"),
+            features.alias("features"),
+            label.alias("label"),
+            F.lit(weight * copies).cast("double").alias("weight"),
+            F.lit(copies).cast("double").alias("copies"),
+        )
+        sharded = examples.repartition(shards, "draw").sortWithinPartitions(F.desc("is_train"), "draw")
+        return cls(checkpoint(sharded), shards)
+
+    @classmethod
+    def of_counts(
+        cls, counts: DataFrame, key: Sequence[str], features: Column, label: Column, shard_rows: int
+    ) -> "Examples":
+        """Store examples that each occur ``n`` times, so that training costs no more as the repeats grow.
+
+        Frequent examples are cut into equal parts for several shards, which keeps mini-batches even.
+        """
+        occurrences = counts.where("split = 'train'").agg(F.sum("n")).first()[0] or 0
+        parts = F.ceil(F.col("n") / max(1, occurrences / EXTRA_PARTS))
+        cut = counts.withColumn("_part", F.explode(F.sequence(F.lit(1), parts)))
+        return cls.of(cut, [*key, "_part"], features, label, copies=F.col("n") / parts, shard_rows=shard_rows)
+
+    def total(self, of_shard: Callable[[Batches], np.ndarray], length: int) -> np.ndarray:
+        """Add up one vector per shard, along a tree of tasks and in a fixed order."""
+
+        def as_row(place: int, vector: np.ndarray) -> dict[str, list]:
+            return {"place": [place], "vector": [vector.astype(np.float64).tobytes()]}
+
+        def add(rows: pa.Table) -> np.ndarray:
+            return sum(map(np.frombuffer, rows.sort_by("place")["vector"].to_pylist()), np.zeros(length))
+
+        def leaf(batches: Batches) -> Batches:
+            yield pa.record_batch(as_row(TaskContext.get().partitionId(), of_shard(batches)))
+
+        def branch(rows: pa.Table) -> pa.Table:
+            return pa.table(as_row(rows["place"][0].as_py() // FAN_IN, add(rows)))
+
+        sums, count = self.frame.mapInArrow(leaf, "place bigint, vector binary"), self.shards
+        while count > FAN_IN:
+            sums = sums.groupBy(F.expr(f"place DIV {FAN_IN}")).applyInArrow(branch, sums.schema)
+            count = math.ceil(count / FAN_IN)
+        return add(sums.toArrow())

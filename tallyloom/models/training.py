@@ -4,34 +4,23 @@ MLlib's classifiers report nothing on validation rows while they fit, and its pe
 weights. The jobs need both, to draw their curves and to choose checkpoints.
 """
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import replace
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.functions.draws import DEFAULT_SEED
+from tallyloom.models.examples import SPLITS, Batches, Examples
 from tallyloom.models.network import BLOCK_ROWS, Dense, Network, Sparse, decode_features, log_probabilities
 from tallyloom.runtime.small import small_frame
-from tallyloom.runtime.storage import checkpoint
 
-SPLITS = ("train", "valid")
 # Per split: the weighted sum of the losses, the sum of the weights, the hits and the number of examples.
 TALLIES = 4 * len(SPLITS)
-# No task, and no Python process, ever adds up more vectors than this.
-FAN_IN = 8
-# Even little data is cut into several shards, as long as each has enough rows to learn from.
-FEWEST_SHARDS, USUAL_SHARDS, SMALLEST_SHARD = 2, 8, 400
-# Cutting up frequent examples adds at most this many training rows.
-EXTRA_PARTS = 20_000
-
-Batches = Iterator[pa.RecordBatch]
+# Keeps a parameter whose gradients have all been tiny from taking a full step.
+DAMPING = 1e-4
 
 
 class Fit(NamedTuple):
@@ -49,80 +38,6 @@ class Epoch(NamedTuple):
     fits: dict[str, Fit]
 
 
-@dataclass(frozen=True)
-class Examples:
-    """Training and validation examples, shuffled into shards in the shared folder."""
-
-    frame: DataFrame
-    shards: int
-
-    @classmethod
-    def of(
-        cls,
-        df: DataFrame,
-        key: Sequence[str],
-        features: Column,
-        label: Column,
-        weight: Column | float = 1.0,
-        copies: Column | float = 1.0,
-        shard_rows: int = 20_000,
-        seed: int = DEFAULT_SEED,
-    ) -> "Examples":
-        """Store the rows of ``df`` whose ``split`` is 'train' or 'valid'; no other row can reach a model.
-
-        ``weight`` scales a row's loss, and ``copies`` is the number of equal examples that it stands for.
-        Shards and their order follow from the unique ``key`` of the training rows alone, so that neither
-        storage nor validation rows can change the trained model. A shard has about ``shard_rows`` at most.
-        """
-        rows = df.where(F.col("split").isin(*SPLITS))
-        count = df.where("split = 'train'").count()
-        shards = max(FEWEST_SHARDS, min(USUAL_SHARDS, count // SMALLEST_SHARD), math.ceil(count / shard_rows))
-        examples = rows.select(
-            F.xxhash64(F.lit(seed), *key).alias("draw"),
-            F.expr("split = 'train' AS is_train"),
-            features.alias("features"),
-            label.alias("label"),
-            F.lit(weight * copies).cast("double").alias("weight"),
-            F.lit(copies).cast("double").alias("copies"),
-        )
-        sharded = examples.repartition(shards, "draw").sortWithinPartitions(F.desc("is_train"), "draw")
-        return cls(checkpoint(sharded), shards)
-
-    @classmethod
-    def of_counts(
-        cls, counts: DataFrame, key: Sequence[str], features: Column, label: Column, shard_rows: int
-    ) -> "Examples":
-        """Store examples that each occur ``n`` times, so that training costs no more as the repeats grow.
-
-        Frequent examples are cut into equal parts for several shards, which keeps mini-batches even.
-        """
-        occurrences = counts.where("split = 'train'").agg(F.sum("n")).first()[0] or 0
-        parts = F.ceil(F.col("n") / max(1, occurrences / EXTRA_PARTS))
-        cut = counts.withColumn("_part", F.explode(F.sequence(F.lit(1), parts)))
-        return cls.of(cut, [*key, "_part"], features, label, copies=F.col("n") / parts, shard_rows=shard_rows)
-
-    def total(self, of_shard: Callable[[Batches], np.ndarray], length: int) -> np.ndarray:
-        """Add up one vector per shard, along a tree of tasks and in a fixed order."""
-
-        def as_row(place: int, vector: np.ndarray) -> dict[str, list]:
-            return {"place": [place], "vector": [vector.astype(np.float64).tobytes()]}
-
-        def add(rows: pa.Table) -> np.ndarray:
-            return sum(map(np.frombuffer, rows.sort_by("place")["vector"].to_pylist()), np.zeros(length))
-
-        def leaf(batches: Batches) -> Batches:
-            yield pa.record_batch(as_row(TaskContext.get().partitionId(), of_shard(batches)))
-
-        def branch(rows: pa.Table) -> pa.Table:
-            return pa.table(as_row(rows["place"][0].as_py() // FAN_IN, add(rows)))
-
-        sums, count = self.frame.mapInArrow(leaf, "place bigint, vector binary"), self.shards
-        while count > FAN_IN:
-            sums = sums.groupBy(F.expr(f"place DIV {FAN_IN}")).applyInArrow(branch, sums.schema)
-            count = math.ceil(count / FAN_IN)
-        return add(sums.toArrow())
-
-
 def train(examples: Examples, network: Network, epochs: int, rate: float, batch_size: int) -> Iterator[Epoch]:
     """Yield the network after each epoch of mini-batch training.
 
@@ -153,6 +68,16 @@ def history_table(spark: SparkSession, epochs: Iterable[Epoch]) -> DataFrame:
     return small_frame(spark, rows, "epoch int, split string, loss double, accuracy double")
 
 
+class _Learner(Protocol):
+    """What a task does with the training rows of its shard."""
+
+    def learn(self, rows: pa.RecordBatch) -> None:
+        """Take in the next rows."""
+
+    def weighted_result(self, weight: float) -> np.ndarray:
+        """The shard's finding times ``weight``, the sum of its rows' weights, ready to be averaged."""
+
+
 class _GradientSum:
     """Adds up the gradient of a shard's weighted loss."""
 
@@ -166,7 +91,7 @@ class _GradientSum:
                 weights[touched] += slope
                 biases += bias_slope
 
-    def weighted_result(self, _weight: float) -> np.ndarray:
+    def weighted_result(self, weight: float) -> np.ndarray:
         return self.total
 
 
@@ -191,17 +116,17 @@ class _AdaGrad:
 
     def _step(self, values: np.ndarray, squares: np.ndarray, touched: np.ndarray | slice, slope: np.ndarray) -> None:
         squares[touched] += slope * slope
-        values[touched] -= self.rate * slope / (np.sqrt(squares[touched]) + 1e-4)
+        values[touched] -= self.rate * slope / (np.sqrt(squares[touched]) + DAMPING)
 
 
 def _one_pass(
-    examples: Examples, network: Network, make_learner: Callable | None, measure: bool
+    examples: Examples, network: Network, make_learner: Callable[[Network], _Learner] | None, measure: bool
 ) -> tuple[dict[str, Fit], np.ndarray | None]:
     """Return the fits of ``network``, and what the shards' learners found, averaged by training weight."""
 
     def of_shard(batches: Batches) -> np.ndarray:
         tallies, weight = np.zeros(TALLIES), 0.0
-        learner = make_learner and make_learner(network)
+        learner = make_learner(network) if make_learner else None
         for batch in batches:
             if measure:
                 tallies += sum(_tally(block, network) for block in _blocks(batch, BLOCK_ROWS))

@@ -16,14 +16,13 @@ from tallyloom.runtime.parallel import together
 KINDS = ("nodes", "edges", "triangles")
 
 
-def graph_summary(heavy: Subgraph, threshold: Threshold, triangles: DataFrame) -> DataFrame:
+def graph_summary(heavy: Subgraph, threshold: Threshold, triangle_count: int) -> DataFrame:
     """One row: ``edges`` in the whole graph, ``threshold``, ``heavy_nodes`` and ``heavy_triangles``."""
-    items = heavy.nodes.frame.selectExpr("true AS is_node").union(triangles.selectExpr("false"))
-    return items.agg(
+    return heavy.nodes.frame.agg(
         F.lit(heavy.graph.edge_count).cast("bigint").alias("edges"),
         F.lit(threshold.value).cast("bigint" if isinstance(threshold.value, int) else "double").alias("threshold"),
-        F.expr("count_if(is_node) AS heavy_nodes"),
-        F.expr("count_if(NOT is_node) AS heavy_triangles"),
+        F.count("*").alias("heavy_nodes"),
+        F.lit(triangle_count).cast("bigint").alias("heavy_triangles"),
     )
 
 

@@ -83,9 +83,8 @@ def _line_terms(df: DataFrame, text: str, keep_empty: bool = False) -> DataFrame
 
 
 def _run_lengths(words: Column) -> Column:
-    ends = F.array_compact(
-        F.transform(words, lambda word, i: F.when(~word.eqNullSafe(F.get(words, i + 1)), i))
-    )
+    """Count a sorted array's words by the places at which their runs end."""
+    ends = F.array_compact(F.transform(words, lambda word, i: F.when(~word.eqNullSafe(F.get(words, i + 1)), i)))
 
     def runs(ends: Column) -> Column:
         def run(end: Column, i: Column) -> Column:

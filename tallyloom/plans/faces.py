@@ -75,8 +75,8 @@ def class_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         "split",
         "class_name",
         "class_index",
-        "height",
-        "width",
+        "image.height",
+        "image.width",
         to_levels(F.col("image")).alias("pixels"),
     )
 

@@ -115,7 +115,7 @@ def heavy_triangles_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of edges, heavy nodes and heavy triangles, with the threshold."""
     heavy = _heavy_part(spark, data_dir)
-    return graph_reports.graph_summary(heavy, threshold_sqrt(heavy.graph), heavy.triangles())
+    return graph_reports.graph_summary(heavy, threshold_sqrt(heavy.graph), heavy.triangles().count())
 
 
 def triangle_trace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,47 +15,54 @@ from tallyloom.streaming.runner import FILES_PER_BATCH
 from tallyloom.streaming.triangles import track_heavy_triangles
 
 BATCHES = 3
+# The state that this many rows can leave behind fits in memory.
+SMALL_ROWS = 250_000
 
 
-def _backfill(job: Job, rows: DataFrame, *inputs: str, **options: bool) -> DataFrame:
-    """Deliver ``rows`` unchanged, in enough files for several batches, and run ``job`` on them."""
-    spark = rows.sparkSession
-    source = scratch_path(spark, "arrivals")
-    files = BATCHES * (1 if is_small(rows) else spark.sparkContext.defaultParallelism)
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(source)
-    files_per_batch = min(math.ceil(paths.count_matching(spark, f"{source}/*.parquet") / BATCHES), FILES_PER_BATCH)
-    return job(spark, source, *inputs, scratch_path(spark, job.__name__), files_per_batch, **options)
+def _backfill(job: Job, spark: SparkSession, data_dir: str, *tables: str, stateful: bool = False) -> DataFrame:
+    """Run ``job`` on a stream of the first table. One with too few files is first copied into more."""
+    source, *others = (table_path(data_dir, table) for table in tables)
+    rows = read_table(spark, data_dir, tables[0])
+    count = rows.count()
+    small = count <= SMALL_ROWS and is_small(rows)
+    if _file_count(spark, source) < BATCHES:
+        source = scratch_path(spark, "arrivals")
+        files = BATCHES * (1 if small else spark.sparkContext.defaultParallelism)
+        rows.write.option("maxRecordsPerFile", math.ceil(count / files)).parquet(source)
+    files_per_batch = min(math.ceil(_file_count(spark, source) / BATCHES), FILES_PER_BATCH)
+    options = {"small_state": small} if stateful else {}
+    return job(spark, source, *others, scratch_path(spark, job.__name__), files_per_batch, **options)
 
 
-def _backfill_aggregate(job: Job, rows: DataFrame) -> DataFrame:
-    return _backfill(job, rows, small_state=is_small(rows))
+def _file_count(spark: SparkSession, folder: str) -> int:
+    return paths.count_matching(spark, f"{folder}/*.parquet")
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word counts after all text lines have arrived."""
-    return _backfill_aggregate(aggregates.track_word_counts, read_table(spark, data_dir, "text_lines"))
+    return _backfill(aggregates.track_word_counts, spark, data_dir, "text_lines", stateful=True)
 
 
 def stream_node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's degree and first sighting after all links have arrived."""
-    return _backfill_aggregate(aggregates.track_node_degrees, read_table(spark, data_dir, "edge_pairs"))
+    return _backfill(aggregates.track_node_degrees, spark, data_dir, "edge_pairs", stateful=True)
 
 
 def stream_heavy_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored heavy triangles after all links have arrived."""
-    return _backfill(track_heavy_triangles, read_table(spark, data_dir, "edge_pairs"))
+    return _backfill(track_heavy_triangles, spark, data_dir, "edge_pairs")
 
 
 def stream_face_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's stored verdict on every usable face that has arrived."""
-    return _backfill(track_face_scores, read_table(spark, data_dir, "face_rows"), table_path(data_dir, "head_weights"))
+    return _backfill(track_face_scores, spark, data_dir, "face_rows", "head_weights")
 
 
 def stream_epoch_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training curves after all mini-batch logs have arrived."""
-    return _backfill_aggregate(aggregates.track_epoch_history, read_table(spark, data_dir, "batch_log"))
+    return _backfill(aggregates.track_epoch_history, spark, data_dir, "batch_log", stateful=True)
 
 
 def stream_daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's accuracy per day after all its outputs have arrived."""
-    return _backfill_aggregate(aggregates.track_daily_accuracy, read_table(spark, data_dir, "model_outputs"))
+    return _backfill(aggregates.track_daily_accuracy, spark, data_dir, "model_outputs", stateful=True)

@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) or count_matching(spark, path) > 0
 
 
+def is_occupied(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder with something in it."""
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location) and file_system.listStatusIterator(location).hasNext()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
     file_system, location = resolve(spark, pattern)

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions import images
+from tallyloom.functions.batches import in_blocks
 from tallyloom.functions.labels import label_code
+from tallyloom.functions.reuse import once
 from tallyloom.runtime import paths
 from tallyloom.runtime.small import fetch_bounded
 
@@ -24,6 +26,8 @@ OPEN_BYTES = 32 * 2**10
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # PNG colour types by number of channels.
 PNG_COLOUR_TYPES = {1: 0, 3: 2}
+# Where a PNG file has its width and height, and the length and type of its second chunk.
+PLAIN_PNG_START = ">16xII9xI4s"
 
 
 def write_class_folders(df: DataFrame, image: Column, name: str, root: str) -> int:
@@ -46,7 +50,7 @@ def write_class_folders(df: DataFrame, image: Column, name: str, root: str) -> i
             for folder, stem, picture in zip(folders, batch["stem"].to_pylist(), pictures, strict=True):
                 unfinished = f"{folder}/.{uuid.uuid4().hex}"
                 with file_system.open_output_stream(unfinished) as stream:
-                    stream.write(_png(picture))
+                    stream.write(_plain_png(picture))
                 file_system.move(unfinished, f"{folder}/{stem}.png")
             yield pa.record_batch({"files": [len(batch)]})
 
@@ -55,11 +59,13 @@ def write_class_folders(df: DataFrame, image: Column, name: str, root: str) -> i
     return files.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
 
 
-def read_class_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Decode a tree into ``name, split, class_name, class_index, height, width, image``.
+def read_class_folders(spark: SparkSession, root: str, own_files: bool = False) -> DataFrame:
+    """Decode a tree into ``name, split, class_name, class_index, image``.
 
     ``name`` is the file's name without its extension. ``class_index`` numbers the classes that have a
     file in any split alphabetically, from 0. The image is grey or RGB, and null if the file is no image.
+    Spark decodes the common formats. ``own_files`` says that :func:`write_class_folders` wrote the whole
+    tree, whose plain PNG files can be read several times faster.
     """
     steps = F.split(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "/")
     file_name, class_name, split = (F.element_at(steps, -place) for place in (1, 2, 3))
@@ -73,22 +79,27 @@ def read_class_folders(spark: SparkSession, root: str) -> DataFrame:
     listing = scan("binaryFile", cores, "length").groupBy(class_name.alias("name"))
     found = fetch_bounded(listing.agg(F.expr(f"sum(length + {OPEN_BYTES}) AS cost")), MAX_CLASSES, "classes")
     classes = sorted(found["name"].to_pylist())
-    files = scan("image", max(cores, sum(found["cost"].to_pylist()) // TASK_BYTES), "image")
-
-    # Spark decodes colour as blue, green, red and perhaps alpha.
-    decoded = images.from_bytes(*(F.col(f"image.{field}") for field in ("data", "height", "width", "nChannels")))
+    tasks = max(cores, sum(found["cost"].to_pylist()) // TASK_BYTES)
+
+    if own_files:
+        files = scan("binaryFile", tasks, "content")
+        image = in_blocks(lambda: _read_plain_pngs, images.IMAGE, images.BLOCK_ROWS, "content")
+    else:
+        files = scan("image", tasks, "image.*")
+        # Spark decodes colour as blue, green, red and perhaps alpha.
+        decoded = images.from_bytes(*map(F.col, ["data", "height", "width", "nChannels"]))
+        image = images.map_pictures(lambda picture: picture[:, :, 2::-1], decoded)
     return files.select(
         F.regexp_replace(file_name, r"\.[^.]*\z", "").alias("name"),
         split.alias("split"),
         class_name.alias("class_name"),
         label_code(class_name, classes).alias("class_index"),
-        "image.height",
-        "image.width",
-        images.map_pictures(lambda picture: picture[:, :, 2::-1], decoded).alias("image"),
+        once(image).alias("image"),
     )
 
 
-def _png(picture: np.ndarray) -> bytes:
+def _plain_png(picture: np.ndarray) -> bytes:
+    """A PNG file with a single data chunk and no row filters."""
     if picture.dtype != np.uint8:
         raise ValueError("only images of unsigned bytes can be written as PNG")
     height, width, channels = picture.shape
@@ -97,3 +108,16 @@ def _png(picture: np.ndarray) -> bytes:
     chunks = [b"IHDR" + header, b"IDAT" + zlib.compress(unfiltered_rows.tobytes()), b"IEND"]
     framed = (struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks)
     return PNG_SIGNATURE + b"".join(framed)
+
+
+def _read_plain_pngs(contents: pa.Array) -> pa.Array:
+    def picture(content: bytes) -> np.ndarray:
+        width, height, length, chunk = struct.unpack_from(PLAIN_PNG_START, content)
+        if chunk == b"IDAT":
+            data = zlib.decompress(content[struct.calcsize(PLAIN_PNG_START) :][:length])
+            rows = np.frombuffer(data, np.uint8).reshape(height, -1)
+            if not rows[:, 0].any():
+                return rows[:, 1:].reshape(height, width, -1)
+        raise ValueError("the tree holds a file that another program wrote; read it without own_files")
+
+    return images.pack([picture(content) for content in contents.to_pylist()])

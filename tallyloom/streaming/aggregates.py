@@ -11,14 +11,14 @@ from tallyloom.operators.history import EPOCH_KEY, epoch_history
 from tallyloom.operators.metrics import accuracy
 from tallyloom.operators.predictions import OUTPUT_KEY, labelled_predictions
 from tallyloom.operators.words import word_count
-from tallyloom.streaming.runner import FILES_PER_BATCH, distinct_stream, keep_current, read_stream
+from tallyloom.streaming.runner import FILES_PER_BATCH, distinct_stream, keep_current, read_arrivals
 
 
 def track_word_counts(
     spark: SparkSession, source: str, output: str, files_per_batch: int = FILES_PER_BATCH, small_state: bool = False
 ) -> DataFrame:
     """Keep the count of every word in arriving text lines current."""
-    lines = read_stream(spark, source, "text_lines", files_per_batch)
+    lines = read_arrivals(spark, "text_lines", source, output, files_per_batch)
     return keep_current(word_count(lines, "line"), ["word"], output, small_state)
 
 
@@ -29,7 +29,7 @@ def track_node_degrees(
 
     Only the first link of an edge adds to the degrees, but any of its links can bring an earlier time.
     """
-    links = read_stream(spark, source, "edge_pairs", files_per_batch).where("u != v")
+    links = read_arrivals(spark, "edge_pairs", source, output, files_per_batch).where("u != v")
     new_edges = distinct_stream(links.selectExpr("least(u, v) AS u", "greatest(u, v) AS v"), ["u", "v"])
     nodes = (
         links.unionByName(new_edges.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
@@ -44,7 +44,8 @@ def track_epoch_history(
     spark: SparkSession, source: str, output: str, files_per_batch: int = FILES_PER_BATCH, small_state: bool = False
 ) -> DataFrame:
     """Keep the loss and accuracy of every epoch current while mini-batch logs arrive."""
-    batches = distinct_stream(read_stream(spark, source, "batch_log", files_per_batch), [*EPOCH_KEY, "batch"])
+    log = read_arrivals(spark, "batch_log", source, output, files_per_batch)
+    batches = distinct_stream(log, [*EPOCH_KEY, "batch"])
     epochs = epoch_history(batches, F.max("logged_at").alias("last_logged"))
     return keep_current(epochs, EPOCH_KEY, output, small_state)
 
@@ -53,7 +54,7 @@ def track_daily_accuracy(
     spark: SparkSession, source: str, output: str, files_per_batch: int = FILES_PER_BATCH, small_state: bool = False
 ) -> DataFrame:
     """Keep each model's accuracy per UTC day current while its unperturbed outputs are logged."""
-    outputs = read_stream(spark, source, "model_outputs", files_per_batch)
+    outputs = read_arrivals(spark, "model_outputs", source, output, files_per_batch)
     dated = labelled_predictions(outputs.where("attack = 'none' AND scored_at IS NOT NULL"))
     utc_day = "date_from_unix_date(int(floor(unix_seconds(scored_at) / 86400))) AS day"
     verdicts = distinct_stream(dated.selectExpr(*OUTPUT_KEY, "label", "pred", utc_day), OUTPUT_KEY)

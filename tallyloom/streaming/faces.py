@@ -8,7 +8,7 @@ from tallyloom.operators.predictions import classify
 from tallyloom.runtime.parallel import together
 from tallyloom.sources.batched import BatchedTable
 from tallyloom.sources.faces import decode_faces, rejected_faces
-from tallyloom.streaming.runner import FILES_PER_BATCH, drain, read_stream
+from tallyloom.streaming.runner import FILES_PER_BATCH, drain, read_arrivals
 
 
 def track_face_scores(
@@ -41,5 +41,5 @@ def track_face_scores(
         finally:
             decoded.unpersist()
 
-    drain(read_stream(spark, source, "face_rows", files_per_batch), output, store)
+    drain(read_arrivals(spark, "face_rows", source, output, files_per_batch), output, store)
     return scores.read()

@@ -10,6 +10,7 @@ from threading import Lock
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.runtime.paths import check_paths
 from tallyloom.runtime.settings import overridden
 from tallyloom.sources.batched import BatchedTable
 from tallyloom.sources.tables import SCHEMAS
@@ -32,9 +33,10 @@ SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 _STARTING = Lock()
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
-    """Read the Parquet files that arrive in ``folder``, with the schema of the named table."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def read_arrivals(spark: SparkSession, table: str, source: str, output: str, files_per_batch: int) -> DataFrame:
+    """Check a job's paths, and read the Parquet files that arrive in ``source`` as the named table."""
+    check_paths(spark, [source], output, may_exist=True)
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
 def distinct_stream(stream: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.operators.triangles import heavy_hitter_triangles
 from tallyloom.sources.batched import BatchedTable
 from tallyloom.sources.edge_store import EdgeStore
-from tallyloom.streaming.runner import FILES_PER_BATCH, drain, read_stream
+from tallyloom.streaming.runner import FILES_PER_BATCH, drain, read_arrivals
 
 
 def track_heavy_triangles(
@@ -24,5 +24,5 @@ def track_heavy_triangles(
         graph.merge(links, batch + 1)
         triangles.write(heavy_hitter_triangles(graph.graph(batch + 1)), batch, full=True)
 
-    drain(read_stream(spark, source, "edge_pairs", files_per_batch), output, store)
+    drain(read_arrivals(spark, "edge_pairs", source, output, files_per_batch), output, store)
     return triangles.read()

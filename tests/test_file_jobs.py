@@ -66,6 +66,7 @@ def test_strict_job_marks_only_nodes_above_the_threshold(run_on_text, tmp_path):
 
 
 def test_a_rerun_replaces_only_the_jobs_own_results(run_on_text, tmp_path):
+    (tmp_path / "out").mkdir()
     run_on_text(triangles.list_triangles_csv, "1 2\n2 3\n3 1")
     (tmp_path / "out/notes.txt").write_text("mine")
     run_on_text(triangles.list_triangles_csv, "-4\t5\n5 6\n6 -4")
@@ -73,6 +74,14 @@ def test_a_rerun_replaces_only_the_jobs_own_results(run_on_text, tmp_path):
     assert (tmp_path / "out/notes.txt").read_text() == "mine"
 
 
+def test_a_folder_that_no_job_made_is_never_overwritten(run_on_text, tmp_path):
+    (tmp_path / "out/triangles").mkdir(parents=True)
+    (tmp_path / "out/triangles/drawing.svg").write_text("mine")
+    with pytest.raises(FileExistsError):
+        run_on_text(triangles.list_triangles_csv, "1 2")
+    assert [path.name for path in (tmp_path / "out").rglob("*")] == ["triangles", "drawing.svg"]
+
+
 def test_triangles_can_go_into_a_single_file(spark, tmp_path):
     listing = spark.range(0, 8, 1, 4).selectExpr("id AS a", "id + 1 AS b", "id + 2 AS c")
     write_triangles(listing, str(tmp_path / "out"), single_file=True)
@@ -88,6 +97,9 @@ def test_paths_are_checked_before_any_work(spark, tmp_path):
         with pytest.raises(ValueError, match="overlaps"):
             triangles.list_triangles(spark, str(pattern), str(tmp_path))
     assert list(tmp_path.iterdir()) == [edges]
+    (tmp_path / "out").write_text("a file")
+    with pytest.raises(FileExistsError):
+        triangles.list_triangles(spark, str(edges), str(tmp_path / "out"))
 
 
 def test_merge_job_reports_triangles_lost_to_a_rising_threshold(spark, tmp_path):

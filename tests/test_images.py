@@ -6,15 +6,17 @@ from collections import Counter
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tallyloom.functions import augment, images
+from tallyloom.jobs.faces import export_face_files
 from tallyloom.jobs.signs import frozen_features
 from tallyloom.plans import faces, signs
 from tallyloom.runtime.small import small_frame
 from tallyloom.sources.image_folders import read_class_folders, write_class_folders
 from tallyloom.sources.signs import sign_image, whole_pictures
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import read_table, table_path
 from tests import brute_force
 from tests.brute_force import MEAN, STD
 from tests.support import by_key, evaluate, physical_plan, rows_of
@@ -137,10 +139,19 @@ def test_colour_files_read_back_unchanged_and_other_files_as_null(spark, tmp_pat
     root = tmp_path / "my tree"
     for _ in range(2):
         assert write_class_folders(pictures, sign_image(), "name", str(root)) == 2
-    (root / "test" / "Ampel ö" / "notes.txt").write_text("not an image")
-    tree = read_class_folders(spark, str(root))
-    assert rows_of(tree.select(*pictures.columns[:-1], "image.data", "class_index")) == [
-        (*rows[0], 1),
-        (*rows[1], 0),
-        ("notes", "test", "Ampel ö", -1, -1, None, 0),
-    ]
+
+    def read_back(own_files):
+        tree = read_class_folders(spark, str(root), own_files)
+        return rows_of(tree.select("name", "split", "class_name", "image.*", "class_index").drop("channels"))
+
+    expected = [(*rows[0], 1), (*rows[1], 0)]
+    assert read_back(own_files=True) == expected
+    (root / "test" / "Ampel ö" / "notes.txt").write_text("not an image " * 9)
+    assert read_back(own_files=False) == [*expected, ("notes", "test", "Ampel ö", None, None, None, 0)]
+    with pytest.raises(PythonException, match="another program"):
+        read_back(own_files=True)
+
+
+def test_exported_faces_are_grey_png_files_to_any_decoder(spark, awkward_dir, tmp_path):
+    exported = export_face_files(spark, table_path(awkward_dir, "face_rows"), str(tmp_path / "tree"))
+    assert rows_of(read_class_folders(spark, str(tmp_path / "tree"))) == rows_of(exported) != []

@@ -15,9 +15,10 @@ from tallyloom.jobs.output import job_output
 from tallyloom.jobs.training_results import keep_best_checkpoints
 from tallyloom.models import training
 from tallyloom.models.attacks import EPSILONS, adversarial_table
+from tallyloom.models.examples import Examples
 from tallyloom.models.network import Dense, ExternalModel, Network, decode_features, log_probabilities
 from tallyloom.models.store import load_network, save_network
-from tallyloom.models.training import Epoch, Examples, Fit
+from tallyloom.models.training import Epoch, Fit
 from tallyloom.plans import faces, signs
 from tallyloom.runtime.small import small_frame
 from tallyloom.sources.tables import table_path
@@ -99,7 +100,7 @@ def test_hidden_layers_learn_from_training_rows_alone_however_they_are_stored(qu
 def test_summing_along_a_tree_of_tasks_gives_the_same_gradient(quadrants, monkeypatch):
     untrained = Network.untrained(2, "ab", hidden=(4,), dtype=float)
     *_, flat = training.descend(examples_of(quadrants), untrained, 1, 0.5)
-    monkeypatch.setattr(training, "FAN_IN", 2)
+    monkeypatch.setattr("tallyloom.models.examples.FAN_IN", 2)
     *_, tree = training.descend(examples_of(quadrants, shard_rows=130), untrained, 1, 0.5)
     assert_allclose(tree.network.parameters, flat.network.parameters, atol=1e-12)
     assert tree.fits["valid"] == pytest.approx(flat.fits["valid"])

@@ -1,13 +1,16 @@
 """Streaming jobs resume after a stop or a failure without losing or double-counting rows."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyloom.plans import corpus_sql, evaluation_sql, graph_sql, streams_sql
+from tallyloom.plans import corpus_sql, evaluation_sql, graph_sql, streams, streams_sql
 from tallyloom.runtime.small import small_frame
+from tallyloom.runtime.storage import shared_folder
 from tallyloom.sources.batched import BatchedTable
-from tallyloom.sources.tables import table_path
+from tallyloom.sources.tables import read_table, table_path
 from tallyloom.streaming import aggregates, runner
 from tallyloom.streaming.faces import track_face_scores
 from tallyloom.streaming.triangles import track_heavy_triangles
@@ -49,6 +52,16 @@ def test_resumes_after_failing_just_after_a_write(spark, awkward_dir, tmp_path,
     assert_same_table(job(spark, *arguments).toArrow(), run_sql(sql, awkward_dir))
 
 
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp_path):
+    read_table(spark, awkward_dir, "text_lines").repartition(6).write.parquet(table_path(tmp_path, "text_lines"))
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("tallyloom/*"))
+    counts = streams.stream_word_count(spark, str(tmp_path))
+    assert_same_table(counts.toArrow(), run_sql(corpus_sql.WORD_COUNTS, awkward_dir))
+    (output,) = set(shared.glob("tallyloom/*")) - before
+    assert len(list(output.glob("table/*/_SUCCESS"))) == 3
+
+
 def test_stored_triangles_follow_the_threshold(spark, tmp_path):
     def deliver(name, links):
         pq.write_table(arrow_table("edge_pairs", [(*link, None) for link in links]), tmp_path / "source" / name)
