@@ -77,9 +77,13 @@ class Graph:
         return cls(edges, degrees, (totals["ends"] or 0) // 2, totals["nodes"])
 
     def heavy_nodes(self, min_degree: int) -> Sized:
-        """The nodes of at least that degree. Degrees sum to 2m, so there are at most 2m / ``min_degree``."""
+        """The nodes of at least that degree. Degrees sum to 2m, so there are at most 2m / ``min_degree``.
+
+        They are counted only if that bound alone does not allow a broadcast.
+        """
         bound = min(self.node_count, 2 * self.edge_count // max(min_degree, 1))
-        return Sized.at_most(self.degrees.where(F.col("degree") >= min_degree), bound)
+        nodes = Sized.at_most(self.degrees.where(F.col("degree") >= min_degree), bound)
+        return nodes if nodes.fits else Sized.at_most(nodes.frame, nodes.frame.count())
 
 
 def induced_subgraph(graph: Graph, nodes: Sized) -> DataFrame:

@@ -5,7 +5,7 @@ names that differ only in case. Here the member paths stay a table and are merge
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,8 +51,7 @@ def _member_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             pending = [((), json.loads(line))]
             while pending:
                 path, container = pending.pop()
-                is_object = isinstance(container, dict)
-                for name, value in container.items() if is_object else ((None, v) for v in container or [None]):
+                for name, value in _members(container):
                     found.add(((*path, name), KINDS.get(type(value))))
                     if isinstance(value, (dict, list)):
                         pending.append(((*path, name), value))
@@ -60,6 +59,11 @@ def _member_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"steps": steps, "kind": pa.array([kind for _, kind in found], pa.string())})
 
 
+def _members(container: dict | list) -> Iterable[tuple[str | None, object]]:
+    """An array's elements have no name. An empty array counts as holding a null, so that its path shows."""
+    return container.items() if isinstance(container, dict) else ((None, value) for value in container or [None])
+
+
 def _step(name: str | None) -> str:
     if name is None:
         return "[]"
