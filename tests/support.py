@@ -99,6 +99,9 @@ def assert_same_table(actual, expected):
     ]
     assert actual.num_rows == expected.num_rows
     kinds = [_kind(field.type) for field in expected.schema]
+    scalars = [(name, "ascending") for name, kind in zip(expected.column_names, kinds) if not kind.startswith("list")]
+    if actual.sort_by(scalars).columns == expected.sort_by(scalars).columns:
+        return
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert got == wanted or all(map(_close, got, wanted, kinds)), f"{got!s:.500} != {wanted!s:.500}"
 

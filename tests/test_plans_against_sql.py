@@ -1,5 +1,7 @@
 """Every plan that SQL can state returns what DuckDB computes from the same tables."""
 
+from functools import partial
+
 import pytest
 
 from tallyloom.plans import (
@@ -102,23 +104,27 @@ PLAN_SQL = {
 }
 
 
+def both_results(spark, data_dir, plan):
+    return plan(spark, data_dir).toArrow(), run_sql(PLAN_SQL[plan], data_dir)
+
+
 @pytest.mark.parametrize("plan", PLAN_SQL, ids=lambda plan: plan.__name__)
 class TestAgainstSql:
     @pytest.fixture(scope="class")
     @staticmethod
     def generated(request, spark, data_root):
-        return run_ahead(request, lambda plan: plan(spark, str(data_root / "sf0.01")).toArrow())
+        return run_ahead(request, partial(both_results, spark, str(data_root / "sf0.01")))
 
     @pytest.fixture(scope="class")
     @staticmethod
     def awkward(request, spark, awkward_dir):
         with overridden(spark, LARGE_SCALE):
-            return run_ahead(request, lambda plan: plan(spark, awkward_dir).toArrow())
+            return run_ahead(request, partial(both_results, spark, awkward_dir))
 
-    def test_generated_tables(self, generated, data_root, plan):
-        expected = run_sql(PLAN_SQL[plan], data_root / "sf0.01")
+    def test_generated_tables(self, generated, plan):
+        actual, expected = generated[plan].result()
         assert expected.num_rows
-        assert_same_table(generated[plan].result(), expected)
+        assert_same_table(actual, expected)
 
-    def test_awkward_tables_on_the_large_scale_path(self, awkward, awkward_dir, plan):
-        assert_same_table(awkward[plan].result(), run_sql(PLAN_SQL[plan], awkward_dir))
+    def test_awkward_tables_on_the_large_scale_path(self, awkward, plan):
+        assert_same_table(*awkward[plan].result())
