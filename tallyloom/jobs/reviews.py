@@ -20,8 +20,10 @@ from tallyloom.runtime.storage import materialize
 from tallyloom.sources.stopwords import load_stopwords
 from tallyloom.sources.tables import read_as
 
+# The shares of the reviews for training and validation; the rest are for testing.
 SPLIT_FRACTIONS = {"train": 0.7, "valid": 0.15}
 SENTIMENTS = ("negative", "positive")
+# Words are hashed onto this many weights, so the model does not grow with the vocabulary.
 HASHED_WORDS = 2**16
 IS_USABLE = "label IS NOT NULL AND text IS NOT NULL"
 

@@ -22,6 +22,7 @@ CLASS_NAMES = tuple(str(label) for label in range(SIGN_CLASSES))
 # The frozen features: mean colours over a grid, taken at the input size of common pretrained networks.
 BACKBONE_SIDE = 224
 BACKBONE_GRID = 7
+# The units in the two hidden layers on top of them.
 HEAD_LAYERS = (256, 128)
 
 

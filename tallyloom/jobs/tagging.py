@@ -22,6 +22,7 @@ from tallyloom.runtime.small import fetch_bounded
 from tallyloom.runtime.storage import materialize
 from tallyloom.sources.tables import read_as
 
+# The first entries of a word index: padding, and the stand-in for unknown words.
 WORD_SPECIALS = ("<PAD>", "<UNK>")
 PAD_ID, UNKNOWN_ID = range(2)
 # The only class of a tagger that had nothing to learn from.

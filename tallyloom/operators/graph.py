@@ -138,7 +138,8 @@ def screen_heavy_nodes(links: DataFrame, u: str = "u", v: str = "v") -> DataFram
     """The nodes whose degree is about the square root of the edge count or more: ``node, est_degree``.
 
     The links are never deduplicated. A node's raw link count bounds its degree, so only the few nodes
-    that pass on raw counts get a HyperLogLog sketch of their neighbours.
+    that pass on raw counts get a HyperLogLog sketch of their neighbours. The estimates vary a little with
+    the order and partitioning of the links.
     """
     pairs = _ordered_ends(links, u, v)
     edge_estimate, link_count = pairs.agg(

@@ -14,7 +14,7 @@ from tallyloom.sources.splits import read_splits
 from tallyloom.sources.tables import table_path
 from tests.support import lines_in, rows_of, stored_rows, write_tables
 
-# A wheel of five nodes about node 4, raggedly spaced and without a final line break.
+# A wheel of five nodes about node 4, raggedly spaced. The lines without an edge are made up for the test.
 WHEEL = "# a wheel\n1 2 \n  4  1\n  5  1\n2 4\n2 3\n4 3\n6  3\n6  4\n\n7\n7\n4 5\n6  5"
 WHEEL_TRIANGLES = ["1 2 4", "1 4 5", "2 3 4", "3 4 6", "4 5 6"]
 

@@ -86,6 +86,7 @@ def test_later_batches_replace_rows_and_a_repeated_batch_counts_once(counts):
 def test_an_unfinished_batch_is_invisible(counts, tmp_path):
     table, write = counts
     write(0, ("a", 1))
+    # The remains of a crashed write, made up for the test.
     (tmp_path / "000000000001-delta-0000").mkdir()
     (tmp_path / "000000000001-delta-0000/part-0.parquet").write_text("half a file")
     assert rows_of(table.read()) == [("a", 1)]
