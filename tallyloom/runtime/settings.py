@@ -9,10 +9,18 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.tallyloom.broadcastBytes"
 ROWS_PER_KEY = "spark.tallyloom.rowsPerKey"
 
+LARGEST_DEFAULT_BROADCAST = 128 * 2**20
+# A broadcast table is copied several times while it is built, and a job may hold a few of them.
+BROADCASTS_PER_HEAP = 32
+
 
 def broadcast_budget(spark: SparkSession) -> int:
     """The most memory, in bytes, that one broadcast table may take on an executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(128 * 2**20)))
+    chosen = spark.conf.get(BROADCAST_BYTES, None)
+    if chosen is not None:
+        return int(chosen)
+    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return min(LARGEST_DEFAULT_BROADCAST, heap // BROADCASTS_PER_HEAP)
 
 
 def rows_per_key(spark: SparkSession) -> int:

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -10,6 +11,8 @@ from tallyloom.runtime import paths
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_materialized_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``.
@@ -42,7 +45,21 @@ def materialize(df: DataFrame) -> DataFrame:
     df.write.option("parquet.enable.dictionary", "false").parquet(path)
     file_system, written_here = paths.resolve(spark, path)
     file_system.deleteOnExit(written_here)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _materialized_at[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`materialize` returned, once nothing will read them again.
+
+    Any other DataFrame is left alone, whatever it reads.
+    """
+    for table in tables:
+        if path := _materialized_at.pop(table, None):
+            file_system, written_here = paths.resolve(table.sparkSession, path)
+            file_system.delete(written_here, True)
+            file_system.cancelDeleteOnExit(written_here)
 
 
 def materialize_with_totals(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
