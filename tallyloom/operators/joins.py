@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
+from tallyloom.functions.names import quoted, spare_name
 from tallyloom.runtime.settings import broadcast_budget, rows_per_key, shuffle_width
 from tallyloom.runtime.storage import materialize, materialize_with_totals
 
@@ -63,9 +64,10 @@ def salted_join(rows: DataFrame, table: Sized, on: list[str], uses: Column, how:
     wanted = F.ceil(F.coalesce(uses, F.lit(1)) / rows_per_key(spark))
     salts = F.least(wanted, F.lit(8 * shuffle_width(spark)))
     added = [name for name in table.frame.columns if name not in rows.columns]
-    left = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    right = table.for_shuffle().select(*on, *added, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
+    salt = spare_name("_salt", rows, table.frame)
+    left = rows.withColumn(salt, F.pmod(F.xxhash64(*_hashable(rows)), salts))
+    right = table.for_shuffle().select(*on, *added, F.explode(F.sequence(F.lit(0), salts - 1)).alias(salt))
+    return left.join(right, [*on, salt], how).drop(salt)
 
 
 def lookup(
@@ -95,11 +97,12 @@ def lookup(
     )
     if not busiest.rows:
         return rows.join(sized.for_shuffle(), on, how)
+    mark, load = (spare_name(name, rows, sized.frame) for name in busiest.frame.columns)
     left, right = (
-        side.select("*", digest).join(F.broadcast(busiest.frame), "_digest", "left").drop("_digest")
+        side.withColumn(mark, digest).join(F.broadcast(busiest.frame.toDF(mark, load)), mark, "left").drop(mark)
         for side in (rows, sized.frame)
     )
-    return salted_join(left, replace(sized, frame=right), [on], F.col("_uses"), how).drop("_uses")
+    return salted_join(left, replace(sized, frame=right), [on], F.col(load), how).drop(load)
 
 
 def lookup_by_frequency(rows: DataFrame, table: Sized, on: str, frequency: str) -> DataFrame:
@@ -115,3 +118,8 @@ def lookup_by_frequency(rows: DataFrame, table: Sized, on: str, frequency: str)
     head = Sized.measure(table.frame.where(F.col(frequency) * room > total))
     rare = materialize(lookup(rows, head, on, "left_anti"))
     return lookup(rows, head, on).unionByName(lookup(rare, table, on, "left"))
+
+
+def _hashable(rows: DataFrame) -> list[str]:
+    """All columns but those with a map in them, which Spark refuses to hash."""
+    return [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
