@@ -18,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.names import spare_name
 from tallyloom.llm.census import CountOf, with_corpus_counts
 from tallyloom.llm.components import connected_components
-from tallyloom.llm.frames import measured, spare_name, store, store_with_totals, table_maker, text_or_empty
+from tallyloom.llm.frames import measured, store, store_with_totals, table_maker, text_or_empty
 from tallyloom.llm.set_trie import OrderedSets, similar_sets
 from tallyloom.llm.texts import Words, offsets_of, ranges, run_starts, sums_between
 from tallyloom.operators.joins import Sized, lookup
@@ -49,10 +50,11 @@ def jaccard_join(
     ``component_id`` is the smallest key that links lead to, and ``n_links`` counts the rows linked directly.
     ``shard_weight`` is about the number of shingles in one trie, and does not change the result.
 
-    A row without words or without a key is linked with nothing. Repeated rows are linked with each other, and rows
-    that share a key lie in one component. An empty table gives an empty result.
+    A row without words or without a key is linked with nothing. Repeated rows are linked with each other, whereas
+    rows that only share a key are separate documents. An empty table gives an empty result.
     """
-    return _join(docs, width, threshold, text, key, shard_weight).drop("version").withColumnRenamed("id", key)
+    joined = _join(docs, width, threshold, text, key, shard_weight)
+    return joined.drop("version", "component").withColumnRenamed("id", key)
 
 
 def drop_near_duplicates(
@@ -60,13 +62,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, of each component of :func:`jaccard_join`, the document with the smallest key, with all its columns.
 
-    Rows without a key all stay. Of rows that share their key, one stays at most.
+    Rows without a key all stay. Of repeated rows, with or without words, one stays at most.
     """
     joined = _join(docs, width, threshold, text, key, SHARD_WEIGHT)
-    chosen, rows = spare_name(docs, "chosen"), spare_name(docs, "rows")
-    by_key = joined.where("id = component_id").groupBy("id")
+    chosen, rows = spare_name("chosen", docs), spare_name("rows", docs)
+    group = F.struct("component", F.when(F.col("component").isNull(), F.col("version"))).alias("group")
+    by_key = joined.where("id = component_id").groupBy("id", group)
     firsts = by_key.agg(F.struct("id", F.min("version").alias("version")).alias(chosen), F.count("*").alias(rows))
-    firsts, totals = store_with_totals(firsts.drop("id"), most=F.max(rows))
+    firsts, totals = store_with_totals(firsts.select(chosen, rows), most=F.max(rows))
     kept = docs.withColumn(chosen, _identity(key, text)).join(firsts, chosen)
     if (totals["most"] or 0) > 1:
         kept = kept.dropDuplicates([chosen])
@@ -102,26 +105,32 @@ def _join(docs: DataFrame, width: int, threshold: float, text: str, key: str, sh
             }
         ),
         weight=F.sum("weight"),
+        sets=F.count("*"),
     )
     found = _search(sets, math.ceil((totals["weight"] or 1) / shard_weight), shard_weight, share)
-    components = connected_components(found.where("id != root").select("id", "root"))
-    links = measured(found.groupBy("digest").agg(F.sum("matches").alias("n_links")))
-    counted = lookup(documents.select("id", "version", "size", "digest"), links, "digest", "left")
+    reported = found.groupBy("set_no", "digest", "id").agg(F.sum("matches").alias("n_links"))
+    components = connected_components(found.select("set_no", "root")).withColumnRenamed("node", "set_no")
+    grouped = reported.join(components, "set_no", "left").withColumn("component", F.coalesce("component", "set_no"))
+    smallest = Sized.at_most(grouped.groupBy("component").agg(F.min("id").alias("component_id")), totals["sets"])
+    outcomes = measured(lookup(grouped.select("digest", "n_links", "component"), smallest, "component"))
+    slim = documents.select("id", "version", "size", "digest")
+    linked = lookup(slim.where("digest IS NOT NULL"), outcomes, "digest")
     result = store(
-        counted.join(components, F.col("id") == F.col("node"), "left").select(
+        linked.unionByName(slim.where("digest IS NULL"), allowMissingColumns=True).select(
             "id",
             "version",
+            "component",
             F.col("size").alias("n_shingles"),
-            F.coalesce("component", "id").alias("component_id"),
+            F.coalesce("component_id", "id").alias("component_id"),
             F.zeroifnull("n_links").alias("n_links"),
         )
     )
-    release(documents, sets, found, links.frame)
+    release(documents, sets, found, outcomes.frame)
     return result
 
 
 def _search(sets: DataFrame, shards: int, shard_weight: int, share: Fraction) -> DataFrame:
-    """What the tiles report on each set: the other rows it ``matches`` there, and an id ``root`` linked to its own."""
+    """What the tiles report on each set: the other rows it ``matches`` there, and a set ``root`` that it is connected to."""
     family_parts = _parts_by("anchor", sets, shard_weight // 2)
     shard = F.pmod(F.xxhash64("anchor", _part("family")), F.lit(shards)).alias("shard")
     homed = lookup(sets, family_parts, "anchor", "left").select(*sets.columns, shard)
@@ -141,7 +150,7 @@ def _search(sets: DataFrame, shards: int, shard_weight: int, share: Fraction) ->
     tours = lookup(visits, waves, "shard", "left").groupBy("set_no").agg(F.collect_list(tile).alias("tiles"))
     visitors = sets.join(tours, "set_no").select(F.inline("tiles"), *carried)
 
-    schema = "digest binary, id bigint, matches bigint, root bigint"
+    schema = "set_no bigint, digest binary, id bigint, matches bigint, root bigint"
     as_table = table_maker(schema)
     tiles = residents.groupBy("shard", "wave").cogroup(visitors.toDF(*visitors.columns).groupBy("shard", "wave"))
     found = store(tiles.applyInArrow(lambda stored, probes: as_table(_search_tile(stored, probes, share)), schema))
@@ -160,8 +169,8 @@ def _part(purpose: str) -> Column:
 
 def _search_tile(residents: pa.Table, visitors: pa.Table, share: Fraction) -> list:
     everyone = pa.concat_tables([visitors, residents], promote_options="default")
-    set_no, copies, root = (everyone[name].to_numpy().copy() for name in ("set_no", "copies", "id"))
-    matches = np.zeros(len(everyone), np.int64)
+    set_no, copies = everyone["set_no"].to_numpy(), everyone["copies"].to_numpy()
+    matches, root = np.zeros_like(copies), set_no.copy()
     at_home = np.flatnonzero(np.isin(set_no[: len(visitors)], set_no[len(visitors) :]))
     matches[at_home] = copies[at_home] - 1
     for stored, similar in similar_sets(_as_sets(residents), _as_sets(visitors), share):
@@ -171,7 +180,7 @@ def _search_tile(residents: pa.Table, visitors: pa.Table, share: Fraction) -> li
         roots = np.append(root[partners], root[resident])
         if roots.min() != roots.max():
             root[np.isin(root, np.unique(roots))] = roots.min()
-    return [everyone["digest"], everyone["id"], matches, root]
+    return [set_no, everyone["digest"], everyone["id"], matches, root]
 
 
 def _as_sets(rows: pa.Table) -> OrderedSets:
