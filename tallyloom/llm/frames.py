@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyloom.functions.names import spare_name
 from tallyloom.functions.reuse import once
 from tallyloom.llm.texts import BLOCK_BYTES, block_slices
 from tallyloom.operators.joins import Sized
@@ -42,17 +43,9 @@ def text_or_empty(text: str) -> Column:
     return F.coalesce(F.col(text), F.lit(""))
 
 
-def spare_name(df: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in df.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     """Compute ``struct`` once per row and make columns of its fields, replacing those of the same names."""
-    holder = spare_name(df, "fields")
+    holder = spare_name("fields", df)
     held = df.withColumn(holder, once(struct))
     return held.withColumns({name: F.col(holder)[name] for name in held.schema[holder].dataType.names}).drop(holder)
 

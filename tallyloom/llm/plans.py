@@ -5,12 +5,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import ppm
+from tallyloom.llm import ppm, quality
 from tallyloom.llm.byte_bpe import encode_documents
-from tallyloom.llm.frames import text_or_empty
+from tallyloom.llm.frames import store, text_or_empty
 from tallyloom.llm.jaccard import jaccard_join
+from tallyloom.llm.licenses import scan_licenses
+from tallyloom.llm.mixing import mix_sources
+from tallyloom.llm.neighbours import build_index, search
 from tallyloom.llm.substrings import remove_repeated_spans
 from tallyloom.llm.token_counts import count_tokens
+from tallyloom.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 from tallyloom.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -32,6 +36,28 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return encoded.select("doc_id", "n_tokens", *digests)
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether it passes rules that lose at most 2% of any language's good documents."""
+    counts = store(quality.measure_documents(read(spark, data_dir, "documents")).drop("text"))
+    judged = quality.apply_rules(counts, quality.calibrate(counts, read(spark, data_dir, "labels")))
+    base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    return judged.select("doc_id", *base, "kept", "broken_rules")
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reading order of a mixture as large as the corpus, with nearly even sources and at most two epochs."""
+    uses = mix_sources(read(spark, data_dir, "documents"))
+    return uses.select("doc_id", "source", "n_tokens", "epoch", "source_weight", "position")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, by a model that has not seen the labels of a fifth of them."""
+    docs, held_out = read(spark, data_dir, "documents"), fold(5) == 0
+    scored = score_toxicity(docs, fit_toxicity(docs, read(spark, data_dir, "labels").where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group and number of links, where documents link if 85% of their 4-word shingles agree."""
     return jaccard_join(read(spark, data_dir, "documents"), width=4, threshold=0.85)
@@ -46,6 +72,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", trained_on, "base_score", "score")
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document is, if any, and the licence notices that it carries."""
+    return scan_licenses(read(spark, data_dir, "documents"))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in repeated 35-word passages, and a digest of the other words."""
     cleaned = remove_repeated_spans(read(spark, data_dir, "documents"), window=35)
@@ -53,6 +84,12 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is divisible by 100."""
+    vectors = read(spark, data_dir, "embeddings")
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of the folder, with whatever columns it has."""
     return spark.read.parquet(table_path(data_dir, table))

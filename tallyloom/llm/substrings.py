@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.names import spare_name
 from tallyloom.llm.census import CountOf, with_corpus_counts
-from tallyloom.llm.frames import map_blocks, measured, spare_name, sql_type, store, text_or_empty, with_fields
+from tallyloom.llm.frames import map_blocks, measured, sql_type, store, text_or_empty, with_fields
 from tallyloom.llm.texts import Words, binary_array, block_slices, covered, offsets_of, owners, ranges, sums_between
 from tallyloom.operators.joins import lookup
 from tallyloom.runtime.storage import release
@@ -37,7 +38,7 @@ def remove_repeated_spans(
     Null, empty and short texts are returned unchanged. A row that comes twice repeats itself, whereas rows that
     only share a key, or have none, are separate documents. An empty table gives an empty result.
     """
-    place, spans = spare_name(docs, "place"), spare_name(docs, "spans")
+    place, spans = spare_name("place", docs), spare_name("spans", docs)
     placed = docs.withColumn(place, F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("version")))
     found = repeated_spans(placed, window, text, place)
     by_document = found.groupBy(place).agg(F.collect_list(F.struct("start", "end")).alias(spans))
