@@ -6,13 +6,13 @@ from pyspark.sql.types import StructType
 from tallyloom.jobs.output import job_output
 from tallyloom.operators.json_schema import json_schema_report
 from tallyloom.runtime.paths import check_paths
-from tallyloom.sources.json_lines import infer_schema, parse_records, read_json_lines
+from tallyloom.sources.json_lines import ANY_LENGTH, infer_schema, read_json_lines
 
 
 def describe_json(spark: SparkSession, records: str) -> DataFrame:
     """List every member path of a JSON Lines data set with its type."""
     check_paths(spark, [records])
-    return json_schema_report(read_json_lines(spark, records).where("valid"))
+    return json_schema_report(read_json_lines(spark, records, shapes=True))
 
 
 def export_json_field(spark: SparkSession, records: str, output: str, field: str = "text") -> DataFrame:
@@ -22,13 +22,12 @@ def export_json_field(spark: SparkSession, records: str, output: str, field: str
     per record, so that nulls and line breaks within a text can be recovered.
     """
     with job_output(spark, output, records) as out:
-        lines = read_json_lines(spark, records)
-        out.start(lambda: json_schema_report(lines.where("valid")).write.json(out.path("schema")))
-        out.quarantine(lines.where("NOT valid").select("line"))
         schema = StructType().add(field, "string").toDDL()
-        texts = parse_records(lines.where("valid"), schema).select("record.*")
-        texts.write.json(out.path("export"), ignoreNullFields=False)
-        return spark.read.json(out.path("export"), schema)
+        lines = read_json_lines(spark, records, schema, shapes=True)
+        out.start(lambda: json_schema_report(lines).write.json(out.path("schema")))
+        out.quarantine(lines.where("reason IS NOT NULL").select("line", "reason"))
+        lines.where("reason IS NULL").select("record.*").write.json(out.path("export"), ignoreNullFields=False)
+        return spark.read.options(**ANY_LENGTH).json(out.path("export"), schema)
 
 
 def load_json(spark: SparkSession, records: str, output: str, schema: str | None = None) -> DataFrame:
@@ -37,6 +36,6 @@ def load_json(spark: SparkSession, records: str, output: str, schema: str | None
     Writes ``records`` and ``rejects``.
     """
     with job_output(spark, output, records) as out:
-        lines = parse_records(read_json_lines(spark, records), schema or infer_schema(spark, records))
-        out.quarantine(lines.where("NOT valid").select("line"))
-        return out.table("records", lines.where("valid").select("record.*"))
+        lines = read_json_lines(spark, records, schema or infer_schema(spark, records))
+        out.quarantine(lines.where("reason IS NOT NULL").select("line", "reason"))
+        return out.table("records", lines.where("reason IS NULL").select("record.*"))

@@ -1,14 +1,15 @@
 """Schema discovery over a whole JSON data set.
 
 Spark's own inference merges all records into one in-memory schema, leaves out empty objects and rejects
-names that differ only in case. Here the member paths stay a table and are merged by aggregation.
+names that differ only in case. Here records are first stripped of their values, only the distinct shapes that are
+left are walked, and the member paths stay a table and are merged by aggregation.
 """
 
 import json
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import lookup
@@ -16,14 +17,29 @@ from tallyloom.runtime.storage import materialize_with_totals
 
 KINDS = {dict: "struct", list: "array", bool: "boolean", str: "string", int: "integer", float: "double"}
 
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+# A member's name, a string, or a number with the sign of its fraction or exponent.
+NAME_OR_VALUE = rf'("{_STRING_CONTENT}")\s*+(:)|("){_STRING_CONTENT}"|-?\d++([.eE]?)[\d.eE+-]*+'
+# A control character cannot be in valid JSON. What stands before it says which kind of match it ends.
+ENDED = "\x01"
+PLACEHOLDERS = {":": ":", '"': '""', ".": "0.0", "e": "0.0", "E": "0.0", "": "0"}
 
-def json_schema_report(records: DataFrame, text: str = "line") -> DataFrame:
-    """``field, type, nullable`` for every member path in a column of valid JSON objects.
+
+def json_shape(line: Column | str) -> Column:
+    """Valid JSON text with every string value made empty and every number 0 or 0.0."""
+    shape = F.regexp_replace(line, NAME_OR_VALUE, f"$1$2$3$4{ENDED}")
+    for kind, placeholder in PLACEHOLDERS.items():
+        shape = F.replace(shape, F.lit(kind + ENDED), F.lit(placeholder))
+    return shape
+
+
+def json_schema_report(records: DataFrame) -> DataFrame:
+    """``field, type, nullable`` for every member path in the column ``shape``, which :func:`json_shape` made.
 
     A path reads like ``links[].url``. Integers mixed with other numbers are 'double'. Any other mix is
     'string' and hides the paths below it; a path with only nulls is 'string' too.
     """
-    found = records.select(text).mapInArrow(_member_kinds, "steps array<string>, kind string")
+    found = records.select("shape").dropna().distinct().mapInArrow(_member_kinds, "steps array<string>, kind string")
     hides_paths = F.expr("size(kinds) > 1 AND arrays_overlap(kinds, array('struct', 'array'))")
     paths, totals = materialize_with_totals(
         found.groupBy("steps")

@@ -1,18 +1,34 @@
 """JSON Lines files, read strictly: a record is a line that is exactly one valid JSON object.
 
-Spark's JSON reader accepts more than that (a top-level array becomes several rows and text after an
-object is ignored), so the files are read as lines and each line is checked before it is parsed.
+Spark's JSON reader accepts more than that (a top-level array becomes several rows and text after an object is
+ignored), so the files are read as lines and each line is checked before it is parsed. The JVM's parsers in turn
+refuse very large or deep values and round long numbers. Only such lines get a second parse, in Python.
 """
 
+import json
+import re
+import uuid
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
+from tallyloom.functions.batches import in_blocks
 from tallyloom.functions.reuse import once
+from tallyloom.operators.json_schema import json_shape
+from tallyloom.runtime.storage import materialize, materialize_with_totals
 from tallyloom.sources.text import read_lines
 
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
+# A number with more digits, or a larger exponent, than a double is sure to keep.
+LONG_NUMBER = r"[:,\[]\s*+-?\d(?:[\d.]{15}|[\d.]*+[eE][+-]?\d{3})"
+# In JSON text, the start of a string that may itself be the JSON text of a number or a container.
+QUOTED_VALUE = r'"(?:[\d\[{-]|\\")'
+
 
 def is_json_object(line: Column) -> Column:
-    """Whether ``line`` is one JSON object and nothing more.
+    """Whether ``line`` is one JSON object and nothing more, within the limits of the JVM's parser.
 
     The parser stops after the first value it has read. Parsed as the first element of an array whose
     second is the line's own hash, the line is known to have been read to its end.
@@ -22,26 +38,87 @@ def is_json_object(line: Column) -> Column:
     return line.rlike(r"\A\s*\{") & F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(seal)
 
 
-def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every non-blank ``line`` of the files at ``path``, and whether it is ``valid`` as a record."""
-    lines = read_lines(spark, path).where(F.col("line").rlike(r"\S"))
-    return lines.withColumn("valid", once(is_json_object(F.col("line"))))
-
-
-def parse_records(lines: DataFrame, schema: str) -> DataFrame:
-    """Add the struct ``record`` of the given DDL schema. A line that does not fit it stops being ``valid``.
+def read_json_lines(spark: SparkSession, path: str, schema: str | None = None, shapes: bool = False) -> DataFrame:
+    """Read the files once, and store for each non-blank line its ``record`` and its ``shape``, as far as asked for.
 
-    Missing members are null, others than the schema's are ignored, and where a string is expected any
-    other value becomes its compact JSON text.
+    Under the DDL ``schema``, missing members are null, others are ignored, and where a string is expected any other
+    value becomes its compact JSON text. A line that gives no record keeps its ``line`` and has a ``reason``:
+    'not_an_object', 'malformed', 'too_deep' (for Python, too) or 'misfit'.
     """
-    options = {"columnNameOfCorruptRecord": "_misfit", "allowNonNumericNumbers": "false"}
-    return (
-        lines.withColumn("record", once(F.from_json("line", f"{schema}, _misfit string", options)))
-        .withColumn("valid", F.expr("valid AND record._misfit IS NULL"))
-        .withColumn("record", F.col("record").dropFields("_misfit"))
+    lines = read_lines(spark, path).where(F.col("line").rlike(r"\S"))
+    line = F.col("line")
+    refusal = F.when(line.rlike(r"\A\s*\{"), "malformed").otherwise("not_an_object")
+    judged = lines.select("line", line.alias("plain"), once(F.when(~is_json_object(line), refusal)).alias("reason"))
+    unusual = F.col("reason").eqNullSafe("malformed") & F.btrim(line, F.lit(" \t")).endswith("}")
+    if schema:
+        unusual |= F.isnull("reason") & line.rlike(LONG_NUMBER) & F.to_json("record").rlike(QUOTED_VALUE)
+    parsed = _parse(judged, schema, shapes).withColumn("unusual", once(unusual))
+    stored, totals = materialize_with_totals(
+        parsed.withColumn("line", F.when(F.isnotnull("reason") | F.col("unusual"), line)), unusual=F.count_if("unusual")
     )
+    usual = stored.where("NOT unusual").drop("unusual")
+    if not totals["unusual"]:
+        return usual
+    again = stored.where("unusual").select("line", _second_parse(schema).alias("verdict")).select("line", "verdict.*")
+    return usual.unionByName(materialize(_parse(again, schema, shapes)))
 
 
 def infer_schema(spark: SparkSession, path: str) -> str:
     """The DDL schema that Spark infers from all lines of the files at ``path`` that it can parse."""
-    return spark.read.json(path, mode="DROPMALFORMED", allowSingleQuotes=False).schema.toDDL()
+    return spark.read.options(**ANY_LENGTH).json(path, mode="DROPMALFORMED", allowSingleQuotes=False).schema.toDDL()
+
+
+def _parse(judged: DataFrame, schema: str | None, shapes: bool) -> DataFrame:
+    """Take the shape from each valid ``line``, and the record from its ``plain`` form."""
+    is_valid = F.isnull("reason")
+    if shapes:
+        judged = judged.withColumn("shape", F.when(is_valid, json_shape("line")))
+    if schema:
+        options = {"columnNameOfCorruptRecord": "_misfit", "allowNonNumericNumbers": "false", **ANY_LENGTH}
+        record = F.from_json(F.when(is_valid, F.col("plain")), f"{schema}, _misfit string", options)
+        reason = F.when(F.isnotnull("record._misfit"), "misfit").otherwise(F.col("reason"))
+        judged = judged.withColumn("record", once(record))
+        judged = judged.withColumns({"reason": reason, "record": F.col("record").dropFields("_misfit")})
+    return judged.drop("plain")
+
+
+def _second_parse(schema: str | None) -> Column:
+    """The ``reason`` why ``line`` is no record, or its ``plain`` form: only the schema's members, as their types."""
+    wanted = StructType.fromDDL(schema) if schema else StructType()
+    # Numbers are carried as strings behind this mark, so that they are written out digit for digit.
+    mark = uuid.uuid4().hex
+
+    def write(value: object, ensure_ascii: bool) -> str:
+        return re.sub(f'"{mark}([^"]*)"', r"\1", json.dumps(value, ensure_ascii=ensure_ascii, separators=(",", ":")))
+
+    def conform(value: object, kind: DataType) -> object:
+        match value, kind:
+            case dict(), StructType():
+                return {field.name: conform(value.get(field.name), field.dataType) for field in kind}
+            case dict(), MapType():
+                return {name: conform(member, kind.valueType) for name, member in value.items()}
+            case list(), ArrayType():
+                return [conform(element, kind.elementType) for element in value]
+            case str(), StringType():
+                return value.removeprefix(mark)
+            case dict() | list(), StringType():
+                return write(value, ensure_ascii=False)
+        return value
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def verdict(line: bytes) -> tuple[str | None, str | None]:
+        try:
+            record = json.loads(line.decode(), parse_int=mark.__add__, parse_float=mark.__add__, parse_constant=refuse)
+            return None, write(conform(record, wanted), ensure_ascii=True)
+        except ValueError:
+            return "malformed", None
+        except RecursionError:
+            return "too_deep", None
+
+    def verdicts(lines: pa.Array) -> pa.Array:
+        found = map(verdict, lines.cast(pa.large_binary()).to_pylist())
+        return pa.array(found, pa.struct({"reason": pa.string(), "plain": pa.string()}))
+
+    return in_blocks(lambda: verdicts, "reason string, plain string", 1024, "line")
