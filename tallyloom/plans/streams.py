@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.plans.files import Job
 from tallyloom.runtime import paths
-from tallyloom.runtime.parallel import is_small
 from tallyloom.runtime.storage import scratch_path
 from tallyloom.sources.tables import read_table, table_path
 from tallyloom.streaming import aggregates
@@ -15,23 +14,16 @@ from tallyloom.streaming.runner import FILES_PER_BATCH
 from tallyloom.streaming.triangles import track_heavy_triangles
 
 BATCHES = 3
-# The state that this many rows can leave behind fits in memory.
-SMALL_ROWS = 250_000
 
 
-def _backfill(job: Job, spark: SparkSession, data_dir: str, *tables: str, stateful: bool = False) -> DataFrame:
+def _backfill(job: Job, spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
     """Run ``job`` on a stream of the first table. One with too few files is first copied into more."""
     source, *others = (table_path(data_dir, table) for table in tables)
-    rows = read_table(spark, data_dir, tables[0])
-    count = rows.count()
-    small = count <= SMALL_ROWS and is_small(rows)
     if _file_count(spark, source) < BATCHES:
-        source = scratch_path(spark, "arrivals")
-        files = BATCHES * (1 if small else spark.sparkContext.defaultParallelism)
-        rows.write.option("maxRecordsPerFile", math.ceil(count / files)).parquet(source)
+        rows, source = read_table(spark, data_dir, tables[0]), scratch_path(spark, "arrivals")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / BATCHES)).parquet(source)
     files_per_batch = min(math.ceil(_file_count(spark, source) / BATCHES), FILES_PER_BATCH)
-    options = {"small_state": small} if stateful else {}
-    return job(spark, source, *others, scratch_path(spark, job.__name__), files_per_batch, **options)
+    return job(spark, source, *others, scratch_path(spark, job.__name__), files_per_batch)
 
 
 def _file_count(spark: SparkSession, folder: str) -> int:
@@ -40,12 +32,12 @@ def _file_count(spark: SparkSession, folder: str) -> int:
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word counts after all text lines have arrived."""
-    return _backfill(aggregates.track_word_counts, spark, data_dir, "text_lines", stateful=True)
+    return _backfill(aggregates.track_word_counts, spark, data_dir, "text_lines")
 
 
 def stream_node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's degree and first sighting after all links have arrived."""
-    return _backfill(aggregates.track_node_degrees, spark, data_dir, "edge_pairs", stateful=True)
+    return _backfill(aggregates.track_node_degrees, spark, data_dir, "edge_pairs")
 
 
 def stream_heavy_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +52,9 @@ def stream_face_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_epoch_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training curves after all mini-batch logs have arrived."""
-    return _backfill(aggregates.track_epoch_history, spark, data_dir, "batch_log", stateful=True)
+    return _backfill(aggregates.track_epoch_history, spark, data_dir, "batch_log")
 
 
 def stream_daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's accuracy per day after all its outputs have arrived."""
-    return _backfill(aggregates.track_daily_accuracy, spark, data_dir, "model_outputs", stateful=True)
+    return _backfill(aggregates.track_daily_accuracy, spark, data_dir, "model_outputs")

@@ -49,10 +49,15 @@ class BatchedTable:
         latest = [F.max_by(name, "batch_no").alias(name) for name in columns if name not in self.key]
         return rows.groupBy(*self.key).agg(*latest).select(*columns)
 
-    def compact(self, max_batches: int) -> None:
-        """Restate the table as one full batch if reading it takes more than ``max_batches``."""
-        if len(self._needed(None)) > max_batches:
-            self.write(self.read(), max(self.batches()), full=True)
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows that one complete batch wrote."""
+        return self._scan([self.batches()[batch]]).drop("batch_no")
+
+    def compact(self, max_batches: int, as_of: int | None = None) -> None:
+        """Restate the table, up to batch ``as_of``, as one full batch if reading it takes more than ``max_batches``."""
+        needed = self._needed(as_of)
+        if len(needed) > max_batches:
+            self.write(self.read(as_of), int(_name_parts(needed[-1])[0]), full=True)
 
     def superseded(self) -> list[str]:
         """The folders that the current table no longer needs, for a retention policy to expire."""

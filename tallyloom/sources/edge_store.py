@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.graph import Graph, canonical_edges, neighbours
 from tallyloom.operators.joins import Sized
+from tallyloom.runtime.storage import release
 from tallyloom.sources.batched import BatchedTable
 
 EDGE = ["src", "dst"]
+# The log of edges is restated as one table whenever reading it would take more merges than this.
+COMPACT_AFTER = 32
 
 
 class EdgeStore:
@@ -32,9 +35,8 @@ class EdgeStore:
         version = version or completed + 1
         if version <= completed:
             return
-        arrived = canonical_edges(links)
-        unknown = _without(arrived, self.edges.read(completed)) if completed else arrived
-        gains = neighbours(self.edges.write(unknown, version)).selectExpr("node", "1L AS degree")
+        self.edges.compact(COMPACT_AFTER, completed)
+        gains = neighbours(self._insert(canonical_edges(links), completed, version)).selectExpr("node", "1L AS degree")
         degrees = self.degrees.read(completed).union(gains).groupBy("node").agg(F.sum("degree").alias("degree"))
         self.degrees.write(degrees, version, full=True)
 
@@ -45,9 +47,12 @@ class EdgeStore:
         edge_count, node_count = degrees.selectExpr("coalesce(sum(degree), 0) DIV 2", "count(*)").first()
         return Graph(self.edges.read(version), degrees, edge_count, node_count)
 
-
-def _without(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """If the arrivals can be broadcast, so can the stored edges among them, and the store is not shuffled."""
-    sized = Sized.measure(arrived)
-    known = F.broadcast(stored.join(F.broadcast(sized.frame), EDGE, "left_semi")) if sized.fits else stored
-    return sized.frame.join(known, EDGE, "left_anti")
+    def _insert(self, edges: DataFrame, completed: int, version: int) -> DataFrame:
+        """If the arrivals can be broadcast, so can the stored edges among them, and the store is not shuffled."""
+        if not completed:
+            return self.edges.write(edges, version)
+        arrived, stored = Sized.measure(edges), self.edges.read(completed)
+        known = F.broadcast(stored.join(F.broadcast(arrived.frame), EDGE, "left_semi")) if arrived.fits else stored
+        inserted = self.edges.write(arrived.frame.join(known, EDGE, "left_anti"), version)
+        release(arrived.frame)
+        return inserted

@@ -18,7 +18,7 @@ from tallyloom.sources.tables import SCHEMAS
 FILES_PER_BATCH = 1000
 # An upserted table is restated in full whenever reading it would take more batches than this.
 COMPACT_AFTER = 32
-# State grows with the number of distinct keys, so unless it is known to stay small it is kept off the heap.
+# State grows with the number of distinct keys, so it is kept off the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,8 +26,6 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# Every partition of the state is committed after every batch, however little it holds.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 # A query copies its session's settings as it starts.
 _STARTING = Lock()
@@ -54,13 +52,13 @@ def distinct_stream(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates(list(key))
 
 
-def drain(stream: DataFrame, output: str, store: Callable[[DataFrame, int], None], small_state: bool = False) -> None:
+def drain(stream: DataFrame, output: str, store: Callable[[DataFrame, int], None]) -> None:
     """Pass every batch that has arrived since the last run to ``store``, and return when none is left."""
     spark = stream.sparkSession
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/checkpoint")
     with _STARTING:
         on_disk = {key: spark.conf.get(key, value) for key, value in STATE_ON_DISK.items()}
-        with overridden(spark, SMALL_STATE if small_state else on_disk):
+        with overridden(spark, on_disk):
             query = writer.foreachBatch(store).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -68,7 +66,7 @@ def drain(stream: DataFrame, output: str, store: Callable[[DataFrame, int], None
         query.stop()
 
 
-def keep_current(aggregate: DataFrame, key: Sequence[str], output: str, small_state: bool) -> DataFrame:
+def keep_current(aggregate: DataFrame, key: Sequence[str], output: str) -> DataFrame:
     """Upsert the rows of a streaming aggregation that each batch changes, and return the stored table."""
     table = BatchedTable(aggregate.sparkSession, f"{output}/table", aggregate.schema.toDDL(), key)
 
@@ -76,5 +74,5 @@ def keep_current(aggregate: DataFrame, key: Sequence[str], output: str, small_st
         table.write(changed, batch)
         table.compact(COMPACT_AFTER)
 
-    drain(aggregate, output, upsert, small_state)
+    drain(aggregate, output, upsert)
     return table.read()

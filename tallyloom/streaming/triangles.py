@@ -1,8 +1,12 @@
 """A table of heavy-hitter triangles that stays current while the graph, and with it the threshold, grows."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.operators.triangles import heavy_hitter_triangles
+from tallyloom.operators.thresholds import threshold_sqrt
+from tallyloom.operators.triangles import Subgraph
+from tallyloom.runtime.storage import release
 from tallyloom.sources.batched import BatchedTable
 from tallyloom.sources.edge_store import EdgeStore
 from tallyloom.streaming.runner import FILES_PER_BATCH, drain, read_arrivals
@@ -13,16 +17,26 @@ def track_heavy_triangles(
 ) -> DataFrame:
     """Merge arriving links into a stored graph and restate its heavy triangles after every batch.
 
-    Any batch can raise the threshold past old hubs or lift a node whose edges came long ago, so the
-    triangles are listed anew from the edges between the nodes that are heavy now. Keeps ``graph`` and
-    ``triangles``.
+    The edges between heavy nodes are kept as a table. A batch adds its own to them and drops those of the nodes that
+    the threshold has passed; older edges are fetched only when a node has just become heavy. Keeps ``graph``,
+    ``heavy_nodes``, ``heavy_edges`` and ``triangles``.
     """
-    graph = EdgeStore(spark, f"{output}/graph")
+    merged = EdgeStore(spark, f"{output}/graph")
+    heavy_nodes = BatchedTable(spark, f"{output}/heavy_nodes", "node bigint")
+    heavy_edges = BatchedTable(spark, f"{output}/heavy_edges", "src bigint, dst bigint")
     triangles = BatchedTable(spark, f"{output}/triangles", "a bigint, b bigint, c bigint")
 
     def store(links: DataFrame, batch: int) -> None:
-        graph.merge(links, batch + 1)
-        triangles.write(heavy_hitter_triangles(graph.graph(batch + 1)), batch, full=True)
+        merged.merge(links, batch + 1)
+        graph = merged.graph(batch + 1)
+        min_degree = threshold_sqrt(graph).min_degree
+        nodes = heavy_nodes.write(graph.heavy_nodes(min_degree).frame.select("node"), batch, full=True)
+        if batch and nodes.join(heavy_nodes.read(batch - 1), "node", "left_anti").isEmpty():
+            graph = replace(graph, edges=heavy_edges.read(batch - 1).union(merged.edges.read_batch(batch + 1)))
+        heavy = Subgraph.of(graph, min_degree)
+        heavy_edges.write(heavy.edges.frame.select("src", "dst"), batch, full=True)
+        triangles.write(heavy.triangles().select("a", "b", "c"), batch, full=True)
+        release(heavy.edges.frame)
 
     drain(read_arrivals(spark, "edge_pairs", source, output, files_per_batch), output, store)
     return triangles.read()

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "3g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.sql.maxMetadataStringLength": "1000",
             # Far from UTC, so that a result which depends on the session's time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },

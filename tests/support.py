@@ -9,6 +9,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from tallyloom.runtime.settings import BROADCAST_BYTES, ROWS_PER_KEY
 from tallyloom.sources.tables import SCHEMAS, table_path
@@ -33,6 +34,7 @@ ARROW_TYPES = {
     "binary": pa.binary(),
     "timestamp": pa.timestamp("us", "UTC"),
     "array<string>": pa.list_(pa.string()),
+    "array<int>": pa.list_(pa.int32()),
     "array<double>": pa.list_(pa.float64()),
 }
 
@@ -80,6 +82,22 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def record_writes(monkeypatch):
+    """A list that gets the physical plan of every table written from now on."""
+    plans = []
+
+    def recording(write):
+        def record_and_write(writer, *arguments, **options):
+            plans.append(physical_plan(writer._df))
+            write(writer, *arguments, **options)
+
+        return record_and_write
+
+    for method in ("parquet", "csv", "json", "text"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    return plans
+
+
 def run_ahead(request, run):
     """Run the plans of a test class's selected tests side by side; on small tables each mostly waits."""
     plans = dict.fromkeys(item.callspec.params["plan"] for item in request.session.items if item.cls is request.cls)

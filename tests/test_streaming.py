@@ -1,5 +1,7 @@
 """Streaming jobs resume after a stop or a failure without losing or double-counting rows."""
 
+import json
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,12 +11,13 @@ from pyspark.errors import StreamingQueryException
 from tallyloom.plans import corpus_sql, evaluation_sql, graph_sql, streams, streams_sql
 from tallyloom.runtime.small import small_frame
 from tallyloom.runtime.storage import shared_folder
+from tallyloom.sources import edge_store
 from tallyloom.sources.batched import BatchedTable
 from tallyloom.sources.tables import read_table, table_path
 from tallyloom.streaming import aggregates, runner
 from tallyloom.streaming.faces import track_face_scores
 from tallyloom.streaming.triangles import track_heavy_triangles
-from tests.support import arrow_table, assert_same_table, rows_of, run_sql
+from tests.support import arrow_table, assert_same_table, record_writes, rows_of, run_sql
 
 STREAMS = [
     (aggregates.track_word_counts, ["text_lines"], corpus_sql.WORD_COUNTS),
@@ -62,7 +65,19 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp
     assert len(list(output.glob("table/*/_SUCCESS"))) == 3
 
 
-def test_stored_triangles_follow_the_threshold(spark, tmp_path):
+@pytest.mark.parametrize("lines", [3, 300_000])
+def test_state_is_kept_the_same_way_at_every_size(spark, tmp_path, lines):
+    spark.range(lines).selectExpr("id AS line_id", "'word' AS line").write.parquet(table_path(tmp_path, "text_lines"))
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("tallyloom/*/checkpoint/offsets/0"))
+    assert rows_of(streams.stream_word_count(spark, str(tmp_path))) == [("word", lines)]
+    (first_batch,) = set(shared.glob("tallyloom/*/checkpoint/offsets/0")) - before
+    settings = json.loads(first_batch.read_text().splitlines()[1])["conf"]
+    assert settings["spark.sql.streaming.stateStore.providerClass"].endswith("RocksDBStateStoreProvider")
+    assert settings["spark.sql.shuffle.partitions"] == spark.conf.get("spark.sql.shuffle.partitions")
+
+
+def test_stored_triangles_follow_the_threshold(spark, tmp_path, monkeypatch):
     def deliver(name, links):
         pq.write_table(arrow_table("edge_pairs", [(*link, None) for link in links]), tmp_path / "source" / name)
         return rows_of(track_heavy_triangles(spark, str(tmp_path / "source"), str(tmp_path / "out")))
@@ -72,6 +87,20 @@ def test_stored_triangles_follow_the_threshold(spark, tmp_path):
     assert deliver("star", [(10, leaf) for leaf in range(11, 17)]) == []
     assert deliver("spokes", [(1, 10), (2, 10), (3, 11), (2, 1)]) == [(1, 2, 3), (1, 2, 10)]
 
+    written = record_writes(monkeypatch)
+    assert deliver("no new hub", [(3, 10)]) == [(1, 2, 3), (1, 2, 10), (1, 3, 10), (2, 3, 10)]
+    (heavy_edges,) = (plan for plan in written if "graph/edges" in plan and "src_degree" in plan)
+    assert re.findall(r"graph/edges/0*(\d+)", heavy_edges) == ["4"]
+
+
+def test_the_log_of_edges_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(edge_store, "COMPACT_AFTER", 1)
+    store = edge_store.EdgeStore(spark, str(tmp_path))
+    for leaf in (1, 2, 3):
+        store.merge(small_frame(spark, [(0, leaf), (1, 0)], "u bigint, v bigint"))
+    assert rows_of(store.graph().edges) == [(0, 1), (0, 2), (0, 3)]
+    assert len(store.edges.superseded()) == 2
+
 
 def test_later_batches_replace_rows_and_a_repeated_batch_counts_once(counts):
     table, write = counts
