@@ -43,3 +43,9 @@ def list_array(rows: np.ndarray | Sequence[np.ndarray | None], dtype: type) -> p
             values[start : start + row.size].reshape(row.shape)[...] = row
     missing = pa.array([row is None for row in rows], pa.bool_())
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=missing)
+
+
+def regrouped(values: pa.Array, lists: pa.ListArray) -> pa.ListArray:
+    """``values``, one for each element of ``lists``, in lists of the same lengths. A null list becomes empty."""
+    ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+    return pa.ListArray.from_arrays(np.append(0, ends), values)

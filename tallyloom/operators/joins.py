@@ -58,14 +58,15 @@ def salted_join(rows: DataFrame, table: Sized, on: list[str], uses: Column, how:
     """Shuffle-join ``rows`` to ``table``, spreading each key over as many tasks as its ``uses`` call for.
 
     ``uses`` bounds the number of rows with the key, and must have the same value on both sides. The salt
-    is a hash of the whole row, so that a repeated task sends every row to the same place.
+    is a hash of the whole row and of its partition: exact copies are spread too, and a repeated task sends
+    every row to the same place.
     """
     spark = rows.sparkSession
     wanted = F.ceil(F.coalesce(uses, F.lit(1)) / rows_per_key(spark))
     salts = F.least(wanted, F.lit(8 * shuffle_width(spark)))
     added = [name for name in table.frame.columns if name not in rows.columns]
     salt = spare_name("_salt", rows, table.frame)
-    left = rows.withColumn(salt, F.pmod(F.xxhash64(*_hashable(rows)), salts))
+    left = rows.withColumn(salt, F.pmod(F.xxhash64(F.spark_partition_id(), *_hashable(rows)), salts))
     right = table.for_shuffle().select(*on, *added, F.explode(F.sequence(F.lit(0), salts - 1)).alias(salt))
     return left.join(right, [*on, salt], how).drop(salt)
 
@@ -105,19 +106,14 @@ def lookup(
     return salted_join(left, replace(sized, frame=right), [on], F.col(load), how).drop(load)
 
 
-def lookup_by_frequency(rows: DataFrame, table: Sized, on: str, frequency: str) -> DataFrame:
-    """A left :func:`lookup` for keys like words, where a small head of the table serves nearly all rows.
-
-    Of a table that is too large to broadcast, the keys with the highest ``frequency`` still are, and only
-    the rows with other keys are shuffled.
-    """
+def frequent_head(table: Sized, frequency: str) -> DataFrame:
+    """As much of a table as may be broadcast. For keys like words, the most frequent few serve nearly all rows."""
     if table.fits:
-        return lookup(rows, table, on, "left")
-    room = table.rows * broadcast_budget(rows.sparkSession) / (2 * table.bytes)
+        return table.frame
+    room = table.rows * broadcast_budget(table.frame.sparkSession) / (2 * table.bytes)
     total = table.frame.agg(F.sum(frequency)).first()[0]
     head = Sized.measure(table.frame.where(F.col(frequency) * room > total))
-    rare = materialize(lookup(rows, head, on, "left_anti"))
-    return lookup(rows, head, on).unionByName(lookup(rare, table, on, "left"))
+    return head.frame if head.fits else head.frame.limit(0)
 
 
 def _hashable(rows: DataFrame) -> list[str]:

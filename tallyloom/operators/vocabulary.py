@@ -2,16 +2,21 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import Sized, lookup_by_frequency
+from tallyloom.functions.batches import regrouped
+from tallyloom.operators.joins import Sized, frequent_head, lookup
 from tallyloom.operators.ranking import with_position
 from tallyloom.runtime.small import small_frame
+from tallyloom.runtime.storage import materialize
 
 # The orders in which class labels are numbered, as sort keys over the result of token_counts.
 LABEL_ORDERS = {"appearance": ["first_seen"], "frequency": ["-n", "first_seen"], "name": ["token"]}
-# A table this short is searched faster as a literal than it is joined.
+MAX_LABELS = 1_000_000
+# A table this short is searched fastest as a literal.
 LITERAL_ROWS = 64
 
 
@@ -53,13 +58,16 @@ def index_labels(df: DataFrame, labels: Column | str, key: str, within: str) ->
     """Count the class labels in arrays and number them from 0 in each of the ``LABEL_ORDERS``.
 
     Gives ``label, n, by_appearance, by_frequency, by_name`` per value of ``within``. The windows see one
-    row per label; open sets of tokens belong in :func:`build_vocabulary`.
+    row per label, and more than ``MAX_LABELS`` are an error; open sets of tokens belong in :func:`build_vocabulary`.
     """
     indexes = [
         (F.row_number().over(Window.partitionBy(within).orderBy(*map(F.expr, keys))) - 1).alias(f"by_{order}")
         for order, keys in LABEL_ORDERS.items()
     ]
-    return token_counts(df, labels, key, [within]).select(within, F.col("token").alias("label"), "n", *indexes)
+    counts = token_counts(df, labels, key, [within]).limit(MAX_LABELS + 1)
+    too_many = F.raise_error(f"expected at most {MAX_LABELS:,} labels")
+    checked = counts.where(F.when(F.monotonically_increasing_id() == MAX_LABELS, too_many).otherwise(True))
+    return checked.select(within, F.col("token").alias("label"), "n", *indexes)
 
 
 def encode_tokens(
@@ -67,9 +75,9 @@ def encode_tokens(
 ) -> DataFrame:
     """Add the array ``name`` that holds, in order, each token's value in a table ``(token, value, n)``.
 
-    Tokens that the table lacks get ``unknown``. A very short table becomes a literal. Any other is
-    joined to the single tokens, which are then gathered by the unique ``key`` of the row they came from.
-    ``n`` says how common a token is, and only steers that join.
+    Tokens that the table lacks get ``unknown``. Arrays are encoded where they lie, against as much of the table
+    as may be broadcast, the commonest tokens by ``n`` first. Only tokens outside that part are joined to the table,
+    and only the rows that hold one are shuffled, by their unique ``key``.
     """
     codes = Sized.measure(table.toDF("_token", "_value", "_n"))
     value_type = codes.frame.schema["_value"].dataType
@@ -80,18 +88,29 @@ def encode_tokens(
         known = F.coalesce(tokens, F.array())
         return df.withColumn(name, F.transform(known, lambda token: F.coalesce(mapping[token], fallback)))
 
-    # Only a row's first token carries the rest of the row through the shuffle. It is picked up again with
-    # collect_list, because first would copy it once per token.
-    row = F.struct(*df.drop(name).columns)
-    singles = df.select("*", F.posexplode_outer(tokens).alias("_place", "_token")).select(
-        key, "_place", "_token", F.when(F.expr("coalesce(_place, 0) = 0"), row).alias("_row")
-    )
-    entry = F.when(F.isnotnull("_place"), F.struct("_place", F.coalesce("_value", fallback).alias("value")))
-    return (
-        lookup_by_frequency(singles, codes, "_token", "_n")
-        .groupBy(key)
-        .agg(F.collect_list("_row")[0].alias("_row"), F.sort_array(F.collect_list(entry)).alias("_entries"))
-        .select("_row.*", "_entries")
-        .withColumn(name, F.col("_entries.value"))
-        .drop("_entries")
-    )
+    in_place = _looked_up(tokens, frequent_head(codes, "_n"))
+    if codes.fits:
+        return df.withColumn(name, F.transform(in_place, lambda value: F.coalesce(value, fallback)))
+
+    partly = materialize(df.select("*", F.coalesce(tokens).alias("_tokens"), in_place.alias("_values")))
+    has_gaps = F.exists("_values", F.isnull)
+    gaps = partly.select(key, "_tokens", F.posexplode("_values").alias("place", "found")).where("found IS NULL")
+    found = lookup(gaps.select(key, "place", F.get("_tokens", "place").alias("_token")), codes, "_token", "left")
+    patch = F.struct("place", F.coalesce("_value", fallback).alias("value"))
+    entries = F.transform("_values", lambda value, place: F.struct(place.alias("place"), value.alias("value")))
+    merged = F.sort_array(F.concat(F.filter(entries, lambda entry: entry["value"].isNotNull()), "_patches"))
+    patched = partly.where(has_gaps).join(found.groupBy(key).agg(F.collect_list(patch).alias("_patches")), key)
+    whole = partly.where(~has_gaps).unionByName(patched.withColumn("_values", merged["value"]).drop("_patches"))
+    return whole.withColumn(name, F.col("_values")).drop("_tokens", "_values")
+
+
+def _looked_up(tokens: Column | str, codes: DataFrame) -> Column:
+    """Each token's value in a table that was measured to be small, or null."""
+    shared = codes.sparkSession.sparkContext.broadcast(codes.drop("_n").toArrow())
+
+    @F.arrow_udf(f"array<{dict(codes.dtypes)['_value']}>")
+    def look_up(rows: pa.Array) -> pa.Array:
+        known, values = (column.combine_chunks() for column in shared.value.columns)
+        return regrouped(values.take(pc.index_in(rows.flatten(), known)), rows)
+
+    return look_up(tokens)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.reuse import bind, once
 from tallyloom.functions.text import space_tokens, word_tokens
 from tallyloom.operators.ranking import most_common
-from tallyloom.runtime.parallel import expansion_width
+from tallyloom.runtime.parallel import expansion_width, spread
 from tallyloom.runtime.settings import tile_side
 from tallyloom.runtime.small import fetch_bounded
 from tallyloom.runtime.storage import materialize_with_totals
@@ -27,17 +27,17 @@ def word_count(df: DataFrame, text: str, by: Sequence[str] = (), keep_empty: boo
 
 def line_pairs(df: DataFrame, text: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row ``word1 <= word2`` for every two word positions of a line, beside the columns ``keep``."""
-    lines = df.select(*keep, once(F.sort_array(word_tokens(text))).alias("items"))
-    return _pair_items(lines, with_self=False).withColumnsRenamed({"first": "word1", "second": "word2"})
+    pairs = _pair_items(df.select(*keep, text), text, F.sort_array(word_tokens(text)), with_self=False)
+    return pairs.withColumnsRenamed({"first": "word1", "second": "word2"})
 
 
 def word_cooccurrence(df: DataFrame, text: str, keep_empty: bool = False) -> DataFrame:
     """``word1 <= word2, n``: how many pairs of positions within one line hold those two words.
 
-    Positions are never paired. Equal lines are merged and each line is reduced to its distinct words
-    first; words seen x and y times then add x * y to their pair, and a word adds x(x - 1)/2 to itself.
+    Positions are never paired. Each line is reduced to its distinct words first; words seen x and y
+    times then add x * y to their pair, and a word adds x(x - 1)/2 to itself.
     """
-    return _count_pairs(_line_terms(df, text, keep_empty))
+    return _count_pairs(df, text, _terms(text, keep_empty))
 
 
 def top_partners(pairs: DataFrame, k: int) -> DataFrame:
@@ -55,31 +55,29 @@ def frequent_pairs(df: DataFrame, text: str, share: float) -> DataFrame:
     to at most twice the number of pairs, so at most 2 / ``share`` words can be in a frequent pair, and only
     those are paired. The long tail of rare pairs is never formed, yet the counts are exact.
     """
-    lines = _line_terms(df, text)
+    terms = _terms(text)
     bounds, totals = materialize_with_totals(
-        lines.selectExpr(
-            "copies",
-            "items",
-            "aggregate(items.n, 0L, (total, n) -> total + n) - 1 AS others",
-            "array_max(items.n) AS most",
+        spread(df.select(text))
+        .select(once(terms).alias("items"))
+        .selectExpr(
+            "items", "aggregate(items.n, 0L, (total, n) -> total + n) - 1 AS others", "array_max(items.n) AS most"
         )
-        .selectExpr("copies", "others", "most", "inline(items)")
+        .selectExpr("others", "most", "inline(items)")
         .groupBy("word")
-        .agg(F.expr("sum(copies * n * others) AS ends"), F.expr("sum(copies * n * least(most, others)) AS bound")),
+        .agg(F.expr("sum(n * others) AS ends"), F.expr("sum(n * least(most, others)) AS bound")),
         ends=F.sum("ends"),
     )
     min_count = max(1, math.ceil(Fraction(str(share)) * (totals["ends"] or 0) / 2))
     if share >= SMALLEST_PRUNED_SHARE:
         likely = bounds.where(F.col("bound") >= min_count).select("word")
         words = fetch_bounded(likely, math.ceil(2 / share), "candidate words")["word"].to_pylist()
-        lines = lines.withColumn("items", once(F.filter("items", lambda term: term["word"].isin(words))))
-    return _count_pairs(lines).where(F.col("n") >= min_count)
+        terms = F.filter(terms, lambda term: term["word"].isin(words))
+    return _count_pairs(df, text, terms).where(F.col("n") >= min_count)
 
 
-def _line_terms(df: DataFrame, text: str, keep_empty: bool = False) -> DataFrame:
-    """Each distinct line's number of ``copies`` and its ``items``: structs ``word, n`` in word order."""
-    terms = bind(F.sort_array(word_tokens(text, keep_empty)), _run_lengths)
-    return df.groupBy(text).agg(F.count("*").alias("copies")).select("copies", once(terms).alias("items"))
+def _terms(text: str, keep_empty: bool = False) -> Column:
+    """A line's distinct words in order, as structs ``word, n``."""
+    return bind(F.sort_array(word_tokens(text, keep_empty)), _run_lengths)
 
 
 def _run_lengths(words: Column) -> Column:
@@ -96,10 +94,10 @@ def _run_lengths(words: Column) -> Column:
     return bind(ends, runs)
 
 
-def _count_pairs(lines: DataFrame) -> DataFrame:
-    weight = "IF(first.word = second.word, copies * first.n * (first.n - 1) DIV 2, copies * first.n * second.n)"
+def _count_pairs(df: DataFrame, text: str, terms: Column) -> DataFrame:
+    weight = "IF(first.word = second.word, 1L * first.n * (first.n - 1) DIV 2, 1L * first.n * second.n)"
     return (
-        _pair_items(lines, with_self=True)
+        _pair_items(df.select(text), text, terms, with_self=True)
         .selectExpr("first.word AS word1", "second.word AS word2", f"{weight} AS n")
         .where("n > 0")
         .groupBy("word1", "word2")
@@ -107,17 +105,20 @@ def _count_pairs(lines: DataFrame) -> DataFrame:
     )
 
 
-def _pair_items(lines: DataFrame, with_self: bool) -> DataFrame:
-    """Pair each entry ``first`` of the array ``items`` with every later entry ``second``.
+def _pair_items(lines: DataFrame, text: str, items: Column, with_self: bool) -> DataFrame:
+    """Replace ``text`` by each entry ``first`` of the array ``items`` that it gives, and every later entry ``second``.
 
-    A long array is cut into blocks, and the pairs of blocks are dealt out to all tasks before they are
-    expanded. So no row grows with the square of a line, and no task is left alone with a very long line.
+    A line too short to hold more words than a tile's side is expanded where it lies. A longer one is cut into
+    blocks, and the pairs of blocks are dealt out to all tasks before they are expanded. So no row grows with the
+    square of a line, and no task is left alone with a very long line.
     """
-    side = tile_side(lines.sparkSession)
-    keep = [name for name in lines.columns if name != "items"]
-    later = f"slice(block, place + {1 if with_self else 2}, {side})"
-    return (
-        lines.where("size(items) > 0")
+    side, keep = tile_side(lines.sparkSession), lines.drop(text).columns
+    is_short = F.octet_length(text) <= 2 * side
+    whole = spread(lines.where(is_short)).select(*keep, once(items).alias("block"))
+    tiles = (
+        lines.where(~is_short)
+        .select(*keep, once(items).alias("items"))
+        .where("size(items) > 0")
         .selectExpr("*", f"explode(sequence(1, size(items), {side})) AS start")
         .selectExpr("*", f"explode(sequence(start, size(items), {side})) AS other_start")
         .select(
@@ -126,6 +127,10 @@ def _pair_items(lines: DataFrame, with_self: bool) -> DataFrame:
             F.expr(f"IF(other_start > start, slice(items, other_start, {side}), NULL) AS other_block"),
         )
         .repartition(expansion_width(lines))
+    )
+    later = f"slice(block, place + {1 if with_self else 2}, size(block))"
+    return (
+        whole.unionByName(tiles, allowMissingColumns=True)
         .selectExpr("*", "posexplode_outer(block) AS (place, first)")
         .select(*keep, "first", F.expr(f"explode(coalesce(other_block, {later})) AS second"))
     )

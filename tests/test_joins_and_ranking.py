@@ -1,11 +1,9 @@
 """The building blocks that keep work balanced when one key is very frequent."""
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import Sized, lookup, lookup_by_frequency
+from tallyloom.operators.joins import Sized, frequent_head, lookup
 from tallyloom.operators.ranking import most_common, number_rows, top_k, with_position
 from tallyloom.operators.words import line_pairs
 from tallyloom.runtime.settings import BROADCAST_BYTES, overridden
@@ -38,12 +36,17 @@ def test_lookup_spreads_a_hot_key_over_the_tasks(spark, skewed, as_if_large, fir
         assert largest_task_share(lookup(skewed, table, "key", "left", uses)) < 0.55
 
 
-def test_only_rows_with_rare_keys_are_shuffled(spark, skewed):
+def test_lookup_spreads_exact_copies_and_leaves_the_callers_columns_alone(spark, as_if_large):
+    copies = spark.range(0, 900, 1, 30).selectExpr("0L AS key", "1 AS _salt", "2 AS _uses", "map(3, 4) AS `a.b`")
+    joined = lookup(copies, spark.range(5).selectExpr("id AS key"), "key")
+    assert largest_task_share(joined) < 0.6
+    assert tuple(joined.first()) == (0, 1, 2, {3: 4})
+
+
+def test_the_head_of_a_large_table_holds_its_frequent_keys(spark):
     table = Sized.measure(spark.range(0, 500, 2).selectExpr("id AS key", "IF(id = 0, 720, 1) AS n"))
-    with overridden(spark, {BROADCAST_BYTES: str(table.bytes // 2), "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = lookup_by_frequency(skewed, table, "key", "n")
-        assert re.findall(r"\w+Join", physical_plan(joined)) == ["BroadcastHashJoin", "ShuffledHashJoin"]
-        assert rows_of(joined) == rows_of(skewed.join(table.frame, "key", "left"))
+    with overridden(spark, {BROADCAST_BYTES: str(table.bytes // 2)}):
+        assert rows_of(frequent_head(table, "n")) == [(0, 720)]
 
 
 def test_long_values_count_against_the_broadcast_budget(spark):
