@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.functions.names import quoted
 from tallyloom.runtime import paths
 from tallyloom.runtime.parallel import background
 
-OWN_FOLDER_MARKER = "_REPLACEABLE"
+OWN_FOLDER_MARKER = "_REPLACEABLE_BY_"
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class Output:
     def table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as stored, so that later steps do not compute it again."""
         df.write.parquet(self.path(name), self.mode, partitionBy=list(partition_by))
-        return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*map(_quoted, df.columns))
+        return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*map(quoted, df.columns))
 
     def quarantine(self, df: DataFrame) -> None:
         """Set rows aside as the table ``rejects``, in the background."""
@@ -41,22 +42,18 @@ class Output:
 
 
 @contextmanager
-def job_output(spark: SparkSession, root: str, *inputs: str, replace: bool = False) -> Iterator[Output]:
+def job_output(spark: SparkSession, root: str, *inputs: str, rerun_by: str | None = None) -> Iterator[Output]:
     """Check a job's paths before any work, and on leaving wait until all its results are written.
 
-    The folder must be new or empty. With ``replace`` it is marked as a job's own, and in a folder so marked
-    each result may overwrite its predecessor. Nothing is ever overwritten in any other folder.
+    The folder must be new or empty. A job that names itself in ``rerun_by`` marks it as its own, and may later
+    overwrite its results there. Nothing is ever overwritten in any other folder, nor by any other job.
     """
     paths.check_paths(spark, inputs, root, may_exist=True)
-    marker = f"{root}/{OWN_FOLDER_MARKER}"
-    if paths.is_occupied(spark, root) and not (replace and paths.exists(spark, marker)):
+    marker = f"{root}/{OWN_FOLDER_MARKER}{rerun_by}"
+    if paths.is_occupied(spark, root) and not (rerun_by and paths.exists(spark, marker)):
         raise FileExistsError(f"the output {root} already exists")
-    if replace:
+    if rerun_by:
         file_system, location = paths.resolve(spark, marker)
         file_system.createNewFile(location)
     with background(spark) as start:
-        yield Output(spark, root.rstrip("/"), "overwrite" if replace else "errorifexists", start)
-
-
-def _quoted(column: str) -> str:
-    return "`{}`".format(column.replace("`", "``"))
+        yield Output(spark, root.rstrip("/"), "overwrite" if rerun_by else "errorifexists", start)

@@ -24,13 +24,14 @@ def list_triangles(spark: SparkSession, edges: str, output: str, rule: str = "fl
     """
     if rule not in RULES:
         raise ValueError(f"the rule must be one of {', '.join(RULES)}")
-    with job_output(spark, output, edges, replace=True) as out:
+    with job_output(spark, output, edges, rerun_by="list_triangles") as out:
         graph = _load_graph(out, edges, edge_lists.FIRST_PAIR)
         threshold = RULES[rule](graph)
         out.start(_write_degrees, out, graph, threshold)
         heavy = Subgraph.of(graph, threshold.min_degree)
-        out.start(lambda: edge_lists.write_stages(stage_listing(heavy), out.path("stages"), out.mode))
-        return _write_triangles_and_summary(out, heavy, threshold)
+        wedges = materialize(heavy.wedges())
+        out.start(lambda: edge_lists.write_stages(stage_listing(heavy, wedges), out.path("stages"), out.mode))
+        return _write_triangles_and_summary(out, wedges.where("closed"), heavy, threshold)
 
 
 def list_triangles_strict(spark: SparkSession, edges: str, output: str, sep: str = " ") -> DataFrame:
@@ -38,11 +39,12 @@ def list_triangles_strict(spark: SparkSession, edges: str, output: str, sep: str
 
     Writes ``triangles``, ``rejects``, ``summary`` and ``degrees``.
     """
-    with job_output(spark, output, edges, replace=True) as out:
+    with job_output(spark, output, edges, rerun_by="list_triangles_strict") as out:
         graph = _load_graph(out, edges, edge_lists.delimited_fields(sep))
         threshold = RULES["floor_sqrt_strict"](graph)
         out.start(_write_degrees, out, graph, threshold)
-        return _write_triangles_and_summary(out, Subgraph.of(graph, threshold.min_degree), threshold)
+        heavy = Subgraph.of(graph, threshold.min_degree)
+        return _write_triangles_and_summary(out, heavy.triangles(), heavy, threshold)
 
 
 def list_triangles_csv(spark: SparkSession, edges: str, output: str) -> DataFrame:
@@ -50,7 +52,7 @@ def list_triangles_csv(spark: SparkSession, edges: str, output: str) -> DataFram
 
     Writes ``triangles`` and ``rejects``.
     """
-    with job_output(spark, output, edges, replace=True) as out:
+    with job_output(spark, output, edges, rerun_by="list_triangles_csv") as out:
         triangles = heavy_hitter_triangles(_load_graph(out, edges, edge_lists.WHITESPACE_FIELDS), RULES["sqrt"])
         edge_lists.write_triangles(triangles, out.path("triangles"), sep=",", mode=out.mode)
         return edge_lists.read_triangles(spark, out.path("triangles"), sep=",")
@@ -72,9 +74,9 @@ def _load_graph(out: Output, edges: str, dialect: str) -> Graph:
     return Graph.from_edges(merged.where("reason IS NULL").select("src", "dst"))
 
 
-def _write_triangles_and_summary(out: Output, heavy: Subgraph, threshold: Threshold) -> DataFrame:
+def _write_triangles_and_summary(out: Output, triangles: DataFrame, heavy: Subgraph, threshold: Threshold) -> DataFrame:
     path, written = out.path("triangles"), Observation()
-    edge_lists.write_triangles(heavy.triangles().observe(written, F.count("*").alias("n")), path, mode=out.mode)
+    edge_lists.write_triangles(triangles.observe(written, F.count("*").alias("n")), path, mode=out.mode)
     edge_lists.write_summary(graph_summary(heavy, threshold, written.get["n"]), path, out.path("summary"), out.mode)
     return edge_lists.read_triangles(out.spark, path)
 

@@ -1,17 +1,25 @@
 """Undirected graphs held as edge tables: cleaning, degrees, induced subgraphs and the degree core."""
 
 import math
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import Sized, lookup
 from tallyloom.operators.ranking import with_position
-from tallyloom.runtime.storage import materialize, materialize_with_totals
+from tallyloom.runtime.storage import materialize, materialize_with_totals, release
 
 # Sketches with 2**14 registers estimate a distinct count to about 0.8%.
 SKETCH_BITS = 14
+# Within a pass of the degree core, removals spread among the nodes with less than this many times the degree needed.
+FRAGILE_FACTOR = 4
+# A task follows removals through this many edges at a time.
+PEELED_EDGES = 500_000
 
 
 def _ordered_ends(links: DataFrame, u: str, v: str, keep_self_loops: bool = False) -> DataFrame:
@@ -104,53 +112,81 @@ def degree_ranking(graph: Graph, min_degree: int) -> DataFrame:
 def degree_core(graph: Graph, k: int) -> DataFrame:
     """The largest set of nodes that each have ``k`` neighbours within it: ``node, degree, core_degree``.
 
-    Each pass takes out the nodes that fell below ``k`` and charges their edges to the neighbours that
+    Each pass takes out the nodes that are sure to fall below ``k`` and charges their edges to the neighbours that
     remain, until nothing falls. A pass rewrites only the node table; the edges are thinned out whenever
     three quarters of them have gone.
     """
-    stored_ends = 2 * graph.edge_count
-    is_weak = F.col("core_degree") < k
-    nodes = graph.degrees.withColumn("core_degree", F.col("degree"))
-    weak_count = graph.node_count
+    nodes, node_count = graph.degrees.withColumn("core_degree", F.col("degree")), graph.node_count
+    weak_count, stored_ends, thinned = node_count, 2 * graph.edge_count, []
     while weak_count:
-        weak = Sized.at_most(nodes.where(is_weak).select("node"), weak_count)
-        losses = lookup(neighbours(graph.edges), weak, "node", "left_semi", uses=graph.degrees).selectExpr(
+        falling = Sized.measure(_sure_to_fall(graph, Sized.at_most(nodes, node_count), k))
+        losses = lookup(neighbours(graph.edges), falling, "node", "left_semi", uses=graph.degrees).selectExpr(
             "neighbour AS node", "NULL AS degree", "-1L AS core_degree"
         )
         remaining = (
-            nodes.where(~is_weak)
+            nodes.join(falling.frame, "node", "left_anti")
             .unionByName(losses)
             .groupBy("node")
             .agg(F.max("degree").alias("degree"), F.sum("core_degree").alias("core_degree"))
             .where("degree IS NOT NULL")
         )
-        nodes, totals = materialize_with_totals(
-            remaining, weak=F.count_if(is_weak), nodes=F.count("*"), ends=F.sum("core_degree")
+        left, totals = materialize_with_totals(
+            remaining, weak=F.count_if(F.col("core_degree") < k), nodes=F.count("*"), ends=F.sum("core_degree")
         )
-        weak_count = totals["weak"]
+        release(nodes, falling.frame)
+        nodes, node_count, weak_count = left, totals["nodes"], totals["weak"]
         if weak_count and 4 * totals["ends"] < stored_ends:
-            thinned = induced_subgraph(graph, Sized.at_most(nodes, totals["nodes"])).select("src", "dst")
-            graph, stored_ends = replace(graph, edges=materialize(thinned)), totals["ends"]
+            edges = materialize(induced_subgraph(graph, Sized.at_most(nodes, node_count)).select("src", "dst"))
+            release(*thinned)
+            graph, stored_ends, thinned = replace(graph, edges=edges), totals["ends"], [edges]
+    release(*thinned)
     return nodes
 
 
+def _sure_to_fall(graph: Graph, nodes: Sized, k: int) -> DataFrame:
+    """The nodes whose ``core_degree`` is below ``k``, and those that their removal is seen to bring below it.
+
+    Each task peels one range of edges to a fixed point. It misses the losses on other edges, so it can only remove
+    too little. A chain of nodes with neighbouring ids goes in one pass, however long it is.
+    """
+    fragile = nodes.frame.where(F.col("core_degree") < FRAGILE_FACTOR * k).selectExpr("node", "core_degree AS degree")
+    edges = induced_subgraph(graph, replace(nodes, frame=fragile))
+
+    def peel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_numpy().tolist() for column in batch.columns)))
+        while some := list(islice(rows, PEELED_EDGES)):
+            degrees, adjacent = {}, defaultdict(list)
+            for src, dst, src_degree, dst_degree in some:
+                degrees[src], degrees[dst] = src_degree, dst_degree
+                adjacent[src].append(dst)
+                adjacent[dst].append(src)
+            fallen = [node for node, degree in degrees.items() if degree < k]
+            for node in fallen:
+                for other in adjacent[node]:
+                    degrees[other] -= 1
+                    if degrees[other] == k - 1:
+                        fallen.append(other)
+            yield pa.record_batch({"node": pa.array(fallen, pa.int64())})
+
+    peeled = edges.orderBy("src", "dst").mapInArrow(peel, "node bigint")
+    return fragile.where(F.col("degree") < k).select("node").union(peeled).distinct()
+
+
 def screen_heavy_nodes(links: DataFrame, u: str = "u", v: str = "v") -> DataFrame:
     """The nodes whose degree is about the square root of the edge count or more: ``node, est_degree``.
 
-    The links are never deduplicated. A node's raw link count bounds its degree, so only the few nodes
-    that pass on raw counts get a HyperLogLog sketch of their neighbours. The estimates vary a little with
-    the order and partitioning of the links.
+    The links are read twice and never deduplicated. A node's raw link count bounds its degree, and n nodes have at
+    least n / 2 edges, which leaves few candidates. Each gets a HyperLogLog sketch of its edges, all other nodes share
+    one, and their union counts the edges. The estimates vary a little with the order and partitioning of the links.
     """
-    pairs = _ordered_ends(links, u, v)
-    edge_estimate, link_count = pairs.agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("src", "dst"), SKETCH_BITS)), F.count("*")
-    ).first()
-    min_degree = max(1, math.ceil(math.sqrt(edge_estimate)))
-    arcs = neighbours(pairs)
-    busy = arcs.groupBy("node").count().where(F.col("count") >= min_degree)
-    return (
-        lookup(arcs, Sized.at_most(busy, 2 * link_count // min_degree), "node", "left_semi", uses=busy)
-        .groupBy("node")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("neighbour", SKETCH_BITS)).alias("est_degree"))
-        .where(F.col("est_degree") >= min_degree)
-    )
+    ends = _ordered_ends(links, u, v).selectExpr("explode(array(src, dst)) AS node", "xxhash64(src, dst) AS edge")
+    uses, totals = materialize_with_totals(ends.groupBy("node").count(), nodes=F.count("*"), ends=F.sum("count"))
+    fewest = max(1, math.isqrt(totals["nodes"] // 2))
+    busy = uses.where(F.col("count") >= fewest).selectExpr("node", "node AS candidate")
+    sketch = F.hll_sketch_agg("edge", SKETCH_BITS).alias("sketch")
+    marked = lookup(ends, Sized.at_most(busy, (totals["ends"] or 0) // fewest), "node", "left", uses)
+    sketches = materialize(marked.groupBy("candidate").agg(sketch))
+    release(uses)
+    edge_estimate = sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch"))).first()[0]
+    estimates = sketches.select(F.col("candidate").alias("node"), F.hll_sketch_estimate("sketch").alias("est_degree"))
+    return estimates.where(F.isnotnull("node") & (F.col("est_degree") >= math.sqrt(edge_estimate)))

@@ -12,6 +12,7 @@ from tallyloom.operators.ranking import with_position
 from tallyloom.operators.thresholds import RULES, Rule, Threshold
 from tallyloom.operators.triangles import Subgraph
 from tallyloom.runtime.parallel import together
+from tallyloom.runtime.storage import materialize
 
 KINDS = ("nodes", "edges", "triangles")
 
@@ -56,14 +57,18 @@ def compare_rules(graph: Graph, rules: Mapping[str, Rule] = RULES) -> DataFrame:
     )
 
 
-def stage_listing(heavy: Subgraph) -> DataFrame:
-    """``stage, a, b, c``: the edges, heavy nodes, heavy edges, candidates and triangles, each in order."""
-    return _in_stages({stage: items.orderBy(*items.columns) for stage, items in _stage_items(heavy).items()})
+def stage_listing(heavy: Subgraph, wedges: DataFrame) -> DataFrame:
+    """``stage, a, b, c``: the edges, heavy nodes, heavy edges, candidates and triangles, each in order.
+
+    Sorting reads its input twice, so the subgraph's ``wedges`` should be stored.
+    """
+    return _in_stages({stage: items.orderBy(*items.columns) for stage, items in _stage_items(heavy, wedges).items()})
 
 
 def triangle_trace(heavy: Subgraph) -> DataFrame:
     """The :func:`stage_listing` with each item's ``pos``, and with the edges again in each role they play."""
-    numberings = [partial(with_position, items, items.columns, start=1) for items in _stage_items(heavy).values()]
+    listed = _stage_items(heavy, materialize(heavy.wedges())).values()
+    numberings = [partial(with_position, items, items.columns, start=1) for items in listed]
     edges, nodes, heavy_edges, candidates, triangles = together(heavy.graph.edges.sparkSession, *numberings)
     stages = {
         "canonical_edges": edges,
@@ -78,13 +83,13 @@ def triangle_trace(heavy: Subgraph) -> DataFrame:
     return _in_stages(stages).select("stage", "pos", "a", "b", "c")
 
 
-def _stage_items(heavy: Subgraph) -> dict[str, DataFrame]:
+def _stage_items(heavy: Subgraph, wedges: DataFrame) -> dict[str, DataFrame]:
     return {
         "canonical_edges": heavy.graph.edges.selectExpr("src AS a", "dst AS b"),
         "heavy_nodes": heavy.nodes.frame.selectExpr("node AS a"),
         "heavy_edges": heavy.edges.frame.selectExpr("src AS a", "dst AS b"),
-        "candidates": heavy.candidates(),
-        "triangles": heavy.triangles().select("a", "b", "c"),
+        "candidates": wedges.drop("closed"),
+        "triangles": wedges.where("closed").drop("closed"),
     }
 
 

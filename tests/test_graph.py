@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -14,8 +15,9 @@ from tallyloom.operators.graph_reports import compare_rules
 from tallyloom.operators.triangles import Subgraph, heavy_hitter_triangles
 from tallyloom.plans import graph as plans
 from tallyloom.runtime.small import small_frame
+from tallyloom.runtime.storage import shared_folder
 from tallyloom.sources.edge_store import EdgeStore
-from tests.support import rows_of, stored_rows
+from tests.support import physical_plan, record_writes, rows_of, stored_rows
 
 WHEEL = "1-2 1-4 1-5 2-3 2-4 3-4 3-6 4-5 4-6 5-6"
 REPEATS = "1-2 1-3 1-4 1-5 1-6 3-8 3-7 3-2 3-4 1-8 2-8 4-7 5-8 5-7 6-8 6-7 7-8 2-1 8-3 7-4 4-7 1-5"
@@ -109,6 +111,20 @@ def test_core_peels_a_long_tail_to_its_end(spark):
     assert rows_of(degree_core(graph, 3)) == []
 
 
+def test_core_peels_a_band_in_one_pass_and_leaves_one_table(spark, monkeypatch):
+    band = Graph.from_links(links_of(spark, [(a, b) for a, b in combinations(range(60), 2) if b - a <= 5]))
+    tables = Path(shared_folder(spark)) / "tallyloom"
+    before, written = set(tables.iterdir()), record_writes(monkeypatch)
+    assert rows_of(degree_core(band, 6)) == []
+    assert (len(written), len(set(tables.iterdir()) - before)) == (2, 1)
+
+
+def test_screening_reads_the_links_twice(spark, awkward_dir, monkeypatch):
+    steps = record_writes(monkeypatch)
+    steps.append(physical_plan(plans.heavy_nodes_approx(spark, awkward_dir)))
+    assert [step.count(awkward_dir) for step in steps] == [1, 1, 0]
+
+
 def test_merging_links_again_changes_nothing(spark, tmp_path, at_any_scale):
     store = EdgeStore(spark, str(tmp_path))
     store.merge(links_of(spark, "1-2 2-3"))
