@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.jobs import corpus, edge_merge, faces, json_records, reviews, signs, tagging, triangles
+from tallyloom.jobs import corpus, edge_merge, faces, image_trees, json_records, reviews, signs, tagging, triangles
 from tallyloom.plans.catalog import all_plans
 from tallyloom.runtime.paths import check_paths
 from tallyloom.runtime.session import build_session
@@ -43,19 +43,27 @@ COMMANDS = (
     json_records.load_json,
     reviews.prepare_reviews,
     reviews.train_sentiment,
+    reviews.score_reviews,
     tagging.prepare_word_tagging,
     tagging.prepare_subword_tagging,
     tagging.train_word_tagger,
     tagging.train_subword_tagger,
+    tagging.tag_lines,
+    tagging.decode_tagger_logs,
+    tagging.evaluate_tagger_logs,
     faces.ingest_faces,
     faces.export_face_files,
     faces.prepare_faces,
     faces.train_emotions,
     faces.fit_emotion_head,
+    faces.transfer_emotions,
     faces.attack_emotions,
+    signs.export_sign_files,
+    image_trees.prepare_image_tree,
     signs.prepare_signs,
     signs.train_signs,
     signs.train_sign_head,
+    signs.explain_signs,
     signs.attack_signs,
     aggregates.track_word_counts,
     aggregates.track_node_degrees,

@@ -1,6 +1,7 @@
 """Repeatable random changes to training images, which must be on the scale from 0 to 255."""
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column
@@ -19,6 +20,23 @@ MAX_HUE = 0.1
 NOISE_VARIANCE = (10, 50)
 HOLES = 2
 HOLE_SIDE = 2
+DRAW_STEPS = 2**53
+
+# A recipe changes an image by the draws of a seed. A null seed changes nothing.
+Recipe = Callable[[Column, Column], Column]
+
+
+def recipe_named(name: str, side: int) -> Recipe:
+    """The recipe 'affine', 'noise' or 'none' for square images."""
+    recipes = {"affine": partial(augment_affine, side=side), "noise": augment_noise, "none": lambda image, _: image}
+    if name not in recipes:
+        raise ValueError(f"the recipe must be one of {', '.join(recipes)}")
+    return recipes[name]
+
+
+def training_seed(key: str, seed: int) -> Column:
+    """A seed of its own for each row whose ``split`` is 'train', and null for all others."""
+    return F.when(F.col("split") == "train", F.xxhash64(F.lit(seed), key))
 
 
 def draw_flip_and_holes(eligible: Column, key: str, side: int, seed: int) -> tuple[Column, Column]:
@@ -37,14 +55,45 @@ def flip_and_cut(image: Column, flipped: Column | str, holes: Column | str) -> C
     return map_pictures(_flip_and_cut, image, flipped, holes)
 
 
-def augment_affine(image: Column, seed: Column) -> Column:
-    """Jitter the colours; rotate, shear, zoom and shift; flip half the images. A null seed changes nothing."""
+def affine_draws(seed: Column, side: int) -> list[Column]:
+    """The columns ``angle, brightness, contrast, shear, zoom, dx, dy, flipped``, all null for a null seed.
+
+    Angles are in degrees, and the shifts in whole pixels to the right and downward.
+    """
+
+    def between_ones(name: str) -> Column:
+        return F.when(seed.isNotNull(), 2 * F.pmod(F.xxhash64(seed, F.lit(name)), F.lit(DRAW_STEPS)) / DRAW_STEPS - 1)
+
+    spans = {
+        "angle": (0, MAX_ROTATION),
+        "brightness": (1, MAX_JITTER),
+        "contrast": (1, MAX_JITTER),
+        "shear": (0, MAX_SHEAR),
+        "zoom": (1, MAX_ZOOM),
+    }
+    reach = int(MAX_SHIFT * side) + 0.5
+    return [
+        *((centre + radius * between_ones(name)).alias(name) for name, (centre, radius) in spans.items()),
+        *(F.floor(reach * between_ones(name) + 0.5).cast("int").alias(name) for name in ("dx", "dy")),
+        (between_ones("flipped") < 0).alias("flipped"),
+    ]
+
+
+def augment_affine(image: Column, seed: Column, side: int) -> Column:
+    """Apply :func:`affine_draws`: relight; shear, rotate, zoom and shift in one resampling; then flip.
 
-    def recipe(picture: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        warped = _warp(_jitter_colour(_jitter_light(picture, random), random), random, MAX_SHEAR)
-        return _flip_and_cut(warped, random.random() < 0.5, [])
+    The saturation and hue of a colour image are jittered too. A null seed changes nothing.
+    """
 
-    return _with_seed(recipe, image, seed)
+    def change(picture: np.ndarray, row_seed: int | None, *draws: float) -> np.ndarray:
+        if row_seed is None:
+            return picture
+        angle, gain, contrast, shear, zoom, dx, dy, flipped = draws
+        lit = _relight(picture, gain, contrast)
+        tinted = lit if picture.shape[2] == 1 else _jitter_colour(lit, np.random.default_rng(row_seed % 2**64))
+        return _flip_and_cut(_warp(tinted, angle, shear, zoom, dx, dy), flipped, [])
+
+    return map_pictures(change, image, seed, *affine_draws(seed, side))
 
 
 def augment_noise(image: Column, seed: Column) -> Column:
@@ -53,7 +102,10 @@ def augment_noise(image: Column, seed: Column) -> Column:
     A null seed changes nothing.
     """
 
-    def recipe(picture: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    def change(picture: np.ndarray, row_seed: int | None) -> np.ndarray:
+        if row_seed is None:
+            return picture
+        random = np.random.default_rng(row_seed % 2**64)
         flip, cut, add_noise, relight, warp = random.random(5) < (0.5, 0.5, 0.2, 0.2, 0.5)
         height, width, _ = picture.shape
         y, x = (random.integers(max(1, side - HOLE_SIDE + 1), size=HOLES) for side in (height, width))
@@ -62,15 +114,10 @@ def augment_noise(image: Column, seed: Column) -> Column:
             deviation = np.sqrt(random.uniform(*NOISE_VARIANCE))
             picture = np.clip(picture + random.normal(0, deviation, picture.shape), 0, 255)
         if relight:
-            picture = _jitter_light(picture, random)
-        return _warp(picture, random, max_shear=0) if warp else picture
-
-    return _with_seed(recipe, image, seed)
-
-
-def _with_seed(recipe: Callable[..., np.ndarray], image: Column, seed: Column) -> Column:
-    def change(picture: np.ndarray, row_seed: int | None) -> np.ndarray:
-        return picture if row_seed is None else recipe(picture, np.random.default_rng(row_seed % 2**64))
+            picture = _relight(picture, *random.uniform(1 - MAX_JITTER, 1 + MAX_JITTER, 2))
+        limits = MAX_ROTATION, MAX_ZOOM, MAX_SHIFT * width, MAX_SHIFT * height
+        angle, growth, dx, dy = random.uniform(-1, 1, 4) * limits
+        return _warp(picture, angle, 0, 1 + growth, dx, dy) if warp else picture
 
     return map_pictures(change, image, seed)
 
@@ -83,8 +130,7 @@ def _flip_and_cut(picture: np.ndarray, flipped: bool, holes: list[int]) -> np.nd
     return changed
 
 
-def _jitter_light(picture: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    gain, contrast = random.uniform(1 - MAX_JITTER, 1 + MAX_JITTER, 2)
+def _relight(picture: np.ndarray, gain: float, contrast: float) -> np.ndarray:
     lit = np.clip(picture * gain, 0, 255)
     return np.clip(contrast * lit + (1 - contrast) * brightness(lit).mean(), 0, 255)
 
@@ -93,22 +139,20 @@ def _jitter_colour(picture: np.ndarray, random: np.random.Generator) -> np.ndarr
     """Scale each colour's distance from grey, and turn it about the grey axis."""
     saturation = random.uniform(1 - MAX_JITTER, 1 + MAX_JITTER)
     turn = 2 * np.pi * random.uniform(-MAX_HUE, MAX_HUE)
-    if picture.shape[2] == 1:
-        return picture
     grey = picture.mean(axis=2, keepdims=True)
     tint = picture - grey
     turned = tint * np.cos(turn) + np.cross(np.full(3, 3**-0.5), tint) * np.sin(turn)
     return np.clip(grey + saturation * turned, 0, 255)
 
 
-def _warp(picture: np.ndarray, random: np.random.Generator, max_shear: float) -> np.ndarray:
-    """One bilinear resampling under a random affine map about the centre. What comes into view is black."""
+def _warp(picture: np.ndarray, angle: float, shear: float, zoom: float, dx: float, dy: float) -> np.ndarray:
+    """One bilinear resampling under an affine map about the centre. What comes into view is black."""
     height, width, channels = picture.shape
-    angle, shear = np.radians(random.uniform(-1, 1, 2) * (MAX_ROTATION, max_shear))
+    angle, shear = np.radians([angle, shear])
     rotation = np.array([[np.cos(angle), -np.sin(angle)], [np.sin(angle), np.cos(angle)]])
-    forward = random.uniform(1 - MAX_ZOOM, 1 + MAX_ZOOM) * rotation @ [[1, 0], [np.tan(shear), 1]]
+    forward = zoom * rotation @ [[1, 0], [np.tan(shear), 1]]
     size = np.array([[height], [width]])
-    centre, shift = (size - 1) / 2, random.uniform(-MAX_SHIFT, MAX_SHIFT, (2, 1)) * size
+    centre, shift = (size - 1) / 2, np.array([[dy], [dx]])
     source = np.linalg.inv(forward) @ (np.indices((height, width)).reshape(2, -1) - centre - shift) + centre
 
     framed = np.zeros((height + 3, width + 3, channels))

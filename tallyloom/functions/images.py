@@ -141,6 +141,11 @@ def resize(image: Column, side: int, method: str = "bicubic", grid: int | None =
     return map_pictures(resample, image)
 
 
+def grey_square(image: Column, side: int) -> Column:
+    """A grey or colour image of any size as one channel of a square, resized bilinearly."""
+    return resize(to_grayscale(image), side, "bilinear")
+
+
 def brightness(picture: np.ndarray) -> np.ndarray:
     """The single-channel brightness of a picture."""
     return picture if picture.shape[2] == 1 else (picture @ np.array(LUMA))[:, :, None]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 IGNORE = -100
 
 
-def pad_sequence(values: Column | str, length: int, pad: int = 0) -> Column:
+def pad_sequence(values: Column | str, length: int, pad: int | None = 0) -> Column:
     """Cut or pad an array on the right to exactly ``length`` entries."""
     return F.concat(F.slice(values, 1, length), F.array_repeat(F.lit(pad), length - F.size(values)))
 

@@ -1,22 +1,28 @@
-"""From a CSV of faces to stored images and tensors, to emotion classifiers and to a test of their robustness."""
+"""From faces to stored images and tensors, to emotion classifiers and to a test of their robustness.
+
+The faces may be in any form that ``read_faces`` takes. ``multi_line`` allows line breaks in quoted CSV fields.
+"""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions import augment
 from tallyloom.functions.draws import DEFAULT_SEED
-from tallyloom.functions.images import to_levels
+from tallyloom.functions.images import normalize, to_grayscale, to_levels, to_tensor
 from tallyloom.functions.labels import label_code
 from tallyloom.functions.scores import predicted_class
 from tallyloom.jobs.output import job_output
-from tallyloom.jobs.training_results import keep_best_checkpoints, write_model
+from tallyloom.jobs.training_results import keep_best_checkpoints, write_model, write_test_reports
 from tallyloom.models.attacks import adversarial_table
-from tallyloom.models.examples import Examples
 from tallyloom.models.network import Network
+from tallyloom.models.pictures import Backbone
 from tallyloom.models.store import load_network
 from tallyloom.models.training import descend, history_table, train
 from tallyloom.operators.datasets import assign_batches, class_weight_of, hold_out_validation, row_counts
 from tallyloom.operators.metrics import averaged_metrics, confusion_matrix, cross_entropy
-from tallyloom.operators.predictions import targeted_success_rate
+from tallyloom.operators.predictions import classify, targeted_success_rate
 from tallyloom.runtime.parallel import expansion_width
 from tallyloom.runtime.paths import check_paths
 from tallyloom.runtime.small import small_frame
@@ -24,6 +30,7 @@ from tallyloom.runtime.storage import materialize
 from tallyloom.sources.faces import (
     EMOTIONS,
     PIXELS,
+    SIDE,
     decode_faces,
     face_image,
     face_tensor,
@@ -34,39 +41,49 @@ from tallyloom.sources.faces import (
 )
 from tallyloom.sources.image_folders import read_class_folders, write_class_folders
 
+# The units in the two hidden layers above a frozen model's features.
+HEAD_LAYERS = (64, 32)
+
 
 def ingest_faces(spark: SparkSession, csv: str, output: str, multi_line: bool = False) -> DataFrame:
     """Validate a CSV of pixel strings and store the images in folders by split and class name.
 
     Writes ``images`` and ``rejects``. Running it again replaces both, so no image is ever there twice.
     """
-    with job_output(spark, output, csv, replace=True) as out:
+    with job_output(spark, output, csv, rerun_by="ingest_faces") as out:
         decoded = materialize(decode_faces(read_face_csv(spark, csv, multi_line)))
         out.quarantine(rejected_faces(decoded))
         images = valid_faces(decoded).select("row_id", "split", "class_name", to_levels(face_image()).alias("pixels"))
         return out.table("images", images, ["split", "class_name"])
 
 
-def export_face_files(spark: SparkSession, faces: str, output: str) -> DataFrame:
+def export_face_files(spark: SparkSession, faces: str, output: str, multi_line: bool = False) -> DataFrame:
     """Write every valid face as a PNG file in folders by split and class name, and read the tree back."""
     check_paths(spark, [faces], output)
-    write_class_folders(valid_faces(read_faces(spark, faces)), face_image(), "row_id", output)
-    return read_class_folders(spark, output, own_files=True)
+    write_class_folders(valid_faces(read_faces(spark, faces, multi_line)), face_image(), "row_id", output)
+    return read_class_folders(spark, output)
 
 
 def prepare_faces(
-    spark: SparkSession, faces: str, output: str, batch_size: int = 64, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    faces: str,
+    output: str,
+    batch_size: int = 64,
+    recipe: str = "none",
+    multi_line: bool = False,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Store faces as normalized three-channel tensors in shuffled batches, 20% of training held out.
 
-    Labels number the class names alphabetically, as a folder tree would. Faces stay 2304 bytes through the
-    shuffle and become tensors only as they are written. Writes ``dataset`` (by split), ``class_index``,
-    ``rejects`` and ``split_sizes``.
+    The faces left for training are augmented by the ``recipe`` 'affine', 'noise' or 'none'. Labels number the class
+    names alphabetically, as a folder tree would. Faces stay 2304 bytes through the shuffle and become tensors only
+    as they are written. Writes ``dataset`` (by split), ``class_index``, ``rejects`` and ``split_sizes``.
     """
+    image = augment.recipe_named(recipe, SIDE)(face_image(), augment.training_seed("row_id", seed))
     with job_output(spark, output, faces) as out:
         classes = sorted(EMOTIONS)
         out.report("class_index", small_frame(spark, enumerate(classes), "label int, class_name string"))
-        decoded = materialize(read_faces(spark, faces))
+        decoded = materialize(read_faces(spark, faces, multi_line))
         out.quarantine(rejected_faces(decoded))
         dealt = hold_out_validation(valid_faces(decoded), "row_id", seed=seed)
         out.report("split_sizes", row_counts(dealt, "split"))
@@ -75,13 +92,13 @@ def prepare_faces(
             "split",
             "batch_id",
             label_code(F.col("class_name"), classes).alias("label"),
-            face_tensor(face_image()).alias("tensor"),
+            face_tensor(image).alias("tensor"),
         )
         return out.table("dataset", dataset, ["split"])
 
 
 def train_emotions(
-    spark: SparkSession, faces: str, output: str, epochs: int = 6, seed: int = DEFAULT_SEED
+    spark: SparkSession, faces: str, output: str, epochs: int = 27, multi_line: bool = False, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Train a class-weighted emotion classifier, and test its best checkpoints by loss and by accuracy.
 
@@ -89,10 +106,11 @@ def train_emotions(
     ``confusion``.
     """
     with job_output(spark, output, faces) as out:
-        dealt = hold_out_validation(materialize(valid_faces(read_faces(spark, faces))), "row_id", seed=seed)
+        dealt = hold_out_validation(materialize(valid_faces(read_faces(spark, faces, multi_line))), "row_id", seed=seed)
         weight = class_weight_of(F.col("emotion"), dealt.where("split = 'train'"), "emotion", len(EMOTIONS))
-        examples = Examples.of(dealt, ["row_id"], F.col("grey"), F.col("emotion"), weight, seed=seed)
-        run = train(examples, Network.untrained(PIXELS, EMOTIONS), epochs, rate=0.01, batch_size=32)
+        columns = {"features": to_tensor(normalize(face_image())), "label": F.col("emotion"), "weight": weight}
+        examples = materialize(dealt.where("split != 'test'").withColumns(columns).drop("grey"))
+        run = train(examples, Network.untrained(PIXELS, EMOTIONS), epochs, penalty=1e-2, checkpoints=4)
         best = keep_best_checkpoints(out, run, "faces")
 
         logits = [network.scores("grey").alias(kind) for kind, network in best.items()]
@@ -106,20 +124,59 @@ def train_emotions(
         return scores.select("row_id", "emotion", *(predicted_class(kind).alias(f"pred_{kind}") for kind in best))
 
 
-def fit_emotion_head(spark: SparkSession, faces: str, output: str, steps: int = 20, rate: float = 0.01) -> DataFrame:
+def fit_emotion_head(
+    spark: SparkSession, faces: str, output: str, steps: int = 20, rate: float = 0.01, multi_line: bool = False
+) -> DataFrame:
     """Fit a class-weighted linear emotion model by exact gradient descent, and return the loss per step.
 
     Nothing is random, so the result is the same on any cluster. Writes ``model`` and ``history``.
     """
     with job_output(spark, output, faces) as out:
-        training = materialize(valid_faces(read_faces(spark, faces)).where("split = 'train'"))
+        training = materialize(valid_faces(read_faces(spark, faces, multi_line)).where("split = 'train'"))
         weight = class_weight_of(F.col("emotion"), training, "emotion", len(EMOTIONS))
-        examples = Examples.of(training, ["row_id"], F.col("grey"), F.col("emotion"), weight, shard_rows=50_000)
-        run = list(descend(examples, Network.untrained(PIXELS, EMOTIONS, dtype=float), steps, rate))
+        examples = training.withColumns({"features": F.col("grey"), "label": F.col("emotion"), "weight": weight})
+        run = list(descend(examples, Network.untrained(PIXELS, EMOTIONS), steps, rate))
         write_model(out, run, "faces")
         return history_table(spark, run).selectExpr("epoch AS step", "loss")
 
 
+def transfer_emotions(
+    spark: SparkSession, faces: str, models: str, output: str, model: str = "signs", multi_line: bool = False
+) -> DataFrame:
+    """Train an emotion classifier on the outputs of a saved model for square colour pictures, and predict every face.
+
+    Writes what ``train_on_backbone`` does, which takes any other frozen model.
+    """
+    check_paths(spark, [models], output, may_exist=True)
+    network = load_network(spark, models, model)
+    backbone = Backbone(network, side=math.isqrt(network.sizes[0] // 3))
+    return train_on_backbone(spark, faces, backbone, output, multi_line=multi_line)
+
+
+def train_on_backbone(
+    spark: SparkSession,
+    faces: str,
+    backbone: Backbone,
+    output: str,
+    epochs: int = 45,
+    multi_line: bool = False,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Extract a frozen model's features for every face, once, and learn emotions from them with two hidden layers.
+
+    Writes ``predictions`` with the features, ``model``, ``history``, and the test ``metrics`` and ``class_report``.
+    """
+    with job_output(spark, output, faces) as out:
+        features = backbone.features(to_grayscale(face_image(), channels=3)).alias("features")
+        extracted = valid_faces(read_faces(spark, faces, multi_line)).select("row_id", "split", "emotion", features)
+        dealt = hold_out_validation(materialize(extracted), "row_id", seed=seed)
+        untrained = Network.untrained(len(backbone.model.class_names), EMOTIONS, HEAD_LAYERS, seed)
+        head = write_model(out, train(dealt.withColumnRenamed("emotion", "label"), untrained, epochs), "emotion_head")
+        predictions = out.table("predictions", classify(dealt, "features", head).drop("scores", "confidence"))
+        write_test_reports(out, predictions.where("split = 'test'"), "emotion")
+        return predictions
+
+
 def attack_emotions(
     spark: SparkSession,
     faces: str,
@@ -129,13 +186,14 @@ def attack_emotions(
     target: int = 3,
     epsilon: float = 0.03,
     model: str = "faces",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Measure how often a small targeted perturbation turns test faces of one emotion into another.
 
     ``epsilon`` is on the scale from -1 to 1. Writes ``outcomes``: each face's class before and after.
     """
     with job_output(spark, output, faces, models) as out:
-        attacked = valid_faces(read_faces(spark, faces)).where(f"split = 'test' AND emotion = {source:d}")
+        attacked = valid_faces(read_faces(spark, faces, multi_line)).where(f"split = 'test' AND emotion = {source:d}")
         outcomes = adversarial_table(
             attacked.selectExpr("row_id", "grey", "emotion AS label", f"{target:d} AS target"),
             keep=["row_id", "label", "target"],

@@ -1,4 +1,7 @@
-"""From labelled film reviews to a stored training set, and to a sentiment classifier."""
+"""From labelled film reviews to a stored training set and to a sentiment classifier, and from that to new verdicts."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +12,14 @@ from tallyloom.functions.sequences import pad_sequence
 from tallyloom.functions.text import remove_stopwords, word_and_mark_tokens
 from tallyloom.jobs.output import job_output
 from tallyloom.jobs.training_results import write_model, write_test_reports
-from tallyloom.models.examples import Examples
-from tallyloom.models.network import Network
+from tallyloom.models.network import Model, Network
+from tallyloom.models.store import load_network
 from tallyloom.models.training import train
 from tallyloom.operators.datasets import label_domain, row_counts, split_exact
 from tallyloom.operators.predictions import classify
 from tallyloom.operators.vocabulary import build_vocabulary, encode_tokens, token_ids
 from tallyloom.runtime.parallel import spread
+from tallyloom.runtime.small import small_frame
 from tallyloom.runtime.storage import materialize
 from tallyloom.sources.stopwords import load_stopwords
 from tallyloom.sources.tables import read_as
@@ -23,9 +27,21 @@ from tallyloom.sources.tables import read_as
 # The shares of the reviews for training and validation; the rest are for testing.
 SPLIT_FRACTIONS = {"train": 0.7, "valid": 0.15}
 SENTIMENTS = ("negative", "positive")
-# Words are hashed onto this many weights, so the model does not grow with the vocabulary.
-HASHED_WORDS = 2**16
 IS_USABLE = "label IS NOT NULL AND text IS NOT NULL"
+PREPARATION = "stopwords array<string>, length int, hash_width int"
+
+
+class WordBags(NamedTuple):
+    """How a text becomes the input of a sentiment model. It is saved with the model."""
+
+    stopwords: Sequence[str]
+    length: int
+    hash_width: int
+
+    def features(self) -> Column:
+        """The distinct hashes of the first ``length`` tokens of ``text``."""
+        tokens = F.slice(remove_stopwords(word_and_mark_tokens("text"), self.stopwords), 1, self.length)
+        return F.array_distinct(F.transform(tokens, lambda token: F.pmod(F.hash(token), F.lit(self.hash_width))))
 
 
 def review_tokens(word_pieces: DataFrame) -> Column:
@@ -38,6 +54,13 @@ def training_vocabulary(reviews: DataFrame, tokens: Column) -> DataFrame:
     return build_vocabulary(spread(reviews.where(f"split = 'train' AND {IS_USABLE}")), tokens, ["<unk>"])
 
 
+def with_token_ids(reviews: DataFrame, tokens: Column, vocabulary: DataFrame, length: int) -> DataFrame:
+    """Replace ``text`` by ``token_ids``: the ids of its first tokens, with 0 for unknown ones and as padding."""
+    fitted = spread(reviews).withColumn("token_ids", F.slice(tokens, 1, length)).drop("text")
+    encoded = encode_tokens(fitted, "review_id", "token_ids", token_ids(vocabulary), "token_ids", unknown=0)
+    return encoded.withColumn("token_ids", pad_sequence("token_ids", length))
+
+
 def prepare_reviews(
     spark: SparkSession, reviews: str, word_pieces: str, output: str, length: int = 256, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -56,13 +79,8 @@ def prepare_reviews(
 
         tokens = review_tokens(read_as(spark, word_pieces, "word_pieces"))
         vocabulary = out.table("vocabulary", training_vocabulary(source, tokens))
-        fitted = spread(usable).select("review_id", "label", F.slice(tokens, 1, length).alias("tokens"))
-        dataset = encode_tokens(fitted, "review_id", "tokens", token_ids(vocabulary), "tokens", unknown=0).select(
-            "review_id",
-            dealing.result().alias("new_split"),
-            label.alias("label"),
-            pad_sequence("tokens", length).alias("token_ids"),
-        )
+        encoded = with_token_ids(usable.drop("split"), tokens, vocabulary, length)
+        dataset = encoded.select("review_id", dealing.result().alias("new_split"), label.alias("label"), "token_ids")
         return out.table("dataset", dataset, ["new_split"])
 
 
@@ -71,26 +89,50 @@ def train_sentiment(
     reviews: str,
     word_pieces: str,
     output: str,
-    epochs: int = 4,
+    epochs: int = 15,
     length: int = 256,
+    hash_width: int = 2**17,
+    keep_splits: bool = False,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train a bag-of-words sentiment classifier on 70% of the reviews and predict all of them.
 
-    Writes ``predictions``, ``model``, ``history``, and the test ``metrics`` and ``class_report``.
+    With ``keep_splits`` it learns from the reviews whose own split is 'train' instead. Every word, however rare, is
+    hashed onto one of ``hash_width`` weights; choose a few times the number of distinct words. Writes ``predictions``,
+    ``model``, its text ``preparation``, ``history``, and the test ``metrics`` and ``class_report``.
     """
     with job_output(spark, output, reviews, word_pieces) as out:
         usable = read_as(spark, reviews, "film_reviews").where(IS_USABLE)
-        dealing = out.start(split_exact, usable, "review_id", SPLIT_FRACTIONS, "test", seed)
-        tokens = F.slice(review_tokens(read_as(spark, word_pieces, "word_pieces")), 1, length)
-        words = F.array_distinct(F.transform(tokens, lambda token: F.pmod(F.hash(token), F.lit(HASHED_WORDS))))
-        label = binarize_label(F.col("label"))
-        bags = materialize(spread(usable).select("review_id", label.alias("label"), words.alias("words")))
-        dealt = bags.withColumn("split", dealing.result())
-
-        examples = Examples.of(dealt, ["review_id"], F.col("words"), F.col("label"), shard_rows=250_000, seed=seed)
-        run = train(examples, Network.untrained(HASHED_WORDS, SENTIMENTS), epochs, rate=0.2, batch_size=64)
-        scored = classify(dealt, "words", write_model(out, list(run), "sentiment"))
+        dealing = None if keep_splits else out.start(split_exact, usable, "review_id", SPLIT_FRACTIONS, "test", seed)
+        bags = WordBags(load_stopwords(read_as(spark, word_pieces, "word_pieces")), length, hash_width)
+        out.start(out.table, "preparation", small_frame(spark, [bags], PREPARATION))
+        prepared = spread(usable).withColumns({"label": binarize_label(F.col("label")), "features": bags.features()})
+        examples = materialize(prepared.drop("text"))
+        if dealing:
+            examples = examples.withColumn("split", dealing.result())
+
+        run = train(examples, Network.untrained(hash_width, SENTIMENTS), epochs, penalty=1e-4)
+        scored = classify(examples, "features", write_model(out, run, "sentiment"))
         predictions = out.table("predictions", scored.selectExpr("review_id", "split AS new_split", "label", "pred"))
         write_test_reports(out, predictions.where("new_split = 'test'"))
         return predictions
+
+
+def score_reviews(spark: SparkSession, reviews: str, trained: str, output: str) -> DataFrame:
+    """Score every review that has a text with the model that train-sentiment left in the folder ``trained``.
+
+    Labels and splits are not needed. Writes ``predictions``.
+    """
+    with job_output(spark, output, reviews, f"{trained}/model", f"{trained}/preparation") as out:
+        bags = WordBags(*spark.read.schema(PREPARATION).parquet(f"{trained}/preparation").first())
+        texts = spread(read_as(spark, reviews, "film_reviews").where("text IS NOT NULL"))
+        scored = classify(texts, bags.features(), load_network(spark, f"{trained}/model", "sentiment"))
+        return out.table("predictions", scored.select("review_id", "split", "pred", "confidence"))
+
+
+def score_token_ids(
+    reviews: DataFrame, word_pieces: DataFrame, vocabulary: DataFrame, model: Model, length: int = 256
+) -> DataFrame:
+    """Score raw reviews with a sequence model that was trained elsewhere on the data set of :func:`prepare_reviews`."""
+    encoded = with_token_ids(reviews.where("text IS NOT NULL"), review_tokens(word_pieces), vocabulary, length)
+    return classify(encoded, "token_ids", model).select("review_id", "split", "pred", "confidence")

@@ -8,14 +8,18 @@ from tallyloom.functions.draws import DEFAULT_SEED
 from tallyloom.jobs.output import Output, job_output
 from tallyloom.jobs.training_results import write_model, write_test_reports
 from tallyloom.models.attacks import EPSILONS, adversarial_table
-from tallyloom.models.examples import Examples
 from tallyloom.models.network import Network
+from tallyloom.models.pictures import activation_map, overlay
 from tallyloom.models.store import load_network
 from tallyloom.models.training import train
-from tallyloom.operators.datasets import hold_out_validation, row_counts
-from tallyloom.operators.predictions import classify, robustness_report
+from tallyloom.operators.datasets import row_counts, validation_split
+from tallyloom.operators.predictions import classify, filter_confidence, robustness_report
 from tallyloom.runtime.parallel import spread
-from tallyloom.sources.signs import SIDE, SIGN_CLASSES, model_input, rejected_signs, sign_image, valid_signs
+from tallyloom.runtime.paths import check_paths
+from tallyloom.runtime.small import small_frame
+from tallyloom.runtime.storage import materialize
+from tallyloom.sources.image_folders import write_class_folders
+from tallyloom.sources.signs import SIDE, SIGN_CLASSES, model_input, sign_fault, sign_image, valid_signs, whole_pictures
 from tallyloom.sources.tables import read_as
 
 CLASS_NAMES = tuple(str(label) for label in range(SIGN_CLASSES))
@@ -23,7 +27,7 @@ CLASS_NAMES = tuple(str(label) for label in range(SIGN_CLASSES))
 BACKBONE_SIDE = 224
 BACKBONE_GRID = 7
 # The units in the two hidden layers on top of them.
-HEAD_LAYERS = (256, 128)
+HEAD_LAYERS = (128, 64)
 
 
 def prepare_signs(spark: SparkSession, signs: str, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -32,38 +36,58 @@ def prepare_signs(spark: SparkSession, signs: str, output: str, seed: int = DEFA
     Writes ``dataset`` (by new split), ``rejects`` and ``split_sizes``.
     """
     with job_output(spark, output, signs) as out:
-        pictures = _dealt_pictures(out, signs, seed).withColumnRenamed("split", "new_split")
+        source = read_as(spark, signs, "sign_images")
+        pictures = spread(valid_signs(source)).withColumn("new_split", _deal(out, source, seed))
         tensor = images.to_tensor(model_input()).alias("tensor")
         dataset = out.table("dataset", pictures.select("image_id", "new_split", "label", tensor), ["new_split"])
         out.report("split_sizes", row_counts(dataset, "new_split"))
         return dataset
 
 
-def train_signs(spark: SparkSession, signs: str, output: str, epochs: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+def export_sign_files(spark: SparkSession, signs: str, output: str) -> DataFrame:
+    """Write every valid picture as a PNG file in folders by split and label, and count the files."""
+    check_paths(spark, [signs], output)
+    pictures = spread(valid_signs(read_as(spark, signs, "sign_images"))).withColumnRenamed("label", "class_name")
+    return small_frame(spark, [(write_class_folders(pictures, sign_image(), "image_id", output),)], "files bigint")
+
+
+def train_signs(spark: SparkSession, signs: str, output: str, epochs: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
     """Train a road-sign classifier on 32x32 pixels and predict the test pictures.
 
     Writes ``predictions``, ``rejects``, ``model``, ``history``, ``metrics`` and ``class_report``.
     """
     with job_output(spark, output, signs) as out:
-        pictures, features = _dealt_pictures(out, signs, seed), images.to_tensor(model_input())
-        examples = Examples.of(pictures, ["image_id"], features, F.col("label"), seed=seed)
-        run = train(examples, Network.untrained(3 * SIDE**2, CLASS_NAMES), epochs, rate=0.01, batch_size=32)
-        return _test(out, write_model(out, list(run), "signs"), pictures, features)
+        untrained = Network.untrained(3 * SIDE**2, CLASS_NAMES)
+        return _train_and_test(out, signs, images.to_tensor(model_input()), untrained, "signs", epochs, seed)
 
 
 def train_sign_head(
-    spark: SparkSession, signs: str, output: str, epochs: int = 10, seed: int = DEFAULT_SEED
+    spark: SparkSession, signs: str, output: str, epochs: int = 60, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Train a head with two hidden layers on frozen features of the pictures, and predict the test ones.
 
     Writes ``predictions``, ``rejects``, ``model``, ``history``, ``metrics`` and ``class_report``.
     """
     with job_output(spark, output, signs) as out:
-        pictures, features = _dealt_pictures(out, signs, seed), frozen_features(sign_image())
-        examples = Examples.of(pictures, ["image_id"], features, F.col("label"), shard_rows=200_000, seed=seed)
-        untrained = Network.untrained(3 * BACKBONE_GRID**2, CLASS_NAMES, HEAD_LAYERS, seed=seed)
-        run = train(examples, untrained, epochs, rate=0.01, batch_size=16)
-        return _test(out, write_model(out, list(run), "sign_head"), pictures, features)
+        untrained = Network.untrained(3 * BACKBONE_GRID**2, CLASS_NAMES, HEAD_LAYERS, seed)
+        return _train_and_test(out, signs, frozen_features(sign_image()), untrained, "sign_head", epochs, seed)
+
+
+def explain_signs(
+    spark: SparkSession, signs: str, models: str, output: str, max_confidence: float = 0.95, model: str = "signs"
+) -> DataFrame:
+    """Show which pixels led a saved linear sign model to each of its uncertain test predictions.
+
+    Writes ``maps``: each ``heatmap`` with ``rgb``, the resized picture blended half and half with the coloured map.
+    """
+    with job_output(spark, output, signs, models) as out:
+        network = load_network(spark, models, model)
+        tests = spread(whole_pictures(read_as(spark, signs, "sign_images")).where("split = 'test'"))
+        scored = classify(tests, images.to_tensor(model_input(), element="double"), network)
+        heatmap = images.to_tensor(activation_map(network, model_input(), "pred"), element="double")
+        mapped = filter_confidence(scored, max_confidence, confident=False).withColumn("heatmap", heatmap)
+        blended = overlay(images.resize(sign_image(), SIDE), "heatmap")["data"].alias("rgb")
+        return out.table("maps", mapped.select("image_id", "label", "pred", "confidence", "heatmap", blended))
 
 
 def attack_signs(spark: SparkSession, signs: str, models: str, output: str, model: str = "signs") -> DataFrame:
@@ -94,15 +118,26 @@ def frozen_features(image: Column) -> Column:
     return images.to_tensor(images.normalize(cells, images.IMAGENET_MEAN, images.IMAGENET_STD))
 
 
-def _dealt_pictures(out: Output, signs: str, seed: int) -> DataFrame:
-    """Set the invalid pictures aside, and hold out a validation split from the others."""
-    source = read_as(out.spark, signs, "sign_images")
-    out.quarantine(rejected_signs(source))
-    return spread(hold_out_validation(valid_signs(source), "image_id", seed=seed))
+def _deal(out: Output, source: DataFrame, seed: int) -> Column:
+    """Set the invalid pictures aside, and return the splits of the others, with validation held out.
+
+    Validity depends on the length of the wide ``rgb`` column, so it is judged once and stored.
+    """
+    judged = source.withColumn("reason", sign_fault())
+    verdicts = materialize(judged.withColumn("rgb", F.when(F.isnotnull("reason"), F.col("rgb"))))
+    out.quarantine(verdicts.where("reason IS NOT NULL"))
+    return validation_split(verdicts.where("reason IS NULL"), "image_id", seed=seed)
 
 
-def _test(out: Output, network: Network, pictures: DataFrame, features: Column) -> DataFrame:
-    tested = classify(pictures.where("split = 'test'"), features, network)
+def _train_and_test(
+    out: Output, signs: str, features: Column, untrained: Network, name: str, epochs: int, seed: int
+) -> DataFrame:
+    source = read_as(out.spark, signs, "sign_images")
+    dealing = out.start(_deal, out, source, seed)
+    prepared = materialize(spread(valid_signs(source)).select("image_id", "split", "label", features.alias("features")))
+    examples = prepared.withColumn("split", dealing.result())
+    network = write_model(out, train(examples, untrained, epochs, penalty=1e-3), name)
+    tested = classify(prepared.where("split = 'test'"), "features", network)
     predictions = out.table("predictions", tested.select("image_id", "label", "pred", "confidence"))
     write_test_reports(out, predictions)
     return predictions

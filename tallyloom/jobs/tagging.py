@@ -1,23 +1,22 @@
-"""From tagged sentences to word-level and subword training sets, and to taggers trained on them."""
+"""From tagged sentences to training sets and to taggers, and from taggers or their logs to tags and their metrics."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.labels import label_code, label_name
-from tallyloom.functions.scores import predicted_class
+from tallyloom.functions.labels import label_code
 from tallyloom.functions.sequences import IGNORE, pad_sequence
 from tallyloom.jobs.output import Output, job_output
 from tallyloom.jobs.training_results import write_model, write_test_reports
-from tallyloom.models.examples import Examples
 from tallyloom.models.network import Network
-from tallyloom.models.store import MAX_UNITS
+from tallyloom.models.store import MAX_UNITS, load_network
 from tallyloom.models.training import train
 from tallyloom.operators.datasets import row_counts
-from tallyloom.operators.joins import Sized, lookup
+from tallyloom.operators.metrics import averaged_metrics, classification_report
 from tallyloom.operators.subwords import WordPieces, piece_rows, subword_encode
-from tallyloom.operators.tagging import tag_pieces
+from tallyloom.operators.tagging import decode_logged, network_tagger, tag_corpus, tag_pieces, word_before, word_clues
 from tallyloom.operators.vocabulary import build_vocabulary, encode_tokens, index_labels, token_ids
-from tallyloom.runtime.parallel import spread
+from tallyloom.runtime.parallel import spread, together
+from tallyloom.runtime.paths import check_paths
 from tallyloom.runtime.small import fetch_bounded
 from tallyloom.runtime.storage import materialize
 from tallyloom.sources.tables import read_as
@@ -28,13 +27,6 @@ PAD_ID, UNKNOWN_ID = range(2)
 # The only class of a tagger that had nothing to learn from.
 OTHER_TAG = "X"
 
-# The word tagger has a weight for each of the commonest words, and tags rarer ones by form and context.
-WEIGHTED_WORDS = 2**15
-HASHED_CLUES = 2**13
-# Its context is the word before, where that is one of the very commonest, such as "the" or "to".
-CONTEXT_WORDS = 64
-SHARD_ROWS = 1_000_000
-
 
 def word_index(sentences: DataFrame) -> DataFrame:
     """``token_id, token, n``: <PAD>, <UNK> and the training words by falling count, ties by appearance."""
@@ -69,7 +61,7 @@ def prepare_word_tagging(spark: SparkSession, sentences: str, output: str, lengt
 def prepare_subword_tagging(
     spark: SparkSession, sentences: str, word_pieces: str, output: str, length: int = 64
 ) -> DataFrame:
-    """Encode tagged sentences as subword ids with an attention mask and a tag id for every piece.
+    """Encode tagged sentences as subword ids with an attention mask, and a word and a tag id for every piece.
 
     Writes ``dataset`` (by split), ``tag_index`` and ``rejects``.
     """
@@ -80,34 +72,48 @@ def prepare_subword_tagging(
         return out.table("dataset", dataset.drop("tokens", "tags", "tag_ids"), ["split"])
 
 
-def train_word_tagger(spark: SparkSession, sentences: str, output: str, epochs: int = 3, length: int = 64) -> DataFrame:
+def train_word_tagger(
+    spark: SparkSession, sentences: str, output: str, epochs: int = 20, length: int = 64, hash_width: int = 2**17
+) -> DataFrame:
     """Train a tagger on each word, its form and the word before it, and tag the test sentences.
 
-    The corpus is reduced to counts per word, context and tag before training. Writes ``predictions``,
-    ``word_index``, ``tag_index``, ``model``, ``history``, and the test ``metrics`` and ``class_report``.
+    Every word and every word before, however rare, is hashed onto the ``hash_width`` weights of each tag; choose a
+    few times the number of distinct words. The corpus is reduced to counts per word, context and tag before training.
+    Writes ``predictions``, ``word_index``, ``tag_index``, ``model``, ``history``, ``metrics`` and ``class_report``.
     """
     with job_output(spark, output, sentences) as out:
         source = read_as(spark, sentences, "tagged_sentences")
         indexing = out.start(_tag_names, out, source)
-        words = Sized.measure(token_ids(_write_word_index(out, source)).drop("n"))
-        tokens = _tokens_in_context(source, words.frame, length)
-        key = ["split", "token", "before", "true_tag"]
-        counts = materialize(lookup(row_counts(tokens.where("split != 'test'"), *key), words, "token", "left"))
+        out.start(_write_word_index, out, source)
+        fitted = source.withColumn("tokens", F.slice("tokens", 1, length)).withColumnRenamed("tags", "true_tags")
+        each_token, true_tag = F.posexplode("tokens").alias("pos", "token"), F.expr("true_tags[pos] AS true_tag")
+        tokens = fitted.where("split != 'test'").select("*", each_token)
+        counts = row_counts(tokens, "split", "token", word_before("tokens", F.col("pos")).alias("before"), true_tag)
+        clues = word_clues(F.col("token"), F.col("before"), hash_width)
+        examples = materialize(counts.select("split", "true_tag", "n", clues.alias("features")))
 
         tags = indexing.result()
-        label = label_code(F.col("true_tag"), tags)
-        examples = Examples.of_counts(counts.where(label.isNotNull()), key, _word_clues(), label, SHARD_ROWS)
-        untrained = Network.untrained(HASHED_CLUES + min(len(WORD_SPECIALS) + words.rows, WEIGHTED_WORDS), tags)
-        network = write_model(out, list(train(examples, untrained, epochs, rate=0.5, batch_size=256)), "word_tagger")
-        pred_tag = label_name(predicted_class(network.scores(_word_clues())), tags).alias("pred_tag")
-        tested = lookup(tokens.where("split = 'test'"), words, "token", "left")
-        predictions = out.table("predictions", tested.select("sentence_id", "pos", "token", "true_tag", pred_tag))
+        run = train(_labelled(examples, "true_tag", tags), Network.untrained(hash_width, tags), epochs, penalty=1e-6)
+        tagger = network_tagger(write_model(out, run, "word_tagger"))
+        tested = tagger(fitted.where("split = 'test'"), "sentence_id").select("*", each_token)
+        verdicts = tested.select("sentence_id", "pos", "token", true_tag, F.expr("tags[pos] AS pred_tag"))
+        predictions = out.table("predictions", verdicts)
         write_test_reports(out, predictions, "true_tag", "pred_tag")
         return predictions
 
 
+def tag_lines(spark: SparkSession, lines: str, trained: str, output: str) -> DataFrame:
+    """Tag a table of raw text lines, of any length, with the model that train-word-tagger left in ``trained``.
+
+    Writes ``tagged``: the tokens and tags of every line that has a token.
+    """
+    with job_output(spark, output, lines, f"{trained}/model") as out:
+        tagger = network_tagger(load_network(spark, f"{trained}/model", "word_tagger"))
+        return out.table("tagged", tag_corpus(spread(read_as(spark, lines, "text_lines")), "line_id", "line", tagger))
+
+
 def train_subword_tagger(
-    spark: SparkSession, sentences: str, word_pieces: str, output: str, epochs: int = 5, length: int = 64
+    spark: SparkSession, sentences: str, word_pieces: str, output: str, epochs: int = 24, length: int = 64
 ) -> DataFrame:
     """Train a linear tagging head on the frozen vectors of subword pieces, and tag the test sentences.
 
@@ -119,21 +125,53 @@ def train_subword_tagger(
         source, vocabulary = read_as(spark, sentences, "tagged_sentences"), read_as(spark, word_pieces, "word_pieces")
         indexing = out.start(_tag_names, out, source)
         pieces = piece_rows(spread(source), WordPieces.load(vocabulary), length)
-        key = ["split", "piece_id", "tag"]
-        pairs = row_counts(pieces.where("split != 'test'"), *key)
-        counts = materialize(pairs.join(vocabulary.select("piece_id", "vector"), "piece_id"))
+        counts = row_counts(pieces.where("split != 'test'"), "split", "piece_id", "tag")
+        examples = materialize(counts.join(vocabulary.selectExpr("piece_id", "vector AS features"), "piece_id"))
 
         tags = indexing.result()
-        label = label_code(F.col("tag"), tags)
-        examples = Examples.of_counts(counts.where(label.isNotNull()), key, F.col("vector"), label, SHARD_ROWS)
         untrained = Network.untrained(len(vocabulary.first()["vector"]), tags)
-        network = write_model(out, list(train(examples, untrained, epochs, rate=0.05, batch_size=64)), "tagger")
+        network = write_model(out, train(_labelled(examples, "tag", tags), untrained, epochs, penalty=1e-5), "tagger")
         tested = tag_pieces(pieces.where("split = 'test'"), vocabulary, network)
         predictions = out.table("predictions", tested.select("sentence_id", "pos", "piece", "true_tag", "pred_tag"))
         write_test_reports(out, predictions, "true_tag", "pred_tag")
         return predictions
 
 
+def decode_tagger_logs(
+    spark: SparkSession, logs: str, sentences: str, word_pieces: str, models: str, length: int = 64
+) -> DataFrame:
+    """List the tags that outside word and subword taggers logged as padded id arrays, beside words and true tags.
+
+    The ids number the classes of the saved model 'tagger'.
+    """
+    check_paths(spark, [logs, sentences, word_pieces, models])
+    pieces, head = together(
+        spark,
+        lambda: WordPieces.load(read_as(spark, word_pieces, "word_pieces")),
+        lambda: load_network(spark, models, "tagger"),
+    )
+    logged, source = read_as(spark, logs, "tagger_outputs"), read_as(spark, sentences, "tagged_sentences")
+    return decode_logged(logged, source, pieces, head.class_names, length)
+
+
+def evaluate_tagger_logs(
+    spark: SparkSession, logs: str, sentences: str, word_pieces: str, models: str, output: str, length: int = 64
+) -> DataFrame:
+    """Give each logged tagger's accuracy and macro precision and recall on each split.
+
+    Positions whose id names no tag are counted as ``undecoded`` and not scored. Writes ``metrics``, and the
+    precision, recall, F1 and support of every tag as ``class_report``.
+    """
+    with job_output(spark, output, logs, sentences, word_pieces, models) as out:
+        by, decoded = ["model", "split"], decode_tagger_logs(spark, logs, sentences, word_pieces, models, length)
+        cells = materialize(row_counts(decoded, *by, F.col("true_tag").alias("label"), F.col("pred_tag").alias("pred")))
+        scored = cells.where("pred IS NOT NULL")
+        out.report("class_report", classification_report(scored, by, name="tag", counted=True))
+        undecoded = cells.groupBy(*by).agg(F.expr("sum(IF(pred IS NULL, n, 0)) AS undecoded"))
+        macro = averaged_metrics(scored, by, counted=True).where("averaging = 'macro'").join(undecoded, by)
+        return out.table("metrics", macro.select(*by, "n", "undecoded", "accuracy", "precision", "recall"))
+
+
 def _write_word_index(out: Output, sentences: DataFrame) -> DataFrame:
     return out.table("word_index", word_index(sentences))
 
@@ -158,29 +196,5 @@ def _with_tag_ids(out: Output, sentences: DataFrame, order: str, keep_empty: boo
     return encoded.where(reason.isNull())
 
 
-def _tokens_in_context(sentences: DataFrame, words: DataFrame, length: int) -> DataFrame:
-    """A row per token, with the word ``before`` it: '' at the start of a sentence, null if it is not common."""
-    commonest = words.where(F.col("token_id") < len(WORD_SPECIALS) + CONTEXT_WORDS).select("token")
-    contexts = ["", *fetch_bounded(commonest, CONTEXT_WORDS, "context words")["token"].to_pylist()]
-    before = F.expr("coalesce(get(tokens, pos - 1), '')")
-    return sentences.select("*", F.posexplode(F.slice("tokens", 1, length)).alias("pos", "token")).select(
-        "split",
-        "sentence_id",
-        "pos",
-        "token",
-        F.expr("tags[pos] AS true_tag"),
-        F.when(before.isin(contexts), before).alias("before"),
-    )
-
-
-def _word_clues() -> Column:
-    """The feature indexes of a ``token``: its id, its endings, its shape and its context."""
-    clues = [
-        "lower(right(token, 2))",
-        "lower(right(token, 3))",
-        r"token RLIKE r'^\p{Lu}', token RLIKE r'\d', token RLIKE r'\p{L}', before <=> ''",
-        "before",
-    ]
-    hashed = [f"pmod(hash({kind}, {clue}), {HASHED_CLUES})" for kind, clue in enumerate(clues)]
-    word = f"int({HASHED_CLUES} + IF(token_id < {WEIGHTED_WORDS}, token_id, {UNKNOWN_ID}))"
-    return F.expr(f"array_distinct(array({word}, {', '.join(hashed)}))")
+def _labelled(examples: DataFrame, tag: str, tags: list[str]) -> DataFrame:
+    return examples.withColumn("label", label_code(F.col(tag), tags)).where("label IS NOT NULL")

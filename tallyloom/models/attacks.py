@@ -71,5 +71,5 @@ def _loss_slope_sign(network: Network, outputs: list[np.ndarray], labels: np.nda
     for label in np.unique(labels):
         slope[labels == label] = rivals[labels == label] @ (output_weights - output_weights[:, [label]]).T
     for depth, (weights, _) in reversed(list(enumerate(hidden))):
-        slope = (slope * (outputs[depth] > 0)) @ weights.T
+        slope = (slope * outputs[depth] * (1 - outputs[depth])) @ weights.T
     return np.sign(slope)

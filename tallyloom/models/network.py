@@ -1,10 +1,11 @@
-"""Softmax classifiers, linear or with hidden layers, and scoring a table with any model.
+"""Scoring a table with a trained softmax classifier, linear or with hidden layers, or with any outside model.
 
 A column of features is one of three things:
 
 * an array of floats or doubles: a dense vector;
 * binary: a dense vector of grey levels, which the model sees scaled to [-1, 1];
-* an array of integers: the distinct indexes of the features that are present, scaled to length 1.
+* an array of integers. An outside model gets them as they are, in order, like padded token ids. To a network they
+  are the distinct indexes of the features that are present, scaled to length 1.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from tallyloom.functions.batches import in_blocks, list_array
+from tallyloom.functions.batches import in_blocks, list_array, regrouped
 from tallyloom.functions.draws import DEFAULT_SEED
 
 BLOCK_ROWS = 256
@@ -31,40 +32,33 @@ class Dense(NamedTuple):
         """The product with a layer's weights."""
         return self.matrix @ weights
 
-    def slope(self, error: np.ndarray) -> tuple[slice, np.ndarray]:
-        """The weight rows that these inputs touch, and their gradient, given that of the product."""
-        return slice(None), self.matrix.T @ error
-
 
 class Sparse(NamedTuple):
-    """The same for a block of ``size`` sparse vectors, as parallel arrays of their entries."""
+    """A block of vectors of length 1, as the indexes of their ``features``, end to end, and how many each has."""
 
-    size: int
-    rows: np.ndarray
     features: np.ndarray
-    values: np.ndarray
+    lengths: np.ndarray
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product with a layer's weights."""
-        return _sum_by(self.rows, weights[self.features] * self.values[:, None], self.size)
+        rows = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        sums = [np.bincount(rows, unit, len(self.lengths)) for unit in weights[self.features].T]
+        return np.column_stack(sums) / np.sqrt(np.maximum(self.lengths, 1))[:, None]
+
 
-    def slope(self, error: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The weight rows that these inputs touch, and their gradient, given that of the product."""
-        touched, slots = np.unique(self.features, return_inverse=True)
-        return touched, _sum_by(slots, error[self.rows] * self.values[:, None], len(touched))
+def feature_matrix(block: pa.Array) -> np.ndarray:
+    """A block of equally long features as the rows of a matrix."""
+    if isinstance(block, (pa.ListArray, pa.LargeListArray)):
+        return block.flatten().to_numpy().reshape(len(block), -1)
+    levels = np.frombuffer(b"".join(block.to_pylist()), np.uint8).reshape(len(block), -1)
+    return (np.arange(256) / 127.5 - 1).take(levels)
 
 
-def decode_features(block: pa.Array, dtype: type = np.float64) -> Dense | Sparse:
-    """Decode a block of a features column."""
-    if not isinstance(block, (pa.ListArray, pa.LargeListArray)):
-        levels = np.frombuffer(b"".join(block.to_pylist()), np.uint8).reshape(len(block), -1)
-        return Dense((np.arange(256, dtype=dtype) / 127.5 - 1).take(levels))
-    values = block.flatten().to_numpy()
-    if values.dtype.kind == "f":
-        return Dense(values.reshape(len(block), -1).astype(dtype, copy=False))
-    lengths = block.value_lengths().to_numpy()
-    rows = np.repeat(np.arange(len(block)), lengths)
-    return Sparse(len(block), rows, values, 1 / np.sqrt(lengths[rows]))
+def decode_features(block: pa.Array) -> Dense | Sparse:
+    """A block of a features column, as a network takes it."""
+    if isinstance(block, (pa.ListArray, pa.LargeListArray)) and pa.types.is_integer(block.type.value_type):
+        return Sparse(block.flatten().to_numpy(), block.value_lengths().to_numpy())
+    return Dense(feature_matrix(block).astype(np.float64, copy=False))
 
 
 class Model(Protocol):
@@ -84,20 +78,20 @@ class ExternalModel:
     class_names: Sequence[str]
 
     def scores(self, features: Column | str) -> Column:
-        """The logits of each row of dense features."""
+        """The logits of each row. All rows must have equally many features."""
 
         def load_for_blocks() -> Callable[[pa.Array], pa.Array]:
             predict = self.load()
-            return lambda block: list_array(predict(decode_features(block).matrix), np.float64)
+            return lambda block: list_array(predict(feature_matrix(block)), np.float64)
 
         return in_blocks(load_for_blocks, "array<double>", BLOCK_ROWS, features)
 
 
 @dataclass(frozen=True, eq=False)
 class Network:
-    """Fully connected layers of the given ``sizes``, input first, with ReLU between them.
+    """Fully connected layers of the given ``sizes``, input first, with sigmoids between them.
 
-    All weights and biases lie in one flat vector, so that networks can be summed and averaged.
+    All weights and biases lie in one flat vector, in the order of MLlib's perceptron.
     """
 
     sizes: tuple[int, ...]
@@ -106,26 +100,20 @@ class Network:
 
     @classmethod
     def untrained(
-        cls,
-        inputs: int,
-        class_names: Sequence[str],
-        hidden: Sequence[int] = (),
-        dtype: type = np.float32,
-        seed: int = DEFAULT_SEED,
+        cls, inputs: int, class_names: Sequence[str], hidden: Sequence[int] = (), seed: int = DEFAULT_SEED
     ) -> "Network":
-        """A linear model at zero, or a deeper one with random weights (He et al., 2015)."""
+        """A linear model at zero, or a deeper one with random weights that keep its sigmoids on their slopes."""
         sizes = (inputs, *hidden, len(class_names))
-        network = cls(sizes, np.zeros(sum((a + 1) * b for a, b in pairwise(sizes)), dtype), class_names)
-        if hidden:
-            random = np.random.default_rng(seed)
-            for weights, _ in network.layers():
-                weights[:] = random.normal(0, (2 / len(weights)) ** 0.5, weights.shape)
+        network = cls(sizes, np.zeros(sum((a + 1) * b for a, b in pairwise(sizes))), class_names)
+        random = np.random.default_rng(seed)
+        for depth, (weights, biases) in enumerate(network.layers()[:-1]):
+            weights[:] = random.normal(0, (4 if depth else 1) / len(weights) ** 0.5, weights.shape)
+            biases[:] = -weights.sum(axis=0) / 2 if depth else 0
         return network
 
-    def layers(self, vector: np.ndarray | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Each layer's weights ``[input, unit]`` and biases, as views of the parameters or a like vector."""
-        ends = np.cumsum([(a + 1) * b for a, b in pairwise(self.sizes)])
-        flat = np.split(self.parameters if vector is None else vector, ends[:-1])
+    def layers(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each layer's weights ``[input, unit]`` and biases, as views of the parameters."""
+        flat = np.split(self.parameters, np.cumsum([(a + 1) * b for a, b in pairwise(self.sizes)])[:-1])
         return [(part[:-b].reshape(-1, b), part[-b:]) for part, b in zip(flat, self.sizes[1:], strict=True)]
 
     def outputs(self, inputs: Dense | Sparse) -> list[np.ndarray]:
@@ -133,40 +121,34 @@ class Network:
         (weights, biases), *deeper = self.layers()
         values = [inputs.times(weights) + biases]
         for weights, biases in deeper:
-            values[-1] = np.maximum(values[-1], 0)
+            values[-1] = (1 + np.tanh(values[-1] / 2)) / 2
             values.append(values[-1] @ weights + biases)
         return values
 
-    def gradients(self, inputs: Dense | Sparse, labels: np.ndarray, shares: np.ndarray) -> list[tuple]:
-        """Per layer, the touched weight rows and the gradients of the ``shares``-weighted cross-entropy sum."""
-        *hidden, logits = self.outputs(inputs)
-        error = np.exp(log_probabilities(logits))
-        error[np.arange(len(labels)), labels] -= 1
-        error *= shares[:, None]
-        found = []
-        for entering, (weights, _) in zip(reversed(hidden), reversed(self.layers()), strict=False):
-            found.append((*Dense(entering).slope(error), error.sum(axis=0)))
-            error = (error @ weights.T) * (entering > 0)
-        return [(*inputs.slope(error), error.sum(axis=0)), *reversed(found)]
-
     def scores(self, features: Column | str) -> Column:
-        """The logits of each row. Rows are multiplied one by one, so that equal rows get equal bits."""
+        """The logits of each row."""
 
         def score(block: pa.Array) -> pa.Array:
-            inputs = decode_features(block, self.parameters.dtype)
-            apart = Dense(inputs.matrix[:, None]) if isinstance(inputs, Dense) else inputs
-            return list_array(self.outputs(apart)[-1], np.float64)
+            return list_array(self._logits(block), np.float64)
 
         return in_blocks(lambda: score, "array<double>", BLOCK_ROWS, features)
 
+    def classes_of_each(self, features: Column | str) -> Column:
+        """For an array with the features of several items, such as a sentence's words, the name of each one's class."""
+
+        def classify(block: pa.ListArray) -> pa.Array:
+            best = self._logits(block.flatten()).argmax(axis=-1).ravel()
+            return regrouped(pa.array(self.class_names, pa.string()).take(best), block)
+
+        return in_blocks(lambda: classify, "array<string>", BLOCK_ROWS, features)
+
+    def _logits(self, block: pa.Array) -> np.ndarray:
+        """Rows are multiplied one by one, so that equal rows get equal bits."""
+        inputs = decode_features(block)
+        return self.outputs(Dense(inputs.matrix[:, None]) if isinstance(inputs, Dense) else inputs)[-1]
+
 
 def log_probabilities(logits: np.ndarray) -> np.ndarray:
     """The log-softmax of each row."""
     shifted = logits - logits.max(axis=1, keepdims=True)
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
-
-
-def _sum_by(groups: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    width = rows.shape[1]
-    cells = groups[:, None] * width + np.arange(width)
-    return np.bincount(cells.ravel(), rows.ravel(), size * width).reshape(size, width)

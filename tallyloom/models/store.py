@@ -19,7 +19,7 @@ def save_network(spark: SparkSession, network: Network, path: str, name: str) ->
     """Write ``network`` under the model name ``name``."""
     rows = [
         (name, depth, unit, None if depth else network.class_names[unit], weights[:, unit], bias)
-        for depth, (weights, biases) in enumerate(reversed(network.layers(network.parameters.astype(float))))
+        for depth, (weights, biases) in enumerate(reversed(network.layers()))
         for unit, bias in enumerate(biases)
     ]
     small_frame(spark, rows, SCHEMAS["head_weights"]).coalesce(1).write.parquet(path)

@@ -1,26 +1,31 @@
-"""Data-parallel training. An epoch is one pass of Spark over stored shards; only model-sized vectors move.
+"""Training classifiers with MLlib. Every step follows the gradient of all rows, however they are partitioned.
 
-MLlib's classifiers report nothing on validation rows while they fit, and its perceptron takes no class
-weights. The jobs need both, to draw their curves and to choose checkpoints.
+Examples are a stored table of ``split``, ``features`` and ``label``. Only the split 'train' reaches a model, and
+'valid' is measured beside it. An optional ``weight`` scales a row's loss, and ``n`` is the number of equal examples
+that the row stands for.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import replace
 from functools import partial
-from typing import NamedTuple, Protocol
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.feature import CountVectorizer, Normalizer, StandardScaler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyloom.models.examples import SPLITS, Batches, Examples
-from tallyloom.models.network import BLOCK_ROWS, Dense, Network, Sparse, decode_features, log_probabilities
+from tallyloom.functions.scores import log_loss, predicted_class
+from tallyloom.models.network import BLOCK_ROWS, Network, decode_features, log_probabilities
+from tallyloom.runtime.parallel import gather_small, together
 from tallyloom.runtime.small import small_frame
 
-# Per split: the weighted sum of the losses, the sum of the weights, the hits and the number of examples.
-TALLIES = 4 * len(SPLITS)
-# Keeps a parameter whose gradients have all been tiny from taking a full step.
-DAMPING = 1e-4
+# The logit that stands for certainty, where MLlib gives infinity to the only class it has seen.
+CERTAIN = 30.0
 
 
 class Fit(NamedTuple):
@@ -31,35 +36,43 @@ class Fit(NamedTuple):
 
 
 class Epoch(NamedTuple):
-    """A network after ``number`` epochs, and its fit to each split that has examples."""
+    """A network after ``number`` steps over all training rows, and its fit to each split that has examples."""
 
     number: int
     network: Network
     fits: dict[str, Fit]
 
 
-def train(examples: Examples, network: Network, epochs: int, rate: float, batch_size: int) -> Iterator[Epoch]:
-    """Yield the network after each epoch of mini-batch training.
+def train(examples: DataFrame, start: Network, epochs: int, penalty: float = 0.0, checkpoints: int = 2) -> list[Epoch]:
+    """Fit a network shaped like ``start`` by ``epochs`` steps of L-BFGS, and return its measured checkpoints.
 
-    In an epoch every shard runs AdaGrad from the same start, and the results are averaged (McDonald, Hall
-    and Mann, 2010). The pass that learns an epoch also measures the one before it.
+    MLlib shows no model before its last step, so each earlier checkpoint is the same run stopped at a third of
+    the next. They run side by side and add at most half to the work. ``penalty`` is a linear model's L2 penalty.
+    Hidden layers take no weights on rows. With nothing to learn from, every checkpoint is ``start``.
     """
-    for done in range(epochs + 1):
-        learn = partial(_AdaGrad, rate=rate, batch_size=batch_size, epoch=done) if done < epochs else None
-        fits, learned = _one_pass(examples, network, learn, measure=done > 0)
-        if done:
-            yield Epoch(done, network, fits)
-        if learned is not None:
-            network = replace(network, parameters=learned)
-
-
-def descend(examples: Examples, network: Network, steps: int, rate: float) -> Iterator[Epoch]:
-    """Yield the network at the start and after each step along the exact gradient over all training rows."""
+    examples = _weighted(examples)
+    classes = {"ml_attr": {"type": "nominal", "num_vals": len(start.class_names)}}
+    training = gather_small(examples).where("split = 'train'").withMetadata("label", classes)
+    stops = sorted({max(1, epochs // 3**back) for back in range(checkpoints)})
+    networks = [start] * len(stops)
+    if len(start.class_names) > 1 and not training.where(F.size("features") > 0).isEmpty():
+        fit = _perceptron(training, start) if len(start.sizes) > 2 else _regression(training, start, penalty)
+        networks = together(examples.sparkSession, *(partial(fit, stop) for stop in stops))
+    return list(map(Epoch, stops, networks, _measure(examples, networks)))
+
+
+def descend(examples: DataFrame, network: Network, steps: int, rate: float) -> Iterator[Epoch]:
+    """Yield a linear network at the start and after each plain step along the exact gradient, which MLlib lacks."""
+    training = _weighted(examples).where("split = 'train'")
+    if training.isEmpty():
+        yield Epoch(0, network, {})
+        return
     for done in range(steps + 1):
-        fits, gradient = _one_pass(examples, network, _GradientSum if done < steps else None, measure=True)
-        yield Epoch(done, network, fits)
-        if gradient is not None:
-            network = replace(network, parameters=network.parameters - rate * gradient)
+        sums = training.mapInArrow(partial(_sums_and_gradient, network), "sums array<double>")
+        total = sums.agg(Summarizer.sum(array_to_vector("sums"))).first()[0].toArray()
+        (loss, weight, hits, count), gradient = total[:4].tolist(), total[4:]
+        yield Epoch(done, network, {"train": Fit(loss / weight, hits / count)})
+        network = replace(network, parameters=network.parameters - rate * gradient / weight)
 
 
 def history_table(spark: SparkSession, epochs: Iterable[Epoch]) -> DataFrame:
@@ -68,97 +81,72 @@ def history_table(spark: SparkSession, epochs: Iterable[Epoch]) -> DataFrame:
     return small_frame(spark, rows, "epoch int, split string, loss double, accuracy double")
 
 
-class _Learner(Protocol):
-    """What a task does with the training rows of its shard."""
-
-    def learn(self, rows: pa.RecordBatch) -> None:
-        """Take in the next rows."""
-
-    def weighted_result(self, weight: float) -> np.ndarray:
-        """The shard's finding times ``weight``, the sum of its rows' weights, ready to be averaged."""
-
-
-class _GradientSum:
-    """Adds up the gradient of a shard's weighted loss."""
-
-    def __init__(self, network: Network):
-        self.network, self.total = network, np.zeros_like(network.parameters)
-
-    def learn(self, rows: pa.RecordBatch) -> None:
-        for block in _blocks(rows, BLOCK_ROWS):
-            steps = self.network.gradients(*_arrays(block, self.network))
-            for (weights, biases), (touched, slope, bias_slope) in zip(self.network.layers(self.total), steps):
-                weights[touched] += slope
-                biases += bias_slope
-
-    def weighted_result(self, weight: float) -> np.ndarray:
-        return self.total
-
-
-class _AdaGrad:
-    """Moves a shard's own copy of the network, with a step size per parameter (Duchi et al., 2011)."""
-
-    def __init__(self, network: Network, rate: float, batch_size: int, epoch: int):
-        self.network = replace(network, parameters=network.parameters.copy())
-        self.layers = list(zip(self.network.layers(), network.layers(np.zeros_like(network.parameters))))
-        self.rate, self.batch_size, self.random = rate, batch_size, np.random.default_rng(epoch)
-
-    def learn(self, rows: pa.RecordBatch) -> None:
-        for block in _blocks(rows.take(self.random.permutation(len(rows))), self.batch_size):
-            inputs, labels, weights = _arrays(block, self.network)
-            steps = self.network.gradients(inputs, labels, weights / self.batch_size)
-            for (values, squares), (touched, slope, bias_slope) in zip(self.layers, steps):
-                self._step(values[0], squares[0], touched, slope)
-                self._step(values[1], squares[1], slice(None), bias_slope)
-
-    def weighted_result(self, weight: float) -> np.ndarray:
-        return weight * self.network.parameters.astype(np.float64)
-
-    def _step(self, values: np.ndarray, squares: np.ndarray, touched: np.ndarray | slice, slope: np.ndarray) -> None:
-        squares[touched] += slope * slope
-        values[touched] -= self.rate * slope / (np.sqrt(squares[touched]) + DAMPING)
-
-
-def _one_pass(
-    examples: Examples, network: Network, make_learner: Callable[[Network], _Learner] | None, measure: bool
-) -> tuple[dict[str, Fit], np.ndarray | None]:
-    """Return the fits of ``network``, and what the shards' learners found, averaged by training weight."""
-
-    def of_shard(batches: Batches) -> np.ndarray:
-        tallies, weight = np.zeros(TALLIES), 0.0
-        learner = make_learner(network) if make_learner else None
-        for batch in batches:
-            if measure:
-                tallies += sum(_tally(block, network) for block in _blocks(batch, BLOCK_ROWS))
-            if learner:
-                rows = batch.filter(batch["is_train"])
-                learner.learn(rows)
-                weight += rows["weight"].to_numpy().sum()
-        return np.concatenate([tallies, [weight], learner.weighted_result(weight) if learner else []])
-
-    total = examples.total(of_shard, TALLIES + 1 + (len(network.parameters) if make_learner else 0))
-    tallies, (weight,), result = np.split(total, [TALLIES, TALLIES + 1])
-    fits = {
-        split: Fit(loss / mass if mass else None, hits / count)
-        for split, (loss, mass, hits, count) in zip(SPLITS, tallies.reshape(len(SPLITS), -1).tolist())
-        if count
-    }
-    return fits, (result / weight).astype(network.parameters.dtype) if weight else None
-
-
-def _tally(block: pa.RecordBatch, network: Network) -> np.ndarray:
-    inputs, labels, weights = _arrays(block, network)
-    logits = network.outputs(inputs)[-1]
-    losses = -log_probabilities(logits)[np.arange(len(labels)), labels]
-    copies, is_train = block["copies"].to_numpy(), block["is_train"].to_numpy(zero_copy_only=False)
-    rows = np.stack([weights * losses, weights, copies * (logits.argmax(axis=1) == labels), copies], axis=1)
-    return np.concatenate([rows[is_train].sum(axis=0), rows[~is_train].sum(axis=0)])
-
-
-def _arrays(block: pa.RecordBatch, network: Network) -> tuple[Dense | Sparse, np.ndarray, np.ndarray]:
-    inputs = decode_features(block["features"], network.parameters.dtype)
-    return inputs, block["label"].to_numpy(), block["weight"].to_numpy()
-
-
-def _blocks(rows: pa.RecordBatch, size: int) -> Batches:
-    return (rows.slice(start, size) for start in range(0, len(rows), size))
+def _weighted(examples: DataFrame) -> DataFrame:
+    weight, n = (F.col(name) if name in examples.columns else F.lit(1) for name in ("weight", "n"))
+    known = examples.where("split IN ('train', 'valid')")
+    return known.select("split", "features", "label", (weight * n).cast("double").alias("weight"), n.alias("n"))
+
+
+def _regression(training: DataFrame, start: Network, penalty: float) -> Callable[[int], Network]:
+    if dict(training.dtypes)["features"] == "array<int>":
+        # Only features that occur get a column, which keeps a wide, mostly unused model cheap to fit.
+        named = training.withColumn("features", F.col("features").cast("array<string>"))
+        columns = CountVectorizer(inputCol="features", outputCol="present", vocabSize=start.sizes[0]).fit(named)
+        vectors = Normalizer(inputCol="present", outputCol="vector").transform(columns.transform(named))
+        used = np.array(columns.vocabulary, int)
+    else:
+        vectors, used = training.withColumn("vector", array_to_vector("features")), slice(None)
+    regression = LogisticRegression(
+        featuresCol="vector", weightCol="weight", family="multinomial", regParam=penalty, standardization=False
+    )
+
+    def fit(steps: int) -> Network:
+        model = regression.fit(vectors, {regression.maxIter: steps})
+        network = Network.untrained(start.sizes[0], start.class_names)
+        ((weights, biases),) = network.layers()
+        weights[used] = model.coefficientMatrix.toArray().T
+        biases[:] = np.nan_to_num(model.interceptVector.toArray(), posinf=CERTAIN)
+        return network
+
+    return fit
+
+
+def _perceptron(training: DataFrame, start: Network) -> Callable[[int], Network]:
+    raw = training.withColumn("features", array_to_vector("features"))
+    scaler = StandardScaler(inputCol="features", outputCol="vector", withMean=True).fit(raw)
+    mean, deviation = scaler.mean.toArray(), scaler.std.toArray()
+    perceptron = MultilayerPerceptronClassifier(
+        featuresCol="vector", layers=list(start.sizes), initialWeights=start.parameters
+    )
+
+    def fit(steps: int) -> Network:
+        model = perceptron.fit(scaler.transform(raw), {perceptron.maxIter: steps})
+        network = replace(start, parameters=model.weights.toArray().copy())
+        # The scaling becomes part of the first layer, so that the network takes the features as they are.
+        weights, biases = network.layers()[0]
+        weights /= np.where(deviation > 0, deviation, np.inf)[:, None]
+        biases -= mean @ weights
+        return network
+
+    return fit
+
+
+def _measure(examples: DataFrame, networks: Sequence[Network]) -> list[dict[str, Fit]]:
+    logits = F.posexplode(F.array(*(network.scores("features") for network in networks))).alias("place", "scores")
+    loss = F.try_divide(F.sum(F.col("weight") * log_loss("scores", "label")), F.sum("weight"))
+    accuracy = F.sum(F.col("n") * (predicted_class("scores") == F.col("label")).cast("int")) / F.sum("n")
+    rows = sorted(examples.select("*", logits).groupBy("place", "split").agg(loss, accuracy).collect())
+    return [{split: Fit(*fit) for at, split, *fit in rows if at == place} for place in range(len(networks))]
+
+
+def _sums_and_gradient(network: Network, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for a partition: its weighted loss, weight, hits and examples, and then the gradient of that loss."""
+    total = np.zeros(4 + len(network.parameters))
+    for block in (batch.slice(at, BLOCK_ROWS) for batch in batches for at in range(0, len(batch), BLOCK_ROWS)):
+        inputs = decode_features(block["features"])
+        labels, weights, n = (block[name].to_numpy() for name in ("label", "weight", "n"))
+        log_p, truth = log_probabilities(network.outputs(inputs)[-1]), np.eye(network.sizes[-1])[labels]
+        error = (np.exp(log_p) - truth) * weights[:, None]
+        sums = [-weights @ log_p[truth > 0], weights.sum(), n @ (log_p.argmax(axis=1) == labels), n.sum()]
+        total += np.concatenate([sums, (inputs.matrix.T @ error).ravel(), error.sum(axis=0)])
+    yield pa.record_batch({"sums": [total]})

@@ -24,18 +24,13 @@ def row_counts(df: DataFrame, *by: Column | str) -> DataFrame:
 
 def label_domain(df: DataFrame, split: str = "split", label: str = "label") -> DataFrame:
     """``n``, ``n_unlabelled`` and the sorted class ``labels`` of each split, and of their union as 'all'."""
-    return (
-        row_counts(df, split, label)
-        .rollup(split)
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum(F.when(F.isnull(label), F.col("n")).otherwise(0)).alias("n_unlabelled"),
-            F.sort_array(F.collect_set(label)).alias("labels"),
-            F.grouping(split).alias("_is_union"),
-        )
-        .withColumn(split, F.when(F.col("_is_union") == 1, "all").otherwise(F.col(split)))
-        .drop("_is_union")
-    )
+    counts = row_counts(df, split, label)
+    measures = [
+        F.zeroifnull(F.sum("n")).alias("n"),
+        F.zeroifnull(F.sum(F.when(F.isnull(label), F.col("n")))).alias("n_unlabelled"),
+        F.sort_array(F.collect_set(label)).alias("labels"),
+    ]
+    return counts.groupBy(split).agg(*measures).union(counts.agg(F.lit("all"), *measures))
 
 
 def split_exact(
@@ -56,11 +51,16 @@ def split_exact(
     return split
 
 
-def hold_out_validation(df: DataFrame, key: str, train_fraction: float = 0.8, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Keep an exact random share of the rows whose ``split`` is 'train', and make the others 'valid'."""
+def validation_split(df: DataFrame, key: str, train_fraction: float = 0.8, seed: int = DEFAULT_SEED) -> Column:
+    """An expression that leaves an exact random share of the ``split`` 'train' in it, and makes the others 'valid'."""
     is_train = F.col("split") == "train"
     dealt = split_exact(df.where(is_train), key, {"train": train_fraction}, "valid", seed)
-    return df.withColumn("split", F.when(is_train, dealt).otherwise(F.col("split")))
+    return F.when(is_train, dealt).otherwise(F.col("split"))
+
+
+def hold_out_validation(df: DataFrame, key: str, train_fraction: float = 0.8, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``df`` with its ``split`` replaced by :func:`validation_split`."""
+    return df.withColumn("split", validation_split(df, key, train_fraction, seed))
 
 
 def assign_batches(

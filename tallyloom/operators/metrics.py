@@ -1,6 +1,7 @@
 """Classification metrics over a table with the columns ``label`` and ``pred``, per group ``by``.
 
-The rows are first reduced to counts per label and prediction, so all else works on a small table.
+The rows are first reduced to counts per label and prediction, so all else works on a small table. Rows that are
+already ``counted`` come with that count, ``n``.
 """
 
 from collections.abc import Sequence
@@ -17,8 +18,12 @@ RATES = ("precision", "recall", "f1")
 
 
 def scored_tokens(df: DataFrame, labels: str, preds: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Flatten parallel arrays into rows ``pos, label, pred``, leaving out the positions labelled ``IGNORE``."""
-    pairs = df.select(*keep, F.posexplode(F.arrays_zip(labels, preds)).alias("pos", "pair"))
+    """Flatten parallel arrays into rows ``pos, label, pred``, leaving out the positions labelled ``IGNORE`` or null.
+
+    Where the predictions are too few or null, so is ``pred``.
+    """
+    pairs = df.withColumn(preds, F.coalesce(preds, F.array()))
+    pairs = pairs.select(*keep, F.posexplode(F.arrays_zip(labels, preds)).alias("pos", "pair"))
     flat = pairs.select(*keep, "pos", F.col("pair")[labels].alias("label"), F.col("pair")[preds].alias("pred"))
     return flat.where(F.col("label") != IGNORE)
 
@@ -42,18 +47,20 @@ def confusion_matrix(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return cells.unionByName(zeros).groupBy(*by, "label", "pred").agg(F.sum("n").alias("n"))
 
 
-def classification_report(df: DataFrame, by: Sequence[str] = (), name: str = "class") -> DataFrame:
+def classification_report(
+    df: DataFrame, by: Sequence[str] = (), name: str = "class", counted: bool = False
+) -> DataFrame:
     """``support, predicted, precision, recall, f1`` per class seen in either column. 0 / 0 gives 0."""
-    return _class_rates(df, by).drop("hits").withColumnRenamed("class", name)
+    return _class_rates(df, by, counted).drop("hits").withColumnRenamed("class", name)
 
 
-def averaged_metrics(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def averaged_metrics(df: DataFrame, by: Sequence[str] = (), counted: bool = False) -> DataFrame:
     """``n, accuracy, precision, recall, f1`` under each ``averaging``: 'macro', and 'weighted' by support."""
     macro = ", ".join(f"avg({rate}) AS {rate}" for rate in RATES)
     weighted = ", ".join(f"sum({rate} * support) / sum(support) AS {rate}" for rate in RATES)
     averages = f"array(struct('macro' AS averaging, {macro}), struct('weighted' AS averaging, {weighted}))"
     return (
-        _class_rates(df, by)
+        _class_rates(df, by, counted)
         .groupBy(*by)
         .agg(
             F.expr("sum(support) AS n"),
@@ -78,10 +85,10 @@ def cross_entropy(df: DataFrame, by: Sequence[str] = (), weight: Column | None =
     return losses.groupBy(*by).agg(*measures)
 
 
-def _class_rates(df: DataFrame, by: Sequence[str]) -> DataFrame:
+def _class_rates(df: DataFrame, by: Sequence[str], counted: bool) -> DataFrame:
     as_label, as_pred = "label, n, 0L, IF(label = pred, n, 0L)", "pred, 0L, n, 0L"
     return (
-        row_counts(df, *by, "label", "pred")
+        (df if counted else row_counts(df, *by, "label", "pred"))
         .selectExpr(*by, f"stack(2, {as_label}, {as_pred}) AS (class, support, predicted, hits)")
         .groupBy(*by, "class")
         .agg(*(F.sum(count).alias(count) for count in ("support", "predicted", "hits")))

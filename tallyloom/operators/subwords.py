@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.batches import in_blocks
 from tallyloom.functions.reuse import once
-from tallyloom.functions.sequences import IGNORE, align_labels, attention_mask, pad_sequence
+from tallyloom.functions.sequences import align_labels, attention_mask, pad_sequence
 from tallyloom.runtime.small import fetch_bounded
 
 # The special pieces of a WordPiece vocabulary, and the mark on pieces that continue a word.
@@ -46,17 +46,23 @@ class WordPieces:
         return in_blocks(lambda: _sentence_cutter(ids), "piece_id array<bigint>, word array<int>", 4096, words)
 
 
+def word_ids(cut: Column, length: int) -> Column:
+    """For each position of an encoded sentence, the index of its word; null at special and padding positions."""
+    return pad_sequence(F.array_prepend(F.slice(cut["word"], 1, length - 2), None), length, None)
+
+
 def subword_encode(df: DataFrame, tokens: str, word_labels: str, pieces: WordPieces, length: int) -> DataFrame:
-    """Add ``input_ids``, ``attention_mask`` and ``label_ids``, all of ``length`` entries.
+    """Add ``input_ids``, ``attention_mask``, ``word_ids`` and ``label_ids``, all of ``length`` entries.
 
     The ids are [CLS], as many pieces as fit, [SEP] and padding. Each piece has its word's label.
     """
     ids = F.concat(F.lit([pieces.ids[CLS]]), F.slice("_cut.piece_id", 1, length - 2), F.lit([pieces.ids[SEP]]))
-    labels = F.array_prepend(align_labels(F.slice("_cut.word", 1, length - 2), word_labels), IGNORE)
+    words = word_ids(F.col("_cut"), length)
     encoded = {
         "input_ids": pad_sequence(ids, length, pieces.ids[PAD]),
         "attention_mask": attention_mask(ids, length),
-        "label_ids": pad_sequence(labels, length, IGNORE),
+        "word_ids": words,
+        "label_ids": align_labels(words, word_labels),
     }
     return df.withColumn("_cut", once(pieces.cut(tokens))).withColumns(encoded).drop("_cut")
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.batches import in_blocks
@@ -11,11 +11,12 @@ from tallyloom.functions.labels import label_name
 from tallyloom.functions.reuse import once
 from tallyloom.functions.scores import predicted_class
 from tallyloom.functions.text import word_and_mark_tokens
-from tallyloom.models.network import Model
+from tallyloom.models.network import Model, Network
 from tallyloom.operators.datasets import row_counts
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.metrics import scored_tokens
 from tallyloom.operators.ranking import most_common
+from tallyloom.operators.subwords import WordPieces, word_ids
 from tallyloom.operators.vocabulary import encode_tokens
 
 # A tagger takes a table with ``tokens`` and the name of its unique key, and adds the array ``tags``.
@@ -47,6 +48,29 @@ def sentence_tagger(load: Callable[[], Callable[[list[str]], list[str]]]) -> Tag
     )
 
 
+def network_tagger(network: Network) -> Tagger:
+    """Tag with a classifier that was trained on :func:`word_clues`. Sentences stay whole and are not shuffled."""
+    width = network.sizes[0]
+    clues = F.transform("tokens", lambda token, pos: word_clues(token, word_before("tokens", pos), width))
+    return lambda sentences, _: sentences.withColumn("tags", network.classes_of_each(clues))
+
+
+def word_before(tokens: str, pos: Column) -> Column:
+    """The token before a position, or '' at the start of a sentence."""
+    return F.coalesce(F.get(tokens, pos - 1), F.lit(""))
+
+
+def word_clues(token: Column, before: Column, width: int) -> Column:
+    """The hashed features of a token: itself, its endings, its shape and the word before it.
+
+    The token is hashed twice, so that two words which share one weight can still be told apart by the other.
+    """
+    shape = [token.rlike(r"^\p{Lu}"), token.rlike(r"\d"), token.rlike(r"\p{L}"), before == ""]
+    endings = [[F.lower(F.right(token, F.lit(letters)))] for letters in (2, 3)]
+    hashes = (F.hash(F.lit(kind), *clue) for kind, clue in enumerate([[token], [token], *endings, shape, [before]]))
+    return F.array_distinct(F.array(*(F.pmod(value, F.lit(width)) for value in hashes)))
+
+
 def tag_pieces(pieces: DataFrame, vocabulary: DataFrame, model: Model) -> DataFrame:
     """Add ``piece`` and ``pred_tag`` to rows with a ``piece_id``; their ``tag`` becomes ``true_tag``.
 
@@ -57,15 +81,31 @@ def tag_pieces(pieces: DataFrame, vocabulary: DataFrame, model: Model) -> DataFr
     return lookup(pieces.withColumnRenamed("tag", "true_tag"), tagged, "piece_id")
 
 
-def decode_predictions(encoded: DataFrame, key: str, tag_names: Sequence[str]) -> DataFrame:
-    """``key, pos, token, true_tag, pred_tag`` from the arrays ``tokens``, ``label_ids`` and ``pred_ids``.
+def decode_predictions(encoded: DataFrame, keep: Sequence[str], tag_names: Sequence[str]) -> DataFrame:
+    """``keep, pos, token, true_tag, pred_tag`` from a sentence's ``tokens`` and ``tags`` and a model's ``pred_ids``.
 
-    This reads an outside model's output on an encoded data set. Padding and special positions give no row.
+    ``word_ids`` says which token each position stands for. Padding and special positions have none and give no
+    row. ``pred_tag`` is null where the id is missing or names no tag.
     """
-    return scored_tokens(encoded, "label_ids", "pred_ids", keep=[key, "tokens"]).select(
-        key,
+    return scored_tokens(encoded, "word_ids", "pred_ids", keep=[*keep, "tokens", "tags"]).select(
+        *keep,
         "pos",
-        F.get("tokens", "pos").alias("token"),
-        label_name("label", tag_names).alias("true_tag"),
+        F.get("tokens", "label").alias("token"),
+        F.get("tags", "label").alias("true_tag"),
         label_name("pred", tag_names).alias("pred_tag"),
     )
+
+
+def decode_logged(
+    logged: DataFrame, sentences: DataFrame, pieces: WordPieces, tag_names: Sequence[str], length: int
+) -> DataFrame:
+    """:func:`decode_predictions` for a log ``model, sentence_id, pred_ids``, whose repeated rows count once.
+
+    The model 'subword' has a position per piece, and any other one per token.
+    """
+    is_subword = F.col("model") == "subword"
+    matched = logged.distinct().join(sentences, "sentence_id")
+    cut = matched.withColumn("_cut", once(pieces.cut(F.when(is_subword, F.col("tokens")))))
+    one_per_token = F.transform(F.slice("tokens", 1, length), lambda token, pos: pos)
+    encoded = cut.withColumn("word_ids", F.when(is_subword, word_ids(F.col("_cut"), length)).otherwise(one_per_token))
+    return decode_predictions(encoded, ["model", "split", "sentence_id"], tag_names)

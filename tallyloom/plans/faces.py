@@ -1,12 +1,10 @@
 """Images, data sets, augmentation and emotion models from ``face_rows``."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions import augment
-from tallyloom.functions.draws import DEFAULT_SEED, random_below
+from tallyloom.functions.draws import DEFAULT_SEED
 from tallyloom.functions.images import to_levels
 from tallyloom.jobs import faces as jobs
 from tallyloom.models.attacks import EPSILONS, adversarial_table
@@ -34,11 +32,11 @@ def _saved_model(spark: SparkSession, data_dir: str) -> Network:
     return load_network(spark, table_path(data_dir, "head_weights"), "faces")
 
 
-def _augmented(valid: DataFrame, recipe: Callable[[Column, Column], Column], seed: int) -> DataFrame:
-    is_training = F.col("split") == "train"
-    row_seed = F.when(is_training, random_below(2**60, seed, recipe.__name__, "row_id"))
-    tensor = faces.face_tensor(recipe(face_image(), row_seed))
-    return valid.select("row_id", "emotion", is_training.alias("augmented"), tensor.alias("tensor"))
+def _augmented(valid: DataFrame, recipe: str, seed: int) -> DataFrame:
+    row_seed = augment.training_seed("row_id", seed)
+    tensor = faces.face_tensor(augment.recipe_named(recipe, SIDE)(face_image(), row_seed))
+    draws = augment.affine_draws(row_seed, SIDE) if recipe == "affine" else []
+    return valid.select("row_id", "emotion", row_seed.isNotNull().alias("augmented"), *draws, tensor.alias("tensor"))
 
 
 def face_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +61,11 @@ def face_head_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_on_tables(jobs.fit_emotion_head, spark, data_dir, "face_rows")
 
 
+def supplied_backbone_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each face's features under the frozen sign model, and its emotion by a classifier trained on those."""
+    return run_on_tables(jobs.transfer_emotions, spark, data_dir, "face_rows", "head_weights")
+
+
 def face_targeted_attack_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a small perturbation makes the saved model take a fearful test face for a happy one."""
     return run_on_tables(jobs.attack_emotions, spark, data_dir, "face_rows", "head_weights")
@@ -119,13 +122,13 @@ def face_random_flip_cutout(spark: SparkSession, data_dir: str, seed: int = DEFA
 
 
 def face_augment_affine(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """All faces as normalized tensors, the training ones randomly relit, warped and mirrored."""
-    return _augmented(_valid(spark, data_dir), augment.augment_affine, seed)
+    """All faces as normalized tensors, the training ones randomly relit, warped and mirrored, with what was drawn."""
+    return _augmented(_valid(spark, data_dir), "affine", seed)
 
 
 def face_augment_noise(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """All faces as normalized tensors, the training ones by chance mirrored, cut, noised, relit and warped."""
-    return _augmented(_valid(spark, data_dir), augment.augment_noise, seed)
+    return _augmented(_valid(spark, data_dir), "noise", seed)
 
 
 def face_scoring(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.draws import DEFAULT_SEED
 from tallyloom.functions.labels import binarize_label
-from tallyloom.jobs.reviews import prepare_reviews, review_tokens, train_sentiment, training_vocabulary
+from tallyloom.jobs.reviews import prepare_reviews, review_tokens, score_reviews, train_sentiment, training_vocabulary
 from tallyloom.operators.datasets import assign_batches, first_k_per_class, label_domain
 from tallyloom.plans.files import run_on_tables
 from tallyloom.runtime.storage import scratch_path
 from tallyloom.sources.splits import read_splits, write_splits
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import read_table, table_path
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,13 @@ def review_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_on_tables(train_sentiment, spark, data_dir, "film_reviews", "word_pieces")
 
 
+def review_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review's sentiment, labelled or not, by a model that was trained, saved and loaded again."""
+    reviews, trained = table_path(data_dir, "film_reviews"), scratch_path(spark, "sentiment")
+    train_sentiment(spark, reviews, table_path(data_dir, "word_pieces"), trained, keep_splits=True)
+    return score_reviews(spark, reviews, trained, scratch_path(spark, "scored_reviews"))
+
+
 def review_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned tokens of the training reviews, numbered by falling count."""
     tokens = review_tokens(read_table(spark, data_dir, "word_pieces"))

@@ -30,10 +30,10 @@ FROM (SELECT *, row_number() OVER (PARTITION BY split ORDER BY md5('42:batch:' |
       FROM film_reviews)"""
 
 SPLIT_SIZES_AND_LABELS = """
-SELECT split, count(*) AS n, count(*) - count(label) AS n_unlabelled,
-       list_sort(list_distinct(list(label))) AS labels,
-       list_sort(list_distinct(list((label <> 1)::INT))) AS binary_labels
-FROM (SELECT split, label FROM film_reviews UNION ALL SELECT 'all', label FROM film_reviews) GROUP BY split"""
+SELECT coalesce(split, 'all') AS split, count(*) AS n, count(*) - count(label) AS n_unlabelled,
+       coalesce(list_sort(list_distinct(list(label))), []) AS labels,
+       coalesce(list_sort(list_distinct(list((label <> 1)::INT))), []) AS binary_labels
+FROM film_reviews GROUP BY ROLLUP (film_reviews.split)"""
 
 FIRST_REVIEWS = """
 SELECT split, row_number() OVER (PARTITION BY split ORDER BY review_id)::INT AS pos, review_id, label, text

@@ -12,8 +12,11 @@ from tallyloom.operators.tagging import tag_pieces
 from tallyloom.operators.vocabulary import index_labels
 from tallyloom.plans.files import run_on_tables
 from tallyloom.runtime.parallel import together
+from tallyloom.runtime.storage import scratch_path
 from tallyloom.sources.tables import read_table, table_path
 
+LOG_TABLES = ("tagger_outputs", "tagged_sentences", "word_pieces", "head_weights")
+
 
 def _sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tagged_sentences")
@@ -26,7 +29,8 @@ def tagging_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subword_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentences as a stored subword training set with attention masks and aligned labels."""
-    return run_on_tables(tagging.prepare_subword_tagging, spark, data_dir, "tagged_sentences", "word_pieces")
+    dataset = run_on_tables(tagging.prepare_subword_tagging, spark, data_dir, "tagged_sentences", "word_pieces")
+    return dataset.drop("word_ids")
 
 
 def word_tagger_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,11 +38,28 @@ def word_tagger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_on_tables(tagging.train_word_tagger, spark, data_dir, "tagged_sentences")
 
 
+def word_tagger_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of every raw text line with the tags of a word tagger that was trained, saved and loaded again."""
+    trained = scratch_path(spark, "word_tagger")
+    tagging.train_word_tagger(spark, table_path(data_dir, "tagged_sentences"), trained)
+    return tagging.tag_lines(spark, table_path(data_dir, "text_lines"), trained, scratch_path(spark, "tagged_lines"))
+
+
 def subword_tagger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test pieces with their true tags and those of a linear head trained on frozen vectors."""
     return run_on_tables(tagging.train_subword_tagger, spark, data_dir, "tagged_sentences", "word_pieces")
 
 
+def decoded_tag_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What outside taggers logged for each word or piece, as a tag beside the word and its true tag."""
+    return tagging.decode_tagger_logs(spark, *(table_path(data_dir, table) for table in LOG_TABLES)).drop("split")
+
+
+def logged_tagger_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outside tagger's accuracy and macro precision and recall per split, from its logged id arrays."""
+    return run_on_tables(tagging.evaluate_tagger_logs, spark, data_dir, *LOG_TABLES)
+
+
 def tagged_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sentence as ``word/TAG`` text."""
     tagged = format_tagged("tokens", "tags").alias("tagged")

@@ -91,3 +91,25 @@ _TESTED_PIECES = f"(SELECT 'tagger' AS model, true_tag AS label, pred_tag AS pre
 SUBWORD_TAG_REPORT = f"""
 SELECT class AS tag, support, predicted, "precision", recall, f1
 FROM {class_rates(_TESTED_PIECES)}"""
+
+_DECODED = f"""{_PIECES},
+positions AS (
+    SELECT 'subword' AS model, sentence_id, split, pos, token, tag FROM pieces
+    UNION ALL SELECT 'word', sentence_id, split, (place - 1)::INT, token, tag FROM words WHERE place <= 64)
+SELECT model, split, sentence_id, pos, token, tag AS true_tag, class_name AS pred_tag
+FROM (SELECT DISTINCT * FROM tagger_outputs) JOIN positions USING (model, sentence_id)
+LEFT JOIN (SELECT class_no, class_name FROM head_weights WHERE model = 'tagger') ON class_no = pred_ids[pos + 1]"""
+
+DECODED_TAG_PREDICTIONS = f"SELECT * EXCLUDE (split) FROM ({_DECODED})"
+
+LOGGED_TAGGER_METRICS = f"""
+WITH decoded AS MATERIALIZED ({_DECODED}),
+per_tag AS (
+    SELECT model, split, tag, count(*) FILTER (true_tag = pred_tag) AS hits,
+           count(*) FILTER (true_tag = tag) AS support, count(*) FILTER (pred_tag = tag) AS predicted
+    FROM (SELECT *, unnest(list_distinct([true_tag, pred_tag])) AS tag FROM decoded WHERE pred_tag IS NOT NULL)
+    GROUP BY ALL),
+missing AS (SELECT model, split, count(*) - count(pred_tag) AS undecoded FROM decoded GROUP BY ALL)
+SELECT model, split, sum(support)::BIGINT AS n, undecoded, sum(hits) / sum(support) AS accuracy,
+       avg(if(predicted > 0, hits / predicted, 0)) AS "precision", avg(if(support > 0, hits / support, 0)) AS recall
+FROM per_tag JOIN missing USING (model, split) GROUP BY ALL"""

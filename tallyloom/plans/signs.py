@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.functions import images
 from tallyloom.jobs import signs as jobs
+from tallyloom.jobs.image_trees import prepare_image_tree
 from tallyloom.models.network import Model
 from tallyloom.models.store import load_network
 from tallyloom.operators.datasets import sample_classes
 from tallyloom.operators.predictions import classify
 from tallyloom.plans.files import run_on_tables
 from tallyloom.runtime.parallel import spread
+from tallyloom.runtime.storage import scratch_path
 from tallyloom.sources.signs import model_input, sign_image, valid_signs, whole_pictures
 from tallyloom.sources.tables import read_table, table_path
 
@@ -23,6 +25,14 @@ def sign_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_on_tables(jobs.prepare_signs, spark, data_dir, "sign_images")
 
 
+def image_tree_dataset_job(spark: SparkSession, data_dir: str, recipe: str = "affine") -> DataFrame:
+    """Store the pictures as a tree of PNG files, and make an augmented training set from that tree alone."""
+    tree = scratch_path(spark, "sign_files")
+    jobs.export_sign_files(spark, table_path(data_dir, "sign_images"), tree)
+    dataset = prepare_image_tree(spark, tree, scratch_path(spark, "image_tree"), recipe)
+    return dataset.select(dataset["name"].cast("bigint").alias("image_id"), *dataset.drop("name").columns)
+
+
 def sign_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test pictures with the predictions of a classifier trained on pixels."""
     return run_on_tables(jobs.train_signs, spark, data_dir, "sign_images")
@@ -38,6 +48,11 @@ def sign_robustness_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_on_tables(jobs.attack_signs, spark, data_dir, "sign_images", "head_weights")
 
 
+def sign_activation_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each uncertain test prediction of the saved sign model, a map of the pixels that spoke for it."""
+    return run_on_tables(jobs.explain_signs, spark, data_dir, "sign_images", "head_weights").drop("rgb")
+
+
 def sign_scoring(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
     """Each whole picture's predicted class and its probability, by default under the saved model."""
     model = model or load_network(spark, table_path(data_dir, "head_weights"), "signs")
@@ -66,7 +81,7 @@ def displayable_pictures(tensors: DataFrame) -> DataFrame:
 
 def sign_grayscale_resize(spark: SparkSession, data_dir: str, side: int = 48) -> DataFrame:
     """Each picture in the grey, square format of the face models."""
-    grey = images.to_tensor(images.resize(images.to_grayscale(sign_image()), side, "bilinear"))
+    grey = images.to_tensor(images.grey_square(sign_image(), side))
     return _pictures(spark, data_dir).select("image_id", grey.alias("grey"))
 
 

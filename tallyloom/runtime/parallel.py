@@ -29,6 +29,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if leaves_cores_idle else scan
 
 
+def gather_small(scan: DataFrame) -> DataFrame:
+    """Read a few small files with fewer tasks, ahead of many quick passes in which starting tasks is the main cost."""
+    sizes = input_sizes(scan, at_most=SMALL_FILES)
+    return scan.coalesce(1 + 2 * sum(sizes) // SMALL_BYTES) if sizes else scan
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether ``df`` is known to come from just a few megabytes of files."""
     sizes = input_sizes(df, at_most=SMALL_FILES)

@@ -9,6 +9,7 @@ from tallyloom.functions.reuse import once
 from tallyloom.operators.ranking import with_position
 from tallyloom.runtime import paths
 from tallyloom.runtime.parallel import spread
+from tallyloom.sources.image_folders import is_class_tree, read_class_folders
 from tallyloom.sources.tables import read_as
 
 # The class names for the emotion codes 0 to 6.
@@ -26,10 +27,15 @@ CSV_OPTIONS = {
 }
 
 
-def read_faces(spark: SparkSession, path: str) -> DataFrame:
-    """Read decoded faces from ``.csv`` files, from ingested images or from a ``face_rows`` table."""
+def read_faces(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read decoded faces from ``.csv`` files, a tree of image files, ingested images or a ``face_rows`` table.
+
+    ``multi_line`` is as in :func:`read_face_csv`.
+    """
     if path.endswith(".csv") or paths.count_matching(spark, f"{path}/*.csv"):
-        return decode_faces(read_face_csv(spark, path))
+        return decode_faces(read_face_csv(spark, path, multi_line))
+    if is_class_tree(spark, path):
+        return read_face_tree(spark, path)
     if not paths.count_matching(spark, f"{path}/split=*/class_name=*"):
         return decode_faces(read_as(spark, path, "face_rows"))
     return spark.read.parquet(path).select(
@@ -43,6 +49,21 @@ def read_faces(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_face_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Read files ``<split>/<emotion>/<name>`` of any size as decoded faces. ``row_id`` is a hash of that path."""
+    square = images.grey_square(F.col("image"), SIDE)
+    emotion = label_code(F.initcap("class_name"), EMOTIONS)
+    return read_class_folders(spark, root).select(
+        F.xxhash64("file").alias("row_id"),
+        route_split(F.col("split"), "train").alias("split"),
+        emotion.alias("emotion"),
+        label_name(emotion, EMOTIONS).alias("class_name"),
+        F.expr("image.height * image.width AS n_values"),
+        images.map_pictures(lambda picture: picture.round().astype("uint8"), square)["data"].alias("grey"),
+        F.when(F.isnull("image"), "no_pixels").when(emotion.isNull(), "bad_emotion").alias("reason"),
+    )
+
+
 def read_face_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read ``row_id, emotion, pixels, usage`` from CSV files by their header names, in any case or order.
 
@@ -62,7 +83,7 @@ def read_face_csv(spark: SparkSession, path: str, multi_line: bool = False) -> D
 
 
 def write_face_csv(rows: DataFrame, path: str) -> None:
-    """Write rows so that :func:`read_face_csv` returns them unchanged."""
+    """Write rows so that :func:`read_face_csv` returns them unchanged, given ``multi_line``."""
     rows.write.options(**CSV_OPTIONS).csv(path, quoteAll=True)
 
 

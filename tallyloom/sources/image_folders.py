@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions import images
-from tallyloom.functions.batches import in_blocks
 from tallyloom.functions.labels import label_code
 from tallyloom.functions.reuse import once
 from tallyloom.runtime import paths
@@ -26,8 +25,6 @@ OPEN_BYTES = 32 * 2**10
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # PNG colour types by number of channels.
 PNG_COLOUR_TYPES = {1: 0, 3: 2}
-# Where a PNG file has its width and height, and the length and type of its second chunk.
-PLAIN_PNG_START = ">16xII9xI4s"
 
 
 def write_class_folders(df: DataFrame, image: Column, name: str, root: str) -> int:
@@ -59,42 +56,37 @@ def write_class_folders(df: DataFrame, image: Column, name: str, root: str) -> i
     return files.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
 
 
-def read_class_folders(spark: SparkSession, root: str, own_files: bool = False) -> DataFrame:
-    """Decode a tree into ``name, split, class_name, class_index, image``.
+def is_class_tree(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` has a folder named after a split."""
+    return paths.count_matching(spark, f"{path}/{{train,valid,test}}") > 0
 
-    ``name`` is the file's name without its extension. ``class_index`` numbers the classes that have a
-    file in any split alphabetically, from 0. The image is grey or RGB, and null if the file is no image.
-    Spark decodes the common formats. ``own_files`` says that :func:`write_class_folders` wrote the whole
-    tree, whose plain PNG files can be read several times faster.
+
+def read_class_folders(spark: SparkSession, root: str) -> DataFrame:
+    """List a tree once and decode it into ``file, name, split, class_name, class_index, image``.
+
+    ``file`` is the path within the tree, and ``name`` its last step without the extension. ``class_index`` numbers
+    the classes that have a file in any split by code point, from 0. Spark decodes the common formats; the image is
+    grey or RGB, and null if the file is no image.
     """
+    tree = spark.read.format("image").option("recursiveFileLookup", "true").load(root)
     steps = F.split(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "/")
     file_name, class_name, split = (F.element_at(steps, -place) for place in (1, 2, 3))
+    path, cores = "_metadata.file_path AS path", spark.sparkContext.defaultParallelism
+
+    # Spark would start a task for every few small files. Their names and sizes are known without opening them.
+    by_class = tree.selectExpr(path, "_metadata.file_size").coalesce(cores).groupBy(class_name.alias("name"))
+    found = fetch_bounded(by_class.agg(F.expr(f"sum(file_size + {OPEN_BYTES}) AS cost")), MAX_CLASSES, "classes")
+    files = tree.selectExpr(path, "image.*").coalesce(max(cores, sum(found["cost"].to_pylist()) // TASK_BYTES))
 
-    def scan(source: str, tasks: int, *columns: str) -> DataFrame:
-        tree = spark.read.format(source).option("recursiveFileLookup", "true").load(root)
-        return tree.selectExpr("_metadata.file_path AS path", *columns).coalesce(tasks)
-
-    # Spark would start a task for every few small files, so their names and sizes are taken first.
-    cores = spark.sparkContext.defaultParallelism
-    listing = scan("binaryFile", cores, "length").groupBy(class_name.alias("name"))
-    found = fetch_bounded(listing.agg(F.expr(f"sum(length + {OPEN_BYTES}) AS cost")), MAX_CLASSES, "classes")
-    classes = sorted(found["name"].to_pylist())
-    tasks = max(cores, sum(found["cost"].to_pylist()) // TASK_BYTES)
-
-    if own_files:
-        files = scan("binaryFile", tasks, "content")
-        image = in_blocks(lambda: _read_plain_pngs, images.IMAGE, images.BLOCK_ROWS, "content")
-    else:
-        files = scan("image", tasks, "image.*")
-        # Spark decodes colour as blue, green, red and perhaps alpha.
-        decoded = images.from_bytes(*map(F.col, ["data", "height", "width", "nChannels"]))
-        image = images.map_pictures(lambda picture: picture[:, :, 2::-1], decoded)
+    # Spark decodes colour as blue, green, red and perhaps alpha.
+    decoded = images.from_bytes(*map(F.col, ["data", "height", "width", "nChannels"]))
     return files.select(
+        F.concat_ws("/", split, class_name, file_name).alias("file"),
         F.regexp_replace(file_name, r"\.[^.]*\z", "").alias("name"),
         split.alias("split"),
         class_name.alias("class_name"),
-        label_code(class_name, classes).alias("class_index"),
-        once(image).alias("image"),
+        label_code(class_name, sorted(found["name"].to_pylist())).alias("class_index"),
+        once(images.map_pictures(lambda picture: picture[:, :, 2::-1], decoded)).alias("image"),
     )
 
 
@@ -108,16 +100,3 @@ def _plain_png(picture: np.ndarray) -> bytes:
     chunks = [b"IHDR" + header, b"IDAT" + zlib.compress(unfiltered_rows.tobytes()), b"IEND"]
     framed = (struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks)
     return PNG_SIGNATURE + b"".join(framed)
-
-
-def _read_plain_pngs(contents: pa.Array) -> pa.Array:
-    def picture(content: bytes) -> np.ndarray:
-        width, height, length, chunk = struct.unpack_from(PLAIN_PNG_START, content)
-        if chunk == b"IDAT":
-            data = zlib.decompress(content[struct.calcsize(PLAIN_PNG_START) :][:length])
-            rows = np.frombuffer(data, np.uint8).reshape(height, -1)
-            if not rows[:, 0].any():
-                return rows[:, 1:].reshape(height, width, -1)
-        raise ValueError("the tree holds a file that another program wrote; read it without own_files")
-
-    return images.pack([picture(content) for content in contents.to_pylist()])

@@ -22,12 +22,10 @@ def valid_signs(signs: DataFrame) -> DataFrame:
     return whole_pictures(signs).where(_IS_LABELLED)
 
 
-def rejected_signs(signs: DataFrame) -> DataFrame:
-    """All other rows, with the ``reason`` 'bad_picture' or 'bad_label'."""
-    reason = f"""
-        CASE WHEN ({_IS_PICTURE}) IS NOT TRUE THEN 'bad_picture'
-             WHEN ({_IS_LABELLED}) IS NOT TRUE THEN 'bad_label' END AS reason"""
-    return signs.selectExpr("*", reason).where("reason IS NOT NULL")
+def sign_fault() -> Column:
+    """Why a row is not valid, 'bad_picture' or 'bad_label', or else null."""
+    broken, unlabelled = (F.expr(f"({rule}) IS NOT TRUE") for rule in (_IS_PICTURE, _IS_LABELLED))
+    return F.when(broken, "bad_picture").when(unlabelled, "bad_label")
 
 
 def sign_image() -> Column:

@@ -20,6 +20,7 @@ SCHEMAS = {
         "run string, epoch int, split string, batch int, loss double, correct bigint, total bigint, "
         "logged_at timestamp"
     ),
+    "tagger_outputs": "sentence_id bigint, model string, pred_ids array<int>",
     "word_pieces": "piece_id bigint, piece string, is_stop boolean, vector array<double>",
     # A table that holds only linear models needs no depth column.
     "head_weights": "model string, depth int, class_no int, class_name string, weights array<double>, bias double",

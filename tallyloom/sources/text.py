@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row ``line`` per line of the files at ``path``, blank lines included."""
@@ -16,6 +18,16 @@ def write_lines(df: DataFrame, line: Column | str, path: str, mode: str = "error
     df.select(line).write.mode(mode).text(path)
 
 
+def write_lines_exactly(df: DataFrame, line: str, path: str) -> None:
+    """Write lines that :func:`read_lines` returns unchanged.
+
+    Readers drop a byte order mark at the start of a file, so a first line that has one of its own gets a second.
+    """
+    opens_file = F.monotonically_increasing_id() % 2**33 == 0
+    mark = F.when(opens_file & F.col(line).startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
+    df.select(F.concat(mark, line)).write.option("maxRecordsPerFile", 0).text(path)
+
+
 def write_counts(counts: DataFrame, keys: Sequence[str], path: str) -> None:
     """Write ``n`` and then the keys, tab-separated. The count leads so that the last key may hold tabs."""
     write_lines(counts, F.concat_ws("\t", "n", *keys), path)

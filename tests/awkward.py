@@ -37,6 +37,7 @@ def awkward_tables():
             ]
             for class_no, name in reversed(list(enumerate(names)))
         ],
+        "tagger_outputs": _tagger_outputs(random),
     }
 
 
@@ -111,6 +112,15 @@ def _sentences():
     return [*rows, late_unknown_tag, (8, "test", ["unseen", "cat"], ["FOREIGN", "NOUN"])]
 
 
+def _tagger_outputs(random):
+    rows = []
+    for sentence_id in [99, *(sentence[0] for sentence in _sentences()[1:])]:
+        for model in ("word", "subword"):
+            ids = [[0, 1, 2, 0, 1, 2, None, -1, 4][choice] for choice in random.integers(9, size=70)]
+            rows.append((sentence_id, model, [ids[:64], ids[:64], ids[:64], ids, ids[:2], [], None][len(rows) % 7]))
+    return rows + rows[::3]
+
+
 def _faces(random):
     def pixels(first=None, count=PIXELS, sep=" "):
         values = [str(value) for value in random.integers(0, 256, count)]

@@ -3,16 +3,17 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyloom.cli import COMMANDS, main
 from tallyloom.jobs import corpus, edge_merge, faces, json_records, reviews, signs, tagging, triangles
+from tallyloom.operators.json_schema import json_shape
+from tallyloom.plans.corpus import word_count_job
 from tallyloom.runtime.small import small_frame
 from tallyloom.sources.edge_lists import write_triangles
 from tallyloom.sources.faces import read_face_csv, read_faces, valid_faces, write_face_csv
 from tallyloom.sources.splits import read_splits
 from tallyloom.sources.tables import table_path
-from tests.support import lines_in, rows_of, stored_rows, write_tables
+from tests.support import lines_in, record_writes, rows_of, stored_rows, write_tables
 
 # A wheel of five nodes about node 4, raggedly spaced. The lines without an edge are made up for the test.
 WHEEL = "# a wheel\n1 2 \n  4  1\n  5  1\n2 4\n2 3\n4 3\n6  3\n6  4\n\n7\n7\n4 5\n6  5"
@@ -60,6 +61,12 @@ def test_triangle_job_reports_every_stage_in_order(run_on_text, stored, tmp_path
     ]
 
 
+def test_triangle_job_pairs_edges_only_once(run_on_text, monkeypatch):
+    written = record_writes(monkeypatch)
+    run_on_text(triangles.list_triangles, WHEEL)
+    assert sum(plan.count("Join [hub") for plan in written) == 1
+
+
 def test_strict_job_marks_only_nodes_above_the_threshold(run_on_text, tmp_path):
     assert rows_of(run_on_text(triangles.list_triangles_strict, "1;2\n1;3\n2;3\n1;4;x\n1 5", sep=";")) == []
     assert lines_in(tmp_path / "out/degrees")[:2] == ["* node 1 degree 3", "  node 2 degree 2"]
@@ -74,6 +81,13 @@ def test_a_rerun_replaces_only_the_jobs_own_results(run_on_text, tmp_path):
     assert (tmp_path / "out/notes.txt").read_text() == "mine"
 
 
+def test_another_jobs_folder_is_refused(run_on_text, tmp_path):
+    run_on_text(triangles.list_triangles_csv, "1 2\n2 3\n3 1")
+    with pytest.raises(FileExistsError):
+        run_on_text(triangles.list_triangles, WHEEL)
+    assert lines_in(tmp_path / "out/triangles") == ["1,2,3"]
+
+
 def test_a_folder_that_no_job_made_is_never_overwritten(run_on_text, tmp_path):
     (tmp_path / "out/triangles").mkdir(parents=True)
     (tmp_path / "out/triangles/drawing.svg").write_text("mine")
@@ -119,6 +133,11 @@ def test_word_counts_read_back_unchanged_and_are_never_overwritten(run_on_text,
     assert "2\ta\t1" in lines_in(tmp_path / "out")
 
 
+def test_a_byte_order_mark_within_the_data_is_part_of_its_word(spark, tmp_path):
+    folder = write_tables(tmp_path, text_lines=[(1, "\ufeffa"), (2, "\ufeffa")])
+    assert rows_of(word_count_job(spark, folder)) == [("\ufeffa", 2)]
+
+
 def test_word_pairs_can_be_stored(run_on_text, tmp_path):
     assert rows_of(run_on_text(corpus.count_word_pairs, "b A\na, b")) == [("a", "b", 2)]
     assert lines_in(tmp_path / "out") == ["2\ta\tb"]
@@ -152,13 +171,42 @@ def test_json_export_keeps_nulls_and_line_breaks(run_on_text, stored, tmp_path):
     texts = run_on_text(json_records.export_json_field, '{"a.b": "x\\ny"}\n{}\n\n{"a.b": "cut', field="a.b")
     assert rows_of(texts) == [(None,), ("x\ny",)]
     assert lines_in(tmp_path / "out/export") == ['{"a.b":"x\\ny"}', '{"a.b":null}']
-    assert rows_of(stored("rejects")) == [('{"a.b": "cut',)]
+    assert rows_of(stored("rejects")) == [('{"a.b": "cut', "malformed")]
     assert report(tmp_path / "out/schema") == [{"field": "`a.b`", "type": "string", "nullable": True}]
 
 
+def test_json_beyond_the_limits_of_the_jvm_comes_through_in_one_reading(run_on_text, stored, tmp_path, monkeypatch):
+    long, digits, nested = "x" * 21_000_000, "7" * 1200, "[" * 1000 + "]" * 1000
+    values = [digits, nested, "12345678901234567890.123456789", "1e400", '{"é":[0.10000000000000000001,"1"]}']
+    lines = [f'{{"text": {value}}}' for value in values] + [f'{{"text": "{long}", "other": {digits}}}']
+    # Broken lines, made up for the test.
+    broken = ['{"text": NaN}', '{"text": 1} {"text": 2}', '{"text": ' + "[" * 10**6 + "]" * 10**6 + "}"]
+    written = record_writes(monkeypatch)
+    texts = run_on_text(json_records.export_json_field, "\n".join(lines + broken))
+    assert sorted(texts.toArrow()["text"].to_pylist()) == sorted([*values, long])
+    assert rows_of(stored("rejects").select("reason")) == [("malformed",), ("malformed",), ("too_deep",)]
+    types = {row["field"]: row["type"] for row in report(tmp_path / "out/schema")}
+    assert types == {"text": "string", "other": "integer"}
+    assert sum(plan.count("FileScan text") for plan in written) == 1
+
+
+def test_json_numbers_keep_their_digits_wherever_a_string_is_expected(run_on_text):
+    number = "0.123456789012345678901"
+    line = f'{{"score": {number}, "user": {{"name": {number}}}, "tags": [true, [{number}], null], "more": 1}}'
+    schema = "score double, user struct<name: string>, tags array<string>"
+    records = run_on_text(json_records.load_json, line, schema=schema)
+    assert rows_of(records) == [(float(number), (number,), ["true", f"[{number}]", None])]
+
+
+def test_records_that_differ_only_in_values_share_a_shape(spark):
+    lines = [(r'{"a:1" : [12, -0.5, "x\": 3"], "e": true}',), (r'{"a:1": [7, 1E+9, "\\"], "e": true}',)]
+    shapes = small_frame(spark, lines, "line string").select(json_shape("line")).distinct()
+    assert rows_of(shapes) == [('{"a:1": [0, 0.0, ""], "e": true}',)]
+
+
 def test_json_load_sets_misfits_aside(run_on_text, stored):
     assert rows_of(run_on_text(json_records.load_json, '{"id": 1}\n{"id": "2"}\n \n3', schema="id int")) == [(1,)]
-    assert rows_of(stored("rejects")) == [("3",), ('{"id": "2"}',)]
+    assert rows_of(stored("rejects")) == [("3", "not_an_object"), ('{"id": "2"}', "misfit")]
 
 
 def test_json_load_can_infer_its_schema(run_on_text):
@@ -187,10 +235,12 @@ def test_ingesting_twice_stores_each_face_once(run_on_text, stored, tmp_path):
 
 def test_faces_read_the_same_from_a_table_a_csv_and_ingested_images(spark, awkward_dir, tmp_path):
     table, csv, out = table_path(awkward_dir, "face_rows"), str(tmp_path / "csv"), str(tmp_path / "out")
-    write_face_csv(spark.read.parquet(table).withColumn("pixels", F.translate("pixels", "\r\n", "  ")), csv)
-    faces.ingest_faces(spark, csv, out)
-    from_table, *others = (rows_of(valid_faces(read_faces(spark, path))) for path in (table, csv, f"{out}/images"))
+    write_face_csv(spark.read.parquet(table), csv)
+    faces.ingest_faces(spark, csv, out, multi_line=True)
+    sources = (read_faces(spark, path, multi_line=True) for path in (table, csv, f"{out}/images"))
+    from_table, *others = (rows_of(valid_faces(source)) for source in sources)
     assert from_table and others == [from_table] * 2
+    assert faces.prepare_faces(spark, csv, str(tmp_path / "prepared"), multi_line=True).count() == len(from_table)
 
 
 def test_named_folders_become_splits(spark, tmp_path):

@@ -6,11 +6,11 @@ from collections import Counter
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tallyloom.functions import augment, images
-from tallyloom.jobs.faces import export_face_files
+from tallyloom.jobs.faces import export_face_files, prepare_faces
+from tallyloom.jobs.image_trees import prepare_image_tree
 from tallyloom.jobs.signs import frozen_features
 from tallyloom.plans import faces, signs
 from tallyloom.runtime.small import small_frame
@@ -30,7 +30,8 @@ def paired_with_source(result, data_dir):
 
 def augmented_copies(spark, recipe, picture, copies):
     image = images.from_bytes(F.lit(picture.astype(np.uint8).tobytes()), *picture.shape)
-    tensors = spark.range(copies).select(images.to_tensor(recipe(image, F.col("id")), channel_first=False))
+    changed = augment.recipe_named(recipe, len(picture))(image, F.col("id"))
+    tensors = spark.range(copies).select(images.to_tensor(changed, channel_first=False))
     return np.stack(tensors.toArrow()[0].to_numpy()).reshape(copies, *picture.shape)
 
 
@@ -111,21 +112,32 @@ def test_only_training_faces_are_augmented_and_repeatably(spark, awkward_dir, pl
 def test_affine_changes_stay_within_their_limits(spark):
     square = np.zeros((48, 48, 1))
     square[19:29, 19:29] = 200
-    inside = augmented_copies(spark, augment.augment_affine, square, 300)[..., 0] > 90
+    inside = augmented_copies(spark, "affine", square, 300)[..., 0] > 90
     areas = inside.sum(axis=(1, 2))
     shifts = np.array([np.argwhere(mask).mean(axis=0) - 23.5 for mask in inside])
     assert 60 < areas.min() < 85 and 120 < areas.max() < 150
     assert 8.5 < np.abs(shifts).max() < 0.2 * 48 + 0.5
 
 
+def test_the_recorded_draws_are_the_ones_applied(spark):
+    dot = np.zeros((48, 48, 1))
+    dot[21:27, 21:27] = 100
+    draws = spark.range(40).select(*augment.affine_draws(F.col("id"), 48)).collect()
+    for picture, drawn in zip(augmented_copies(spark, "affine", dot, 40)[..., 0], draws, strict=True):
+        moved = np.argwhere(picture > picture.max() / 2).mean(axis=0) - 23.5
+        assert_allclose(moved, [drawn.dy, -drawn.dx if drawn.flipped else drawn.dx], atol=0.2)
+        level = drawn.brightness * (100 * drawn.contrast + dot.mean() * (1 - drawn.contrast))
+        assert picture.max() == pytest.approx(level, rel=1e-5)
+
+
 def test_colour_jitter_changes_the_hue_of_colour_images(spark):
-    centres = augmented_copies(spark, augment.augment_affine, np.tile([160, 80, 80], (9, 9, 1)), 50)[:, 4, 4]
+    centres = augmented_copies(spark, "affine", np.tile([160, 80, 80], (9, 9, 1)), 50)[:, 4, 4]
     assert (centres.argmax(axis=1) == 0).all()
     assert (centres[:, 1] - centres[:, 2]).min() < -20 and (centres[:, 1] - centres[:, 2]).max() > 20
 
 
 def test_noise_recipe_takes_each_step_by_its_chance(spark):
-    copies = augmented_copies(spark, augment.augment_noise, np.full((24, 24, 1), 100), 1000)[..., 0]
+    copies = augmented_copies(spark, "noise", np.full((24, 24, 1), 100), 1000)[..., 0]
     untouched = (copies == 100).all(axis=(1, 2)).mean()
     noisy = (np.median(np.abs(np.diff(copies[:, 7:17, 7:17])), axis=(1, 2)) > 0.1).mean()
     assert untouched == pytest.approx(0.5 * 0.8 * 0.8 * 0.5, abs=0.04)
@@ -140,18 +152,46 @@ def test_colour_files_read_back_unchanged_and_other_files_as_null(spark, tmp_pat
     for _ in range(2):
         assert write_class_folders(pictures, sign_image(), "name", str(root)) == 2
 
-    def read_back(own_files):
-        tree = read_class_folders(spark, str(root), own_files)
-        return rows_of(tree.select("name", "split", "class_name", "image.*", "class_index").drop("channels"))
-
-    expected = [(*rows[0], 1), (*rows[1], 0)]
-    assert read_back(own_files=True) == expected
     (root / "test" / "Ampel ö" / "notes.txt").write_text("not an image " * 9)
-    assert read_back(own_files=False) == [*expected, ("notes", "test", "Ampel ö", None, None, None, 0)]
-    with pytest.raises(PythonException, match="another program"):
-        read_back(own_files=True)
+    tree = read_class_folders(spark, str(root)).select("name", "split", "class_name", "image.*", "class_index")
+    notes = ("notes", "test", "Ampel ö", None, None, None, 0)
+    assert rows_of(tree.drop("channels")) == [(*rows[0], 1), (*rows[1], 0), notes]
+
+
+def test_faces_are_prepared_from_a_tree_and_only_training_ones_augmented(spark, awkward_dir, tmp_path):
+    export_face_files(spark, table_path(awkward_dir, "face_rows"), str(tmp_path / "tree"))
+    dataset = prepare_faces(spark, str(tmp_path / "tree"), str(tmp_path / "out"), recipe="affine").collect()
+    source = np.array([face["x"] for face in brute_force.faces(awkward_dir)])
+    assert len(dataset) == len(source) and {row.split for row in dataset} == {"train", "valid", "test"}
+    for row in dataset:
+        assert (np.abs(source - row.tensor[:2304]).max(axis=1).min() > 1e-6) == (row.split == "train")
+
+
+def test_a_tree_of_signs_becomes_a_data_set(spark, awkward_dir):
+    dataset = by_key(signs.image_tree_dataset_job(spark, awkward_dir))
+    valid = [picture for picture in brute_force.pictures(awkward_dir) if picture["label"] in range(43)]
+    names = sorted({str(picture["label"]) for picture in valid})
+    assert len(dataset) == len(valid)
+    for picture in valid:
+        _, split, class_index, *draws, tensor = dataset[picture["image_id"]].values()
+        red, green, blue = brute_force.resized(picture["planes"], 48, brute_force.linear)
+        plain = np.tile((0.299 * red + 0.587 * green + 0.114 * blue).ravel() / 127.5 - 1, 3)
+        assert (names[class_index], split == "test") == (str(picture["label"]), picture["split"] == "test")
+        assert [np.allclose(tensor, plain, atol=1e-6), *(draw is None for draw in draws)] == [split != "train"] * 9
+    sizes = Counter(row["new_split"] for row in dataset.values())
+    assert sizes["train"] == math.floor(0.8 * (sizes["train"] + sizes["valid"]))
 
 
-def test_exported_faces_are_grey_png_files_to_any_decoder(spark, awkward_dir, tmp_path):
-    exported = export_face_files(spark, table_path(awkward_dir, "face_rows"), str(tmp_path / "tree"))
-    assert rows_of(read_class_folders(spark, str(tmp_path / "tree"))) == rows_of(exported) != []
+def test_a_tree_that_another_program_wrote_is_prepared(spark, tmp_path):
+    folder, java = tmp_path / "tree/test/cat", spark._jvm
+    folder.mkdir(parents=True)
+    (folder / "notes.txt").write_text("not an image")
+    for kind, layout in [("bmp", "TYPE_3BYTE_BGR"), ("jpg", "TYPE_BYTE_GRAY"), ("png", "TYPE_INT_ARGB")]:
+        white = java.java.awt.image.BufferedImage(1, 1, getattr(java.java.awt.image.BufferedImage, layout))
+        white.setRGB(0, 0, -1)
+        java.javax.imageio.ImageIO.write(white, kind, java.java.io.File(str(folder / f"{kind}.{kind}")))
+    dataset = prepare_image_tree(spark, str(tmp_path / "tree"), str(tmp_path / "out"), recipe="none", side=2)
+    assert rows_of(dataset) == [(kind, "test", 0, pytest.approx([1] * 12)) for kind in ("bmp", "jpg", "png")]
+    assert rows_of(spark.read.parquet(str(tmp_path / "out/rejects"))) == [("test/cat/notes.txt",)]
+    with pytest.raises(ValueError, match="recipe"):
+        prepare_image_tree(spark, str(tmp_path / "tree"), str(tmp_path / "other"), recipe="blur")

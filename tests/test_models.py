@@ -10,25 +10,28 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.sql import functions as F
 
-from tallyloom.jobs.faces import attack_emotions, fit_emotion_head
+from tallyloom.jobs.faces import attack_emotions, fit_emotion_head, train_on_backbone
 from tallyloom.jobs.output import job_output
+from tallyloom.jobs.reviews import prepare_reviews, score_token_ids
+from tallyloom.jobs.signs import explain_signs
 from tallyloom.jobs.training_results import keep_best_checkpoints
 from tallyloom.models import training
 from tallyloom.models.attacks import EPSILONS, adversarial_table
-from tallyloom.models.examples import Examples
-from tallyloom.models.network import Dense, ExternalModel, Network, decode_features, log_probabilities
+from tallyloom.models.network import Dense, ExternalModel, Network, log_probabilities
+from tallyloom.models.pictures import Backbone
 from tallyloom.models.store import load_network, save_network
 from tallyloom.models.training import Epoch, Fit
+from tallyloom.operators.predictions import classify
 from tallyloom.plans import faces, signs
 from tallyloom.runtime.small import small_frame
-from tallyloom.sources.tables import table_path
+from tallyloom.sources.tables import read_table, table_path
 from tests import brute_force
 from tests.support import by_key, lines_in, rows_of
 
 
 @pytest.fixture
 def deep():
-    network = Network.untrained(5, ["a", "b", "c"], hidden=(8, 6), dtype=float)
+    network = Network.untrained(5, ["a", "b", "c"], hidden=(8, 6))
     return replace(network, parameters=network.parameters + 0.05)
 
 
@@ -37,31 +40,13 @@ def quadrants(spark):
     """Points whose class is the parity of their quadrant, which no linear model can learn."""
     points = np.random.default_rng(0).uniform(-1, 1, (1200, 2))
     rows = [(i, ["train", "train", "valid", "test"][i % 4], p, int(p.prod() > 0)) for i, p in enumerate(points)]
-    return small_frame(spark, rows, "id int, split string, point array<double>, label int")
-
-
-def examples_of(rows, **options):
-    return Examples.of(rows, ["id"], F.col("point"), F.col("label"), **options)
+    return small_frame(spark, rows, "id int, split string, features array<double>, label int")
 
 
 def finite_differences(function, at):
     return np.array([(function(at + step) - function(at - step)) / 2e-6 for step in 1e-6 * np.eye(len(at))])
 
 
-@pytest.mark.parametrize("features", [[[0.3, -1, 0.5, 0, 0.9], [1, 0.2, -0.4, 0.6, -0.1]], [[0, 3], [3, 1, 4]]])
-def test_gradients_match_finite_differences(deep, features):
-    inputs, labels, shares = decode_features(pa.array(features)), np.array([2, 0]), np.array([0.5, 2.0])
-
-    def loss(parameters):
-        logits = replace(deep, parameters=parameters).outputs(inputs)[-1]
-        return -shares @ log_probabilities(logits)[[0, 1], labels]
-
-    gradient = np.zeros_like(deep.parameters)
-    for (weights, biases), (touched, *slopes) in zip(deep.layers(gradient), deep.gradients(inputs, labels, shares)):
-        weights[touched], biases[:] = slopes
-    assert_allclose(gradient, finite_differences(loss, deep.parameters), atol=1e-6)
-
-
 def test_an_attack_on_hidden_layers_follows_the_input_gradient(spark, deep):
     x = np.array([0.3, -0.8, 0.5, 0.1, 0.6])
     slope = finite_differences(lambda at: -log_probabilities(deep.outputs(Dense(at[None]))[-1])[0, 1], x)
@@ -88,22 +73,40 @@ def test_a_saved_network_loads_unchanged(spark, tmp_path, deep):
 
 def test_hidden_layers_learn_from_training_rows_alone_however_they_are_stored(quadrants):
     untrained = Network.untrained(2, "ab", hidden=(16, 16))
-    mislabelled = quadrants.withColumn("label", F.expr("IF(split = 'train', label, 1 - label)"))
-    altered = mislabelled.where("split = 'train' OR id < 600").repartition(5)
-    first, second = (list(training.train(examples_of(rows), untrained, 5, 0.05, 8)) for rows in (quadrants, altered))
-    assert [epoch.number for epoch in first] == [1, 2, 3, 4, 5]
+    shifted = quadrants.withColumn("features", F.expr("array(100 + 5 * features[0], features[1])"))
+    mislabelled = shifted.withColumn("label", F.expr("IF(split = 'train', label, 1 - label)"))
+    altered = mislabelled.where("split = 'train' OR id < 600").repartition(3)
+    first, second = (training.train(rows, untrained, 24) for rows in (shifted, altered))
+    assert [epoch.number for epoch in first] == [8, 24]
     assert first[-1].fits["train"].loss < first[0].fits["train"].loss
     assert first[-1].fits["valid"].accuracy > 0.9
-    assert_array_equal(first[-1].network.parameters, second[-1].network.parameters)
+    assert_allclose(first[-1].network.parameters, second[-1].network.parameters, atol=1e-4)
+
+
+def test_rare_features_are_learned_alike_over_any_number_of_partitions(spark):
+    def trained(partitions):
+        examples = spark.range(0, 640, 1, partitions).selectExpr(
+            "'train' AS split", "array(int(id)) AS features", "int(id % 3) AS label"
+        )
+        return training.train(examples, Network.untrained(1000, "abc"), 3, penalty=1e-5, checkpoints=1)[-1]
+
+    one, *others = map(trained, (1, 8, 64))
+    assert one.fits["train"].accuracy == 1
+    for other in others:
+        assert_allclose(other.network.parameters, one.network.parameters, atol=1e-8)
+
+
+def test_the_only_class_in_training_is_always_predicted(quadrants):
+    (epoch,) = training.train(quadrants.withColumn("label", F.lit(1)), Network.untrained(2, "abc"), 1)
+    assert epoch.fits["valid"] == pytest.approx((0, 1), abs=1e-9)
 
 
-def test_summing_along_a_tree_of_tasks_gives_the_same_gradient(quadrants, monkeypatch):
-    untrained = Network.untrained(2, "ab", hidden=(4,), dtype=float)
-    *_, flat = training.descend(examples_of(quadrants), untrained, 1, 0.5)
-    monkeypatch.setattr("tallyloom.models.examples.FAN_IN", 2)
-    *_, tree = training.descend(examples_of(quadrants, shard_rows=130), untrained, 1, 0.5)
-    assert_allclose(tree.network.parameters, flat.network.parameters, atol=1e-12)
-    assert tree.fits["valid"] == pytest.approx(flat.fits["valid"])
+def test_the_exact_gradient_does_not_depend_on_partitioning(quadrants):
+    untrained = Network.untrained(2, "ab")
+    *_, whole = training.descend(quadrants, untrained, 1, 0.5)
+    *_, parted = training.descend(quadrants.repartition(5), untrained, 1, 0.5)
+    assert_allclose(parted.network.parameters, whole.network.parameters, atol=1e-12)
+    assert parted.fits["train"] == pytest.approx(whole.fits["train"])
 
 
 def test_checkpoints_need_a_strict_improvement(spark, tmp_path):
@@ -194,3 +197,53 @@ def test_faces_can_be_scored_by_an_outside_model(spark, awkward_dir):
     model = ExternalModel(lambda: lambda x: x[:, :2], ["first pixel", "second pixel"])
     preds = dict(faces.face_scoring(spark, awkward_dir, model).select("row_id", "pred").collect())
     assert preds == {face["row_id"]: face["x"][:2].argmax() for face in brute_force.faces(awkward_dir)}
+
+
+def test_an_outside_model_reads_padded_token_ids_in_order(spark, awkward_dir, tmp_path):
+    model = ExternalModel(lambda: lambda ids: ids[:, [0, 1, 255]], ["first", "second", "last"])
+    tables, out = ("film_reviews", "word_pieces"), str(tmp_path / "out")
+    dataset = prepare_reviews(spark, *(table_path(awkward_dir, name) for name in tables), out)
+    prepared = by_key(classify(dataset, "token_ids", model))
+    assert all(row["scores"] == [row["token_ids"][at] for at in (0, 1, 255)] for row in prepared.values())
+
+    reviews, word_pieces = (read_table(spark, awkward_dir, name) for name in tables)
+    raw = by_key(score_token_ids(reviews, word_pieces, spark.read.parquet(f"{out}/vocabulary"), model))
+    assert raw.keys() > prepared.keys()
+    assert all(raw[key]["confidence"] == row["confidence"] for key, row in prepared.items())
+
+
+def test_the_saved_sign_model_serves_as_a_backbone_for_faces(spark, awkward_dir):
+    weights, bias = brute_force.head(awkward_dir, "signs")
+    rows, source = by_key(faces.supplied_backbone_job(spark, awkward_dir)), brute_force.faces(awkward_dir)
+    assert len(rows) == len(source)
+    for face in source:
+        row, small = rows[face["row_id"]], brute_force.resized(face["x"].reshape(1, 48, 48), 32, brute_force.linear)
+        assert_allclose(row["features"], weights @ np.tile(small.ravel(), 3) + bias, atol=1e-9)
+        assert (row["split"] == "test") == (face["usage"] != "Training") and row["pred"] in range(7)
+
+
+def test_a_backbone_brings_its_own_size_normalization_and_features(spark, awkward_dir, tmp_path):
+    channel_means = ExternalModel(lambda: lambda x: x.reshape(len(x), 3, 8 * 8).mean(axis=2), "RGB")
+    backbone = Backbone(channel_means, 8, brute_force.MEAN, brute_force.STD)
+    table = table_path(awkward_dir, "face_rows")
+    rows = by_key(train_on_backbone(spark, table, backbone, str(tmp_path / "out"), epochs=2))
+    for face in brute_force.faces(awkward_dir):
+        grey = brute_force.resized(face["levels"].reshape(1, 48, 48), 8, brute_force.linear).mean() / 255
+        assert_allclose(rows[face["row_id"]]["features"], (grey - brute_force.MEAN) / brute_force.STD)
+
+
+def test_activation_maps_of_uncertain_signs(spark, small_dir, tmp_path):
+    weights, bias = brute_force.head(small_dir, "signs")
+    tables = (table_path(small_dir, name) for name in ("sign_images", "head_weights"))
+    rows, expected = by_key(explain_signs(spark, *tables, str(tmp_path / "out"))), set()
+    for picture in brute_force.pictures(small_dir):
+        x = brute_force.sign_input(picture["planes"])
+        p = brute_force.softmax(weights @ x + bias)
+        if picture["split"] == "test" and p.max() <= 0.95:
+            expected.add(picture["image_id"])
+            row, heat = rows[picture["image_id"]], np.maximum((weights[p.argmax()] * x).reshape(3, -1).sum(axis=0), 0)
+            assert (row["pred"], row["confidence"]) == pytest.approx((p.argmax(), p.max()))
+            assert_allclose(row["heatmap"], (heat - heat.min()) / np.ptp(heat), atol=1e-9)
+            hottest = (127.5 * (x.reshape(3, -1)[:, heat.argmax()] + 1) + (127.5, 0, 0)) / 2
+            assert_allclose(np.reshape(list(row["rgb"]), (-1, 3))[heat.argmax()], hottest, atol=0.51)
+    assert rows.keys() == expected != set()

@@ -1,10 +1,10 @@
 """What holds for the plans as a whole: they cope with empty tables, and their scans and joins are sound."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyloom.operators.ranking import with_position
@@ -13,15 +13,16 @@ from tallyloom.plans.catalog import all_plans
 from tallyloom.runtime.parallel import together
 from tallyloom.runtime.settings import overridden
 from tallyloom.runtime.small import fetch_bounded
-from tallyloom.runtime.storage import CHECKPOINT_DIR, materialize, materialize_with_totals, shared_folder
+from tallyloom.runtime.storage import CHECKPOINT_DIR, materialize, materialize_with_totals, release, shared_folder
 from tests.awkward import awkward_tables
-from tests.support import physical_plan, rows_of, run_ahead, write_tables
+from tests.support import physical_plan, record_writes, rows_of, run_ahead, write_tables
 
 ROWS_WITHOUT_INPUT = {
     "graph_summary": [(0, 0, 0, 0)],
     "degree_quantile_approx": [(0, None, 0)],
     "triangle_count_approx": [(0,)],
     "face_targeted_attack_job": [(0, 0, 0.0)],
+    "split_files_load": [("all", 0, 0, [], [])],
     "review_vocabulary": [(0, "<unk>", 0)],
     "sentence_vocabulary": [(0, "<PAD>", 0), (1, "<UNK>", 0)],
     "class_weights": [(emotion, 0, None) for emotion in range(7)],
@@ -61,15 +62,8 @@ class TestOnEmptyTables:
     ],
 )
 def test_the_input_is_scanned_once_filtered_and_pruned(spark, awkward_dir, monkeypatch, plan, pushed, unread):
-    steps = []
-
-    def record_and_write(writer, path, write=DataFrameWriter.parquet):
-        steps.append(physical_plan(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        steps.append(physical_plan(plan(spark, awkward_dir)))
+    steps = record_writes(monkeypatch)
+    steps.append(physical_plan(plan(spark, awkward_dir)))
     (scan,) = (line for step in steps for line in step.splitlines() if awkward_dir in line)
     assert pushed in scan and unread not in scan
 
@@ -82,6 +76,16 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get(CHECKPOINT_DIR) in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_a_table_that_was_materialized_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "mine"))
+    mine, stored = spark.read.parquet(str(tmp_path / "mine")), materialize(spark.range(3))
+    file = Path(stored.inputFiles()[0].removeprefix("file:"))
+    release(mine, stored.where("id > 0"))
+    assert mine.count() == 3 and file.exists()
+    release(stored, stored)
+    assert not file.parent.exists()
+
+
 def test_a_task_that_dies_halfway_changes_neither_totals_nor_row_numbers(spark, as_if_large):
     def die_on_first_attempt(batches):
         yield from batches

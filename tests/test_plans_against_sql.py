@@ -70,6 +70,8 @@ PLAN_SQL = {
     sentences.sentence_ordered_batches: sentences_sql.ORDERED_BATCHES,
     sentences.subword_tag_predictions: sentences_sql.SUBWORD_TAG_PREDICTIONS,
     sentences.subword_tag_report: sentences_sql.SUBWORD_TAG_REPORT,
+    sentences.decoded_tag_predictions: sentences_sql.DECODED_TAG_PREDICTIONS,
+    sentences.logged_tagger_evaluation_job: sentences_sql.LOGGED_TAGGER_METRICS,
     faces.face_ingest_job: faces_sql.INGESTED_FACES,
     faces.face_dataset_job: faces_sql.FACE_TENSORS,
     faces.class_folder_scan: faces_sql.FACE_FILES,

@@ -7,19 +7,21 @@ from itertools import combinations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from tokenizers.models import WordPiece
 
 from tallyloom.functions import text
 from tallyloom.functions.sequences import align_labels, attention_mask, pad_sequence
-from tallyloom.operators.subwords import WordPieces
+from tallyloom.operators.subwords import WordPieces, subword_encode
 from tallyloom.operators.tagging import decode_predictions, sentence_tagger, tag_corpus
-from tallyloom.operators.vocabulary import build_vocabulary, encode_tokens
+from tallyloom.operators.vocabulary import build_vocabulary, encode_tokens, index_labels
 from tallyloom.operators.words import frequent_pairs, word_cooccurrence, word_count
+from tallyloom.runtime.settings import BROADCAST_BYTES, overridden
 from tallyloom.runtime.small import small_frame
 from tallyloom.sources.stopwords import english_stopwords
 from tallyloom.sources.tables import read_table
-from tests.support import evaluate, rows_of, stored_rows
+from tests.support import evaluate, physical_plan, rows_of, stored_rows
 
 
 def lines_of(spark, *lines):
@@ -83,6 +85,30 @@ def test_encoding_keeps_order_and_empty_rows(spark, at_any_scale):
     assert rows_of(encoded.drop("tokens")) == [(1, [2, 1, 1, 3, 2]), (2, []), (3, [])]
 
 
+@pytest.mark.parametrize("budget", [10**6, 3000, 0])
+def test_rows_are_shuffled_for_encoding_only_if_the_vocabulary_does_not_fit(spark, budget):
+    rows = spark.range(120).selectExpr("id", "array('0', string(id), '1') AS tokens")
+    table = spark.range(100).selectExpr("string(id) AS token", "id", "1000 DIV (id + 1) AS n")
+    with overridden(spark, {BROADCAST_BYTES: str(budget)}):
+        encoded = encode_tokens(rows, "id", "tokens", table, "tokens", unknown=-1)
+    assert ("Exchange" in physical_plan(encoded)) == (budget < 10**6)
+    assert rows_of(encoded) == [(key, [0, key if key < 100 else -1, 1]) for key in range(120)]
+
+
+def test_only_long_lines_are_shuffled_before_their_pairs_are_counted(spark):
+    plan = physical_plan(word_cooccurrence(spark.range(9).selectExpr("string(id) AS line"), "line"))
+    counted, short, long = re.split(r"Union|Range", plan)[:3]
+    assert [part.count("Exchange") for part in (counted, short, long)] == [1, 0, 1]
+
+
+def test_too_many_labels_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr("tallyloom.operators.vocabulary.MAX_LABELS", 3)
+    rows = spark.range(4).selectExpr("id", "'train' AS split", "array(string(id)) AS tags")
+    assert len(index_labels(rows.where("id < 3"), "tags", "id", "split").collect()) == 3
+    with pytest.raises(SparkRuntimeException, match="at most 3 labels"):
+        index_labels(rows, "tags", "id", "split").collect()
+
+
 def test_a_very_long_row_is_encoded_whole(spark):
     row = spark.range(1).selectExpr("id", "transform(sequence(id, 199999), n -> string(n % 100)) AS tokens")
     table = spark.range(100).selectExpr("string(id) AS token", "id", "1 AS n")
@@ -118,11 +144,13 @@ def test_a_python_function_can_be_the_tagger(spark):
     assert rows_of(tagged) == [(0, ["Köln", "is", "big", "."], ["UP", "LOW", "LOW", "LOW"])]
 
 
-def test_decoding_leaves_out_ignored_positions(spark):
-    encoded = small_frame(
+def test_decoding_finds_the_word_of_each_piece_and_leaves_out_special_positions(spark):
+    pieces = WordPieces({piece: n for n, piece in enumerate(["[PAD]", "[UNK]", "[CLS]", "[SEP]", "cat", "##s", "run"])})
+    sentence = small_frame(
         spark,
-        [(7, ["[CLS]", "cats", "run"], [-100, 0, 1, -100], [1, 0, 0, 1])],
-        "id int, tokens array<string>, label_ids array<int>, pred_ids array<int>",
+        [(7, ["cats", "run"], ["NOUN", "VERB"], [0, 1], [1, 0, 1, 5, 1, 1])],
+        "id int, tokens array<string>, tags array<string>, tag_ids array<int>, pred_ids array<int>",
     )
-    decoded = decode_predictions(encoded, "id", ["NOUN", "VERB"])
-    assert rows_of(decoded) == [(7, 1, "cats", "NOUN", "NOUN"), (7, 2, "run", "VERB", "NOUN")]
+    decoded = decode_predictions(subword_encode(sentence, "tokens", "tag_ids", pieces, 6), ["id"], ["NOUN", "VERB"])
+    expected = [(7, 1, "cats", "NOUN", "NOUN"), (7, 2, "cats", "NOUN", "VERB"), (7, 3, "run", "VERB", None)]
+    assert rows_of(decoded) == expected

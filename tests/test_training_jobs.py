@@ -1,6 +1,8 @@
 """The training jobs reach a useful held-out accuracy, and predict every row of even the oddest tables."""
 
 import json
+import random
+from collections import Counter
 
 import pytest
 
@@ -9,12 +11,13 @@ from tallyloom.jobs import reviews as review_jobs
 from tallyloom.jobs import signs as sign_jobs
 from tallyloom.jobs import tagging as tagging_jobs
 from tallyloom.plans import faces, reviews, sentences, signs
+from tallyloom.plans.corpus_sql import TAGGED_CORPUS
 from tallyloom.plans.reviews_sql import ENCODED_REVIEWS
 from tallyloom.plans.sentences_sql import SUBWORD_TAG_PREDICTIONS
 from tallyloom.sources.tables import table_path
 from tests import brute_force
 from tests.awkward import TAGS
-from tests.support import assert_same_table, lines_in, rows_of, run_sql, stored_rows
+from tests.support import assert_same_table, by_key, lines_in, rows_of, run_sql, stored_rows, write_tables
 
 REVIEW_IS_RIGHT = "IF(new_split = 'test', label = pred, NULL)"
 # Each job with its scale, its tables, when a held-out row is right, and the least accuracy it must reach.
@@ -61,6 +64,55 @@ def test_word_tagger_tags_unknown_words_and_keeps_unknown_tags(spark, awkward_di
     assert {row[4] for row in predictions} <= set(TAGS)
 
 
+def test_word_tagger_learns_words_of_every_rank(spark, tmp_path):
+    tags = random.Random(0).choices(TAGS, k=40_000)
+    lines = [([f"w{rank}_same" for rank in range(at, at + 50)], tags[at : at + 50]) for at in range(0, len(tags), 50)]
+    rows = [(number, "test", words[::-1], tags[::-1]) for number, (words, tags) in enumerate(lines)]
+    for seed in range(3):
+        order = random.Random(seed).sample(range(50), 50)
+        for line in lines:
+            rows.append((len(rows), "train", *([part[at] for at in order] for part in line)))
+    table = table_path(write_tables(tmp_path, tagged_sentences=rows), "tagged_sentences")
+    predictions = tagging_jobs.train_word_tagger(spark, table, str(tmp_path / "out")).collect()
+    hits = Counter(row.sentence_id // 100 for row in predictions if row.pred_tag == row.true_tag)
+    assert len(hits) == 8 and min(hits.values()) > 0.9 * 5000
+
+
+def test_a_reloaded_word_tagger_repeats_its_predictions_and_cuts_no_line(spark, awkward_dir, tmp_path):
+    trained = str(tmp_path / "trained")
+    predictions = tagging_jobs.train_word_tagger(spark, table_path(awkward_dir, "tagged_sentences"), trained)
+    tests = {row["sentence_id"]: row["tokens"] for row in stored_rows(awkward_dir, "tagged_sentences")}
+    folder = write_tables(tmp_path, text_lines=[(key, " ".join(tokens)) for key, tokens in tests.items()])
+    tagged = by_key(tagging_jobs.tag_lines(spark, table_path(folder, "text_lines"), trained, str(tmp_path / "out")))
+    comparable = [row for row in predictions.collect() if tagged[row.sentence_id]["tokens"] == tests[row.sentence_id]]
+    assert comparable and all(tagged[row.sentence_id]["tags"][row.pos] == row.pred_tag for row in comparable)
+    assert max(len(row["tags"]) for row in tagged.values()) > 64
+
+
+def test_word_tagger_tags_every_token_of_raw_lines(spark, awkward_dir):
+    tagged = sentences.word_tagger_scoring_job(spark, awkward_dir)
+    assert_same_table(tagged.drop("tags").toArrow(), run_sql(TAGGED_CORPUS, awkward_dir).drop(["tags"]))
+    assert all(len(row.tags) == len(row.tokens) and set(row.tags) <= set(TAGS) for row in tagged.collect())
+
+
+def test_a_reloaded_sentiment_model_repeats_its_predictions(spark, data_root, tmp_path):
+    table, pieces = (table_path(data_root / "sf0.01", name) for name in ("film_reviews", "word_pieces"))
+    trained = str(tmp_path / "trained")
+    predictions = review_jobs.train_sentiment(spark, table, pieces, trained, length=20, hash_width=999)
+    scored = by_key(review_jobs.score_reviews(spark, table, trained, str(tmp_path / "out")))
+    assert all(scored[row.review_id]["pred"] == row.pred for row in predictions.collect())
+
+
+def test_every_review_with_a_text_is_scored_by_what_the_train_split_taught(spark, awkward_dir, tmp_path):
+    source, scored = stored_rows(awkward_dir, "film_reviews"), rows_of(reviews.review_scoring_job(spark, awkward_dir))
+    assert [row[:2] for row in scored] == sorted((r["review_id"], r["split"]) for r in source if r["text"] is not None)
+    assert all(pred in (0, 1) and 0.5 <= confidence <= 1 for *_, pred, confidence in scored)
+    relabelled = [(*(row if row["split"] == "train" else row | {"label": 1}).values(),) for row in source]
+    pieces = [tuple(row.values()) for row in stored_rows(awkward_dir, "word_pieces")]
+    again = reviews.review_scoring_job(spark, write_tables(tmp_path, film_reviews=relabelled, word_pieces=pieces))
+    assert [row[3] for row in rows_of(again)] == pytest.approx([row[3] for row in scored])
+
+
 def test_subword_tagger_gives_equal_pieces_one_training_tag(spark, awkward_dir, as_if_large):
     predictions = sentences.subword_tagger_job(spark, awkward_dir)
     shared = ["sentence_id", "pos", "true_tag"]
