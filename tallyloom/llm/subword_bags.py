@@ -1,8 +1,8 @@
 """A text classifier in the manner of fastText (Joulin et al., 2017; Bojanowski et al., 2017).
 
-A word is a bag of hashed character n-grams plus the word itself, and its vector is the mean of their embeddings.
-A text's vector is the mean over its words, and feeds a linear softmax. A misspelling that training never saw still
-shares most of its n-grams, and so most of its vector, with the word that it stands for.
+A word is a bag of hashed character n-grams plus the word itself. A text's vector is the mean of the embeddings of
+all its words' subwords, and feeds a linear softmax. A misspelling that training never saw still shares most of its
+n-grams, and so most of its vector, with the word that it stands for.
 """
 
 import string
@@ -36,23 +36,22 @@ class Weights(NamedTuple):
 
 
 @dataclass(frozen=True)
-class _Averaging:
-    """A sparse matrix whose row i averages the ``members`` between two ``offsets``."""
+class _Summing:
+    """A sparse matrix whose rows each add up the ``members`` between two ``offsets``."""
 
     members: np.ndarray
     offsets: np.ndarray
     width: int
 
     def forward(self, values: np.ndarray) -> np.ndarray:
-        return sums_between(values[self.members], self.offsets) / np.maximum(np.diff(self.offsets), 1)
+        return sums_between(values[self.members], self.offsets)
 
     def backward(self, slopes: np.ndarray) -> np.ndarray:
-        sizes = np.diff(self.offsets)
-        return np.bincount(self.members, np.repeat(slopes / np.maximum(sizes, 1), sizes), self.width)
+        return np.bincount(self.members, np.repeat(slopes, np.diff(self.offsets)), self.width)
 
 
 class Bags:
-    """A block of texts as two averages: of texts over distinct words, and of those words over hash buckets."""
+    """A block of texts as two sums: of texts over distinct words, and of those words over hash buckets."""
 
     def __init__(self, texts: pa.Array, buckets: int):
         words = Words(texts)
@@ -60,8 +59,17 @@ class Bags:
         plain = (word.decode(errors="replace").lower() for word in spellings.dictionary.to_pylist())
         distinct = pa.array([word.strip(string.punctuation) or word for word in plain], pa.string()).dictionary_encode()
         word_numbers = distinct.indices.take(spellings.indices).to_numpy().astype(np.intp)
-        self.of_texts = _Averaging(word_numbers, words.offsets, len(distinct.dictionary))
+        self.of_texts = _Summing(word_numbers, words.offsets, len(distinct.dictionary))
         self.of_words = _subwords(distinct.dictionary.to_pylist(), buckets)
+        self._sizes = np.maximum(self.of_texts.forward(np.diff(self.of_words.offsets)), 1)
+
+    def means(self, per_bucket: np.ndarray) -> np.ndarray:
+        """Each text's mean over its subwords."""
+        return self.of_texts.forward(self.of_words.forward(per_bucket)) / self._sizes
+
+    def shares(self, per_text: np.ndarray) -> np.ndarray:
+        """What each bucket gets if every text divides its amount among its subwords."""
+        return self.of_words.backward(self.of_texts.backward(per_text / self._sizes))
 
     def probabilities(self, weights: Weights) -> np.ndarray:
         """The softmax probability of class 1 for each text.
@@ -70,13 +78,13 @@ class Bags:
         that difference first.
         """
         per_bucket = weights.embeddings @ (weights.output[1] - weights.output[0])
-        margins = self.of_texts.forward(self.of_words.forward(per_bucket)) + (weights.bias[1] - weights.bias[0])
+        margins = self.means(per_bucket) + (weights.bias[1] - weights.bias[0])
         return np.exp(-np.logaddexp(0, -margins))
 
     def gradients(self, weights: Weights, labels: np.ndarray) -> Weights:
         """The gradient of the mean cross-entropy, for embeddings and softmax alike."""
         errors = (self.probabilities(weights) - labels) / len(labels)
-        per_bucket = self.of_words.backward(self.of_texts.backward(errors)).astype(np.float32)
+        per_bucket = self.shares(errors).astype(np.float32)
         signs = np.array([-1, 1], np.float32)
         return Weights(
             np.outer(per_bucket, weights.output[1] - weights.output[0]),
@@ -119,17 +127,16 @@ def _learning_speeds(bags: Bags, labels: np.ndarray) -> np.ndarray:
     """
     uses = np.unique(owners(bags.of_texts.offsets) << 32 | bags.of_texts.members)
     word, label = uses & 0xFFFFFFFF, labels[uses >> 32]
-    subwords = np.diff(bags.of_words.offsets)
 
     def per_bucket(amounts: np.ndarray | None) -> np.ndarray:
-        return bags.of_words.backward(np.bincount(word, amounts, len(subwords)) * subwords)
+        return bags.of_words.backward(np.bincount(word, amounts, bags.of_texts.width))
 
     leaning = np.abs(per_bucket(label - label.sum() / max(len(label), 1))) / (per_bucket(None) + NEUTRAL_USES)
-    share = bags.of_words.backward(bags.of_texts.backward(np.full(len(labels), 1 / len(labels))))
+    share = bags.shares(np.full(len(labels), 1 / len(labels)))
     return leaning**LEANING_POWER / (share + SMALLEST_SHARE)
 
 
-def _subwords(words: list[str], buckets: int) -> _Averaging:
+def _subwords(words: list[str], buckets: int) -> _Summing:
     """The buckets of each word's n-grams and of the whole word. A space marks either end of a word."""
     characters = np.frombuffer(" ".join(["", *words, ""]).encode("utf-32-le"), "<u4")
     spaces = np.flatnonzero(characters == ord(" "))
@@ -138,4 +145,4 @@ def _subwords(words: list[str], buckets: int) -> _Averaging:
     counts = np.maximum(whole[:, None] - lengths + 1, 0)
     starts = ranges(np.repeat(spaces[:-1], lengths.shape[1]), counts.ravel())
     hashes = SequenceHasher(mix(characters.astype(np.uint64)))(starts, starts + np.repeat(lengths, counts.ravel()))
-    return _Averaging((hashes % np.uint64(buckets)).astype(np.intp), offsets_of(counts.sum(axis=1)), buckets)
+    return _Summing((hashes % np.uint64(buckets)).astype(np.intp), offsets_of(counts.sum(axis=1)), buckets)
