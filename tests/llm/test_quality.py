@@ -72,7 +72,8 @@ def test_each_stratum_gets_only_the_cutoffs_that_its_holdout_proves(spark, as_if
 
     proven = by_key(thresholds)
     assert set(proven) == {"prose", None, "markup"}
-    assert proven["prose"]["cutoffs"]["symbols"] < 8 / 20 and proven["markup"]["cutoffs"]["symbols"] >= 20 / 20
+    symbols_allowed = {lang: dict(row["cutoffs"])["symbols"] for lang, row in proven.items()}
+    assert symbols_allowed["prose"] < 8 / 20 and symbols_allowed["markup"] >= 20 / 20
     assert all(binomial_upper_bound(0, row["n_held_out"], 0.05 / 4) <= row["bound"] + 1e-12 for row in proven.values())
     assert all(row["bound"] <= 0.05 for row in proven.values())
     unlabelled = apply_rules(counts, thresholds).where("doc_id % 4 = 0").collect()
