@@ -3,6 +3,7 @@
 import base64
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.frames import per_text, with_fields
 from tallyloom.llm.pre_tokens import spaced_words
-from tallyloom.llm.texts import BLOCK_BYTES, binary_array, offsets_of, raw_bytes
+from tallyloom.llm.texts import binary_array, offsets_of, raw_bytes
 from tallyloom.llm.transducer import MergeTransducer, Utf8Stream, compile_merges
 from tallyloom.runtime.parallel import spread
 
@@ -31,7 +32,10 @@ def encode_documents(
 
     ``ranks_file`` is a local file of base64 tokens and their ranks. If ``packed``, the ids are one binary value of
     little-endian 32-bit integers, as training shards hold them. ``round_trip`` also adds ``decoded``, the text that
-    the ids decode to. A null or empty text has no ids. Rows are independent: any may repeat, or there may be none.
+    the ids decode to.
+
+    A null or empty text has no ids, and bytes that are no UTF-8 count as U+FFFD. Rows are independent: any may
+    repeat, or there may be none.
     """
     vocabulary = _share(docs.sparkSession, ranks_file)
     fields = {"token_ids": "binary" if packed else "array<int>", "n_tokens": "bigint"}
@@ -46,7 +50,7 @@ def encode_documents(
         return pa.StructArray.from_arrays(columns, list(fields))
 
     returns = ", ".join(map(" ".join, fields.items()))
-    return with_fields(spread(docs), per_text(lambda: encode, returns, text, 2 * BLOCK_BYTES))
+    return with_fields(spread(docs), per_text(encode, returns, F.make_valid_utf8(text)))
 
 
 def decode_documents(docs: DataFrame, ranks_file: str, ids: str = "token_ids", name: str = "text") -> DataFrame:
@@ -88,18 +92,14 @@ class Codec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. The transducer reads each distinct word of the block once."""
         words, offsets = spaced_words(texts)
-        # In sorted order, one word finds the transitions of the word before it still in the processor's cache.
-        distinct = words.unique().sort()
-        pieces_of = regex.compile(SPLIT_PATTERN).findall
-        lengths = self._transducer.cut(
-            piece.encode(errors="surrogateescape")
-            for word in distinct.to_pylist()
-            for piece in pieces_of(word.decode(errors="surrogateescape"))
-        )
-        (data, word_borders), token_borders = raw_bytes(distinct), offsets_of(np.array(lengths, np.int64))
+        encoded = words.dictionary_encode()
+        distinct = encoded.dictionary.view(pa.string())
+        pieces = chain.from_iterable(map(regex.compile(SPLIT_PATTERN).findall, distinct.to_numpy(zero_copy_only=False)))
+        token_borders = offsets_of(self._transducer.cut(pa.array(pieces, pa.string())))
+        data, word_borders = raw_bytes(distinct)
         ids = pc.index_in(binary_array(data, token_borders), self._tokens)
         by_distinct_word = pa.ListArray.from_arrays(np.searchsorted(token_borders, word_borders), ids)
-        by_word = by_distinct_word.take(pc.index_in(words, distinct))
+        by_word = by_distinct_word.take(encoded.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(offsets), by_word.values)
 
     def decode(self, rows: pa.ListArray) -> pa.Array:

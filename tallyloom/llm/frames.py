@@ -38,9 +38,9 @@ def measured(df: DataFrame) -> Sized:
         return Sized.measure(df)
 
 
-def text_or_empty(text: str) -> Column:
+def text_or_empty(text: Column | str) -> Column:
     """The column ``text`` with nulls made empty."""
-    return F.coalesce(F.col(text), F.lit(""))
+    return F.coalesce(text, F.lit(""))
 
 
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
@@ -50,15 +50,12 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return held.withColumns({name: F.col(holder)[name] for name in held.schema[holder].dataType.names}).drop(holder)
 
 
-def per_text(
-    load: Callable[[], Callable[[pa.Array], pa.Array]], returns: str, text: str, block_bytes: int = BLOCK_BYTES
-) -> Column:
-    """Apply the function that ``load`` returns, once per task, to blocks of the texts in column ``text``."""
+def per_text(function: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
+    """Apply ``function`` to blocks of texts, which bound the memory that it takes."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = load()
         for texts in batches:
-            for rows in block_slices(texts, block_bytes):
+            for rows in block_slices(texts):
                 yield function(texts[rows])
 
     return F.arrow_udf(apply, returns)(text_or_empty(text))

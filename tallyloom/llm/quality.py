@@ -51,7 +51,7 @@ def measure_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     them that equal an earlier line. ``n_repeat_words`` counts the words in any five in a row that the text has
     twice. A null or empty text has only zeros and fails. Rows are independent: any may repeat, or there may be none.
     """
-    counts = per_text(lambda: _measure, ", ".join(f"{name} bigint" for name in MEASURES), text)
+    counts = per_text(_measure, ", ".join(f"{name} bigint" for name in MEASURES), text)
     too_repetitive = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
     too_short = F.col("n_words") < FEWEST_WORDS
     return with_fields(spread(docs), counts).withColumn("base_failed", too_short | too_repetitive)

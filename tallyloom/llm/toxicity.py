@@ -66,7 +66,7 @@ def score_toxicity(docs: DataFrame, weights: Weights, text: str = "text", name:
         model = Weights(*shared.value)
         return pa.array(Bags(texts, len(model.embeddings)).probabilities(model), pa.float64())
 
-    return spread(docs).withColumn(name, once(per_text(lambda: score, "double", text)))
+    return spread(docs).withColumn(name, once(per_text(score, "double", text)))
 
 
 def drop_toxic(docs: DataFrame, weights: Weights, threshold: float = TOXIC_FROM, text: str = "text") -> DataFrame:

@@ -7,14 +7,21 @@ that a corpus reaches.
 """
 
 from array import array
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from os.path import commonprefix
 
+import numpy as np
+import pyarrow as pa
+
+from tallyloom.llm.texts import raw_bytes
+
 NO_TOKEN = -1
 END = 256
 SYMBOLS = 257
-# About 250 MB. A fuller table is forgotten between two pieces and grows again.
-MOST_TRANSITIONS = 1_250_000
+# With their states, about 150 MB. A fuller table is forgotten between two blocks and grows again.
+MOST_TRANSITIONS = 2_000_000
+# Fewer pieces than this are read faster one by one than side by side.
+FEW_PIECES = 64
 
 # One reading of the bytes so far: its last whole token, the trie node of the bytes since then, and the lengths
 # of its whole tokens that have not been emitted.
@@ -58,31 +65,57 @@ class MergeTransducer:
         self._most_transitions = most_transitions
         self._forget()
 
-    def cut(self, pieces: Iterable[bytes]) -> list[int]:
-        """The lengths of the tokens of all pieces, each of which is encoded by itself."""
-        lengths: list[int] = []
-        for piece in pieces:
-            if len(self._transitions) > self._most_transitions:
-                self._forget()
-            known, state = self._transitions.get, 0
-            for symbol in (*piece, END):
-                state, emitted = known(state + symbol) or self.step(state, symbol)
-                if emitted:
-                    lengths += emitted
-        return lengths
+    def cut(self, pieces: pa.Array) -> np.ndarray:
+        """The lengths of the tokens of all pieces. Each is encoded by itself, and all advance a byte at a time."""
+        data, offsets = raw_bytes(pieces, "\n")
+        symbols, outputs = data.astype(np.int32), np.zeros(len(data), np.int32)
+        symbols[offsets[1:] - 1] = END
+        places, states = offsets[:-1], np.zeros(len(pieces), np.int64)
+        while len(places) >= FEW_PIECES:
+            states, outputs[places] = self._follow_all(states + symbols[places]).T
+            unfinished = symbols[places] != END
+            places, states = places[unfinished] + 1, states[unfinished]
+        for first, state in zip(places, states.tolist()):
+            for place in range(first, offsets[np.searchsorted(offsets, first, "right")]):
+                state, outputs[place] = self._follow(state + symbols.item(place))
+        emitted = pa.array(list(self._outputs), pa.list_(pa.int32())).take(outputs[outputs > 0])
+        self._file_new_transitions()
+        return emitted.flatten().to_numpy()
 
     def step(self, state: int, symbol: int) -> tuple[int, tuple[int, ...]]:
         """Determinise one transition: the next state and the lengths emitted. State 0 is the start."""
         readings = self._readings(state)
         if symbol == END:
-            target, settled = 0, readings[-1][2]
-        else:
-            readings = self._advance(readings, symbol)
-            settled = commonprefix([pending for _, _, pending in readings])
-            target = self._state([(last, node, pending[len(settled) :]) for last, node, pending in readings])
-        outcome = target, settled
-        self._transitions[state + symbol] = self._outcomes.setdefault(outcome, outcome)
-        return outcome
+            return 0, readings[-1][2]
+        readings = self._advance(readings, symbol)
+        settled = commonprefix([pending for _, _, pending in readings])
+        return self._state([(last, node, pending[len(settled) :]) for last, node, pending in readings]), settled
+
+    def _follow(self, transition: int) -> tuple[int, int]:
+        """The next state and the number of the output, for a transition that is not taken from the table."""
+        if transition not in self._new:
+            symbol = transition % SYMBOLS
+            target, emitted = self.step(transition - symbol, symbol)
+            self._new[transition] = target, self._outputs.setdefault(emitted, len(self._outputs))
+        return self._new[transition]
+
+    def _follow_all(self, transitions: np.ndarray) -> np.ndarray:
+        rows = np.searchsorted(self._transitions, transitions, "right") - 1
+        outcomes, unknown = self._outcomes[rows], np.flatnonzero(self._transitions[rows] != transitions)
+        outcomes[unknown] = np.reshape(list(map(self._follow, transitions[unknown].tolist())), (-1, 2))
+        return outcomes
+
+    def _file_new_transitions(self) -> None:
+        """Move them from the dictionary into the sorted table, where they take an eighth of the memory."""
+        new = np.array(sorted(self._new), np.int64)
+        rows = np.searchsorted(self._transitions, new, "right")
+        is_missing = self._transitions[rows - 1] != new
+        outcomes = np.reshape([self._new[transition] for transition in new[is_missing].tolist()], (-1, 2))
+        self._transitions = np.insert(self._transitions, rows[is_missing], new[is_missing])
+        self._outcomes = np.insert(self._outcomes, rows[is_missing], outcomes, axis=0)
+        self._new = {}
+        if len(self._transitions) > self._most_transitions:
+            self._forget()
 
     def _advance(self, readings: list[Reading], byte: int) -> list[Reading]:
         """The readings that can go on with ``byte``, and last the only one in which a token ends there."""
@@ -111,7 +144,9 @@ class MergeTransducer:
         return False
 
     def _forget(self) -> None:
-        self._transitions, self._outcomes, self._states, self._packed = {}, {}, {}, []
+        # The table opens with a row below every transition, so that each search lands on some row.
+        self._transitions, self._outcomes = np.array([-1]), np.zeros((1, 2), np.int64)
+        self._new, self._outputs, self._states, self._packed = {}, {(): 0}, {}, []
         self._state([(NO_TOKEN, self._root, ())])
 
     def _state(self, readings: list[Reading]) -> int:

@@ -57,10 +57,13 @@ def test_tokens_are_emitted_after_a_bounded_lookahead_by_finitely_many_states():
     assert len(states) < 20
 
 
-def test_forgetting_states_changes_no_token():
+@pytest.mark.parametrize("most_transitions", [2, 1000])
+def test_neither_forgetting_states_nor_reading_side_by_side_changes_a_token(most_transitions):
     tokens = [*BYTES, b"aa", b"ab", b"aaaa", b"aab"]
-    forgetful = MergeTransducer(tokens, compile_merges(tokens), most_transitions=2)
-    assert forgetful.cut([b"aaaaab", b"", b"aab", b"aaaaab"]) == [4, 2, 3, 4, 2]
+    transducer = MergeTransducer(tokens, compile_merges(tokens), most_transitions)
+    for copies in (1, 40, 100, 0):
+        pieces = pa.array(["aaaaab", "", "aab"] * copies + ["a" * 11])
+        assert transducer.cut(pieces).tolist() == [4, 2, 3] * copies + [4, 4, 2, 1]
 
 
 def test_a_token_that_no_merge_makes_is_refused():
