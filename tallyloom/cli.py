@@ -75,11 +75,11 @@ COMMANDS = (
 )
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and print the first rows of its result."""
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable[..., DataFrame]] = COMMANDS) -> None:
+    """Run one of ``jobs`` as a command and print the first rows of its result."""
     parser = argparse.ArgumentParser(prog="tallyloom", description="Run a Spark job.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for job in COMMANDS:
+    for job in jobs:
         _add_command(commands.add_parser, job)
     arguments = vars(parser.parse_args(argv))
     job, rows = arguments.pop("job"), arguments.pop("show")

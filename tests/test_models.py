@@ -5,7 +5,6 @@ import math
 from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.sql import functions as F
@@ -76,8 +75,8 @@ def test_hidden_layers_learn_from_training_rows_alone_however_they_are_stored(qu
     shifted = quadrants.withColumn("features", F.expr("array(100 + 5 * features[0], features[1])"))
     mislabelled = shifted.withColumn("label", F.expr("IF(split = 'train', label, 1 - label)"))
     altered = mislabelled.where("split = 'train' OR id < 600").repartition(3)
-    first, second = (training.train(rows, untrained, 24) for rows in (shifted, altered))
-    assert [epoch.number for epoch in first] == [8, 24]
+    first, second = (training.train(rows, untrained, 36) for rows in (shifted, altered))
+    assert [epoch.number for epoch in first] == [12, 36]
     assert first[-1].fits["train"].loss < first[0].fits["train"].loss
     assert first[-1].fits["valid"].accuracy > 0.9
     assert_allclose(first[-1].network.parameters, second[-1].network.parameters, atol=1e-4)

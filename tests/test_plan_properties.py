@@ -11,7 +11,6 @@ from tallyloom.operators.ranking import with_position
 from tallyloom.plans import evaluation, faces, graph
 from tallyloom.plans.catalog import all_plans
 from tallyloom.runtime.parallel import together
-from tallyloom.runtime.settings import overridden
 from tallyloom.runtime.small import fetch_bounded
 from tallyloom.runtime.storage import CHECKPOINT_DIR, materialize, materialize_with_totals, release, shared_folder
 from tests.awkward import awkward_tables
