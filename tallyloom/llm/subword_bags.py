@@ -16,6 +16,8 @@ from tallyloom.llm.texts import SequenceHasher, Words, mix, offsets_of, owners,
 
 NGRAM_LENGTHS = np.array([3, 4, 5, 6])
 CLASSES = 2
+# A word has some thirty subwords, and hashing each takes several arrays.
+WORDS_AT_ONCE = 4096
 
 # The largest change in one step of an embedding, an output weight and a bias.
 STEP_SIZES = (4.0, 0.3, 0.5)
@@ -137,7 +139,13 @@ def _learning_speeds(bags: Bags, labels: np.ndarray) -> np.ndarray:
 
 
 def _subwords(words: list[str], buckets: int) -> _Summing:
-    """The buckets of each word's n-grams and of the whole word. A space marks either end of a word."""
+    parts = [_hashed(words[at : at + WORDS_AT_ONCE], buckets) for at in range(0, len(words) + 1, WORDS_AT_ONCE)]
+    members, counts = map(np.concatenate, zip(*parts))
+    return _Summing(members, offsets_of(counts), buckets)
+
+
+def _hashed(words: list[str], buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of each word's n-grams and of the whole word, and their number. A space marks either end."""
     characters = np.frombuffer(" ".join(["", *words, ""]).encode("utf-32-le"), "<u4")
     spaces = np.flatnonzero(characters == ord(" "))
     whole = np.diff(spaces) + 1
@@ -145,4 +153,4 @@ def _subwords(words: list[str], buckets: int) -> _Summing:
     counts = np.maximum(whole[:, None] - lengths + 1, 0)
     starts = ranges(np.repeat(spaces[:-1], lengths.shape[1]), counts.ravel())
     hashes = SequenceHasher(mix(characters.astype(np.uint64)))(starts, starts + np.repeat(lengths, counts.ravel()))
-    return _Summing((hashes % np.uint64(buckets)).astype(np.intp), offsets_of(counts.sum(axis=1)), buckets)
+    return (hashes % np.uint64(buckets)).astype(np.int32), counts.sum(axis=1)
