@@ -15,6 +15,7 @@ from tallyloom.operators.joins import lookup
 from tallyloom.runtime.storage import release
 
 BISECTIONS = 60
+# Keeps a quota or an entropy that is exactly on its mark from falling just short in floating point.
 ROUNDING = 1e-12
 
 
@@ -99,7 +100,7 @@ def source_weights(sources: DataFrame, entropy: float, max_epochs: float, budget
 
     exponent = max(_bisect(is_even_enough, 0.0, 1.0), _bisect(is_within_epochs, 1.0, 0.0)) if total else 1.0
     weight = F.pow("tokens", exponent) / (float(sizes**exponent @ repeats) or 1.0)
-    quota = F.floor(weight * (budget * (1 + ROUNDING)))
+    quota = F.floor(F.least(weight * (budget * (1 + ROUNDING)), F.col("tokens") * float(max_epochs)))
     return sources.withColumns({"exponent": F.lit(exponent), "weight": weight, "quota": quota})
 
 
