@@ -21,7 +21,7 @@ from tallyloom.functions.names import spare_name
 from tallyloom.llm.census import CountOf, with_corpus_counts
 from tallyloom.llm.frames import map_blocks, measured, sql_type, store, text_or_empty, with_fields
 from tallyloom.llm.texts import Words, binary_array, block_slices, covered, offsets_of, owners, ranges, sums_between
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import Sized, lookup
 from tallyloom.runtime.storage import release
 
 DEFAULT_WINDOW = 35
@@ -69,11 +69,10 @@ def repeated_spans(docs: DataFrame, window: int = DEFAULT_WINDOW, text: str = "t
         F.count("*").alias("copies"), F.first("edges").alias("edges"), F.first("text").alias("text")
     )
     walks = store(distinct.withColumn("walk_no", F.monotonically_increasing_id()))
-    paths = store(_compact(walks, window))
-    verified = measured(_verified_spans(paths))
-    located = lookup(visits.select("key", "offset", "walk"), verified, "walk").select(
-        "key", "offset", F.inline(F.arrays_zip("first_edges", "end_edges"))
-    )
+    paths = _compact(walks, window)
+    verified = _verified_spans(paths)
+    placed = lookup(visits.select("key", "offset", "walk"), verified, "walk", uses=walks.select("walk", "copies"))
+    located = placed.select("key", "offset", F.inline(F.arrays_zip("first_edges", "end_edges")))
     start, end = F.col("offset") + F.col("first_edges"), F.col("offset") + F.col("end_edges") + (window - 1)
     spans = store(located.select("key", start.alias("start"), end.alias("end")))
     release(visits, walks, paths, verified.frame)
@@ -92,22 +91,30 @@ def _compact(walks: DataFrame, window: int) -> DataFrame:
     met = lookup(nodes.drop("turn"), junctions, "node", "left_semi")
     cut = walks.join(met.groupBy("walk_no").agg(F.collect_list("step").alias("steps")), "walk_no", "left")
     borders = F.array_sort(F.array_union(F.array(F.lit(0), "edges"), F.coalesce("steps", F.array())))
-    return map_blocks(
-        cut.select("walk", "copies", "text", borders.alias("borders")),
-        lambda block: _paths(block, window),
-        "walk binary, copies bigint, first int, end int, digest binary",
+    paths = store(
+        map_blocks(
+            cut.select("walk", "copies", "text", borders.alias("borders")),
+            lambda block: _paths(block, window),
+            "walk binary, copies bigint, first int, end int, digest binary",
+        )
     )
+    release(junctions.frame)
+    return paths
 
 
-def _verified_spans(paths: DataFrame) -> DataFrame:
+def _verified_spans(paths: DataFrame) -> Sized:
     """For each walk, where its runs of paths that truly occur twice begin and end."""
     unique = measured(paths.groupBy("digest").agg(F.sum("copies").alias("n")).where("n = 1").select("digest"))
     repeated = lookup(paths, unique, "digest", "left_anti")
     firsts, ends = F.collect_list("first"), F.collect_list("end")
-    return repeated.groupBy("walk").agg(
-        F.array_sort(F.array_except(firsts, ends)).alias("first_edges"),
-        F.array_sort(F.array_except(ends, firsts)).alias("end_edges"),
+    spans = measured(
+        repeated.groupBy("walk").agg(
+            F.array_sort(F.array_except(firsts, ends)).alias("first_edges"),
+            F.array_sort(F.array_except(ends, firsts)).alias("end_edges"),
+        )
     )
+    release(unique.frame)
+    return spans
 
 
 def _walks(block: pa.RecordBatch, count_of: CountOf, window: int) -> list:
