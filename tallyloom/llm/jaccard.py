@@ -130,7 +130,7 @@ def _join(docs: DataFrame, width: int, threshold: float, text: str, key: str, sh
 
 
 def _search(sets: DataFrame, shards: int, shard_weight: int, share: Fraction) -> DataFrame:
-    """What the tiles report on each set: the other rows it ``matches`` there, and a set ``root`` that it is connected to."""
+    """What each tile reports on a set: how many other rows it ``matches``, and a set ``root`` connected to it."""
     family_parts = _parts_by("anchor", sets, shard_weight // 2)
     shard = F.pmod(F.xxhash64("anchor", _part("family")), F.lit(shards)).alias("shard")
     homed = lookup(sets, family_parts, "anchor", "left").select(*sets.columns, shard)

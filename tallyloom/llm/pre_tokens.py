@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from tallyloom.llm.texts import Words, binary_array, raw_bytes
 
 # Unicode white space beyond ASCII, and the mark that SentencePiece reads as a space.
-WIDE_SPACES = "\x85\xa0 " + "".join(map(chr, range(0x2000, 0x200B))) + "    ▁　"
+WIDE_SPACES = "\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f▁\u3000"
 WIDE_SPACE_ENDINGS = [int.from_bytes(space.encode()[-2:]) for space in WIDE_SPACES]
 
 

@@ -18,7 +18,7 @@ from tallyloom.llm.texts import BLOCK_BYTES, sums_between
 
 PRE_TOKENS_PER_CALL = 4096
 # Texts whose counts show how a tokenizer treats white space.
-PROBES = ["", " ", "of the", " in  a   row ", "one.\n\nTwo;\r\n\tthree \n four", "it 's 1 2 \xa0 é　 x\n"]
+PROBES = ["", " ", "of the", " in  a   row ", "one.\n\nTwo;\r\n\tthree \n four", "it 's 1 2 \xa0 é\u3000 x\n"]
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text", key: str = "doc_id") -> DataFrame:

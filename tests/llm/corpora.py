@@ -21,9 +21,9 @@ ODD_TEXTS = [
     "one",
     "  Leading and trailing  \n",
     "it's  they'LL 'tis we've\r\n\r\n12345 3.14 x² Ⅷ",
-    "no\xa0break \xa0 wide　 space  \x85 next \x1c\x1f ▁ ▁mark",
-    "ÉCOLE école école ́ ΟΔΟΣ İstanbul ǅ ß",
-    "日本語のテキスト 한국어 🙂👩‍👩‍👧 ﻿� \U0010ffff",
+    "no\xa0break \xa0 wide\u3000 space  \x85 next \x1c\x1f ▁ ▁mark",
+    "ÉCOLE école école \u0301 ΟΔΟΣ İstanbul ǅ ß",
+    "日本語のテキスト 한국어 🙂👩\u200d👩\u200d👧 \ufeff\ufffd \U0010ffff",
     "nul\0 nul\0\0 nul <|endoftext|>a<|startoftext|> <s> </s>",
     "#*$%&|<> a#b\nsame line\n\n \nsame line\nsame line \n \nsame line",
     "a" * 3000 + " " + "=" * 700 + " " * 300 + "0" * 129,

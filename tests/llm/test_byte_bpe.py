@@ -101,7 +101,7 @@ def test_null_ids_and_empty_tables(spark):
     assert encode_documents(documents(spark, []), ranks).collect() == []
     cut_short = both_encoders()[1].encode_single_token(b"\xc3")
     ids = small_frame(spark, [(None,), ([],), ([cut_short],)], "token_ids array<int>")
-    assert [row.text for row in decode_documents(ids, ranks).collect()] == ["", "", "�"]
+    assert [row.text for row in decode_documents(ids, ranks).collect()] == ["", "", "\ufffd"]
 
 
 def test_plan(spark, data_root):

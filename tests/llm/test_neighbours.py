@@ -50,9 +50,10 @@ def test_recall_over_many_tiles_with_clusters_and_a_hot_vector(spark):
 
 
 def test_odd_vectors_ties_and_repeats(spark):
-    rows = [(0, [1, 0]), (0, [1, 0]), (7, [1, 1]), (5, [1, -1]), (9, [1, 0]), (3, [4, 4]), (3, [4, 4]), (100, [1, 2, 3])]
+    rows = [(0, [1, 0]), (0, [1, 0]), (7, [1, 1]), (5, [1, -1]), (9, [1, 0]), (3, [4, 4]), (3, [4, 4])]
+    rows += [(100, [1, 2, 3]), (None, [1, 0])]
     unusable = [None, [], [0, -0.0], [1, None], [math.nan, 1], [math.inf, 1], [1, -math.inf]]
-    rows += [(None, [1, 0]), *((200 + 100 * number, vector) for number, vector in enumerate(unusable))]
+    rows += [(200 + 100 * number, vector) for number, vector in enumerate(unusable)]
     table = with_clashes(small_frame(spark, rows, VECTORS), "vector", "score", "shard")
     found = search(build_index(table), table.where("vec_id % 100 = 0"))
     assert rows_of(found) == [(0, 1, 9, 0), (0, 2, 5, 1), (0, 3, 7, 1), (0, 4, 3, 5), (0, 5, 3, 5)]
@@ -67,4 +68,5 @@ def test_plan(spark, data_root):
     folder = data_root / "sf0.1"
     found = plans.nearest_neighbours(spark, folder)
     assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
-    assert recall(rows_of(found), {row["vec_id"]: row["embedding"] for row in stored_rows(folder, "embeddings")}) >= 0.95
+    vectors = {row["vec_id"]: row["embedding"] for row in stored_rows(folder, "embeddings")}
+    assert recall(rows_of(found), vectors) >= 0.95

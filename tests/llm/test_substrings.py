@@ -6,7 +6,15 @@ import pytest
 from tallyloom.llm import plans, plans_sql, substrings
 from tallyloom.llm.census import with_corpus_counts
 from tallyloom.llm.substrings import remove_repeated_spans, repeated_spans
-from tests.llm.corpora import assert_clashes_survive, assert_same_rows, documents, odd_rows, prose, with_clashes, words_of
+from tests.llm.corpora import (
+    assert_clashes_survive,
+    assert_same_rows,
+    documents,
+    odd_rows,
+    prose,
+    with_clashes,
+    words_of,
+)
 from tests.support import assert_same_table, rows_of, run_sql
 
 
