@@ -15,11 +15,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyloom.llm.frames import table_maker
 from tallyloom.llm.texts import BLOCK_BYTES, binary_array, block_slices, run_starts, unpack_binary
+from tallyloom.runtime.settings import shuffle_width
 
 CountOf = Callable[[np.ndarray], np.ndarray]
 
@@ -39,7 +40,10 @@ def with_corpus_counts(
     ``docs`` has the columns ``key``, by which rows are dealt, and ``text``. A block adds at most 255 to a count.
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
-    blocks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(text_bytes / CENSUS_BLOCK_BYTES))
+    needed = text_bytes / CENSUS_BLOCK_BYTES
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = min(shuffle_width(docs.sparkSession), max(cores, math.ceil(needed)))
+    blocks = tasks * max(1, math.ceil(needed / tasks))
     as_messages, as_result = table_maker(MESSAGES), table_maker(schema)
 
     def slots_of(hashes: np.ndarray) -> np.ndarray:
@@ -68,9 +72,13 @@ def with_corpus_counts(
 
         return pa.concat_tables(as_result(visit(part, count_of)) for part in _parts(rows))
 
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int")).groupBy("block")
-    answers = dealt.applyInArrow(report, MESSAGES).groupBy("bucket").applyInArrow(answer, MESSAGES)
-    return dealt.cogroup(answers.groupBy("block")).applyInArrow(revisit, schema)
+    def in_turn(rows: DataFrame, group: str) -> GroupedData:
+        """Every task gets equally many groups. Hashing a few large groups would give some tasks thrice their share."""
+        return rows.repartitionById(tasks, group).groupBy(group)
+
+    dealt = in_turn(docs.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int")), "block")
+    answers = in_turn(dealt.applyInArrow(report, MESSAGES), "bucket").applyInArrow(answer, MESSAGES)
+    return dealt.cogroup(in_turn(answers, "block")).applyInArrow(revisit, schema)
 
 
 def _parts(rows: pa.Table) -> Iterator[pa.RecordBatch]:
