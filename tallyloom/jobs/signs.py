@@ -27,7 +27,7 @@ CLASS_NAMES = tuple(str(label) for label in range(SIGN_CLASSES))
 BACKBONE_SIDE = 224
 BACKBONE_GRID = 7
 # The units in the two hidden layers on top of them.
-HEAD_LAYERS = (128, 64)
+HEAD_LAYERS = (256, 128)
 
 
 def prepare_signs(spark: SparkSession, signs: str, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -62,7 +62,7 @@ def train_signs(spark: SparkSession, signs: str, output: str, epochs: int = 20,
 
 
 def train_sign_head(
-    spark: SparkSession, signs: str, output: str, epochs: int = 60, seed: int = DEFAULT_SEED
+    spark: SparkSession, signs: str, output: str, epochs: int = 36, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Train a head with two hidden layers on frozen features of the pictures, and predict the test ones.
 

@@ -21,6 +21,8 @@ from tallyloom.functions.batches import in_blocks, list_array, regrouped
 from tallyloom.functions.draws import DEFAULT_SEED
 
 BLOCK_ROWS = 256
+# The spread of random weights on standardized features, and on sigmoids, whose outputs vary far less.
+FIRST_GAIN, DEEPER_GAIN = 0.3, 8
 
 
 class Dense(NamedTuple):
@@ -107,7 +109,7 @@ class Network:
         network = cls(sizes, np.zeros(sum((a + 1) * b for a, b in pairwise(sizes))), class_names)
         random = np.random.default_rng(seed)
         for depth, (weights, biases) in enumerate(network.layers()[:-1]):
-            weights[:] = random.normal(0, (4 if depth else 1) / len(weights) ** 0.5, weights.shape)
+            weights[:] = random.normal(0, (DEEPER_GAIN if depth else FIRST_GAIN) / len(weights) ** 0.5, weights.shape)
             biases[:] = -weights.sum(axis=0) / 2 if depth else 0
         return network
 

@@ -23,9 +23,11 @@ from tallyloom.functions.scores import log_loss, predicted_class
 from tallyloom.models.network import BLOCK_ROWS, Network, decode_features, log_probabilities
 from tallyloom.runtime.parallel import gather_small, together
 from tallyloom.runtime.small import small_frame
+from tallyloom.runtime.storage import checkpoint
 
 # The logit that stands for certainty, where MLlib gives infinity to the only class it has seen.
 CERTAIN = 30.0
+PERCEPTRON_PARTITION_ROWS = 2**16
 
 
 class Fit(NamedTuple):
@@ -43,7 +45,7 @@ class Epoch(NamedTuple):
     fits: dict[str, Fit]
 
 
-def train(examples: DataFrame, start: Network, epochs: int, penalty: float = 0.0, checkpoints: int = 2) -> list[Epoch]:
+def train(examples: DataFrame, start: Network, epochs: int, penalty: float = 0.0, checkpoints: int = 3) -> list[Epoch]:
     """Fit a network shaped like ``start`` by ``epochs`` steps of L-BFGS, and return its measured checkpoints.
 
     MLlib shows no model before its last step, so each earlier checkpoint is the same run stopped at a third of
@@ -84,7 +86,7 @@ def history_table(spark: SparkSession, epochs: Iterable[Epoch]) -> DataFrame:
 def _weighted(examples: DataFrame) -> DataFrame:
     weight, n = (F.col(name) if name in examples.columns else F.lit(1) for name in ("weight", "n"))
     known = examples.where("split IN ('train', 'valid')")
-    return known.select("split", "features", "label", (weight * n).cast("double").alias("weight"), n.alias("n"))
+    return known.withColumns({"weight": (weight * n).cast("double"), "n": n})
 
 
 def _regression(training: DataFrame, start: Network, penalty: float) -> Callable[[int], Network]:
@@ -112,7 +114,11 @@ def _regression(training: DataFrame, start: Network, penalty: float) -> Callable
 
 
 def _perceptron(training: DataFrame, start: Network) -> Callable[[int], Network]:
-    raw = training.withColumn("features", array_to_vector("features"))
+    # MLlib stacks a partition's rows into blocks and gives the short last one full weight. Dealing the rows by
+    # their hash, into partitions of hundreds of blocks, keeps that slight and free of how they were stored.
+    dealt = training.select("features", "label", F.xxhash64(*training.columns).alias("draw"))
+    dealt = dealt.repartition(1 + training.count() // PERCEPTRON_PARTITION_ROWS, "draw").sortWithinPartitions("draw")
+    raw = checkpoint(dealt.withColumn("features", array_to_vector("features")))
     scaler = StandardScaler(inputCol="features", outputCol="vector", withMean=True).fit(raw)
     mean, deviation = scaler.mean.toArray(), scaler.std.toArray()
     perceptron = MultilayerPerceptronClassifier(

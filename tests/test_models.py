@@ -76,10 +76,10 @@ def test_hidden_layers_learn_from_training_rows_alone_however_they_are_stored(qu
     mislabelled = shifted.withColumn("label", F.expr("IF(split = 'train', label, 1 - label)"))
     altered = mislabelled.where("split = 'train' OR id < 600").repartition(3)
     first, second = (training.train(rows, untrained, 36) for rows in (shifted, altered))
-    assert [epoch.number for epoch in first] == [12, 36]
+    assert [epoch.number for epoch in first] == [4, 12, 36]
     assert first[-1].fits["train"].loss < first[0].fits["train"].loss
     assert first[-1].fits["valid"].accuracy > 0.9
-    assert_allclose(first[-1].network.parameters, second[-1].network.parameters, atol=1e-4)
+    assert_array_equal(first[-1].network.parameters, second[-1].network.parameters)
 
 
 def test_rare_features_are_learned_alike_over_any_number_of_partitions(spark):
