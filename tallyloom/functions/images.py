@@ -141,6 +141,15 @@ def resize(image: Column, side: int, method: str = "bicubic", grid: int | None =
     return map_pictures(resample, image)
 
 
+def average_pool(image: Column, cell: int) -> Column:
+    """The mean of each square of ``cell`` by ``cell`` pixels. ``cell`` must divide both sides."""
+
+    def pooled(picture: np.ndarray) -> np.ndarray:
+        return sum(picture[row::cell, column::cell] / cell**2 for row in range(cell) for column in range(cell))
+
+    return map_pictures(pooled, image)
+
+
 def grey_square(image: Column, side: int) -> Column:
     """A grey or colour image of any size as one channel of a square, resized bilinearly."""
     return resize(to_grayscale(image), side, "bilinear")

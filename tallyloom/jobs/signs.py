@@ -9,7 +9,7 @@ from tallyloom.jobs.output import Output, job_output
 from tallyloom.jobs.training_results import write_model, write_test_reports
 from tallyloom.models.attacks import EPSILONS, adversarial_table
 from tallyloom.models.network import Network
-from tallyloom.models.pictures import activation_map, overlay
+from tallyloom.models.pictures import activation_map, overlay, unpooled
 from tallyloom.models.store import load_network
 from tallyloom.models.training import train
 from tallyloom.operators.datasets import row_counts, validation_split
@@ -23,6 +23,8 @@ from tallyloom.sources.signs import SIDE, SIGN_CLASSES, model_input, sign_fault,
 from tallyloom.sources.tables import read_as
 
 CLASS_NAMES = tuple(str(label) for label in range(SIGN_CLASSES))
+# Squares of this side share their weights in the pixel model, which makes it a quarter as dear to train.
+POOL = 2
 # The frozen features: mean colours over a grid, taken at the input size of common pretrained networks.
 BACKBONE_SIDE = 224
 BACKBONE_GRID = 7
@@ -57,8 +59,10 @@ def train_signs(spark: SparkSession, signs: str, output: str, epochs: int = 20,
     Writes ``predictions``, ``rejects``, ``model``, ``history``, ``metrics`` and ``class_report``.
     """
     with job_output(spark, output, signs) as out:
-        untrained = Network.untrained(3 * SIDE**2, CLASS_NAMES)
-        return _train_and_test(out, signs, images.to_tensor(model_input()), untrained, "signs", epochs, seed)
+        examples = _examples(out, signs, images.to_tensor(images.average_pool(model_input(), POOL)), seed)
+        *earlier, last = train(examples, Network.untrained(3 * (SIDE // POOL) ** 2, CLASS_NAMES), epochs, penalty=3e-4)
+        write_model(out, [*earlier, last._replace(network=unpooled(last.network, SIDE, POOL))], "signs")
+        return _test(out, last.network, examples)
 
 
 def train_sign_head(
@@ -69,8 +73,9 @@ def train_sign_head(
     Writes ``predictions``, ``rejects``, ``model``, ``history``, ``metrics`` and ``class_report``.
     """
     with job_output(spark, output, signs) as out:
-        untrained = Network.untrained(3 * BACKBONE_GRID**2, CLASS_NAMES, HEAD_LAYERS, seed)
-        return _train_and_test(out, signs, frozen_features(sign_image()), untrained, "sign_head", epochs, seed)
+        examples = _examples(out, signs, frozen_features(sign_image()), seed)
+        run = train(examples, Network.untrained(3 * BACKBONE_GRID**2, CLASS_NAMES, HEAD_LAYERS, seed), epochs)
+        return _test(out, write_model(out, run, "sign_head"), examples)
 
 
 def explain_signs(
@@ -129,15 +134,15 @@ def _deal(out: Output, source: DataFrame, seed: int) -> Column:
     return validation_split(verdicts.where("reason IS NULL"), "image_id", seed=seed)
 
 
-def _train_and_test(
-    out: Output, signs: str, features: Column, untrained: Network, name: str, epochs: int, seed: int
-) -> DataFrame:
+def _examples(out: Output, signs: str, features: Column, seed: int) -> DataFrame:
     source = read_as(out.spark, signs, "sign_images")
     dealing = out.start(_deal, out, source, seed)
     prepared = materialize(spread(valid_signs(source)).select("image_id", "split", "label", features.alias("features")))
-    examples = prepared.withColumn("split", dealing.result())
-    network = write_model(out, train(examples, untrained, epochs, penalty=1e-3), name)
-    tested = classify(prepared.where("split = 'test'"), "features", network)
+    return prepared.withColumn("split", dealing.result())
+
+
+def _test(out: Output, network: Network, examples: DataFrame) -> DataFrame:
+    tested = classify(examples.where("split = 'test'"), "features", network)
     predictions = out.table("predictions", tested.select("image_id", "label", "pred", "confidence"))
     write_test_reports(out, predictions)
     return predictions

@@ -131,7 +131,7 @@ class Network:
         """The logits of each row."""
 
         def score(block: pa.Array) -> pa.Array:
-            return list_array(self._logits(block), np.float64)
+            return list_array(self.logits(block), np.float64)
 
         return in_blocks(lambda: score, "array<double>", BLOCK_ROWS, features)
 
@@ -139,17 +139,28 @@ class Network:
         """For an array with the features of several items, such as a sentence's words, the name of each one's class."""
 
         def classify(block: pa.ListArray) -> pa.Array:
-            best = self._logits(block.flatten()).argmax(axis=-1).ravel()
+            best = self.logits(block.flatten()).argmax(axis=-1).ravel()
             return regrouped(pa.array(self.class_names, pa.string()).take(best), block)
 
         return in_blocks(lambda: classify, "array<string>", BLOCK_ROWS, features)
 
-    def _logits(self, block: pa.Array) -> np.ndarray:
-        """Rows are multiplied one by one, so that equal rows get equal bits."""
+    def logits(self, block: pa.Array) -> np.ndarray:
+        """The logits of a block of features. Rows are multiplied one by one, so that equal rows get equal bits."""
         inputs = decode_features(block)
         return self.outputs(Dense(inputs.matrix[:, None]) if isinstance(inputs, Dense) else inputs)[-1]
 
 
+def scores_under_each(networks: Sequence[Network], features: Column | str) -> Column:
+    """An array with each network's logits for the row, from one trip to Python."""
+
+    def score(block: pa.Array) -> pa.Array:
+        logits = np.stack([network.logits(block) for network in networks], axis=1)
+        rows = list_array(logits.reshape(len(block) * len(networks), -1), np.float64)
+        return pa.ListArray.from_arrays(np.arange(len(block) + 1) * len(networks), rows)
+
+    return in_blocks(lambda: score, "array<array<double>>", BLOCK_ROWS, features)
+
+
 def log_probabilities(logits: np.ndarray) -> np.ndarray:
     """The log-softmax of each row."""
     shifted = logits - logits.max(axis=1, keepdims=True)

@@ -1,4 +1,4 @@
-"""Other uses of a trained picture model: as a frozen source of features, and to show what it looked at."""
+"""Picture models: as a frozen source of features, widened from pooled pixels, and showing what they looked at."""
 
 from dataclasses import dataclass
 
@@ -27,6 +27,14 @@ class Backbone:
         return self.model.scores(images.to_tensor(prepared, element="double"))
 
 
+def unpooled(network: Network, side: int, cell: int) -> Network:
+    """The linear model on whole pictures of that ``side`` which equals one trained on their ``average_pool``."""
+    ((weights, biases),) = network.layers()
+    planes = weights.reshape(-1, side // cell, side // cell, len(biases))
+    widened = planes.repeat(cell, axis=1).repeat(cell, axis=2) / cell**2
+    return Network((len(weights) * cell**2, len(biases)), np.append(widened, biases), network.class_names)
+
+
 def activation_map(network: Network, model_input: Column, class_no: Column | str) -> Column:
     """A one-channel image of how much each pixel raises a linear model's score for a class, scaled from 0 to 1."""
     if len(network.sizes) > 2:

@@ -5,7 +5,7 @@ Examples are a stored table of ``split``, ``features`` and ``label``. Only the s
 that the row stands for.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.scores import log_loss, predicted_class
-from tallyloom.models.network import BLOCK_ROWS, Network, decode_features, log_probabilities
+from tallyloom.models.network import BLOCK_ROWS, Network, decode_features, log_probabilities, scores_under_each
 from tallyloom.runtime.parallel import gather_small, together
 from tallyloom.runtime.small import small_frame
 from tallyloom.runtime.storage import checkpoint
@@ -54,12 +54,12 @@ def train(examples: DataFrame, start: Network, epochs: int, penalty: float = 0.0
     """
     examples = _weighted(examples)
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(start.class_names)}}
-    training = gather_small(examples).where("split = 'train'").withMetadata("label", classes)
+    training = examples.where("split = 'train'").withMetadata("label", classes)
     stops = sorted({max(1, epochs // 3**back) for back in range(checkpoints)})
     networks = [start] * len(stops)
     if len(start.class_names) > 1 and not training.where(F.size("features") > 0).isEmpty():
-        fit = _perceptron(training, start) if len(start.sizes) > 2 else _regression(training, start, penalty)
-        networks = together(examples.sparkSession, *(partial(fit, stop) for stop in stops))
+        is_linear = len(start.sizes) == 2
+        networks = _regressions(training, start, stops, penalty) if is_linear else _perceptrons(training, start, stops)
     return list(map(Epoch, stops, networks, _measure(examples, networks)))
 
 
@@ -89,7 +89,7 @@ def _weighted(examples: DataFrame) -> DataFrame:
     return known.withColumns({"weight": (weight * n).cast("double"), "n": n})
 
 
-def _regression(training: DataFrame, start: Network, penalty: float) -> Callable[[int], Network]:
+def _regressions(training: DataFrame, start: Network, stops: Sequence[int], penalty: float) -> list[Network]:
     if dict(training.dtypes)["features"] == "array<int>":
         # Only features that occur get a column, which keeps a wide, mostly unused model cheap to fit.
         named = training.withColumn("features", F.col("features").cast("array<string>"))
@@ -101,19 +101,23 @@ def _regression(training: DataFrame, start: Network, penalty: float) -> Callable
     regression = LogisticRegression(
         featuresCol="vector", weightCol="weight", family="multinomial", regParam=penalty, standardization=False
     )
+    shared = vectors.select("vector", "label", "weight").persist()
 
     def fit(steps: int) -> Network:
-        model = regression.fit(vectors, {regression.maxIter: steps})
+        model = regression.fit(gather_small(shared, like=training), {regression.maxIter: steps})
         network = Network.untrained(start.sizes[0], start.class_names)
         ((weights, biases),) = network.layers()
         weights[used] = model.coefficientMatrix.toArray().T
         biases[:] = np.nan_to_num(model.interceptVector.toArray(), posinf=CERTAIN)
         return network
 
-    return fit
+    try:
+        return together(training.sparkSession, *(partial(fit, stop) for stop in stops))
+    finally:
+        shared.unpersist()
 
 
-def _perceptron(training: DataFrame, start: Network) -> Callable[[int], Network]:
+def _perceptrons(training: DataFrame, start: Network, stops: Sequence[int]) -> list[Network]:
     # MLlib stacks a partition's rows into blocks and gives the short last one full weight. Dealing the rows by
     # their hash, into partitions of hundreds of blocks, keeps that slight and free of how they were stored.
     dealt = training.select("features", "label", F.xxhash64(*training.columns).alias("draw"))
@@ -134,11 +138,11 @@ def _perceptron(training: DataFrame, start: Network) -> Callable[[int], Network]
         biases -= mean @ weights
         return network
 
-    return fit
+    return together(training.sparkSession, *(partial(fit, stop) for stop in stops))
 
 
 def _measure(examples: DataFrame, networks: Sequence[Network]) -> list[dict[str, Fit]]:
-    logits = F.posexplode(F.array(*(network.scores("features") for network in networks))).alias("place", "scores")
+    logits = F.posexplode(scores_under_each(networks, "features")).alias("place", "scores")
     loss = F.try_divide(F.sum(F.col("weight") * log_loss("scores", "label")), F.sum("weight"))
     accuracy = F.sum(F.col("n") * (predicted_class("scores") == F.col("label")).cast("int")) / F.sum("n")
     rows = sorted(examples.select("*", logits).groupBy("place", "split").agg(loss, accuracy).collect())

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.runtime.parallel import spread
 from tallyloom.runtime.storage import scratch_path
 from tallyloom.sources.tables import read_table, table_path
 from tallyloom.sources.text import write_lines_exactly
@@ -14,7 +15,7 @@ Job = Callable[..., DataFrame]
 def as_text_files(spark: SparkSession, data_dir: str, table: str) -> str:
     """Export a table of lines, unchanged, as text files and return their folder."""
     folder = scratch_path(spark, table)
-    write_lines_exactly(read_table(spark, data_dir, table), "line", folder)
+    write_lines_exactly(spread(read_table(spark, data_dir, table)), "line", folder)
     return folder
 
 

@@ -29,10 +29,10 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if leaves_cores_idle else scan
 
 
-def gather_small(scan: DataFrame) -> DataFrame:
-    """Read a few small files with fewer tasks, ahead of many quick passes in which starting tasks is the main cost."""
-    sizes = input_sizes(scan, at_most=SMALL_FILES)
-    return scan.coalesce(1 + 2 * sum(sizes) // SMALL_BYTES) if sizes else scan
+def gather_small(df: DataFrame, like: DataFrame) -> DataFrame:
+    """Give ``df`` fewer tasks if ``like`` reads a few small files, ahead of many passes that are mostly task starts."""
+    sizes = input_sizes(like, at_most=SMALL_FILES)
+    return df.coalesce(1 + 4 * sum(sizes) // SMALL_BYTES) if sizes else df
 
 
 def is_small(df: DataFrame) -> bool:

@@ -10,6 +10,7 @@ from tallyloom.jobs import faces as face_jobs
 from tallyloom.jobs import reviews as review_jobs
 from tallyloom.jobs import signs as sign_jobs
 from tallyloom.jobs import tagging as tagging_jobs
+from tallyloom.models.store import load_network
 from tallyloom.plans import faces, reviews, sentences, signs
 from tallyloom.plans.corpus_sql import TAGGED_CORPUS
 from tallyloom.plans.reviews_sql import ENCODED_REVIEWS
@@ -130,6 +131,13 @@ def test_emotion_training_copes_with_missing_classes(spark, awkward_dir):
     assert {pred for row in predictions for pred in row[2:]} <= set(range(7))
 
 
+def test_the_saved_sign_model_takes_whole_pictures_and_repeats_its_predictions(spark, awkward_dir, tmp_path):
+    predictions = sign_jobs.train_signs(spark, table_path(awkward_dir, "sign_images"), str(tmp_path / "out"), epochs=2)
+    scored = by_key(signs.sign_scoring(spark, awkward_dir, load_network(spark, str(tmp_path / "out/model"), "signs")))
+    for image_id, _, *verdict in predictions.collect():
+        assert [scored[image_id]["pred"], scored[image_id]["confidence"]] == pytest.approx(verdict, rel=1e-5)
+
+
 @pytest.mark.parametrize("plan", [signs.sign_classifier_job, signs.sign_transfer_job])
 def test_sign_models_predict_every_valid_test_picture(spark, awkward_dir, plan):
     predictions = rows_of(plan(spark, awkward_dir))
