@@ -12,8 +12,8 @@ from tests.llm.corpora import LABELS, assert_clashes_survive, documents, odd_row
 from tests.support import by_key, stored_rows
 
 # Insults made up for the test, and misspellings of them that no training text has.
-INSULTS = ["blockwhistle", "grumtwerp", "snivwort"]
-MISSPELLINGS = ["blokwhistle", "GRUMTWERPS!", "snivvwort"]
+INSULTS = ["blockwhisp", "grumtwerp", "snivwort"]
+MISSPELLINGS = ["blokwhisp", "GRUMTWERPS!", "snivvwort"]
 BUCKETS = 2**19
 
 
