@@ -14,3 +14,8 @@ def spare_name(name: str, *tables: DataFrame) -> str:
 def quoted(name: str) -> str:
     """``name`` as Spark must be given it, should it hold dots or spaces."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def hashable_columns(table: DataFrame) -> list[str]:
+    """All columns but those with a map in them, which Spark refuses to hash."""
+    return [quoted(name) for name, kind in table.dtypes if "map<" not in kind]

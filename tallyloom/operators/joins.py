@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from tallyloom.functions.names import quoted, spare_name
+from tallyloom.functions.names import hashable_columns, spare_name
 from tallyloom.runtime.settings import broadcast_budget, rows_per_key, shuffle_width
 from tallyloom.runtime.storage import materialize_with_totals
 
@@ -66,7 +66,7 @@ def salted_join(rows: DataFrame, table: Sized, on: list[str], uses: Column, how:
     salts = F.least(wanted, F.lit(8 * shuffle_width(spark)))
     added = [name for name in table.frame.columns if name not in rows.columns]
     salt = spare_name("_salt", rows, table.frame)
-    left = rows.withColumn(salt, F.pmod(F.xxhash64(F.spark_partition_id(), *_hashable(rows)), salts))
+    left = rows.withColumn(salt, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable_columns(rows)), salts))
     right = table.for_shuffle().select(*on, *added, F.explode(F.sequence(F.lit(0), salts - 1)).alias(salt))
     return left.join(right, [*on, salt], how).drop(salt)
 
@@ -114,8 +114,3 @@ def frequent_head(table: Sized, frequency: str) -> DataFrame:
     total = table.frame.agg(F.sum(frequency)).first()[0]
     head = Sized.measure(table.frame.where(F.col(frequency) * room > total))
     return head.frame if head.fits else head.frame.limit(0)
-
-
-def _hashable(rows: DataFrame) -> list[str]:
-    """All columns but those with a map in them, which Spark refuses to hash."""
-    return [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
