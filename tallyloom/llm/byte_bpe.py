@@ -23,6 +23,8 @@ from tallyloom.runtime.parallel import spread
 # The pieces that byte-level vocabularies in the style of GPT-2 encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TOKENS_PER_FEED = 4096
+# For each length in UTF-8 beyond ASCII, a character that is no letter, digit or white space.
+SYMBOL_OF_LENGTH = {2: "\N{SECTION SIGN}", 3: "\N{BULLET}", 4: "\N{MUSICAL SYMBOL G CLEF}"}
 
 
 def encode_documents(
@@ -94,9 +96,8 @@ class Codec:
         words, offsets = spaced_words(texts)
         encoded = words.dictionary_encode()
         distinct = encoded.dictionary.view(pa.string())
-        pieces = chain.from_iterable(map(regex.compile(SPLIT_PATTERN).findall, distinct.to_numpy(zero_copy_only=False)))
-        token_borders = offsets_of(self._transducer.cut(pa.array(pieces, pa.string())))
         data, word_borders = raw_bytes(distinct)
+        token_borders = offsets_of(self._transducer.cut(binary_array(data, offsets_of(_piece_lengths(distinct)))))
         ids = pc.index_in(binary_array(data, token_borders), self._tokens)
         by_distinct_word = pa.ListArray.from_arrays(np.searchsorted(token_borders, word_borders), ids)
         by_word = by_distinct_word.take(encoded.indices)
@@ -118,6 +119,21 @@ class Codec:
         yield reader.finish()
 
 
+def _piece_lengths(words: pa.Array) -> np.ndarray:
+    """The bytes in each match of the split pattern, word after word.
+
+    The ``regex`` package takes up new Unicode versions before tokenizers and Arrow do. Letters and digits that Arrow
+    does not know yet are therefore split as the symbols that tokenizers take them for.
+    """
+    spelled = words.to_numpy(zero_copy_only=False).tolist()
+    present = pa.array(regex.findall(r"[\p{L}\p{N}]", "".join(set("".join(spelled)))), pa.string())
+    if unknown := present.filter(pc.invert(pc.utf8_is_printable(present))).to_pylist():
+        symbols = {ord(character): SYMBOL_OF_LENGTH[len(character.encode())] for character in unknown}
+        spelled = [word.translate(symbols) for word in spelled]
+    pieces = chain.from_iterable(map(regex.compile(SPLIT_PATTERN).findall, spelled))
+    return pc.binary_length(pa.array(pieces, pa.string())).to_numpy()
+
+
 def _share(spark: SparkSession, ranks_file: str) -> Broadcast:
     tokens = read_ranks(ranks_file)
     return spark.sparkContext.broadcast({"tokens": tokens, "parts": compile_merges(tokens)})

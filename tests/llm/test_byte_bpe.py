@@ -1,9 +1,11 @@
+import sys
 from functools import cache
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -33,6 +35,7 @@ def both_encoders(name=plans.BYTE_RANKS):
     st.lists(
         st.text(" \n\t\xa0 'stalehin-.0é語")
         | st.text(st.characters(max_codepoint=0x52F))
+        | st.text()
         | st.sampled_from(ODD_TEXTS[1:]),
         max_size=5,
     )
@@ -45,6 +48,14 @@ def test_ids_equal_the_library_and_decode_to_the_text(name, texts):
     assert codec.decode(ids).to_pylist() == texts
 
 
+def test_every_letter_and_digit_of_unicode_is_split_as_the_library_splits_it():
+    codec, library = both_encoders()
+    characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # The apostrophe joins a symbol before it, but after a letter or digit it starts a contraction.
+    texts = ["'s ".join([*characters[at : at + 500], ""]) for at in range(0, len(characters), 500)]
+    assert codec.encode(pa.array(texts)).to_pylist() == [library.encode_ordinary(text) for text in texts]
+
+
 def test_tokens_are_emitted_after_a_bounded_lookahead_by_finitely_many_states():
     tokens = [*BYTES, b"aa", b"ab", b"aaaa", b"aab"]
     transducer = MergeTransducer(tokens, compile_merges(tokens))
