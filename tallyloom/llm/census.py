@@ -37,7 +37,7 @@ def with_corpus_counts(
 ) -> DataFrame:
     """Count what ``hashes_of`` finds in all texts, then let ``visit`` turn rows into columns with those counts.
 
-    ``docs`` has the columns ``key``, by which rows are dealt, and ``text``. A block adds at most 255 to a count.
+    ``docs`` has a ``text`` and a unique ``key``, by which rows are dealt. A block adds at most 255 to a count.
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
     needed = text_bytes / CENSUS_BLOCK_BYTES

@@ -22,6 +22,7 @@ from tallyloom.functions.names import spare_name
 from tallyloom.llm.census import CountOf, with_corpus_counts
 from tallyloom.llm.components import connected_components
 from tallyloom.llm.frames import measured, store, store_with_totals, table_maker, text_or_empty
+from tallyloom.llm.identity import with_identity
 from tallyloom.llm.set_trie import OrderedSets, similar_sets
 from tallyloom.llm.texts import Words, offsets_of, ranges, run_starts, sums_between
 from tallyloom.operators.joins import Sized, lookup
@@ -53,7 +54,8 @@ def jaccard_join(
     A row without words or without a key is linked with nothing. Repeated rows are linked with each other, whereas
     rows that only share a key are separate documents. An empty table gives an empty result.
     """
-    joined = _join(docs, width, threshold, text, key, shard_weight)
+    rows = with_identity(docs.select(F.col(key).cast("bigint"), text).toDF("id", "text"), "key", "id", "text")
+    joined = _join(rows, width, threshold, shard_weight)
     return joined.drop("version", "component").withColumnRenamed("id", key)
 
 
@@ -64,27 +66,23 @@ def drop_near_duplicates(
 
     Rows without a key all stay. Of repeated rows, with or without words, one stays at most.
     """
-    joined = _join(docs, width, threshold, text, key, SHARD_WEIGHT)
-    chosen, rows = spare_name("chosen", docs), spare_name("rows", docs)
+    chosen = spare_name("chosen", docs)
+    named = with_identity(docs.where(F.col(key).isNotNull()), chosen, F.col(key).cast("bigint"), text)
+    distinct = named.where(F.col(chosen)["copy"] == 0).withColumn(chosen, F.col(chosen).dropFields("copy"))
+    joined = _join(distinct.select(chosen, text).toDF("key", "text"), width, threshold, SHARD_WEIGHT)
     group = F.struct("component", F.when(F.col("component").isNull(), F.col("version"))).alias("group")
     by_key = joined.where("id = component_id").groupBy("id", group)
-    firsts = by_key.agg(F.struct("id", F.min("version").alias("version")).alias(chosen), F.count("*").alias(rows))
-    firsts, totals = store_with_totals(firsts.select(chosen, rows), most=F.max(rows))
-    kept = docs.withColumn(chosen, _identity(key, text)).join(firsts, chosen)
-    if (totals["most"] or 0) > 1:
-        kept = kept.dropDuplicates([chosen])
-    return kept.drop(chosen, rows).union(docs.where(F.col(key).isNull()))
+    firsts = store(by_key.agg(F.struct("id", F.min("version").alias("version")).alias(chosen)).select(chosen))
+    release(joined)
+    return distinct.join(firsts, chosen, "left_semi").drop(chosen).union(docs.where(F.col(key).isNull()))
 
 
-def _identity(key: str, text: str) -> Column:
-    return F.struct(F.col(key).cast("bigint").alias("id"), F.xxhash64(text).alias("version"))
-
-
-def _join(docs: DataFrame, width: int, threshold: float, text: str, key: str, shard_weight: int) -> DataFrame:
+def _join(docs: DataFrame, width: int, threshold: float, shard_weight: int) -> DataFrame:
+    """Join rows of a ``text`` and an identity ``key``."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("the width must be positive, and the threshold above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(10**6)
-    rows = docs.select(_identity(key, text).alias("key"), text_or_empty(text).alias("text"))
+    rows = docs.select("key", text_or_empty("text").alias("text"))
     documents = store(
         with_corpus_counts(
             rows,
@@ -204,7 +202,7 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _ordered_sets(block: pa.RecordBatch, count_of: CountOf, width: int, share: Fraction) -> list:
     """Each row's size and, if it may have a link, its digest, its shared tokens and how many lie in its prefix."""
-    ids, versions = block["key"].flatten()
+    ids, versions = block["key"].field("id"), block["key"].field("version")
     hashes, offsets = _shingle_sets(block["text"], width)
     sizes, frequency = np.diff(offsets), count_of(hashes)
     is_shared = frequency > 1

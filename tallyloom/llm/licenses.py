@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.reuse import once
 from tallyloom.llm.frames import measured, text_or_empty
+from tallyloom.llm.identity import with_identity
 from tallyloom.llm.license_texts import EQUIVALENT_PHRASES, EQUIVALENT_SPELLINGS, known_wordings
 from tallyloom.operators.joins import lookup
 from tallyloom.runtime.parallel import spread
@@ -37,22 +38,20 @@ def scan_licenses(
     wordings = catalog.select("license", _digest(_canonical_lines("text")).alias("digest"))
     known = wordings.where(F.col("digest") != _digest(F.lit(""))).groupBy("digest").agg(F.min("license").alias("name"))
 
-    rows = spread(docs.select(F.col(key).alias("key"), F.col(text).alias("text")))
-    canonical = rows.select("key", F.xxhash64("text").alias("version"), once(_canonical_lines("text")).alias("lines"))
+    rows = spread(with_identity(docs.select(key, text).toDF("id", "text"), "row", "id", "text"))
+    canonical = rows.select("row", once(_canonical_lines("text")).alias("lines"))
     parts = F.array_remove(F.concat(F.split("lines", "\n\n"), F.split("lines", "\n")), "")
-    units = canonical.select("key", "version", F.posexplode(F.concat(F.array("lines"), parts)).alias("at", "unit"))
-    digests = units.select("key", "version", (F.col("at") == 0).alias("entire"), _digest(F.col("unit")).alias("digest"))
+    units = canonical.select("row", F.posexplode(F.concat(F.array("lines"), parts)).alias("at", "unit"))
+    digests = units.select("row", (F.col("at") == 0).alias("entire"), _digest(F.col("unit")).alias("digest"))
 
     entire = F.col("entire")
     matched = lookup(digests, measured(known), "digest", "left").where(entire | F.col("name").isNotNull())
-    found = matched.groupBy("key", "version").agg(
-        F.count_if(entire).alias("copies"),
+    found = matched.groupBy("row").agg(
         F.min(F.when(entire, F.col("digest"))).alias("digest"),
         F.min(F.when(entire, F.col("name"))).alias("license"),
         F.array_sort(F.collect_set(F.when(~entire, F.col("name")))).alias("notices"),
     )
-    each_row = found.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return each_row.select(F.col("key").alias(key), "digest", "license", "notices")
+    return found.select(F.col("row.id").alias(key), "digest", "license", "notices")
 
 
 def _canonical_lines(text: str) -> Column:

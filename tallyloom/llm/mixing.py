@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.draws import DEFAULT_SEED
-from tallyloom.functions.names import spare_name
+from tallyloom.functions.names import hashable_columns, spare_name
 from tallyloom.functions.reuse import once
 from tallyloom.llm.frames import measured, store, text_or_empty
+from tallyloom.llm.identity import with_identity
 from tallyloom.llm.texts import WORD_PATTERN
 from tallyloom.operators.joins import lookup
 from tallyloom.runtime.storage import release
@@ -47,8 +48,10 @@ def mix_sources(
     # With this many blocks, neither a block nor the list of a source's blocks is longer than the root of the rows.
     blocks = int(docs.count() ** 0.5) + 1
     size, cell, plan, before, turn = (spare_name(name, docs) for name in ("size", "cell", "plan", "before", "turn"))
-    counted = docs.withColumn(size, once((word_count() if tokens is None else tokens).cast("bigint")))
-    draw = F.xxhash64(F.lit(seed), key, size)
+    identity = spare_name("identity", docs)
+    identified = with_identity(docs, identity, key, *hashable_columns(docs))
+    counted = identified.withColumn(size, once((word_count() if tokens is None else tokens).cast("bigint")))
+    draw = F.xxhash64(F.lit(seed), identity)
     block = F.struct(F.struct(F.col(source).alias("name")).alias("source"), F.pmod(draw, F.lit(blocks)).alias("block"))
     rows = counted.where(F.col(size) > 0).withColumn(cell, block)
 
@@ -58,7 +61,7 @@ def mix_sources(
     schedule = measured(_schedule(lookup(cells, weights, "source"), seed).toDF(cell, plan))
     release(cells, sources, weights.frame)
 
-    in_block = Window.partitionBy(cell).orderBy(draw, key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_block = Window.partitionBy(cell).orderBy(draw, identity)
     placed = lookup(rows, schedule, cell).withColumn(before, F.sum(size).over(in_block) - F.col(size))
     start, quota = F.col(turn)["start"] + F.col(before), F.col(plan)["quota"]
     uses = placed.withColumn(turn, F.explode(F.col(plan)["turns"])).where(start + F.col(size) <= quota)
@@ -68,7 +71,7 @@ def mix_sources(
         "source_weight": F.col(plan)["weight"],
         "position": start / quota,
     }
-    return uses.withColumns(results).drop(size, cell, plan, before, turn)
+    return uses.withColumns(results).drop(identity, size, cell, plan, before, turn)
 
 
 def source_weights(sources: DataFrame, entropy: float, max_epochs: float, budget: int | None = None) -> DataFrame:

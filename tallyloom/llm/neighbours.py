@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by one-bit codes, with exact distances for what the codes cannot rule out.
 
 The index is a table with one row per shard of vectors. Every shard meets every batch of queries in a tile of bounded
-size, and only each tile's best few per query are shuffled. Shards and batches are dealt by id, so copies of one
-vector spread like any others.
+size, and only each tile's best few per query are shuffled. Rows are dealt by their identity, so copies of one
+vector, and even of one row, spread like any others.
 """
 
 import math
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.draws import DEFAULT_SEED
 from tallyloom.llm import bit_codes
 from tallyloom.llm.frames import store, table_maker
+from tallyloom.llm.identity import with_identity
 from tallyloom.operators.ranking import top_k
 
 # The numbers, summed over its vectors, in one shard of the index or one batch of queries.
@@ -50,7 +51,10 @@ def build_index(
     A row takes no part if its integer key is null, or if its vector is null, empty or zero or holds a null, NaN or
     infinite number. Repeated rows are each indexed.
     """
-    dealt, shards = _deal(rows, vector, key, "shard", tile_values)
+    named = _named(rows, vector, key)
+    shards = _parts(named, tile_values)
+    identified = _usable(with_identity(named, "identity", "id", "vector"))
+    dealt = identified.withColumn("shard", _part_of("identity", shards)).drop("identity")
     as_table = table_maker(SHARDS)
 
     def code(group: tuple, members: pa.Table) -> pa.Table:
@@ -81,8 +85,9 @@ def search(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    dealt, batches = _deal(queries, vector, key, "batch", tile_values)
-    distinct = dealt.groupBy("id", "batch").agg(F.min("vector").alias("vector"))
+    named = _named(queries, vector, key)
+    batches = _parts(named, tile_values)
+    distinct = _usable(named).groupBy("id", _part_of("id", batches).alias("batch")).agg(F.min("vector").alias("vector"))
     asking = distinct.select("*", F.size("vector").alias("dimensions"), _each_of(index.shards).alias("shard"))
     shards = index.frame.withColumn("batch", _each_of(batches))
     as_table, seed = table_maker(NEIGHBOURS), index.seed
@@ -96,15 +101,23 @@ def search(
     return top_k(found, k, ["score", "vec_id"], ["query_id"]).select("query_id", "rank", "vec_id", "score")
 
 
-def _deal(rows: DataFrame, vector: str, key: str, name: str, tile_values: int) -> tuple[DataFrame, int]:
-    """The usable rows, each with its part in the column ``name``, and the number of parts."""
+def _named(rows: DataFrame, vector: str, key: str) -> DataFrame:
     named = rows.select(F.col(key).cast("bigint").alias("id"), F.col(vector).alias("vector"))
-    named = named.where("id IS NOT NULL AND vector IS NOT NULL").withColumn("dimensions", F.size("vector"))
-    parts = math.ceil((named.agg(F.sum("dimensions")).first()[0] or 1) / tile_values)
+    return named.where("id IS NOT NULL AND vector IS NOT NULL").withColumn("dimensions", F.size("vector"))
+
+
+def _parts(named: DataFrame, tile_values: int) -> int:
+    return math.ceil((named.agg(F.sum("dimensions")).first()[0] or 1) / tile_values)
+
+
+def _part_of(column: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(parts)).cast("int")
+
+
+def _usable(named: DataFrame) -> DataFrame:
     # NaN is the largest of all numbers to Spark.
     extent = F.greatest(F.abs(F.array_min("vector")), F.abs(F.array_max("vector")))
-    usable = named.where((extent > 0) & (extent < math.inf) & ~F.exists("vector", F.isnull))
-    return usable.withColumn(name, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")), parts
+    return named.where((extent > 0) & (extent < math.inf) & ~F.exists("vector", F.isnull))
 
 
 def _each_of(count: int) -> Column:

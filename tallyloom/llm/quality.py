@@ -78,7 +78,8 @@ def calibrate(
         F.col(key).alias("key"), F.col(stratum).alias("stratum"), "text_hash", _rule_values().alias("values")
     )
     marks = labels.select(F.col(key).alias("key"), F.col(label).try_cast("int").alias("good")).where("good IN (0, 1)")
-    examples = store(passing.join(marks.distinct(), "key").drop("key").distinct())
+    known = measured(marks.distinct())
+    examples = store(lookup(passing, known, "key").drop("key").distinct())
     is_held_out = F.col("text_hash") % 2 == 0
 
     ladder = [F.lit(cutoffs) for cutoffs in _propose_ladder(examples.where(~is_held_out))]
@@ -97,7 +98,7 @@ def calibrate(
     tested = strata.frame.withColumn("bounds", bounds("losses", "n_held_out")).where(F.size(proven) > 0)
     cutoffs = F.map_from_arrays(F.lit(list(RULES)), F.get(F.array(*ladder), F.size(proven) - 1))
     chosen = store(tested.select("stratum", "n_held_out", F.array_max(proven).alias("bound"), cutoffs.alias("cutoffs")))
-    release(examples, strata.frame)
+    release(known.frame, examples, strata.frame)
     return chosen
 
 

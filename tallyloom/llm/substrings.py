@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.names import spare_name
 from tallyloom.llm.census import CountOf, with_corpus_counts
 from tallyloom.llm.frames import map_blocks, measured, sql_type, store, text_or_empty, with_fields
+from tallyloom.llm.identity import with_identity
 from tallyloom.llm.texts import Words, binary_array, block_slices, covered, offsets_of, owners, ranges, sums_between
 from tallyloom.operators.joins import Sized, lookup
 from tallyloom.runtime.storage import release
@@ -39,9 +40,9 @@ def remove_repeated_spans(
     only share a key, or have none, are separate documents. An empty table gives an empty result.
     """
     place, spans = spare_name("place", docs), spare_name("spans", docs)
-    placed = docs.withColumn(place, F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("version")))
-    found = repeated_spans(placed, window, text, place)
-    by_document = found.groupBy(place).agg(F.collect_list(F.struct("start", "end")).alias(spans))
+    placed = with_identity(docs, place, key, text)
+    found = _spans(placed.select(place, text).toDF("key", "text"), window)
+    by_document = found.groupBy(F.col("key").alias(place)).agg(F.collect_list(F.struct("start", "end")).alias(spans))
 
     @F.arrow_udf(f"`{text}` string, n_words bigint, n_removed bigint")
     def cut_out(texts: pa.Array, lists: pa.Array) -> pa.Array:
@@ -54,9 +55,15 @@ def remove_repeated_spans(
 
 def repeated_spans(docs: DataFrame, window: int = DEFAULT_WINDOW, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key``, ``start`` and ``end`` of the half-open spans of word numbers in which every window repeats."""
+    rows = with_identity(docs.select(key, text).toDF("id", "text"), "key", "id", "text")
+    return _spans(rows, window).select(F.col("key.id").alias(key), "start", "end")
+
+
+def _spans(docs: DataFrame, window: int) -> DataFrame:
+    """The repeated spans in rows of a ``text`` and an identity ``key``."""
     if window < 2:
         raise ValueError("a window needs at least two words")
-    rows = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
+    rows = docs.select("key", text_or_empty("text").alias("text"))
     visits = store(
         with_corpus_counts(
             rows,
@@ -76,7 +83,7 @@ def repeated_spans(docs: DataFrame, window: int = DEFAULT_WINDOW, text: str = "t
     start, end = F.col("offset") + F.col("first_edges"), F.col("offset") + F.col("end_edges") + (window - 1)
     spans = store(located.select("key", start.alias("start"), end.alias("end")))
     release(visits, walks, paths, verified.frame)
-    return spans.withColumnRenamed("key", key)
+    return spans
 
 
 def _compact(walks: DataFrame, window: int) -> DataFrame:

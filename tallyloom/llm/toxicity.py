@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyloom.functions.draws import DEFAULT_SEED
 from tallyloom.functions.names import spare_name
 from tallyloom.functions.reuse import once
-from tallyloom.llm.frames import per_text, store, text_or_empty
+from tallyloom.llm.frames import measured, per_text, store, text_or_empty
 from tallyloom.llm.subword_bags import CLASSES, Bags, Weights, train
+from tallyloom.operators.joins import lookup
 from tallyloom.runtime.parallel import spread
 from tallyloom.runtime.small import small_frame
 from tallyloom.runtime.storage import release
@@ -39,7 +40,8 @@ def fit_toxicity(
     texts = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
     texts = texts.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
     marks = labels.select(F.col(key).alias("key"), F.col(label).try_cast("int").alias("label")).where("label IN (0, 1)")
-    labelled = texts.select("key", "draw", F.octet_length("text").alias("bytes")).join(marks.distinct(), "key")
+    known = measured(marks.distinct())
+    labelled = lookup(texts.select("key", "draw", F.octet_length("text").alias("bytes")), known, "key")
     candidates = store(
         labelled.where(F.col("bytes") <= sample_bytes // CLASSES)
         .groupBy("draw", "bytes")
@@ -50,7 +52,7 @@ def fit_toxicity(
         first = candidates.where(F.col("label") == number).orderBy("draw").take(sample_rows // CLASSES)
         chosen += first[: np.searchsorted(np.cumsum([row.bytes for row in first]), sample_bytes // CLASSES, "right")]
     picks = F.broadcast(small_frame(docs.sparkSession, chosen, candidates.schema.toDDL()))
-    release(candidates)
+    release(known.frame, candidates)
     sample = texts.join(picks, ["key", "draw"]).select("draw", "text", "label").distinct().toArrow().sort_by("draw")
     return train(sample["text"].combine_chunks(), sample["label"].to_numpy(), buckets, dimensions, steps, seed)
 
