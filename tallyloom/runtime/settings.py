@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tallyloom.broadcastBytes"
 ROWS_PER_KEY = "spark.tallyloom.rowsPerKey"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 LARGEST_DEFAULT_BROADCAST = 128 * 2**20
 # A broadcast table is copied several times while it is built, and a job may hold a few of them.
@@ -39,6 +40,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send Python workers 4 MB of rows at a time, unless the session has chosen a size.
+
+    The setting stays, because Spark reads it only when a result is computed.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, "4m")
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings within the block only."""

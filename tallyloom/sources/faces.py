@@ -9,6 +9,7 @@ from tallyloom.functions.reuse import once
 from tallyloom.operators.ranking import with_position
 from tallyloom.runtime import paths
 from tallyloom.runtime.parallel import spread
+from tallyloom.runtime.settings import prefer_small_batches
 from tallyloom.sources.image_folders import is_class_tree, read_class_folders
 from tallyloom.sources.tables import read_as
 
@@ -92,7 +93,9 @@ def decode_faces(rows: DataFrame) -> DataFrame:
 
     ``grey`` holds the picture's bytes if the pixels are usable. ``reason`` is null for a valid row, and
     otherwise the first that applies of 'no_pixels', 'wrong_length', 'bad_value' and 'bad_emotion'.
+    Pixel strings are long, so the session is set to :func:`prefer_small_batches`.
     """
+    prefer_small_batches(rows.sparkSession)
     reason = f"""
         CASE WHEN parsed.n_values IS NULL THEN 'no_pixels'
              WHEN parsed.n_values != {PIXELS} THEN 'wrong_length'

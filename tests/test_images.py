@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
@@ -13,7 +14,9 @@ from tallyloom.jobs.faces import export_face_files, prepare_faces
 from tallyloom.jobs.image_trees import prepare_image_tree
 from tallyloom.jobs.signs import frozen_features
 from tallyloom.plans import faces, signs
+from tallyloom.runtime.settings import ARROW_BATCH_BYTES
 from tallyloom.runtime.small import small_frame
+from tallyloom.sources.faces import decode_faces
 from tallyloom.sources.image_folders import read_class_folders, write_class_folders
 from tallyloom.sources.signs import sign_image, whole_pictures
 from tallyloom.sources.tables import read_table, table_path
@@ -195,3 +198,19 @@ def test_a_tree_that_another_program_wrote_is_prepared(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "out/rejects"))) == [("test/cat/notes.txt",)]
     with pytest.raises(ValueError, match="recipe"):
         prepare_image_tree(spark, str(tmp_path / "tree"), str(tmp_path / "other"), recipe="blur")
+
+
+@pytest.mark.parametrize(("chosen", "megabytes"), [(None, 4), ("9m", 9)])
+def test_pixel_strings_reach_python_a_few_megabytes_at_a_time(spark, monkeypatch, chosen, megabytes):
+    @F.arrow_udf("n_values int, data binary")
+    def batch_size(texts: pa.Array) -> pa.Array:
+        fields = pa.struct({"n_values": pa.int32(), "data": pa.binary()})
+        return pa.array([(texts.nbytes // 2**20, None)] * len(texts), fields)
+
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(ARROW_BATCH_BYTES, chosen)
+    monkeypatch.setattr(images, "parse_pixels", batch_size)
+    pixels = "repeat(concat(100 + id % 100, ' '), 2304) AS pixels"
+    rows = session.range(0, 2000, 1, 1).selectExpr("id AS row_id", "0 AS emotion", pixels, "'Training' AS usage")
+    assert rows_of(decode_faces(rows).agg(F.count("*"), F.max("n_values"))) == [(2000, megabytes)]
