@@ -1,11 +1,11 @@
 """Undirected graphs held as edge tables: cleaning, degrees, induced subgraphs and the degree core."""
 
 import math
-from collections import defaultdict
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -153,25 +153,49 @@ def _sure_to_fall(graph: Graph, nodes: Sized, k: int) -> DataFrame:
     edges = induced_subgraph(graph, replace(nodes, frame=fragile))
 
     def peel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_numpy().tolist() for column in batch.columns)))
-        while some := list(islice(rows, PEELED_EDGES)):
-            degrees, adjacent = {}, defaultdict(list)
-            for src, dst, src_degree, dst_degree in some:
-                degrees[src], degrees[dst] = src_degree, dst_degree
-                adjacent[src].append(dst)
-                adjacent[dst].append(src)
-            fallen = [node for node, degree in degrees.items() if degree < k]
-            for node in fallen:
-                for other in adjacent[node]:
-                    degrees[other] -= 1
-                    if degrees[other] == k - 1:
-                        fallen.append(other)
-            yield pa.record_batch({"node": pa.array(fallen, pa.int64())})
+        for ends, degrees in _edge_blocks(batches, PEELED_EDGES):
+            yield pa.record_batch({"node": _fallen(ends, degrees, k)})
 
     peeled = edges.orderBy("src", "dst").mapInArrow(peel, "node bigint")
     return fragile.where(F.col("degree") < k).select("node").union(peeled).distinct()
 
 
+def _edge_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ends of ``size`` edges at a time, side by side, and their degrees. All blocks share one buffer."""
+    ends, degrees = (np.empty((size, 2), dtype) for dtype in (np.int64, np.int32))
+    filled = 0
+    for batch in batches:
+        while taken := min(len(batch), size - filled):
+            for target, column in zip((*ends.T, *degrees.T), batch[:taken].columns, strict=True):
+                target[filled : filled + taken] = column.to_numpy()
+            batch, filled = batch[taken:], (filled + taken) % size
+            if not filled:
+                yield ends.ravel(), degrees.ravel()
+    if filled:
+        yield ends[:filled].ravel(), degrees[:filled].ravel()
+
+
+def _fallen(ends: np.ndarray, degrees: np.ndarray, k: int) -> np.ndarray:
+    """The nodes of one block that end up below ``k`` when removals spread along its edges. Sorts ``ends`` in place."""
+    order = np.argsort(ends).astype(np.int32)
+    ends.sort()
+    offsets = np.flatnonzero(np.r_[True, ends[1:] != ends[:-1], True]).astype(np.int32)
+    numbers = np.empty_like(order)
+    numbers[order] = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
+    left = degrees[order[offsets[:-1]]]
+    fallen = array("q", np.flatnonzero(left < k))
+
+    # The places of an edge's two ends differ in the last bit. Memory views read single values faster than arrays do.
+    order ^= 1
+    adjacent, bounds, left = map(memoryview, (numbers[order], offsets, left))
+    for node in fallen:
+        for other in adjacent[bounds[node] : bounds[node + 1]]:
+            left[other] -= 1
+            if left[other] == k - 1:
+                fallen.append(other)
+    return ends[offsets[np.asarray(fallen)]]
+
+
 def screen_heavy_nodes(links: DataFrame, u: str = "u", v: str = "v") -> DataFrame:
     """The nodes whose degree is about the square root of the edge count or more: ``node, est_degree``.
 

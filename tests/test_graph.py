@@ -1,10 +1,14 @@
 """Graph operators against worked examples and brute force."""
 
 import math
+import random
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -119,6 +123,36 @@ def test_core_peels_a_band_in_one_pass_and_leaves_one_table(spark, monkeypatch):
     assert (len(written), len(set(tables.iterdir()) - before)) == (2, 1)
 
 
+def test_core_peels_in_under_a_hundred_bytes_an_edge(spark, monkeypatch):
+    graph, tasks = Graph.from_links(links_of(spark, PRISM)), []
+    map_in_arrow = type(graph.edges).mapInArrow
+
+    def watched(edges, task, schema):
+        tasks.append(task)
+        return map_in_arrow(edges, task, schema)
+
+    monkeypatch.setattr(type(graph.edges), "mapInArrow", watched)
+    degree_core(graph, 2)
+    src = np.arange(500_000)
+    chain = pa.table({"src": src, "dst": src + 1, "src_degree": (src > 0) + 1, "dst_degree": np.full_like(src, 2)})
+    tracemalloc.start()
+    fallen = sum(map(len, tasks[0](iter(chain.to_batches(10_000)))))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert fallen == len(src) + 1
+    assert peak < 100 * len(src)
+
+
+def test_core_equals_brute_force_across_many_blocks(spark, monkeypatch):
+    edges = left = random.Random(1).sample(list(combinations(range(60), 2)), 120)
+    for _ in range(60):
+        within = Counter(node for edge in left for node in edge)
+        left = [(a, b) for a, b in left if min(within[a], within[b]) >= 3]
+    expected = sorted((node, sum(node in edge for edge in edges), degree) for node, degree in within.items())
+    monkeypatch.setattr("tallyloom.operators.graph.PEELED_EDGES", 17)
+    assert rows_of(degree_core(Graph.from_links(links_of(spark, edges)), 3)) == expected != []
+
+
 def test_screening_reads_the_links_twice(spark, awkward_dir, monkeypatch):
     steps = record_writes(monkeypatch)
     steps.append(physical_plan(plans.heavy_nodes_approx(spark, awkward_dir)))
