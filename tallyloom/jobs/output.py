@@ -10,8 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.functions.names import quoted
 from tallyloom.runtime import paths
 from tallyloom.runtime.parallel import background
+from tallyloom.runtime.settings import overridden
 
 OWN_FOLDER_MARKER = "_REPLACEABLE_BY_"
+# With a file open in each folder, a task need not hold and sort all its rows first. Beyond 32 folders it still does.
+OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+# Each open file buffers one row group.
+OPEN_ROW_GROUP_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -29,7 +34,9 @@ class Output:
 
     def table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as stored, so that later steps do not compute it again."""
-        df.write.parquet(self.path(name), self.mode, partitionBy=list(partition_by))
+        writer = df.write.option("parquet.block.size", OPEN_ROW_GROUP_BYTES) if partition_by else df.write
+        with overridden(df.sparkSession, OPEN_FILES if partition_by else {}):
+            writer.parquet(self.path(name), self.mode, partitionBy=list(partition_by))
         return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*map(quoted, df.columns))
 
     def quarantine(self, df: DataFrame) -> None:

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,10 @@ LARGEST_DEFAULT_BROADCAST = 128 * 2**20
 # A broadcast table is copied several times while it is built, and a job may hold a few of them.
 BROADCASTS_PER_HEAP = 32
 
+# For each overridden setting, the values of the open blocks, newest first, and then the one from before them.
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overriding = Lock()
+
 
 def broadcast_budget(spark: SparkSession) -> int:
     """The most memory, in bytes, that one broadcast table may take on an executor."""
@@ -51,15 +56,22 @@ def prefer_small_batches(spark: SparkSession) -> None:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings within the block only."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Change session settings within the block only. Where blocks of several threads overlap, until the last ends."""
+    with _overriding:
+        for key, value in settings.items():
+            before = spark.conf.get(key, None)
+            spark.conf.set(key, value)
+            _overrides.setdefault((spark, key), [before]).insert(0, value)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _overriding:
+            for key, value in settings.items():
+                values = _overrides[spark, key]
+                values.remove(value)
+                if len(values) == 1:
+                    del _overrides[spark, key]
+                if values[0] is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, values[0])

@@ -1,13 +1,16 @@
 """What the file-to-file jobs and the command line write, refuse and leave alone."""
 
 import json
+from contextlib import ExitStack
 
 import pytest
 
 from tallyloom.cli import COMMANDS, main
 from tallyloom.jobs import corpus, edge_merge, faces, json_records, reviews, signs, tagging, triangles
+from tallyloom.jobs.output import job_output
 from tallyloom.operators.json_schema import json_shape
 from tallyloom.plans.corpus import word_count_job
+from tallyloom.runtime.settings import ROWS_PER_KEY, overridden
 from tallyloom.runtime.small import small_frame
 from tallyloom.sources.edge_lists import write_triangles
 from tallyloom.sources.faces import read_face_csv, read_faces, valid_faces, write_face_csv
@@ -295,3 +298,28 @@ class TestCommandLine:
             with pytest.raises(SystemExit, match="0"):
                 main([*arguments, "--help"])
             assert "usage: tallyloom" in capsys.readouterr().out
+
+
+def test_a_table_is_written_into_folders_without_holding_its_rows(spark, tmp_path):
+    rows = spark.range(0, 300, 1, 1).selectExpr("id", "id % 3 AS part", "array_repeat(float(id), 6912) AS tensor")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "into folders")
+    with job_output(spark, str(tmp_path)) as out:
+        written = out.table("dataset", rows, ["part"])
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    (job,) = tracker.getJobIdsForGroup("into folders")
+    (stage,) = tracker.getJobInfo(job).stageIds
+    assert context._jsc.sc().statusStore().lastStageAttempt(stage).peakExecutionMemory() == 0
+    assert len(written.inputFiles()) == 3
+    assert rows_of(written.selectExpr("id", "part", "tensor[6911]")) == [(n, n % 3, n) for n in range(300)]
+
+
+def test_a_setting_holds_until_the_last_of_overlapping_blocks_ends(spark):
+    with ExitStack() as first:
+        first.enter_context(overridden(spark, {ROWS_PER_KEY: "5"}))
+        with overridden(spark, {ROWS_PER_KEY: "5"}):
+            first.close()
+            assert spark.conf.get(ROWS_PER_KEY, None) == "5"
+    assert spark.conf.get(ROWS_PER_KEY, None) is None
