@@ -1,5 +1,6 @@
 """How the operators read their columns, add their results and keep their intermediate tables."""
 
+import gc
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -57,6 +58,7 @@ def per_text(function: Callable[[pa.Array], pa.Array], returns: str, text: Colum
         for texts in batches:
             for rows in block_slices(texts):
                 yield function(texts[rows])
+        return_memory()
 
     return F.arrow_udf(apply, returns)(text_or_empty(text))
 
@@ -71,10 +73,18 @@ def map_blocks(
         for batch in batches:
             for rows in block_slices(batch["text"], block_bytes):
                 yield from as_table(columns_of(batch[rows])).to_batches()
+        return_memory()
 
     return df.mapInArrow(apply, schema)
 
 
+def return_memory() -> None:
+    """Give what a task has freed back to the system. Its worker lives on, and would keep it through later steps."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def table_maker(schema: str) -> Callable[[list], pa.Table]:
     """A function for tasks that makes a table with a Spark schema from lists, NumPy arrays or Arrow arrays."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))

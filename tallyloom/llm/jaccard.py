@@ -25,7 +25,7 @@ from tallyloom.llm.frames import measured, store, store_with_totals, table_maker
 from tallyloom.llm.identity import with_identity
 from tallyloom.llm.set_trie import OrderedSets, similar_sets
 from tallyloom.llm.texts import Words, offsets_of, ranges, run_starts, sums_between
-from tallyloom.operators.joins import Sized, lookup
+from tallyloom.operators.joins import Sized, lookup, sparse_lookup
 from tallyloom.runtime.storage import release
 
 SHARD_WEIGHT = 2**17
@@ -72,9 +72,10 @@ def drop_near_duplicates(
     joined = _join(distinct.select(chosen, text).toDF("key", "text"), width, threshold, SHARD_WEIGHT)
     group = F.struct("component", F.when(F.col("component").isNull(), F.col("version"))).alias("group")
     by_key = joined.where("id = component_id").groupBy("id", group)
-    firsts = store(by_key.agg(F.struct("id", F.min("version").alias("version")).alias(chosen)).select(chosen))
+    firsts = by_key.agg(F.struct("id", F.min("version").alias("version")).alias(chosen)).select(chosen)
+    dropped = measured(joined.select(F.struct("id", "version").alias(chosen)).join(firsts, chosen, "left_anti"))
     release(joined)
-    return distinct.join(firsts, chosen, "left_semi").drop(chosen).union(docs.where(F.col(key).isNull()))
+    return sparse_lookup(distinct, dropped, chosen, "left_anti").drop(chosen).union(docs.where(F.col(key).isNull()))
 
 
 def _join(docs: DataFrame, width: int, threshold: float, shard_weight: int) -> DataFrame:

@@ -10,6 +10,7 @@ Every k words in a row are an edge, from the node of their first k - 1 words to
 """
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.names import spare_name
 from tallyloom.llm.census import CountOf, with_corpus_counts
-from tallyloom.llm.frames import map_blocks, measured, sql_type, store, text_or_empty, with_fields
+from tallyloom.llm.frames import map_blocks, measured, return_memory, sql_type, store, text_or_empty, with_fields
 from tallyloom.llm.identity import with_identity
 from tallyloom.llm.texts import Words, binary_array, block_slices, covered, offsets_of, owners, ranges, sums_between
-from tallyloom.operators.joins import Sized, lookup
+from tallyloom.operators.joins import Sized, lookup, sparse_lookup
+from tallyloom.runtime.settings import prefer_small_batches
 from tallyloom.runtime.storage import release
 
 DEFAULT_WINDOW = 35
@@ -38,18 +40,25 @@ def remove_repeated_spans(
 
     Null, empty and short texts are returned unchanged. A row that comes twice repeats itself, whereas rows that
     only share a key, or have none, are separate documents. An empty table gives an empty result.
+    Texts are long, so the session is set to :func:`prefer_small_batches`.
     """
     place, spans = spare_name("place", docs), spare_name("spans", docs)
     placed = with_identity(docs, place, key, text)
     found = _spans(placed.select(place, text).toDF("key", "text"), window)
     by_document = found.groupBy(F.col("key").alias(place)).agg(F.collect_list(F.struct("start", "end")).alias(spans))
+    cuts = measured(by_document)
+    release(found)
 
     @F.arrow_udf(f"`{text}` string, n_words bigint, n_removed bigint")
-    def cut_out(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        parts = (_without_spans(texts[rows], lists[rows]) for rows in block_slices(texts))
-        return pa.concat_arrays([pa.StructArray.from_arrays(part, [text, "n_words", "n_removed"]) for part in parts])
-
-    joined = placed.join(by_document, place, "left")
+    def cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, lists in batches:
+            for rows in block_slices(texts):
+                columns = _without_spans(texts[rows], lists[rows])
+                yield pa.StructArray.from_arrays(columns, [text, "n_words", "n_removed"])
+        return_memory()
+
+    prefer_small_batches(docs.sparkSession)
+    joined = sparse_lookup(placed, cuts, place, "left")
     return with_fields(joined, cut_out(text, spans)).drop(place, spans)
 
 

@@ -106,6 +106,26 @@ def lookup(
     return salted_join(left, replace(sized, frame=right), [on], F.col(load), how).drop(load)
 
 
+def sparse_lookup(rows: DataFrame, table: Sized, on: str, how: str) -> DataFrame:
+    """Join wide ``rows`` to a table that matches few of them, with unique keys on both sides, left or left_anti.
+
+    A table too large to broadcast sends a bitmap of its hashed keys instead, within the same budget. Only the rows
+    whose bit is set are shuffled and joined; the others cannot match, and stay where they are.
+    """
+    if table.fits:
+        return lookup(rows, table, on, how)
+
+    words = max(1, min(table.rows, broadcast_budget(rows.sparkSession) // (ROW_BYTES + 2 * FIELD_BYTES)))
+    word, bits = (spare_name(name, rows) for name in ("_word", "_bits"))
+    place = F.pmod(F.shiftright(F.xxhash64(on), 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(on), F.lit(64)).cast("int"))
+    bitmap = table.frame.groupBy(place.alias(word)).agg(F.bit_or(bit).alias(bits))
+    marked = rows.withColumn(word, place).join(F.broadcast(bitmap), word, "left")
+    is_set = F.zeroifnull(bits).bitwiseAND(bit) != 0
+    candidates, others = (marked.where(wanted).drop(word, bits) for wanted in (is_set, ~is_set))
+    return candidates.join(table.for_shuffle(), on, how).unionByName(others, allowMissingColumns=True)
+
+
 def frequent_head(table: Sized, frequency: str) -> DataFrame:
     """As much of a table as may be broadcast. For keys like words, the most frequent few serve nearly all rows."""
     if table.fits:

@@ -11,6 +11,7 @@ from tallyloom.llm.components import connected_components
 from tallyloom.llm.jaccard import drop_near_duplicates, jaccard_join
 from tallyloom.llm.set_trie import OrderedSets, similar_sets
 from tallyloom.llm.texts import offsets_of
+from tallyloom.runtime.settings import overridden
 from tallyloom.runtime.small import small_frame
 from tests.llm.corpora import (
     ascii_lower,
@@ -23,7 +24,7 @@ from tests.llm.corpora import (
     with_word,
     words_of,
 )
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, physical_plan, run_sql
 
 sets_with_private_members = st.lists(st.tuples(st.frozensets(st.integers(0, 9), min_size=1), st.integers(0, 2)))
 
@@ -87,6 +88,14 @@ def test_one_document_of_each_group_stays(spark):
     assert_same_rows((row[:2] for row in kept), [rows[1], *rows[4:]])
 
 
+def test_copies_are_dropped_without_shuffling_the_texts_again(spark):
+    docs = documents(spark, [(doc_id, prose(doc_id % 9, 40)) for doc_id in range(10)]).localCheckpoint()
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(docs)
+        assert "Exchange hashpartitioning" not in physical_plan(kept)
+        assert sorted(row.doc_id for row in kept.collect()) == list(range(9))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):

@@ -6,6 +6,7 @@ import pytest
 from tallyloom.llm import plans, plans_sql, substrings
 from tallyloom.llm.census import with_corpus_counts
 from tallyloom.llm.substrings import remove_repeated_spans, repeated_spans
+from tallyloom.runtime.settings import overridden
 from tests.llm.corpora import (
     assert_clashes_survive,
     assert_same_rows,
@@ -15,7 +16,7 @@ from tests.llm.corpora import (
     with_clashes,
     words_of,
 )
-from tests.support import assert_same_table, rows_of, run_sql
+from tests.support import assert_same_table, physical_plan, rows_of, run_sql
 
 
 def removal_by_brute_force(rows, window):
@@ -67,6 +68,14 @@ def test_spans_and_the_layout_of_what_is_left(spark):
     assert rows_of(remove_repeated_spans(docs, window=2).select("doc_id", "text")) == [(1, " keep\n\nthis \n"), (2, "")]
 
 
+def test_spans_are_cut_without_shuffling_the_texts_again(spark):
+    rows = [(doc_id, prose(doc_id % 9, 40)) for doc_id in range(10)]
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        cleaned = remove_repeated_spans(documents(spark, rows).localCheckpoint())
+        assert "Exchange hashpartitioning" not in physical_plan(cleaned)
+        assert_same_rows(summary(cleaned.collect()), removal_by_brute_force(rows, 35))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):

@@ -1,8 +1,11 @@
+import weakref
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyloom.llm.frames import map_blocks
 from tallyloom.llm.pre_tokens import spaced_words
 from tallyloom.llm.texts import Words, block_slices
 from tests.llm.corpora import words_of
@@ -35,3 +38,18 @@ def test_spaced_words_lose_no_byte(texts):
 def test_blocks_hold_every_row_once(texts, limit):
     rows = np.arange(len(texts))
     assert [row for block in block_slices(pa.array(texts, pa.string()), limit) for row in rows[block]] == rows.tolist()
+
+
+def test_a_task_leaves_no_garbage_to_its_worker(spark, monkeypatch):
+    alive = weakref.WeakSet()
+
+    def count_words(block):
+        words = Words(block["text"])
+        words.cycle = words
+        alive.add(words)
+        return [words.counts]
+
+    rows = spark.range(0)
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda df, task, schema: task)
+    (counted,) = map_blocks(rows, count_words, "n bigint")([pa.record_batch({"text": ["a b", "c"]})])
+    assert counted["n"].to_pylist() == [2, 1] and not alive

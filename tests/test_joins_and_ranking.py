@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import Sized, frequent_head, lookup
+from tallyloom.operators.joins import Sized, frequent_head, lookup, sparse_lookup
 from tallyloom.operators.ranking import most_common, number_rows, top_k, with_position
 from tallyloom.operators.words import line_pairs
 from tallyloom.runtime.settings import BROADCAST_BYTES, overridden
@@ -86,3 +86,19 @@ def test_the_pairs_of_one_long_line_are_shared_out(spark, as_if_large):
     pairs = line_pairs(small_frame(spark, [(" ".join(map(str, range(90))),)], "line string"), "line")
     assert pairs.distinct().count() == 90 * 89 // 2
     assert largest_task_share(pairs) < 0.4
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_sparse_lookup_beyond_the_budget_shuffles_little_more_than_the_matches(spark, monkeypatch, how):
+    rows = spark.range(5000).selectExpr("struct(nullif(id, 0) AS id) AS key", "id AS _word")
+    table = Sized.measure(rows.where("_word % 25 = 0").selectExpr("key", "-_word AS value"))
+    expected, joined, join = rows_of(rows.join(table.frame, "key", how)), {}, type(rows).join
+
+    def watched_join(left, right, on, kind):
+        joined[on] = left
+        return join(left, right, on, kind)
+
+    monkeypatch.setattr(type(rows), "join", watched_join)
+    with overridden(spark, {BROADCAST_BYTES: str(table.bytes // 4)}):
+        assert rows_of(sparse_lookup(rows, table, "key", how)) == expected
+    assert table.rows <= joined["key"].count() < 3 * table.rows
