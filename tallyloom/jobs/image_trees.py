@@ -8,7 +8,7 @@ from tallyloom.jobs.output import job_output
 from tallyloom.operators.datasets import hold_out_validation, row_counts
 from tallyloom.runtime.storage import materialize
 from tallyloom.sources.faces import SIDE, face_tensor
-from tallyloom.sources.image_folders import read_class_folders
+from tallyloom.sources.image_folders import decoding_images, read_class_folders
 
 
 def prepare_image_tree(
@@ -22,7 +22,9 @@ def prepare_image_tree(
     """
     change = augment.recipe_named(recipe, side)
     with job_output(spark, output, tree) as out:
-        decoded = materialize(read_class_folders(spark, tree))
+        files = read_class_folders(spark, tree)
+        with decoding_images(spark):
+            decoded = materialize(files)
         out.quarantine(decoded.where("image IS NULL").select("file"))
         out.report("class_index", decoded.select("class_index", "class_name").distinct())
         dealt = hold_out_validation(decoded.where("image IS NOT NULL"), "file", seed=seed)

@@ -14,9 +14,10 @@ from tallyloom.operators import datasets
 from tallyloom.operators.predictions import classify
 from tallyloom.plans.files import run_on_tables
 from tallyloom.runtime.parallel import spread
-from tallyloom.runtime.storage import scratch_path
+from tallyloom.runtime.storage import materialize, scratch_path
 from tallyloom.sources import faces
 from tallyloom.sources.faces import EMOTIONS, SIDE, face_image
+from tallyloom.sources.image_folders import decoding_images
 from tallyloom.sources.tables import read_table, table_path
 
 
@@ -73,7 +74,10 @@ def face_targeted_attack_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the faces as a tree of PNG files, and read labels and pixels back from that tree alone."""
-    return run_on_tables(jobs.export_face_files, spark, data_dir, "face_rows").select(
+    files = run_on_tables(jobs.export_face_files, spark, data_dir, "face_rows")
+    with decoding_images(spark):
+        decoded = materialize(files)
+    return decoded.select(
         F.col("name").cast("bigint").alias("row_id"),
         "split",
         "class_name",

@@ -5,6 +5,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,17 @@ from tallyloom.functions import images
 from tallyloom.functions.labels import label_code
 from tallyloom.functions.reuse import once
 from tallyloom.runtime import paths
+from tallyloom.runtime.settings import overridden
 from tallyloom.runtime.small import fetch_bounded
 
 MAX_CLASSES = 100_000
 # A task decodes about this many bytes of files, where opening one counts as OPEN_BYTES.
 TASK_BYTES = 128 * 2**20
 OPEN_BYTES = 32 * 2**10
+# By default Spark counts 4 MB for opening a file, and so sets the scan up anew for every few pictures.
+SMALL_FILES = {"spark.sql.files.openCostInBytes": str(OPEN_BYTES)}
+# The image source builds a row converter per file. Generating code for that one row costs far more than decoding it.
+INTERPRETED = {"spark.sql.codegen.factoryMode": "NO_CODEGEN"}
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # PNG colour types by number of channels.
 PNG_COLOUR_TYPES = {1: 0, 3: 2}
@@ -66,7 +72,7 @@ def read_class_folders(spark: SparkSession, root: str) -> DataFrame:
 
     ``file`` is the path within the tree, and ``name`` its last step without the extension. ``class_index`` numbers
     the classes that have a file in any split by code point, from 0. Spark decodes the common formats; the image is
-    grey or RGB, and null if the file is no image.
+    grey or RGB, and null if the file is no image. Store the result within :func:`decoding_images`.
     """
     tree = spark.read.format("image").option("recursiveFileLookup", "true").load(root)
     steps = F.split(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "/")
@@ -75,7 +81,8 @@ def read_class_folders(spark: SparkSession, root: str) -> DataFrame:
 
     # Spark would start a task for every few small files. Their names and sizes are known without opening them.
     by_class = tree.selectExpr(path, "_metadata.file_size").coalesce(cores).groupBy(class_name.alias("name"))
-    found = fetch_bounded(by_class.agg(F.expr(f"sum(file_size + {OPEN_BYTES}) AS cost")), MAX_CLASSES, "classes")
+    with overridden(spark, SMALL_FILES):
+        found = fetch_bounded(by_class.agg(F.expr(f"sum(file_size + {OPEN_BYTES}) AS cost")), MAX_CLASSES, "classes")
     files = tree.selectExpr(path, "image.*").coalesce(max(cores, sum(found["cost"].to_pylist()) // TASK_BYTES))
 
     # Spark decodes colour as blue, green, red and perhaps alpha.
@@ -90,6 +97,14 @@ def read_class_folders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def decoding_images(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block for the action that stores a decoded tree, in which Spark spends much less on setting up each file.
+
+    Spark reads the settings when an action runs. The session generates no code meanwhile, so do other work outside.
+    """
+    return overridden(spark, SMALL_FILES | INTERPRETED)
+
+
 def _plain_png(picture: np.ndarray) -> bytes:
     """A PNG file with a single data chunk and no row filters."""
     if picture.dtype != np.uint8:

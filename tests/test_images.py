@@ -17,12 +17,12 @@ from tallyloom.plans import faces, signs
 from tallyloom.runtime.settings import ARROW_BATCH_BYTES
 from tallyloom.runtime.small import small_frame
 from tallyloom.sources.faces import decode_faces
-from tallyloom.sources.image_folders import read_class_folders, write_class_folders
+from tallyloom.sources.image_folders import decoding_images, read_class_folders, write_class_folders
 from tallyloom.sources.signs import sign_image, whole_pictures
 from tallyloom.sources.tables import read_table, table_path
 from tests import brute_force
 from tests.brute_force import MEAN, STD
-from tests.support import by_key, evaluate, physical_plan, rows_of
+from tests.support import by_key, evaluate, physical_plan, record_writes, rows_of, write_tables
 
 
 def paired_with_source(result, data_dir):
@@ -161,6 +161,42 @@ def test_colour_files_read_back_unchanged_and_other_files_as_null(spark, tmp_pat
     assert rows_of(tree.drop("channels")) == [(*rows[0], 1), (*rows[1], 0), notes]
 
 
+@pytest.mark.parametrize("plan", [faces.class_folder_scan, signs.image_tree_dataset_job])
+def test_a_tree_is_decoded_once_and_without_generating_code(spark, awkward_dir, monkeypatch, plan):
+    written = record_writes(monkeypatch)
+    result = physical_plan(plan(spark, awkward_dir))
+    (decoding,) = [steps for steps in [*written, result] if "FileScan image" in steps]
+    # A plan marks the steps that run as generated code with a star.
+    assert "*(1)" not in decoding and "*(1)" in result
+
+
+def test_files_of_any_format_decode_alike_with_and_without_generated_code(spark, tmp_path):
+    folder, java = tmp_path / "train/cat", spark._jvm
+    folder.mkdir(parents=True)
+    # Two broken files, made up for the test.
+    (folder / "text.png").write_text("not an image")
+    (folder / "empty.png").touch()
+    layouts = {"bmp": "3BYTE_BGR", "gif": "BYTE_INDEXED", "jpg": "BYTE_GRAY", "png": "INT_ARGB"}
+    for kind, layout in layouts.items():
+        picture = java.java.awt.image.BufferedImage(3, 2, getattr(java.java.awt.image.BufferedImage, f"TYPE_{layout}"))
+        picture.setRGB(1, 0, 0x7F3366CC)
+        java.javax.imageio.ImageIO.write(picture, kind, java.java.io.File(str(folder / f"{kind}.{kind}")))
+    with decoding_images(spark):
+        interpreted = rows_of(read_class_folders(spark, str(tmp_path)))
+    assert interpreted == rows_of(read_class_folders(spark, str(tmp_path)))
+    assert [name for _, name, *_, image in interpreted if image] == list(layouts)
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_a_scanned_tree_holds_each_valid_face_once(spark, tmp_path, copies):
+    levels = [place % 256 for place in range(2304)]
+    pixels = " ".join(map(str, levels))
+    unusable = [(2, None, pixels, "Training"), (3, 0, None, "Training"), (4, 0, "", None)]
+    data_dir = write_tables(tmp_path, face_rows=[(1, 3, pixels, None)] * copies + unusable)
+    expected = [(1, "test", "Happy", 0, 48, 48, levels)] if copies else []
+    assert rows_of(faces.class_folder_scan(spark, data_dir)) == expected
+
+
 def test_faces_are_prepared_from_a_tree_and_only_training_ones_augmented(spark, awkward_dir, tmp_path):
     export_face_files(spark, table_path(awkward_dir, "face_rows"), str(tmp_path / "tree"))
     dataset = prepare_faces(spark, str(tmp_path / "tree"), str(tmp_path / "out"), recipe="affine").collect()
