top_word_partners: shuffle common words as short codes

Symptom: Finding each word's partners shuffled 248 MB for 12 MB of text.
Evidence: 211 MB of it were 9.4 million partial pair counts, already combined per task, that each carried both words in full.
Fix: word_cooccurrence(compact=True) first finds the common words and sums pairs by their integer codes. Other words travel as text, so every pair is still counted exactly. The broadcast code table has at most 65,536 words of at most 64 bytes, whatever the corpus.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 522 -> 594 s, shuffle 2.52 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.32 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 436 -> 410 MB; at 6 GB of input CPU 2768 -> 2620 s, shuffle 10.78 -> 6.75 GB, spill 3.36 -> 1.52 GB, read 1.28 -> 1.92 GB, longest task 92 -> 81 s, peak JVM execution memory of a task 885 -> 1182 MB; with hot keys, at 1 GB of input CPU 545 -> 633 s, shuffle 2.52 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.32 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 436 -> 410 MB.

@@ -4,19 +4,24 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.reuse import bind, once
 from tallyloom.functions.text import space_tokens, word_tokens
+from tallyloom.operators.joins import FIELD_BYTES, ROW_BYTES
 from tallyloom.operators.ranking import most_common
+from tallyloom.operators.vocabulary import token_counts
 from tallyloom.runtime.parallel import expansion_width, spread
-from tallyloom.runtime.settings import tile_side
+from tallyloom.runtime.settings import broadcast_budget, tile_side
 from tallyloom.runtime.small import fetch_bounded
-from tallyloom.runtime.storage import materialize_with_totals
+from tallyloom.runtime.storage import materialize, materialize_with_totals
 
 # Below this share there could be too many candidate words to hand to every task, so all pairs are counted.
 SMALLEST_PRUNED_SHARE = 1e-4
+# At most this many words, of at most this many bytes, get a code. So their table is under 8 MB for any corpus.
+WORD_CODES = 2**16
+CODED_WORD_BYTES = 64
 
 
 def word_count(df: DataFrame, text: str, by: Sequence[str] = (), keep_empty: bool = False) -> DataFrame:
@@ -31,13 +36,17 @@ def line_pairs(df: DataFrame, text: str, keep: Sequence[str] = ()) -> DataFrame:
     return pairs.withColumnsRenamed({"first": "word1", "second": "word2"})
 
 
-def word_cooccurrence(df: DataFrame, text: str, keep_empty: bool = False) -> DataFrame:
+def word_cooccurrence(df: DataFrame, text: str, keep_empty: bool = False, compact: bool = False) -> DataFrame:
     """``word1 <= word2, n``: how many pairs of positions within one line hold those two words.
 
     Positions are never paired. Each line is reduced to its distinct words first; words seen x and y
     times then add x * y to their pair, and a word adds x(x - 1)/2 to itself.
+
+    ``compact`` gives the same rows from a smaller shuffle. It first finds the common words, in a pass that runs
+    at once, and sends a short code in place of each.
     """
-    return _count_pairs(df, text, _terms(text, keep_empty))
+    common = _common_words(df, word_tokens(text, keep_empty)) if compact else None
+    return _count_pairs(df, text, _terms(text, keep_empty), common)
 
 
 def top_partners(pairs: DataFrame, k: int) -> DataFrame:
@@ -94,14 +103,53 @@ def _run_lengths(words: Column) -> Column:
     return bind(ends, runs)
 
 
-def _count_pairs(df: DataFrame, text: str, terms: Column) -> DataFrame:
+def _count_pairs(df: DataFrame, text: str, terms: Column, common: DataFrame | None = None) -> DataFrame:
     weight = "IF(first.word = second.word, 1L * first.n * (first.n - 1) DIV 2, 1L * first.n * second.n)"
-    return (
+    pairs = (
         _pair_items(df.select(text), text, terms, with_self=True)
         .selectExpr("first.word AS word1", "second.word AS word2", f"{weight} AS n")
         .where("n > 0")
-        .groupBy("word1", "word2")
-        .agg(F.sum("n").alias("n"))
+    )
+    if common is None:
+        return pairs.groupBy("word1", "word2").agg(F.sum("n").alias("n"))
+    return _sum_by_codes(pairs, common)
+
+
+def _word_code(spark: SparkSession, word: str) -> Column:
+    """A word's hash as a number from 1. There are no more of them than the session may broadcast words."""
+    room = broadcast_budget(spark) // (ROW_BYTES + 2 * FIELD_BYTES + CODED_WORD_BYTES)
+    return 1 + F.pmod(F.hash(word), F.lit(max(1, min(WORD_CODES, room))))
+
+
+def _common_words(df: DataFrame, words: Column) -> DataFrame:
+    """``code, token``: the one word that each code stands for, which is the most frequent of those that hash to it."""
+    counts = token_counts(df, words).where(F.octet_length("token") <= CODED_WORD_BYTES)
+    hashed = counts.withColumn("code", _word_code(df.sparkSession, "token"))
+    return materialize(most_common(hashed, "token", 1, ["code"]).select("code", "token"))
+
+
+def _sum_by_codes(pairs: DataFrame, common: DataFrame) -> DataFrame:
+    """Sum ``n`` per pair, with each ``common`` word shuffled as its code.
+
+    Any other word has the code 0 and is spelled out. No word holds a space, so two such words can share a column.
+    """
+    first, second = (F.broadcast(common.toDF(f"code{side}", f"common{side}")) for side in (1, 2))
+
+    def with_common_words(rows: DataFrame) -> DataFrame:
+        return rows.join(first, "code1", "left").join(second, "code2", "left")
+
+    hashed = pairs.withColumns({f"code{side}": _word_code(pairs.sparkSession, f"word{side}") for side in (1, 2)})
+    coded = with_common_words(hashed).selectExpr(
+        "IF(word1 = common1, code1, 0) AS code1",
+        "IF(word2 = common2, code2, 0) AS code2",
+        "concat_ws(' ', nullif(word1, common1), nullif(word2, common2)) AS others",
+        "n",
+    )
+    sums = coded.groupBy("others", "code1", "code2").agg(F.sum("n").alias("n"))
+    return with_common_words(sums).selectExpr(
+        "coalesce(common1, substring_index(others, ' ', 1)) AS word1",
+        "coalesce(common2, substring_index(others, ' ', -1)) AS word2",
+        "n",
     )
 
 

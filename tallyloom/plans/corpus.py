@@ -60,7 +60,7 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
 
 def top_word_partners(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For every word, the ``k`` words that most often share a line with it."""
-    return top_partners(word_cooccurrence(_lines(spark, data_dir), "line"), k)
+    return top_partners(word_cooccurrence(_lines(spark, data_dir), "line", compact=True), k)
 
 
 def frequent_pairs_approx(spark: SparkSession, data_dir: str, share: float = 0.0005) -> DataFrame:

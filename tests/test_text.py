@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 from hypothesis import given, settings
@@ -17,11 +17,12 @@ from tallyloom.operators.subwords import WordPieces, subword_encode
 from tallyloom.operators.tagging import decode_predictions, sentence_tagger, tag_corpus
 from tallyloom.operators.vocabulary import build_vocabulary, encode_tokens, index_labels
 from tallyloom.operators.words import frequent_pairs, word_cooccurrence, word_count
+from tallyloom.plans.corpus import top_word_partners
 from tallyloom.runtime.settings import BROADCAST_BYTES, overridden
 from tallyloom.runtime.small import small_frame
 from tallyloom.sources.stopwords import english_stopwords
 from tallyloom.sources.tables import read_table
-from tests.support import evaluate, physical_plan, rows_of, stored_rows
+from tests.support import evaluate, physical_plan, rows_of, stored_rows, write_tables
 
 
 def lines_of(spark, *lines):
@@ -101,6 +102,41 @@ def test_only_long_lines_are_shuffled_before_their_pairs_are_counted(spark):
     assert [part.count("Exchange") for part in (counted, short, long)] == [1, 0, 1]
 
 
+def test_partners_are_counted_by_word_codes_and_summed_before_the_shuffle(spark, awkward_dir):
+    plan = physical_plan(top_word_partners(spark, awkward_dir))
+    assert re.search(r"Exchange hashpartitioning\(.*code1#\d+, code2#\d+, .*\n.*partial_sum", plan)
+    assert "hashpartitioning(word1" not in plan
+
+
+def test_the_table_of_word_codes_does_not_grow_with_the_vocabulary(spark, monkeypatch):
+    monkeypatch.setattr("tallyloom.operators.words.WORD_CODES", 8)
+    lines = spark.range(200).selectExpr("concat_ws(' ', id, id + 1, id, repeat('x', 99), 'the end.') AS line")
+    pairs = word_cooccurrence(lines, "line", keep_empty=True, compact=True)
+    coded = [row.token for row in spark.read.parquet(*pairs.inputFiles()).collect()]
+    assert len(coded) == 8 and 99 * "x" not in coded
+    assert rows_of(pairs) == rows_of(word_cooccurrence(lines, "line", keep_empty=True))
+
+
+@pytest.mark.parametrize("budget", [10**6, 3000, 0])
+def test_partners_equal_brute_force_however_many_words_may_be_broadcast(spark, tmp_path, budget):
+    long = " ".join(f"w{place % 300}" for place in range(350))
+    lines = [None, "", " ,", "alone alone", "z é \uff41 \U0001d4b6 10 9 _", long, *["The cat, the w7."] * 40]
+    data_dir = write_tables(tmp_path, text_lines=[(place % 2 or None, line) for place, line in enumerate(lines)])
+    counts = Counter(pair for line in filter(None, lines) for pair in permutations(re.findall(r"\w+", line.lower()), 2))
+    ranks, expected = Counter(), []
+    for (word, partner), n in sorted(counts.items(), key=lambda item: (-item[1], item[0])):
+        if word != partner and ranks[word] < 5:
+            ranks[word] += 1
+            expected.append((word, ranks[word], partner, n))
+    with overridden(spark, {BROADCAST_BYTES: str(budget)}):
+        assert rows_of(top_word_partners(spark, data_dir)) == sorted(expected)
+
+
+@pytest.mark.parametrize("lines", [[], [(1, None), (2, "?")]])
+def test_a_corpus_without_words_has_no_partners(spark, tmp_path, lines):
+    assert rows_of(top_word_partners(spark, write_tables(tmp_path, text_lines=lines))) == []
+
+
 def test_too_many_labels_are_an_error(spark, monkeypatch):
     monkeypatch.setattr("tallyloom.operators.vocabulary.MAX_LABELS", 3)
     rows = spark.range(4).selectExpr("id", "'train' AS split", "array(string(id)) AS tags")
