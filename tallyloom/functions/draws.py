@@ -11,6 +11,11 @@ def random_order(seed: int, purpose: str, *key: Column | str) -> Column:
     return F.md5(F.concat_ws(":", F.lit(f"{seed}:{purpose}"), *key))
 
 
+def order_range(order: Column | str, ranges: int) -> Column:
+    """Which of so many equally likely ``ranges``, counted from 0, a value of :func:`random_order` lies in."""
+    return F.shiftright(F.conv(F.substring(order, 1, 8), 16, 10).cast("bigint") * ranges, 32).cast("int")
+
+
 def random_below(bound: int, seed: int, purpose: str, *key: Column | str) -> Column:
     """A uniform whole number from 0 to ``bound - 1``, taken from 60 random bits."""
     return F.conv(F.substring(random_order(seed, purpose, *key), 1, 15), 16, 10).cast("bigint") % bound

@@ -1,15 +1,20 @@
 """From a folder tree of image files, whoever wrote them, to a stored training set."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.functions import augment, images
 from tallyloom.functions.draws import DEFAULT_SEED
 from tallyloom.jobs.output import job_output
 from tallyloom.operators.datasets import hold_out_validation, row_counts
-from tallyloom.runtime.storage import materialize
+from tallyloom.runtime.small import small_frame
+from tallyloom.runtime.storage import materialize_with_totals
 from tallyloom.sources.faces import SIDE, face_tensor
 from tallyloom.sources.image_folders import decoding_images, read_class_folders
 
+# A task sorts about this many file names to draw the validation split.
+KEYS_PER_TASK = 2**16
+
 
 def prepare_image_tree(
     spark: SparkSession, tree: str, output: str, recipe: str = "affine", side: int = SIDE, seed: int = DEFAULT_SEED
@@ -23,11 +28,16 @@ def prepare_image_tree(
     change = augment.recipe_named(recipe, side)
     with job_output(spark, output, tree) as out:
         files = read_class_folders(spark, tree)
+        classes = F.collect_set(F.struct("class_index", "class_name"))
         with decoding_images(spark):
-            decoded = materialize(files)
-        out.quarantine(decoded.where("image IS NULL").select("file"))
-        out.report("class_index", decoded.select("class_index", "class_name").distinct())
-        dealt = hold_out_validation(decoded.where("image IS NOT NULL"), "file", seed=seed)
+            decoded, totals = materialize_with_totals(files, classes=classes, files=F.count("*"))
+        out.report("class_index", small_frame(spark, sorted(totals["classes"]), "class_index int, class_name string"))
+
+        # Testing one field of the image leaves its pixels unread, and lets Parquet skip row groups without a reject.
+        is_image = F.isnotnull("image.height")
+        out.quarantine(decoded.where(~is_image).select("file"))
+        partitions = 1 + totals["files"] // KEYS_PER_TASK
+        dealt = hold_out_validation(decoded.where(is_image), "file", seed=seed, partitions=partitions)
         out.report("split_sizes", row_counts(dealt, "split"))
 
         row_seed = augment.training_seed("file", seed)

@@ -7,7 +7,7 @@ from itertools import accumulate, product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.draws import DEFAULT_SEED, random_order
+from tallyloom.functions.draws import DEFAULT_SEED, order_range, random_order
 from tallyloom.operators.ranking import number_rows, top_k, with_position
 from tallyloom.runtime.small import small_frame
 
@@ -34,15 +34,24 @@ def label_domain(df: DataFrame, split: str = "split", label: str = "label") -> D
 
 
 def split_exact(
-    df: DataFrame, key: str, fractions: Mapping[str, float], rest: str, seed: int = DEFAULT_SEED
+    df: DataFrame,
+    key: str,
+    fractions: Mapping[str, float],
+    rest: str,
+    seed: int = DEFAULT_SEED,
+    partitions: int | None = None,
 ) -> Column:
     """An expression that deals the n rows of ``df`` at random into splits of exactly ``int(fraction * n)``.
 
     Only the unique ``key`` is sorted, to find where in a random order each split ends. The expression
     compares a row's place in that order with those ends, so the rows themselves are never shuffled.
+
+    Given a number of ``partitions`` to sort in, the keys are read once rather than twice: the random order is
+    even, so Spark need not sample it to cut it into ranges. The splits are the same either way.
     """
     draw = random_order(seed, "split", key)
-    draws, total = number_rows(df.select(draw.alias("draw")), ["draw"])
+    range_id = order_range("draw", partitions) if partitions else None
+    draws, total = number_rows(df.select(draw.alias("draw")), ["draw"], partitions=partitions, range_id=range_id)
     ends = list(accumulate(int(fraction * total) for fraction in fractions.values()))
     first_beyond = dict(draws.where(F.col("pos").isin(ends)).select("pos", "draw").collect())
     split = F.lit(rest)
@@ -51,16 +60,20 @@ def split_exact(
     return split
 
 
-def validation_split(df: DataFrame, key: str, train_fraction: float = 0.8, seed: int = DEFAULT_SEED) -> Column:
+def validation_split(
+    df: DataFrame, key: str, train_fraction: float = 0.8, seed: int = DEFAULT_SEED, partitions: int | None = None
+) -> Column:
     """An expression that leaves an exact random share of the ``split`` 'train' in it, and makes the others 'valid'."""
     is_train = F.col("split") == "train"
-    dealt = split_exact(df.where(is_train), key, {"train": train_fraction}, "valid", seed)
+    dealt = split_exact(df.where(is_train), key, {"train": train_fraction}, "valid", seed, partitions)
     return F.when(is_train, dealt).otherwise(F.col("split"))
 
 
-def hold_out_validation(df: DataFrame, key: str, train_fraction: float = 0.8, seed: int = DEFAULT_SEED) -> DataFrame:
+def hold_out_validation(
+    df: DataFrame, key: str, train_fraction: float = 0.8, seed: int = DEFAULT_SEED, partitions: int | None = None
+) -> DataFrame:
     """``df`` with its ``split`` replaced by :func:`validation_split`."""
-    return df.withColumn("split", validation_split(df, key, train_fraction, seed))
+    return df.withColumn("split", validation_split(df, key, train_fraction, seed, partitions))
 
 
 def assign_batches(

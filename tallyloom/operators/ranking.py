@@ -17,15 +17,21 @@ PLACE_BITS = 33
 
 
 def number_rows(
-    df: DataFrame, order_by: Order, name: str = "pos", start: int = 0, partitions: int | None = None
+    df: DataFrame,
+    order_by: Order,
+    name: str = "pos",
+    start: int = 0,
+    partitions: int | None = None,
+    range_id: Column | None = None,
 ) -> tuple[DataFrame, int]:
     """Sort ``df`` and number its rows without gaps. Returns the sorted table and its number of rows.
 
     Each range partition numbers its own rows, and is then shifted by the sizes of those before it.
     ``order_by`` should leave no ties, and name columns: an expression is computed anew for each comparison.
-    Unless told, Spark chooses the number of ``partitions`` by the size of the rows.
+    Unless told, Spark chooses the number of ``partitions`` by the size of the rows. It reads ``df`` an extra time
+    to find their ranges, unless ``range_id`` gives each row's: from 0 to ``partitions - 1``, rising with the order.
     """
-    ordered, partition = _sorted(df, order_by, name, partitions)
+    ordered, partition = _sorted(df, order_by, name, partitions, range_id)
     sizes = dict(ordered.groupBy(partition).count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
     offset = F.get(F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>"), partition)
@@ -73,8 +79,13 @@ def most_common(counts: DataFrame, key: str, k: int, within: Sequence[str] = ())
     return top_k(counts, k, [F.desc("n"), key], within)
 
 
-def _sorted(df: DataFrame, order_by: Order, name: str, partitions: int | None) -> tuple[DataFrame, Column]:
+def _sorted(
+    df: DataFrame, order_by: Order, name: str, partitions: int | None, range_id: Column | None = None
+) -> tuple[DataFrame, Column]:
     """Store ``df`` in order, with rising ids in the column ``name``. Also returns a row's partition."""
-    ranges = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
+    if range_id is not None:
+        ranges = df.repartitionById(partitions, range_id)
+    else:
+        ranges = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
     stored = checkpoint(ranges.sortWithinPartitions(*order_by).withColumn(name, F.monotonically_increasing_id()))
     return stored, F.shiftright(name, PLACE_BITS).cast("int")

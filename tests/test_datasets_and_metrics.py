@@ -44,6 +44,14 @@ def test_a_split_may_take_all_rows(spark):
     assert rows_of(datasets.hold_out_validation(rows, "id", 1.0)) == rows_of(rows)
 
 
+@pytest.mark.parametrize("partitions", [1, 7, 40])
+def test_splits_are_the_same_whether_or_not_the_keys_are_sampled(spark, partitions):
+    rows = spark.range(60).selectExpr("id", "nullif(id % 50, 3) AS key")
+    fractions = {"train": 0.7, "valid": 0.15}
+    sampled, direct = (datasets.split_exact(rows, "key", fractions, "test", partitions=n) for n in (None, partitions))
+    assert rows_of(rows.select("id", direct)) == rows_of(rows.select("id", sampled))
+
+
 def test_shuffled_batches_are_unrelated_to_the_key(spark):
     batched = datasets.assign_batches(spark.range(2000), "id", 128, seed=3)
     assert rows_of(datasets.row_counts(batched, "batch_id")) == [*((batch, 128) for batch in range(15)), (15, 80)]

@@ -1,5 +1,6 @@
 """Image functions and the plans built on them, against direct NumPy."""
 
+import json
 import math
 from collections import Counter
 
@@ -16,13 +17,14 @@ from tallyloom.jobs.signs import frozen_features
 from tallyloom.plans import faces, signs
 from tallyloom.runtime.settings import ARROW_BATCH_BYTES
 from tallyloom.runtime.small import small_frame
+from tallyloom.runtime.storage import checkpoint
 from tallyloom.sources.faces import decode_faces
 from tallyloom.sources.image_folders import decoding_images, read_class_folders, write_class_folders
 from tallyloom.sources.signs import sign_image, whole_pictures
 from tallyloom.sources.tables import read_table, table_path
 from tests import brute_force
 from tests.brute_force import MEAN, STD
-from tests.support import by_key, evaluate, physical_plan, record_writes, rows_of, write_tables
+from tests.support import by_key, evaluate, lines_in, physical_plan, record_writes, rows_of, write_tables
 
 
 def paired_with_source(result, data_dir):
@@ -31,6 +33,14 @@ def paired_with_source(result, data_dir):
     return [(rows[picture["image_id"]], picture["planes"]) for picture in pictures]
 
 
+def write_tree(spark, root, **sizes):
+    """A tree of one-pixel cats, so many in each split."""
+    rows = [(str(place), split, "cat") for split, size in sizes.items() for place in range(size)]
+    files = small_frame(spark, rows, "name string, split string, class_name string")
+    write_class_folders(files, images.from_bytes(F.lit(b"\x80"), 1, 1, 1), "name", str(root))
+    return str(root)
+
+
 def augmented_copies(spark, recipe, picture, copies):
     image = images.from_bytes(F.lit(picture.astype(np.uint8).tobytes()), *picture.shape)
     changed = augment.recipe_named(recipe, len(picture))(image, F.col("id"))
@@ -236,6 +246,38 @@ def test_a_tree_that_another_program_wrote_is_prepared(spark, tmp_path):
         prepare_image_tree(spark, str(tmp_path / "tree"), str(tmp_path / "other"), recipe="blur")
 
 
+def test_preparing_a_tree_reads_stored_pixels_once_and_does_not_sample_keys(spark, tmp_path, monkeypatch):
+    def recording_checkpoint(df):
+        plans.append(physical_plan(df))
+        return checkpoint(df)
+
+    tree, plans = write_tree(spark, tmp_path / "tree", train=5, test=1), record_writes(monkeypatch)
+    monkeypatch.setattr("tallyloom.operators.ranking.checkpoint", recording_checkpoint)
+    prepare_image_tree(spark, tree, str(tmp_path / "out"), side=2)
+    steps = "\n".join(plans).splitlines()
+    scans = [step for step in steps if "FileScan parquet" in step]
+    assert len(scans) == 4 and sum("data:binary" in scan for scan in scans) == 1
+    assert any("PushedFilters: [IsNull(image.height)]" in scan for scan in scans)
+    assert not any("rangepartitioning" in step for step in steps)
+
+
+@pytest.mark.parametrize(
+    ("given", "dealt"),
+    [({}, {}), ({"test": 2}, {"test": 2}), ({"train": 6, "valid": 1, "more": 1}, {"train": 4, "valid": 3, "more": 1})],
+)
+def test_a_file_that_is_no_image_names_a_class_but_is_in_no_split(spark, tmp_path, given, dealt):
+    tree, out = write_tree(spark, tmp_path / "tree", **given), tmp_path / "out"
+    rejects, classes = (["train/ant/notes.txt"], ["ant", "cat"]) if given else ([], [])
+    for file in rejects:
+        (tmp_path / "tree" / file).parent.mkdir(parents=True)
+        (tmp_path / "tree" / file).write_text("not an image")
+    dataset = prepare_image_tree(spark, tree, str(out), side=2)
+    index, sizes = ([*map(json.loads, lines_in(out / name))] for name in ("class_index", "split_sizes"))
+    assert sorted((row["class_index"], row["class_name"]) for row in index) == list(enumerate(classes))
+    assert {row["split"]: row["n"] for row in sizes} == Counter(row.new_split for row in dataset.collect()) == dealt
+    assert [row.file for row in spark.read.parquet(str(out / "rejects")).collect()] == rejects
+
+
 @pytest.mark.parametrize(("chosen", "megabytes"), [(None, 4), ("9m", 9)])
 def test_pixel_strings_reach_python_a_few_megabytes_at_a_time(spark, monkeypatch, chosen, megabytes):
     @F.arrow_udf("n_values int, data binary")
